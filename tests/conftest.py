@@ -1,15 +1,15 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import write_inputs
 from tradehouse.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tradehouse.sources.inputs import InputFolder
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -31,3 +32,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def inputs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Writes the given tables to a new input folder."""
+
+    def write(**tables: list[dict]) -> InputFolder:
+        return InputFolder(spark, write_inputs(tmp_path_factory.mktemp("inputs"), **tables))
+
+    return write

@@ -2,9 +2,11 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tradehouse import schemas
 from tradehouse.operators.ranges import ReportPeriod
+from tradehouse.sources.topic import FolderTopic
 
 ANCHOR = date(2026, 7, 1)
 PERIOD = ReportPeriod(ANCHOR)
@@ -177,3 +180,27 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
         assert values.drop_null().to_pylist() == pytest.approx(
             close_to.drop_null().to_pylist(), rel=1e-9
         )
+
+
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def deliver(topic: FolderTopic, *batches: Sequence[Mapping]) -> None:
+    """Append each batch of records to the topic as one file."""
+    for records in batches:
+        topic.append(frame(topic.spark, records, schemas.TOPIC_RECORD).coalesce(1))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)

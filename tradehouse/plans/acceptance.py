@@ -25,6 +25,9 @@ from tradehouse.streaming.warehouse import RealtimeWarehouse
 
 log = logging.getLogger(__name__)
 
+OFFLINE_FOLDER = "offline"
+REALTIME_FOLDER = "realtime"
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -101,8 +104,8 @@ class DualPathWarehouse:
         self.spark = spark
         self.root = root
         self.period = period
-        self.offline = BatchWarehouse(spark, f"{root}/offline", period.ranges)
-        self.realtime = RealtimeWarehouse(spark, f"{root}/realtime", period)
+        self.offline = BatchWarehouse(spark, f"{root}/{OFFLINE_FOLDER}", period.ranges)
+        self.realtime = RealtimeWarehouse(spark, f"{root}/{REALTIME_FOLDER}", period)
 
     def verdict(self) -> Verdict:
         """Reconcile the anchor's two stored reports as they are now."""

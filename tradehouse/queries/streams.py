@@ -103,7 +103,7 @@ def stream_layered_trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics per day of the business table, with the topic applied on top."""
     root = _new_root(spark)
-    feed = corrections.EventFeed(spark, root)
+    feed = corrections.SeededFeed(spark, root)
     feed.load_snapshot(InputFolder(spark, data_dir).events())
     feed.drain(_topic(spark, data_dir), f"{root}/checkpoint")
     return _drain(corrections.DailyFeedReport(feed), feed.stream())

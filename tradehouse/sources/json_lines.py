@@ -10,8 +10,7 @@ from tradehouse.operators.records import encode_events
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files at ``path``, blank ones included, numbered from 1 per file.
 
-    ``file_id`` is a hash of the file's path, which is kept as ``file_name``. Large files are
-    read in parallel blocks.
+    ``file_id`` is a hash of the file's path. Large files are read in parallel blocks.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -20,7 +19,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     return number_rows(lines, "file_name", ["block", "place_in_block"], "line_no").select(
-        F.xxhash64("file_name").alias("file_id"), "line_no", "line_text", "file_name"
+        F.xxhash64("file_name").alias("file_id"), "line_no", "line_text"
+    )
+
+
+def delivery_notes(spark: SparkSession, path: str, expected_lines: int | None = None) -> DataFrame:
+    """A note for each file at ``path`` that is not empty, declaring ``expected_lines``."""
+    return spark.read.load(path, format="binaryFile").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(expected_lines).cast("long").alias("expected_lines"),
     )
 
 

@@ -69,7 +69,7 @@ class EstimatedReport(LiveAggregate):
         path = f"{root}/ads/estimated_trade_stats"
         super().__init__(KeyedTable(spark, path, schema(RANGE_KEY, ESTIMATES), RANGE_KEY.names))
         self.report_tables = self.tables
-        self.period = period
+        self.period = self.parameters = period
 
     def plan(self, source: DataFrame) -> DataFrame:
         events = assign_ranges(decode_events(source), self.period)
@@ -92,9 +92,8 @@ class TopSkus(LiveAggregate):
         columns = schema(key, sku_id=LONG, sku_name=TEXT, order_total_amount=MONEY, unit_count=LONG)
         super().__init__(KeyedTable(spark, f"{root}/ads/top_skus", columns, key.names))
         self.report_tables = self.tables
-        self.period = period
+        self.period, self.top = self.parameters = period, top
         self.skus = skus
-        self.top = top
 
     def plan(self, source: DataFrame) -> DataFrame:
         events = assign_ranges(decode_events(source).dropna(subset="sku_id"), self.period)

@@ -45,19 +45,6 @@ class EventFeed(LiveJob):
         """Among the records of an event, the one with the greatest value counts."""
         return F.col("record_offset")
 
-    def load_snapshot(self, events: DataFrame) -> None:
-        """Start from a table of unique events, which any record beats. A restart skips this."""
-        if self.events.feed.has(INITIAL_COMMIT) and self.events.log.has(INITIAL_COMMIT):
-            return
-        if self.events.last_commit() > INITIAL_COMMIT:
-            raise ValueError("The snapshot must be loaded before the first records")
-        rows = events.withColumn("precedence", F.lit(None))
-        run_together(
-            events.sparkSession,
-            lambda: self.events.upsert(INITIAL_COMMIT, rows),
-            lambda: self.events.feed.append(INITIAL_COMMIT, changelog_input(rows)),
-        )
-
     def plan(self, source: DataFrame) -> DataFrame:
         return decode_events(source).select(*EVENT.names, self.precedence().alias("precedence"))
 
@@ -72,6 +59,25 @@ class EventFeed(LiveJob):
         return self.events.feed.stream_commits()
 
 
+class SeededFeed(EventFeed):
+    """Starts from the business table, to cover the days that the topic no longer retains."""
+
+    name = "seeded"
+
+    def load_snapshot(self, events: DataFrame) -> None:
+        """Start from a table of unique events, which any record beats. A restart skips this."""
+        if self.events.feed.has(INITIAL_COMMIT) and self.events.log.has(INITIAL_COMMIT):
+            return
+        if self.events.last_commit() > INITIAL_COMMIT:
+            raise ValueError("The snapshot must be loaded before the first records")
+        rows = events.withColumn("precedence", F.lit(None))
+        run_together(
+            events.sparkSession,
+            lambda: self.events.upsert(INITIAL_COMMIT, rows),
+            lambda: self.events.feed.append(INITIAL_COMMIT, changelog_input(rows)),
+        )
+
+
 class FirstRecordFeed(EventFeed):
     """Keeps the record with the lowest offset of each event, so replays have no effect."""
 
@@ -154,7 +160,7 @@ class RangeFeedReport(FeedReport):
 
     def __init__(self, upstream: EventFeed, period: ReportPeriod) -> None:
         super().__init__(upstream, "range", RANGE_KEY)
-        self.period = period
+        self.period = self.parameters = period
 
     def assign_groups(self, images: DataFrame) -> DataFrame:
         return assign_ranges(images, self.period).withColumn("dt", F.lit(self.period.anchor))

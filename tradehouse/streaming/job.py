@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, triggers and repeatable writes."""
 
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -42,6 +43,8 @@ class LiveJob(ABC):
     running_tables: Sequence[KeyedTable] = ()
     #: Those small enough for the job to compact as it goes.
     report_tables: Sequence[KeyedTable] = ()
+    #: The parameters that decide what is counted. A checkpoint is refused if they have changed.
+    parameters: object = None
 
     @abstractmethod
     def plan(self, source: DataFrame) -> DataFrame:
@@ -87,8 +90,10 @@ class LiveJob(ABC):
 
     def _first_commit(self, spark: SparkSession, checkpoint: str) -> int:
         """The commit number of batch 0, which follows whatever earlier checkpoints wrote."""
-        folder = f"{checkpoint}/first_commit"
+        folder = f"{checkpoint}/first_commit/{zlib.crc32(repr(self.parameters).encode())}"
         if not filesystem.list_numbers(spark, folder):
+            if filesystem.list_numbers(spark, f"{checkpoint}/offsets"):
+                raise ValueError(f"{checkpoint} was not started with {self.parameters}")
             for table in self.running_tables:
                 table.clear()
             filesystem.write_marker(spark, folder, self._last_commit() + 1)

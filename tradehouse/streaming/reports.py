@@ -10,7 +10,7 @@ from tradehouse.functions.clock import hour_start
 from tradehouse.functions.money import or_zero
 from tradehouse.functions.trade import counted_ids
 from tradehouse.operators.metrics import finish_metrics
-from tradehouse.operators.ranges import DEFAULT_RANGES, ReportPeriod, assign_ranges
+from tradehouse.operators.ranges import DEFAULT_RANGES, ReportPeriod, assign_ranges, checked_ranges
 from tradehouse.operators.records import decode_events
 from tradehouse.operators.rolling import rolling_counts, spread_over_anchors
 from tradehouse.schemas import DAY, EVENT, INT, LONG, METRICS, MONEY, RANGE_KEY, TEXT, TIME, schema
@@ -68,7 +68,7 @@ class CategoryReport(RunningReport):
     ) -> None:
         key = schema(recent_days=LONG, category_name=TEXT)
         super().__init__(spark, f"{root}/ads/category_trade_stats", key)
-        self.period = period
+        self.period = self.parameters = period
         self.skus = skus
         self.salts = salts
 
@@ -89,7 +89,7 @@ class RollingReport(RunningReport):
         self, spark: SparkSession, root: str, ranges: Sequence[int] = DEFAULT_RANGES
     ) -> None:
         super().__init__(spark, f"{root}/ads/rolling_trade_stats", RANGE_KEY)
-        self.ranges = ranges
+        self.ranges = self.parameters = checked_ranges(ranges)
 
     def plan(self, source: DataFrame) -> DataFrame:
         return increments.track_days(decode_events(source), [], "dt")
@@ -111,7 +111,7 @@ class ClosedDaysReport(RunningReport):
     def __init__(self, spark: SparkSession, root: str, grace_days: int = 1) -> None:
         figures = schema(METRICS, rejected_records=LONG)
         super().__init__(spark, f"{root}/ads/closed_day_trade_stats", schema(dt=DAY), figures)
-        self.grace_days = grace_days
+        self.grace_days = self.parameters = grace_days
         record = schema(EVENT, record_offset=LONG, appended_at=TIME)
         self.set_aside = KeyedTable(spark, f"{root}/ods/set_aside", record, ["record_offset"])
         self.tables = [self.report, self.set_aside]
@@ -163,7 +163,7 @@ class LatenessReport(RunningReport):
             punctual_users=LONG,
         )
         super().__init__(spark, f"{root}/ads/late_records", schema(recent_days=LONG), figures)
-        self.period = period
+        self.period = self.parameters = period
 
     def plan(self, source: DataFrame) -> DataFrame:
         delay = F.greatest(F.datediff(F.col("appended_at").cast(DAY), "dt"), F.lit(0))

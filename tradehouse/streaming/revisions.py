@@ -37,7 +37,7 @@ class ReportRevisions(LiveJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, period: ReportPeriod) -> None:
-        self.period = period
+        self.period = self.parameters = period
         path = f"{root}/ads/revised_trade_stats"
         images = schema(schema(commit_day=DAY, row_kind=TEXT), RANGE_METRICS)
         self.report = KeyedTable(spark, path, RANGE_METRICS, RANGE_KEY.names)

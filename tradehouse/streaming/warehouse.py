@@ -90,6 +90,18 @@ class RefundTable(LiveJob):
         return self.table.read().select(*REFUND_EVENT.names)
 
 
+def lake_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+    """The five lake tables under ``root``, by the names that the checks report."""
+    events = EventTables(spark, root)
+    return {
+        "ods_events": events.raw,
+        "dwd_detail": events.detail,
+        "dwd_refunds": RefundTable(spark, root).table,
+        "dws_ranges": KeyedTable(spark, f"{root}/{RANGES}", RANGE_METRICS, RANGE_KEY.names),
+        "ads_report": KeyedTable(spark, f"{root}/{LAKE_REPORT}", REPORT, RANGE_KEY.names),
+    }
+
+
 class RealtimeWarehouse(LiveJob):
     """Feeds all six tables from one query, and so from one checkpoint.
 
@@ -104,20 +116,13 @@ class RealtimeWarehouse(LiveJob):
         period: ReportPeriod,
         clock: Callable[[], datetime] = business_now,
     ) -> None:
-        self.period = period
+        self.period = self.parameters = period
         self.clock = clock
         self.events = EventTables(spark, root)
         self.refunds = RefundTable(spark, root)
-        self.ranges = KeyedTable(spark, f"{root}/{RANGES}", RANGE_METRICS, RANGE_KEY.names)
-        self.report = KeyedTable(spark, f"{root}/{LAKE_REPORT}", REPORT, RANGE_KEY.names)
+        self.lake_tables = lake_tables(spark, root)
+        self.ranges, self.report = self.lake_tables["dws_ranges"], self.lake_tables["ads_report"]
         self.serving = KeyedTable(spark, f"{root}/{SERVING_REPORT}", REPORT, RANGE_KEY.names)
-        self.lake_tables = {
-            "ods_events": self.events.raw,
-            "dwd_detail": self.events.detail,
-            "dwd_refunds": self.refunds.table,
-            "dws_ranges": self.ranges,
-            "ads_report": self.report,
-        }
         self.sinks = {**self.lake_tables, "serving_report": self.serving}
         self.tables = list(self.sinks.values())
         self.running_tables = self.report_tables = [self.ranges, self.report, self.serving]
