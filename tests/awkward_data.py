@@ -13,6 +13,9 @@ from tradehouse.schemas import EVENT
 
 EXTREME_IDS = [-(2**63), -1001, -1, 0, 2**53 + 1, 2**63 - 1]
 AGES = [-2, -1, 0, 0, 0, 1, 6, 7, 8, 29, 30, 31, 45, 70]
+TOTALS = ["0.00", "-7.55", "10.01", "10.00", "99999999.99"]
+HOUR = timedelta(hours=1)
+DELAY_HOURS = [-30, 0, 0, 23, 24, 47, 48, 300]
 NAMES = ["", "NULL", "tea", "Tea", " tea", "d\u00e9cor", "de\u0301cor", "it's\\\n\t\"茶\" 📦"]
 # On this night the clocks of the test session's zone skip from 02:00 to 03:00.
 SKIPPED_TIME = datetime(2026, 3, 8, 2, 30, 15)
@@ -48,7 +51,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _line(rng: random.Random, event_id: int) -> dict:
     age = rng.choice([rng.choice(AGES), rng.randrange(70)])
-    total = rng.choice(["0.00", "-7.55", "10.01", "10.00", "99999999.99", f"{rng.randrange(90)}.05"])
+    total = rng.choice([*TOTALS, f"{rng.randrange(90)}.05"])
     discount = Decimal(rng.choice(["0.00", "0.00", "1.50", "-0.25"]))
     error = Decimal(rng.choice(["0.00"] * 15 + ["0.01"]))
     return line(
@@ -63,7 +66,7 @@ def _line(rng: random.Random, event_id: int) -> dict:
         split_original_amount=Decimal(total) + 2 * discount + error,
         split_activity_amount=discount,
         split_coupon_amount=discount,
-        event_time=datetime.combine(days_ago(age + rng.choice([0, 0, 1])), time(rng.choice([0, 23]))),
+        event_time=datetime.combine(days_ago(age), time()) + rng.choice([-1, 0, 0, 23]) * HOUR,
     )
 
 
@@ -76,7 +79,7 @@ def _product(rng: random.Random, sku: int) -> dict:
 def _record(rng: random.Random, event: dict, ids: list[int]) -> dict:
     """The event as the topic might carry it: unchanged, altered, unknown, or with gaps."""
     record = dict(event if rng.random() < 0.6 else _line(rng, rng.choice(ids)))
-    delay = timedelta(hours=rng.choice([-30, 0, 0, 23, 24, 47, 48, 300]), milliseconds=rng.randrange(9))
+    delay = rng.choice(DELAY_HOURS) * HOUR + timedelta(milliseconds=rng.randrange(9))
     record["appended_at"] = datetime.combine(record["dt"], time()) + delay
     record["event_time"] += timedelta(milliseconds=rng.choice([0, 0, 999]))
     for name in EVENT.names[1:]:

@@ -5,7 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import golden
 from tests.support import ANCHOR, PERIOD, deliver, file_lines, line, rows_of, topic_records
-from tradehouse.plans.acceptance import DualPathWarehouse, attempts_report, reconcile_until_converged
+from tradehouse.plans.acceptance import (
+    DualPathWarehouse,
+    attempts_report,
+    reconcile_until_converged,
+)
 from tradehouse.queries import reconciliation
 from tradehouse.sources.topic import FolderTopic
 
@@ -61,7 +65,8 @@ def test_a_failed_stream_is_not_waited_for(spark, warehouse, inputs, tmp_path):
 
 def test_agreeing_reports_are_not_accepted_if_a_table_received_nothing(warehouse, inputs):
     def run(source, reset):
-        result = warehouse.run_acceptance(source, source.file_lines(), source.delivery_notes(), reset)
+        delivery = source.file_lines(), source.delivery_notes()
+        result = warehouse.run_acceptance(source, *delivery, reset)
         return set(rows_of(result, "compare_status", "accepted"))
 
     assert run(inputs(**golden.TABLES), reset=False) == {("PASS", True)}

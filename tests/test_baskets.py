@@ -15,7 +15,7 @@ from tradehouse.sources.inputs import InputFolder
 
 _random = random.Random(11)
 ORDERS = [
-    *({int(_random.paretovariate(0.6)) % 25 for _ in range(_random.randint(1, 6))} for _ in range(90)),
+    *({int(_random.paretovariate(0.6)) % 25 for _ in range(1 + n % 6)} for n in range(90)),
     *(set(_random.sample(range(-4, 30), 11)) for _ in range(4)),
     *[set(range(100, 108))] * 3,
     {-(2**63), 2**63 - 1},

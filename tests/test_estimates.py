@@ -24,7 +24,8 @@ def assert_close(estimated, exact_query: str, folder: str) -> None:
     def by_key(table) -> dict:
         return {(row["dt"], row["recent_days"]): row for row in table.to_pylist()}
 
-    estimates, exact = by_key(estimated.toArrow()), by_key(run_sql(equivalent_sql(exact_query), folder))
+    estimates = by_key(estimated.toArrow())
+    exact = by_key(run_sql(equivalent_sql(exact_query), folder))
     assert estimates.keys() == exact.keys()
     for key, truth in exact.items():
         assert estimates[key]["order_total_amount"] == truth["order_total_amount"]
@@ -67,7 +68,7 @@ def test_quantiles_are_real_values_near_their_rank(spark, folder):
         )
         GROUP BY recent_days
     """
-    values = {row["recent_days"]: row["amounts"] for row in run_sql(order_values, folder).to_pylist()}
+    values = dict(row.values() for row in run_sql(order_values, folder).to_pylist())
     quantiles = sorted(analyses.order_amount_quantiles(spark, folder).collect())
     assert [row[:2] for row in quantiles] == [
         (days, level) for days in sorted(values) for level in (25, 50, 75, 90, 99)

@@ -32,7 +32,8 @@ def test_components_match_brute_force(spark, links):
 
 def test_numbering_runs_on_across_partitions(spark):
     rows = spark.range(3000).select(
-        F.when(F.col("id") < 7, "small").otherwise("hot").alias("kind"), (-F.col("id")).alias("value")
+        F.when(F.col("id") < 7, "small").otherwise("hot").alias("kind"),
+        (-F.col("id")).alias("value"),
     )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = rows_of(number_rows(rows, "kind", ["value"], "position"))

@@ -52,7 +52,8 @@ HIT_RATES = f"""
         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY place) <= 10
     )
     SELECT
-        (SELECT count(DISTINCT user_id) FROM result JOIN purchases USING (user_id, sku_id)) AS model,
+        (SELECT count(DISTINCT user_id) FROM result JOIN purchases USING (user_id, sku_id))
+            AS model,
         (SELECT count(DISTINCT user_id) FROM baseline JOIN purchases USING (user_id, sku_id))
             AS baseline
 """

@@ -30,7 +30,10 @@ def database(spark):
 
     def fill(events: list[dict], skus: list[dict]) -> BusinessDatabase:
         url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        tables = {"trade_order_events": frame(spark, events), "sku_info": frame(spark, skus, SOURCE_SKU)}
+        tables = {
+            "trade_order_events": frame(spark, events),
+            "sku_info": frame(spark, skus, SOURCE_SKU),
+        }
         for name, rows in tables.items():
             rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(url, name)
         return BusinessDatabase(spark, url, connections=3)

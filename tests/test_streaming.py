@@ -215,8 +215,10 @@ def test_bad_lines_are_quarantined_once_across_restarts(spark, tmp_path):
     # The broken lines are made up for the test.
     rejects = [" ", "{cut off", payload(event, dt='"2026-06-31"'), "{}"]
     folder = InputFolder(spark, str(tmp_path))
-    for lines in (file_lines(8, [*rejects, event, event | {"user_id": None}]), file_lines(7, [event])):
-        frame(spark, lines, FILE_LINE).write.parquet(f"{tmp_path}/event_file_lines.parquet", "append")
+    later_file = file_lines(8, [*rejects, event, event | {"user_id": None}])
+    for lines in (later_file, file_lines(7, [event])):
+        writer = frame(spark, lines, FILE_LINE).write.mode("append")
+        writer.parquet(f"{tmp_path}/event_file_lines.parquet")
         job = FileIngest(spark, str(tmp_path))
         job.drain(folder.stream_file_lines(), f"{tmp_path}/checkpoint")
     assert rows_of(job.read(), "file_id", "line_no", "user_id") == [(8, 6, None)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.functions.money import or_zero, share
+from tradehouse.operators.joins import join_skewed
 from tradehouse.operators.ranking import top_n
 from tradehouse.session import materialize
 
@@ -25,9 +26,16 @@ class Baskets:
         contents = events.select("order_id", "sku_id").distinct()
         sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
         #: One row per order and SKU, with the ``size`` of the basket.
-        self.members = materialize(contents.join(sizes, "order_id"))
-        self.ordinary = self.members.where(F.col("size").between(2, bulk_size - 1))
+        self.members = materialize(join_skewed(contents, sizes, "order_id"))
         self.bulk = self.members.where(F.col("size") >= max(bulk_size, 2))
+        #: The ``shared_orders`` of ``sku_id`` and ``other_id`` in ordinary baskets, both ways.
+        self.ordinary_pairs = _count_pairs(
+            self.members.where(F.col("size").between(2, bulk_size - 1))
+        )
+
+    def keep_pairs(self) -> None:
+        """Store the pairs, for a caller that reads them more than once."""
+        self.ordinary_pairs = materialize(self.ordinary_pairs)
 
     @cached_property
     def has_bulk(self) -> bool:
@@ -43,26 +51,15 @@ class Baskets:
         """The number of ``orders`` that hold each SKU."""
         return self.members.groupBy("sku_id").agg(F.count("*").alias("orders"))
 
-    def ordinary_pairs(self) -> DataFrame:
-        """``shared_orders`` of ``sku_id`` and ``other_id`` in ordinary baskets, both ways."""
-        return (
-            self.ordinary.groupBy("order_id")
-            .agg(F.collect_list("sku_id").alias("skus"))
-            .select(F.explode("skus").alias("sku_id"), "skus")
-            .select("sku_id", F.explode("skus").alias("other_id"))
-            .where("sku_id != other_id")
-            .groupBy("sku_id", "other_id")
-            .agg(F.count("*").alias("shared_orders"))
-        )
-
     def top_partners(self, top: int) -> DataFrame:
         """Each SKU's partners with the most shared orders, with ``partner_rank``."""
         by_orders = [F.desc("shared_orders"), "other_id"]
-        candidates = self.ordinary_pairs()
+        candidates = self.ordinary_pairs
         if self.has_bulk:
             # Partners from bulk baskets alone rank alike for a whole class, so its first few
             # serve every member. One more than needed, as a SKU may be on its own class's list.
-            first_ids = top_n(self._other_classes(), ["other_class"], ["other_id"], top + 1, "place")
+            members = self._other_classes()
+            first_ids = top_n(members, ["other_class"], ["other_id"], top + 1, "place")
             reachable = self._class_pairs.join(first_ids, "other_class")
             candidates = self._with_bulk(top_n(reachable, ["class"], by_orders, top + 1, "place"))
         return top_n(candidates, ["sku_id"], by_orders, top, "partner_rank")
@@ -71,21 +68,21 @@ class Baskets:
         """All pairs with at least ``min_orders`` shared orders, both ways."""
         enough = F.col("shared_orders") >= min_orders
         if not self.has_bulk:
-            return self.ordinary_pairs().where(enough)
+            return self.ordinary_pairs.where(enough)
         by_bulk_alone = self._class_pairs.where(enough).join(self._other_classes(), "other_class")
         return self._with_bulk(by_bulk_alone).where(enough)
 
     def partner_counts(self) -> DataFrame:
         """The number of ``partners`` of each SKU that has any."""
         if not self.has_bulk:
-            return self.ordinary_pairs().groupBy("sku_id").agg(F.count("*").alias("partners"))
+            return self.ordinary_pairs.groupBy("sku_id").agg(F.count("*").alias("partners"))
         class_sizes = self._other_classes().groupBy("other_class").count()
-        in_bulk = (
-            self._class_pairs.join(class_sizes, "other_class")
+        class_partners = (
+            join_skewed(self._class_pairs, class_sizes, "other_class")
             .groupBy("class")
             .agg((F.sum("count") - 1).alias("partners"))
-            .join(self._classes, "class")
         )
+        in_bulk = join_skewed(self._classes, class_partners, "class")
         others = self._listed_pairs().where("bulk_orders = 0").withColumn("partners", F.lit(1))
         both = in_bulk.select("sku_id", "partners").union(others.select("sku_id", "partners"))
         return both.groupBy("sku_id").agg(F.sum("partners").alias("partners"))
@@ -124,43 +121,51 @@ class Baskets:
             "class": F.coalesce("class", F.col("sku_id").cast("string")),
             "other_class": F.coalesce("other_class", F.col("other_id").cast("string")),
         }
-        return (
-            self.ordinary_pairs()
-            .join(self._classes, "sku_id", "left")
-            .join(self._other_classes(), "other_id", "left")
-            .withColumns(own_classes)
-            .join(overlaps, ["class", "other_class"], "left")
-            .withColumn("bulk_orders", or_zero("bulk_orders"))
-        )
+        pairs = with_both_ends(self.ordinary_pairs, self._classes, "left").withColumns(own_classes)
+        joined = join_skewed(pairs, overlaps, "class", "other_class", how="left")
+        return joined.withColumn("bulk_orders", or_zero("bulk_orders"))
 
     def _with_bulk(self, class_partners: DataFrame) -> DataFrame:
         """The listed pairs with their full counts, plus each class's given partners."""
         pair = ["sku_id", "other_id"]
         total = F.col("shared_orders") + F.col("bulk_orders")
         listed = self._listed_pairs().select(*pair, total.alias("shared_orders"))
-        added = self._classes.join(class_partners, "class").where("sku_id != other_id")
+        added = join_skewed(self._classes, class_partners, "class").where("sku_id != other_id")
         both = listed.union(added.select(*listed.columns))
         return both.groupBy(*pair).agg(F.max("shared_orders").alias("shared_orders"))
 
 
+def _count_pairs(members: DataFrame) -> DataFrame:
+    return (
+        members.groupBy("order_id")
+        .agg(F.collect_list("sku_id").alias("skus"))
+        .select(F.explode("skus").alias("sku_id"), "skus")
+        .select("sku_id", F.explode("skus").alias("other_id"))
+        .where("sku_id != other_id")
+        .groupBy("sku_id", "other_id")
+        .agg(F.count("*").alias("shared_orders"))
+    )
+
+
+def with_both_ends(pairs: DataFrame, per_sku: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of ``per_sku`` for ``sku_id`` and, prefixed ``other_``, for ``other_id``."""
+    renames = {name: f"other_{name}" for name in per_sku.columns} | {"sku_id": "other_id"}
+    one_end = join_skewed(pairs, per_sku, "sku_id", how=how)
+    return join_skewed(one_end, per_sku.withColumnsRenamed(renames), "other_id", how=how)
+
+
 def sku_companions(baskets: Baskets, top: int = 5) -> DataFrame:
     """The SKUs most often bought with each SKU; ties go to the lower id.
 
     ``confidence`` is the share of the SKU's baskets that hold the companion, and ``lift`` is
     that share over the companion's share of all baskets.
     """
-    orders = baskets.sku_orders()
     confidence = share(F.col("shared_orders"), F.col("orders"))
-    return (
-        baskets.top_partners(top)
-        .join(orders, "sku_id")
-        .join(orders.toDF("other_id", "other_orders"), "other_id")
-        .select(
-            "sku_id",
-            F.col("partner_rank").alias("companion_rank"),
-            F.col("other_id").alias("companion_sku_id"),
-            "shared_orders",
-            confidence.alias("confidence"),
-            (confidence / share(F.col("other_orders"), F.lit(baskets.count))).alias("lift"),
-        )
+    return with_both_ends(baskets.top_partners(top), baskets.sku_orders()).select(
+        "sku_id",
+        F.col("partner_rank").alias("companion_rank"),
+        F.col("other_id").alias("companion_sku_id"),
+        "shared_orders",
+        confidence.alias("confidence"),
+        (confidence / share(F.col("other_orders"), F.lit(baskets.count))).alias("lift"),
     )

@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.analytics.baskets import Baskets
+from tradehouse.analytics.baskets import Baskets, with_both_ends
+from tradehouse.operators.joins import join_skewed
 from tradehouse.session import materialize
 
 
@@ -19,7 +20,7 @@ def frequent_sku_sets(baskets: Baskets, one_in: int = 10_000, at_least: int = 5)
     threshold = max(at_least, -(-baskets.count // one_in))
     pairs = materialize(_frequent_pairs(baskets, threshold))
     paired = pairs.select(F.explode(F.array("sku_id", "other_id")).alias("sku_id")).distinct()
-    members = materialize(baskets.members.where("size > 2").join(paired, "sku_id", "left_semi"))
+    members = materialize(join_skewed(baskets.members.where("size > 2"), paired, "sku_id"))
 
     # A level lists the frequent sets of one size, each as a ``prefix`` and its last ``sku_id``.
     level = pairs.select(
@@ -30,13 +31,13 @@ def frequent_sku_sets(baskets: Baskets, one_in: int = 10_000, at_least: int = 5)
     found = _holding(level, members.select("order_id", F.array("sku_id").alias("prefix")), members)
     levels = [level]
     while not (candidates := materialize(_candidates(level, pairs))).isEmpty():
-        prefixes = found.select("order_id", F.array_append("prefix", F.col("sku_id")).alias("prefix"))
+        prefixes = found.select("order_id", _whole_set().alias("prefix"))
         found = materialize(_holding(candidates, prefixes, members))
         counts = found.groupBy("prefix", "sku_id").agg(F.count("*").alias("order_count"))
         level = counts.where(F.col("order_count") >= threshold)
         levels.append(level)
 
-    skus = F.sort_array(F.array_append("prefix", F.col("sku_id")))
+    skus = F.sort_array(_whole_set())
     return reduce(DataFrame.unionByName, levels).select(
         F.array_join(skus.cast("array<string>"), ",").alias("sku_ids"),
         F.size(skus).alias("set_size"),
@@ -44,13 +45,15 @@ def frequent_sku_sets(baskets: Baskets, one_in: int = 10_000, at_least: int = 5)
     )
 
 
+def _whole_set() -> Column:
+    return F.array_append("prefix", F.col("sku_id"))
+
+
 def _frequent_pairs(baskets: Baskets, threshold: int) -> DataFrame:
     """Each frequent pair once, with the rarer SKU as ``sku_id``."""
     orders = baskets.sku_orders().where(F.col("orders") >= threshold)
     return (
-        baskets.pairs_sharing(threshold)
-        .join(orders, "sku_id")
-        .join(orders.toDF("other_id", "other_orders"), "other_id")
+        with_both_ends(baskets.pairs_sharing(threshold), orders)
         .where(F.array("orders", "sku_id") < F.array("other_orders", "other_id"))
         .select("sku_id", "other_id", "shared_orders")
     )
@@ -62,10 +65,7 @@ def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
     return (
         level.join(pairs, "sku_id")
         .join(siblings, ["prefix", "other_id"], "left_semi")
-        .select(
-            F.array_append("prefix", F.col("sku_id")).alias("prefix"),
-            F.col("other_id").alias("sku_id"),
-        )
+        .select(_whole_set().alias("prefix"), F.col("other_id").alias("sku_id"))
     )
 
 

@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehouse.functions.money import money_sum, money_sum_or_zero, share
+from tradehouse.functions.money import money_sum, money_sum_or_zero, share, subtotal
 from tradehouse.functions.trade import is_refunded
 from tradehouse.operators.graph import connected_components
+from tradehouse.operators.joins import join_skewed
 from tradehouse.operators.ranking import latest_n
 from tradehouse.operators.summaries import user_days
 from tradehouse.session import materialize
@@ -68,7 +69,7 @@ def buyer_retention_cohorts(events: DataFrame) -> DataFrame:
     monday = F.date_sub("dt", F.weekday("dt"))
     user_weeks = (
         events.groupBy("user_id", monday.alias("week"))
-        .agg(F.sum("split_total_amount").alias("amount"))
+        .agg(subtotal("split_total_amount").alias("amount"))
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
@@ -98,9 +99,8 @@ def linked_buyer_groups(events: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user"))
         .where(F.col("first_user") < F.col("last_user"))
     )
-    links = materialize(
-        events.join(shared_orders, "order_id").select("order_id", "first_user", "user_id").distinct()
-    )
+    shared_lines = join_skewed(events, shared_orders, "order_id")
+    links = materialize(shared_lines.select("order_id", "first_user", "user_id").distinct())
     groups = connected_components(links.select("user_id", "first_user")).toDF("user_id", "group_id")
     orders_led = links.groupBy("user_id").agg(
         F.count_if(F.col("user_id") == F.col("first_user")).alias("orders")
@@ -110,6 +110,6 @@ def linked_buyer_groups(events: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.sum("orders").alias("shared_orders"))
     )
-    return groups.join(totals, "group_id").select(
+    return join_skewed(groups, totals, "group_id").select(
         "user_id", "group_id", "group_size", "shared_orders"
     )

@@ -1,84 +1,96 @@
 """How central each SKU is in the network of products that are bought together."""
 
-from pyspark.sql import DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.analytics.baskets import Baskets
+from tradehouse.analytics.baskets import Baskets, with_both_ends
+from tradehouse.operators.joins import join_skewed
 from tradehouse.session import cached, materialize
 
-# A SKU with more neighbours than this has its edges split into parts for several tasks.
+# A node with more edges than this has them split into parts for several tasks.
 EDGES_PER_PART = 100_000
+ITERATIONS_PER_CHECKPOINT = 4
 
 
-def sku_copurchase_rank(
-    baskets: Baskets, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
+def sku_copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the SKUs that share an order with another; the scores add up to 1.
 
-    Two SKUs are linked as strongly as the number of orders that they share. The edges are
-    partitioned once, so that an iteration shuffles only scores.
+    Two SKUs are linked as strongly as the number of orders that they share. A bulk basket needs
+    no pairs: it pools what its members offer, and each member gets the pool less its own offer.
+    The edges are partitioned once, so that an iteration shuffles only scores.
     """
+    baskets.keep_pairs()
     weights = baskets.members.groupBy("sku_id").agg(F.sum(F.col("size") - 1).alias("weight"))
-    nodes = materialize(
-        baskets.partner_counts()
-        .join(weights, "sku_id")
-        .withColumn("parts", F.ceil(F.col("partners") / EDGES_PER_PART).cast("int"))
-    )
+    nodes = materialize(baskets.partner_counts().join(weights, "sku_id"))
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.select("sku_id", "parts", F.lit(even_share).alias("score"))
-    bulk = materialize(baskets.bulk.join(nodes, "sku_id")) if baskets.has_bulk else None
-    # Bulk baskets read the scores again, so their plan would multiply with each iteration.
-    per_checkpoint = 5 if bulk is None else 1
+    scores = nodes.select("sku_id", _parts("partners"), F.lit(even_share))
+    scores = scores.toDF("node", "parts", "score")
 
-    with cached(_edges(baskets, nodes)) as edges:
+    with ExitStack() as caches:
+        direct, *pooled = (caches.enter_context(cached(hop)) for hop in _hops(baskets, nodes))
         for done in range(1, iterations + 1):
-            received = _along_edges(scores, edges)
-            if bulk is not None:
-                received = received.unionByName(_through_baskets(scores, bulk))
-            score = (1 - damping) * even_share + damping * F.sum("received")
-            scores = received.groupBy("sku_id", "parts").agg(score.alias("score"))
-            if done % per_checkpoint == 0 or done == iterations:
+            received = _send(scores, direct)
+            if pooled:
+                into_pools, out_of_pools = pooled
+                received = received.union(_send(_add_up(_send(scores, into_pools)), out_of_pools))
+            damped = (1 - damping) * even_share + damping * F.col("score")
+            scores = _add_up(received).withColumn("score", damped)
+            # With pools the scores are read twice, so their plan would double every iteration.
+            if pooled or done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
 
-    return nodes.join(scores, "sku_id").select(
+    return nodes.join(scores.withColumnRenamed("node", "sku_id"), "sku_id").select(
         "sku_id", F.col("partners").alias("neighbour_count"), "score"
     )
 
 
-def _edges(baskets: Baskets, nodes: DataFrame) -> DataFrame:
-    """The links of ordinary baskets, each with the ``portion`` of the score that it carries."""
-    targets = nodes.select(F.col("sku_id").alias("other_id"), F.col("parts").alias("other_parts"))
-    return (
-        baskets.ordinary_pairs()
-        .join(nodes, "sku_id")
-        .join(targets, "other_id")
-        .select(
-            "sku_id",
-            F.pmod(F.hash("other_id"), "parts").alias("part"),
-            "other_id",
-            "other_parts",
-            (F.col("shared_orders") / F.col("weight")).alias("portion"),
-        )
-        .repartition("sku_id", "part")
+def _hops(baskets: Baskets, nodes: DataFrame) -> list[DataFrame]:
+    """The edges between SKUs and, if there are bulk baskets, those into and out of their pools."""
+    links = baskets.ordinary_pairs
+    pool_hops = []
+    if baskets.has_bulk:
+        own_offers = baskets.bulk.groupBy("sku_id").agg(F.col("sku_id"), -F.count("*"))
+        links = links.union(own_offers)
+        members = join_skewed(baskets.bulk, nodes, "sku_id")
+        pool_hops = [
+            _edges(members, ("sku_id", "partners"), ("order_id", "size"), 1 / F.col("weight")),
+            _edges(members, ("order_id", "size"), ("sku_id", "partners"), F.lit(1.0)),
+        ]
+    direct = _edges(
+        with_both_ends(links, nodes),
+        ("sku_id", "partners"),
+        ("other_id", "other_partners"),
+        F.col("shared_orders") / F.col("weight"),
     )
+    return [direct, *pool_hops]
 
 
-def _along_edges(scores: DataFrame, edges: DataFrame) -> DataFrame:
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    senders = scores.select("sku_id", "score", each_part.alias("part"))
-    return edges.join(senders.hint("shuffle_hash"), ["sku_id", "part"]).select(
-        F.col("other_id").alias("sku_id"),
-        F.col("other_parts").alias("parts"),
-        (F.col("score") * F.col("portion")).alias("received"),
-    )
+def _parts(degree: str) -> Column:
+    return F.ceil(F.col(degree) / EDGES_PER_PART)
 
 
-def _through_baskets(scores: DataFrame, members: DataFrame) -> DataFrame:
-    """A member gets what the whole basket offers, less its own offer. That needs no pairs."""
-    offers = members.join(scores.drop("parts"), "sku_id").withColumn(
-        "offer", F.col("score") / F.col("weight")
-    )
-    pooled = offers.groupBy("order_id").agg(F.sum("offer").alias("pool"))
-    return offers.join(pooled, "order_id").select(
-        "sku_id", "parts", (F.col("pool") - F.col("offer")).alias("received")
+def _edges(
+    rows: DataFrame, source: tuple[str, str], target: tuple[str, str], portion: Column
+) -> DataFrame:
+    """Edges that carry a ``portion`` of a score. Each end is given as its id and its degree."""
+    (source_id, source_degree), (target_id, target_degree) = source, target
+    return rows.select(
+        F.col(source_id).alias("node"),
+        (F.pmod(F.hash(target_id), _parts(source_degree)) + 1).alias("part"),
+        F.col(target_id).alias("target"),
+        _parts(target_degree).alias("target_parts"),
+        portion.alias("portion"),
+    ).repartition("node", "part")
+
+
+def _send(scores: DataFrame, edges: DataFrame) -> DataFrame:
+    senders = scores.selectExpr("node", "score", "explode(sequence(1, parts)) AS part")
+    return edges.join(senders.hint("shuffle_hash"), ["node", "part"]).selectExpr(
+        "target AS node", "target_parts AS parts", "score * portion AS score"
     )
+
+
+def _add_up(received: DataFrame) -> DataFrame:
+    return received.groupBy("node", "parts").agg(F.sum("score").alias("score"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 from tradehouse.functions.money import money_sum
 from tradehouse.functions.trade import counted_ids
 from tradehouse.operators.ranges import DEFAULT_RANGES, ReportPeriod, assign_ranges
-from tradehouse.operators.rolling import last_business_day, spread_over_anchors
+from tradehouse.operators.rolling import spread_over_anchors, up_to_last_day
 from tradehouse.schemas import DAY, DISTINCT_COUNTS, MONEY, schema
 
 # 2^14 registers give a standard error of 0.8%, so that an error of 5% is six deviations away.
@@ -23,7 +23,9 @@ DAILY_SKETCHES = schema(
 
 def sketch_metrics(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the exact sales value and a HyperLogLog sketch in place of each count."""
-    sketches = [F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted_ids().items()]
+    sketches = [
+        F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted_ids().items()
+    ]
     amount = money_sum("split_total_amount").alias("order_total_amount")
     return lines.groupBy(*keys).agg(amount, *sketches)
 
@@ -38,12 +40,9 @@ def with_estimates(sketched: DataFrame) -> DataFrame:
 def rollup_sketches(daily: DataFrame, ranges: Sequence[int] = DEFAULT_RANGES) -> DataFrame:
     """Estimate every anchor's ranges by merging daily sketches, without reading any line."""
     merged = [F.hll_union_agg(name).alias(name) for name in DISTINCT_COUNTS.names]
-    return with_estimates(
-        spread_over_anchors(daily, ranges)
-        .where(F.col("dt") <= last_business_day(daily))
-        .groupBy("dt", "recent_days")
-        .agg(money_sum("order_total_amount").alias("order_total_amount"), *merged)
-    )
+    amount = money_sum("order_total_amount").alias("order_total_amount")
+    anchored = spread_over_anchors(daily, ranges).groupBy("dt", "recent_days").agg(amount, *merged)
+    return up_to_last_day(with_estimates(anchored))
 
 
 def order_amount_quantiles(

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehouse.functions.money import money_sum, or_zero, share
+from tradehouse.functions.money import money_sum, or_zero, share, subtotal
 from tradehouse.functions.trade import counted_ids
 from tradehouse.operators.facts import with_sku_attributes
+from tradehouse.operators.joins import join_skewed
 from tradehouse.operators.metrics import trade_metrics
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges, in_range
 from tradehouse.operators.ranking import top_n
@@ -53,15 +54,16 @@ def top_skus_by_category(
         F.sum("sku_num").alias("unit_count"),
     )
     by_sales = [F.desc("order_total_amount"), "sku_id"]
-    winners = top_n(
-        with_sku_attributes(sales, skus, "inner"), ["category_name"], by_sales, top, "sales_rank"
-    ).select("category_name", "sales_rank", "sku_id", "sku_name", "order_total_amount", "unit_count")
+    known = with_sku_attributes(sales, skus, "inner")
+    winners = top_n(known, ["category_name"], by_sales, top, "sales_rank").select(
+        "category_name", "sales_rank", "sku_id", "sku_name", "order_total_amount", "unit_count"
+    )
     ids = counted_ids()
     counts = [
         F.count_distinct(ids[name]).alias(name)
         for name in ("order_count", "order_user_count", "order_refund_count")
     ]
-    return lines.join(winners, "sku_id").groupBy(*winners.columns).agg(*counts)
+    return join_skewed(lines, winners, "sku_id").groupBy(*winners.columns).agg(*counts)
 
 
 def discount_stats(events: DataFrame, skus: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def _daily_category_amounts(events: DataFrame, skus: DataFrame) -> DataFrame:
     sold = (
         with_sku_attributes(events, skus, "inner")
         .groupBy("category_name", "dt")
-        .agg(F.sum("split_total_amount").alias("amount"))
+        .agg(subtotal("split_total_amount").alias("amount"))
     )
     all_days = events.agg(F.sequence(F.min("dt"), F.max("dt"))).scalar()
     # A category's days are bounded by the calendar.

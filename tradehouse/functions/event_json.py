@@ -3,7 +3,7 @@
 Spark's JSON reader is more lenient than the record format: it ignores whatever follows the
 first object, takes quoted amounts, and cannot tell a missing key from a null. The checks here
 close those gaps. Each first applies a cheap test that clears an ordinary record, so that only
-unusual records are parsed a second time. They read the fields of ``parse_record`` as columns.
+unusual records are parsed a second time. They read the columns of ``parsed_columns``.
 """
 
 from pyspark.sql import Column
@@ -35,12 +35,22 @@ def parse_record(text: Column) -> Column:
     return F.from_json(text, _PARSED, _STANDARD_JSON | {"columnNameOfCorruptRecord": _UNREADABLE})
 
 
-def event_value(name: str) -> Column:
-    """A typed event column. A day or time that is misspelled or impossible gives null."""
-    parsed = F.col(name)
-    if name not in _TEXT_PATTERNS:
-        return parsed
-    return F.when(parsed.rlike(_TEXT_PATTERNS[name]), parsed.try_cast(EVENT[name].dataType))
+def parsed_columns(parsed: Column) -> dict[str, Column]:
+    """The typed event columns of a parsed record, and what the checks need to know besides."""
+    columns = {name: parsed[name] for name in _PARSED.names}
+    for name, pattern in _TEXT_PATTERNS.items():
+        text = columns[f"_{name}_text"] = columns[name]
+        columns[name] = F.when(text.rlike(pattern), text.try_cast(EVENT[name].dataType))
+    return columns
+
+
+def _is_braced(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
+def without_padding(text: Column, padding: str) -> Column:
+    """``text`` without the ``padding`` characters around it; empty if it is null."""
+    return F.coalesce(F.when(_is_braced(text), text), F.btrim(text, F.lit(padding)), F.lit(""))
 
 
 def is_blank(text: Column) -> Column:
@@ -50,8 +60,10 @@ def is_blank(text: Column) -> Column:
 
 def is_one_object(text: Column) -> Column:
     """Whether ``text``, from its first character to its last, is exactly one JSON object."""
-    closes_once = F.isnull(_UNREADABLE) & (F.instr(text, "}") == F.length(text))
-    return text.startswith("{") & text.endswith("}") & (closes_once | _is_one_value(text))
+    # Cutting bytes is a plain copy, while cutting characters has to decode them all.
+    inside = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    closes_once = F.isnull(_UNREADABLE) & ~inside.contains("}")
+    return _is_braced(text) & (closes_once | _is_one_value(text))
 
 
 def _is_one_value(text: Column) -> Column:
@@ -69,7 +81,7 @@ def has_bad_value(text: Column) -> Column:
     """Whether an object gives one of the event keys a value outside its type."""
     bad = F.isnotnull(_UNREADABLE)
     for name in _TEXT_PATTERNS:
-        bad |= F.isnotnull(name) & event_value(name).isNull()
+        bad |= F.isnotnull(f"_{name}_text") & F.isnull(name)
     return bad | _has_quoted_amount(text)
 
 

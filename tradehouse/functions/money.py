@@ -1,5 +1,7 @@
 """Exact arithmetic on amounts of money."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,18 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def subtotal(amount: Column | str) -> Column:
+    """An exact sum that will be added up further, and so may exceed the range of an amount.
+
+    Spark sums decimals in a buffer too wide for a long, which is about half as fast as cents.
+    """
+    value = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum((value * 100).cast("long")) * Decimal("0.01")
+
+
 def money_sum(amount: Column | str) -> Column:
     """The sum to the cent, skipping nulls; null if there is nothing to add."""
-    return F.sum(amount).cast(MONEY)
+    return subtotal(amount).cast(MONEY.simpleString())
 
 
 def money_sum_or_zero(amount: Column | str) -> Column:

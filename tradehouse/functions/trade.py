@@ -18,3 +18,9 @@ def counted_ids() -> dict[str, Column]:
         "order_refund_count": F.when(is_refunded(), order),
         "order_refund_user_count": F.when(is_refunded(), user),
     }
+
+
+def days_late() -> Column:
+    """How many days after its business day a record arrived: 0 if in time, null without a day."""
+    delay = F.datediff(F.col("appended_at").cast("date"), "dt")
+    return F.when(delay < 0, 0).otherwise(delay)

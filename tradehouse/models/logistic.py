@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.session import cached
+from tradehouse.session import materialize
 
 # Sums over partitions differ in their last bits from run to run; the model should not.
 _COEFFICIENT_DIGITS = 6
@@ -18,13 +18,14 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
 
     With only one outcome among the examples, or no example, this is the smoothed base rate.
     """
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    labelled = examples.select(vector.alias("features"), label.cast("double").alias("label"))
-    with cached(labelled):
-        count, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, count):
-            return F.lit((positives + 1) / (count + 2))
-        model = LogisticRegression(regParam=1 / count, tol=1e-5).fit(labelled)
+    labelled = materialize(
+        examples.select(F.array(*features).alias("features"), label.cast("double").alias("label"))
+    )
+    count, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, count):
+        return F.lit((positives + 1) / (count + 2))
+    vectors = labelled.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=1 / count, tol=1e-5).fit(vectors)
     log_odds = F.lit(round(model.intercept, _COEFFICIENT_DIGITS))
     for feature, coefficient in zip(features, model.coefficients.toArray().tolist(), strict=True):
         log_odds += feature * round(coefficient, _COEFFICIENT_DIGITS)

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.analytics.baskets import Baskets
 from tradehouse.operators.facts import with_sku_attributes
+from tradehouse.operators.joins import join_skewed
 from tradehouse.operators.ranking import number_rows, top_n
 from tradehouse.session import materialize
 
@@ -17,6 +18,8 @@ CATALOGUE_WEIGHT = 3.0
 FAVOURITE_CATEGORIES = 2
 COMPANIONS = 4
 COMPANION_WEIGHT = 0.1
+# Shelves are fetched in pages of this many SKUs; one page is enough for most buyers.
+PAGE_SIZE = 32
 
 
 def sku_recommendations(
@@ -31,11 +34,16 @@ def sku_recommendations(
     lines = with_sku_attributes(events.where(F.col("dt") <= cutoff), skus, "inner")
     owned = materialize(lines.select("user_id", "sku_id", "category_name").distinct())
     evidence = _from_shelves(owned, top).unionByName(_from_companions(owned, Baskets(lines)))
+    vetoes = owned.select("user_id", "sku_id", F.lit(True).alias("is_owned"))
     scores = (
-        evidence.groupBy("user_id", "sku_id")
-        # Decimals add up the same in any order, so that ties fall the same way in every run.
-        .agg(F.sum(F.col("score").cast("decimal(18,9)")).cast("double").alias("score"))
-        .join(owned, ["user_id", "sku_id"], "left_anti")
+        evidence.unionByName(vetoes, allowMissingColumns=True)
+        .groupBy("user_id", "sku_id")
+        .agg(
+            # Integers add up the same in any order, so that ties fall the same way in every run.
+            (F.sum(F.floor(F.col("score") * 1e9)) / 1e9).alias("score"),
+            F.count("is_owned").alias("vetoes"),
+        )
+        .where("vetoes = 0")
     )
     ranked = top_n(scores, ["user_id"], [F.desc("score"), "sku_id"], top, "recommendation_rank")
     return ranked.select("user_id", "recommendation_rank", "sku_id", "score")
@@ -45,40 +53,37 @@ def _from_shelves(owned: DataFrame, top: int) -> DataFrame:
     """At least the first ``top`` unbought SKUs of each of a buyer's shelves."""
     shelves = F.array(F.lit(CATALOGUE), F.concat(F.lit("category "), "category_name"))
     shelved = owned.select("user_id", "sku_id", F.explode(shelves).alias("shelf"))
-    places = materialize(_shelf_places(shelved))
-
     is_catalogue = F.col("shelf") == CATALOGUE
     purchases = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("bought"))
     by_taste = [is_catalogue.desc(), F.desc("bought"), "shelf"]
-    tastes = top_n(purchases, ["user_id"], by_taste, 1 + FAVOURITE_CATEGORIES, "taste").withColumn(
-        "weight", F.when(is_catalogue, CATALOGUE_WEIGHT).otherwise(F.col("bought"))
-    )
+    tastes = top_n(purchases, ["user_id"], by_taste, 1 + FAVOURITE_CATEGORIES, "taste")
 
-    # The first unbought SKUs follow the start of the shelf or a bought SKU near the start.
-    shelf_start = tastes.withColumn("place", F.lit(0))
-    bought_places = shelved.join(places, ["shelf", "sku_id"]).join(tastes, ["user_id", "shelf"])
-    last_needed = F.least(F.col("place"), F.col("bought")) + top
-    wanted = (
-        shelf_start.unionByName(bought_places.select(*shelf_start.columns))
-        .where(F.col("place") < last_needed)
-        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, last_needed)))
-        .select("user_id", "shelf", "weight", "place")
-        .distinct()
-    )
-    return wanted.join(places, ["shelf", "place"]).select(
-        "user_id", "sku_id", (F.col("weight") * F.col("popularity")).alias("score")
+    places_needed = F.col("bought") + top
+    wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of(places_needed))))
+    weight = F.when(is_catalogue, CATALOGUE_WEIGHT).otherwise(F.col("bought"))
+    return (
+        join_skewed(wanted, _shelf_pages(shelved), "shelf", "page")
+        .select("*", F.inline("skus"))
+        .where(F.col("place") <= places_needed)
+        .select("user_id", "sku_id", (weight * F.col("popularity")).alias("score"))
     )
 
 
-def _shelf_places(shelved: DataFrame) -> DataFrame:
-    """Each SKU's ``place`` on its shelves, and its share of the shelf's purchases."""
+def _page_of(place: Column) -> Column:
+    return F.ceil(place / PAGE_SIZE)
+
+
+def _shelf_pages(shelved: DataFrame) -> DataFrame:
+    """The ``skus`` of each page, with their ``place`` and their share of the shelf's purchases."""
     buyers = shelved.groupBy("shelf", "sku_id").agg(F.count("*").alias("buyers"))
-    totals = shelved.groupBy("shelf").agg(F.count("*").alias("purchases"))
     ordered = buyers.withColumn("rarity", -F.col("buyers"))
+    placed = number_rows(ordered, "shelf", ["rarity", "sku_id"], "place")
+    totals = placed.groupBy("shelf").agg(F.sum("buyers").alias("purchases"))
+    entry = F.struct("sku_id", "place", (F.col("buyers") / F.col("purchases")).alias("popularity"))
     return (
-        number_rows(ordered, "shelf", ["rarity", "sku_id"], "place")
-        .join(totals, "shelf")
-        .select("shelf", "place", "sku_id", (F.col("buyers") / F.col("purchases")).alias("popularity"))
+        join_skewed(placed, totals, "shelf")
+        .groupBy("shelf", _page_of(F.col("place")).alias("page"))
+        .agg(F.collect_list(entry).alias("skus"))
     )
 
 
@@ -90,6 +95,6 @@ def _from_companions(owned: DataFrame, baskets: Baskets) -> DataFrame:
         .where("shared_orders > 1")
         .join(baskets.sku_orders(), "sku_id")
     )
-    return owned.join(companions, "sku_id").select(
+    return join_skewed(owned, companions, "sku_id").select(
         "user_id", F.col("other_id").alias("sku_id"), (COMPANION_WEIGHT * confidence).alias("score")
     )

@@ -9,6 +9,9 @@ from tradehouse.functions.money import or_zero, share
 from tradehouse.functions.trade import is_refunded
 from tradehouse.models.logistic import fit_probability
 from tradehouse.operators.facts import with_sku_attributes
+from tradehouse.operators.joins import join_skewed
+from tradehouse.schemas import SKU, SKU_ATTRIBUTES
+from tradehouse.session import materialize
 
 # Whose refund history is a feature, and how many average lines each history starts with.
 PRIOR_LINES = {"user_id": 10, "sku_id": 40, "brand_name": 50, "category_name": 50}
@@ -25,16 +28,16 @@ def refund_risk_scores(events: DataFrame, skus: DataFrame, cutoff: date) -> Data
     is_training = F.col("dt") <= cutoff
     fold = F.when(is_training, F.pmod(F.hash("order_id"), F.lit(FOLDS))).otherwise(FOLDS)
     flagged = events.where(F.col("is_refund").isin(0, 1)).withColumn("fold", fold)
-    base_rate = (F.count_if(is_refunded()) + 1) / (F.count("*") + 2)
-    (average,) = flagged.where(is_training).agg(base_rate).first()
+    training = flagged.where(is_training)
 
-    lines = with_sku_attributes(flagged, skus)
-    training = lines.where(is_training)
-    features = _price_features()
-    for key, prior_lines in PRIOR_LINES.items():
-        lines = lines.join(_relative_rates(training, key, prior_lines, average), key, "left")
-        features.append(or_zero(F.get(f"{key}_rates", "fold")))
+    products = materialize(with_sku_attributes(_history(training, "sku_id"), skus, "full"))
+    sold, refunded = products.agg(F.sum(f"lines_{FOLDS}"), F.sum(f"refunds_{FOLDS}")).first()
+    average = ((refunded or 0) + 1) / ((sold or 0) + 2)
+    buyers = materialize(_relative_rates(_history(training, "user_id"), "user_id", average))
+    lines = join_skewed(flagged, _product_rates(products, average), "sku_id", how="left")
+    lines = join_skewed(lines, buyers, "user_id", how="left")
 
+    features = [or_zero(F.get(f"{key}_rates", "fold")) for key in PRIOR_LINES] + _price_features()
     probability = fit_probability(lines.where(is_training), features, F.col("is_refund"))
     return lines.where(~is_training).select(
         "event_id", "is_refund", probability.alias("refund_probability")
@@ -51,16 +54,31 @@ def _price_features() -> list[Column]:
     return [price, depth("split_activity_amount"), depth("split_coupon_amount")]
 
 
-def _relative_rates(training: DataFrame, key: str, prior_lines: int, average: float) -> DataFrame:
-    """Per value of ``key``, the log of its refund rate over the ``average``.
-
-    Element ``i`` of the array leaves out fold ``i``; the last leaves out nothing.
-    """
-
-    def without(fold: int) -> Column:
-        counts = F.col("fold") != fold
-        refunds = F.count_if(counts & is_refunded()) + prior_lines * average
-        return F.log(refunds / (F.count_if(counts) + prior_lines) / average)
-
-    rates = F.array(*map(without, range(FOLDS + 1)))
-    return training.groupBy(key).agg(rates.alias(f"{key}_rates"))
+def _history(training: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``lines_<i>`` and ``refunds_<i>`` outside fold i; the last i covers all."""
+    tallies = []
+    for fold in range(FOLDS + 1):
+        is_outside = F.col("fold") != fold
+        tallies.append(F.count_if(is_outside).alias(f"lines_{fold}"))
+        tallies.append(F.count_if(is_outside & is_refunded()).alias(f"refunds_{fold}"))
+    return training.groupBy(key).agg(*tallies)
+
+
+def _relative_rates(history: DataFrame, key: str, average: float) -> DataFrame:
+    """Per ``key`` and fold, the log of its smoothed refund rate over the ``average``."""
+    prior = PRIOR_LINES[key]
+    rates = [
+        F.log((F.col(f"refunds_{fold}") / average + prior) / (F.col(f"lines_{fold}") + prior))
+        for fold in range(FOLDS + 1)
+    ]
+    return history.select(key, F.array(*rates).alias(f"{key}_rates"))
+
+
+def _product_rates(products: DataFrame, average: float) -> DataFrame:
+    """Each SKU's own rates and those of its brand and category, so lines need a single join."""
+    tallies = [F.sum(name).alias(name) for name in products.drop(*SKU.names).columns]
+    rates = products.select(*SKU.names).join(_relative_rates(products, "sku_id", average), "sku_id")
+    for key in ("brand_name", "category_name"):
+        history = products.groupBy(key).agg(*tallies)
+        rates = join_skewed(rates, _relative_rates(history, key, average), key, how="left")
+    return materialize(rates.drop(*SKU_ATTRIBUTES.names))

@@ -15,7 +15,7 @@ TRAITS = ("days_since_last", "order_count", "order_total_amount")
 
 
 def buyer_segments(
-    events: DataFrame, anchor: date, segments: int = 5, restarts: int = 3
+    events: DataFrame, anchor: date, segments: int = 5, restarts: int = 2
 ) -> DataFrame:
     """Cluster the buyers known at ``anchor`` with k-means, keeping the best of some restarts."""
     buyers = materialize(
@@ -33,7 +33,7 @@ def buyer_segments(
 
     def fit(seed: int) -> KMeansModel:
         # One initial step per segment finds enough centres even among few distinct points.
-        settings = {"k": segments, "initSteps": segments, "maxIter": 50, "tol": 0.005}
+        settings = {"k": segments, "initSteps": segments, "maxIter": 50, "tol": 0.02}
         return KMeans(predictionCol="segment", seed=seed, **settings).fit(points)
 
     def shortcoming(model: KMeansModel) -> tuple[int, float]:

@@ -15,7 +15,8 @@ def export_insert_batches(
     """
     value = F.col(key)
     # Floor division in integers: a double cannot hold every 64-bit key.
-    chunk = F.call_function("div", value, F.lit(chunk_width)) - (value % chunk_width < 0).cast("int")
+    towards_zero = F.call_function("div", value, F.lit(chunk_width))
+    chunk = towards_zero - (value % chunk_width < 0).cast("int")
     tuples = F.sort_array(F.collect_list(F.struct(key, "tuple")))["tuple"]
     statement = F.concat(
         F.lit(f"INSERT INTO {table_name} VALUES "), F.array_join(tuples, ","), F.lit(";")

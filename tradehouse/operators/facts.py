@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradehouse.functions.money import money_sum, or_zero
 from tradehouse.functions.trade import is_refunded
 from tradehouse.operators.columns import conform
+from tradehouse.operators.joins import join_skewed
 from tradehouse.schemas import ORDER_DETAIL, REFUND_FACT, SKU
 
 
@@ -16,7 +17,7 @@ def with_sku_attributes(rows: DataFrame, skus: DataFrame, how: str = "left") ->
     while it is below the size limit; beyond that it shuffles, and splits a best seller's
     partition as a skewed join.
     """
-    return rows.join(skus.select(*SKU.names), "sku_id", how)
+    return join_skewed(rows, skus.select(*SKU.names), "sku_id", how=how)
 
 
 def order_detail(events: DataFrame, skus: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ with the logarithm of a chain's length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradehouse.operators.joins import join_skewed
 from tradehouse.session import materialize
 
 
@@ -30,7 +31,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own least neighbour."""
     parents = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(parents, "low", "left").select(
+    return join_skewed(edges, parents, "low", how="left").select(
         "high", F.coalesce("least", "low").alias("low")
     )
 
@@ -39,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_least_neighbours(edges), "high")
+        join_skewed(edges, _least_neighbours(edges), "high")
         .select(moved.alias("high"), F.col("least").alias("low"))
         .distinct()
     )

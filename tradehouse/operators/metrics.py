@@ -9,14 +9,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.functions.money import average_amount, money_sum, or_zero
-from tradehouse.functions.trade import counted_ids
+from tradehouse.functions.money import average_amount, money_sum, or_zero, subtotal
+from tradehouse.functions.trade import counted_ids, is_refunded
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges, in_range, with_anchor
 from tradehouse.operators.ranking import number_rows
 from tradehouse.schemas import DISTINCT_COUNTS, MONEY
 
 # What the audit list calls the ids of each distinct count, in the order of the counts.
 ID_KINDS = ["order", "user", "refund_order", "refund_user"]
+# The slot after those of the four counts, for rows that carry an amount beside the ids.
+AMOUNT_SLOT = len(DISTINCT_COUNTS)
 
 
 def explode_ids(rows: DataFrame, ids: Iterable[Column]) -> DataFrame:
@@ -25,6 +27,14 @@ def explode_ids(rows: DataFrame, ids: Iterable[Column]) -> DataFrame:
     return exploded.where(F.col("id").isNotNull())
 
 
+def counts_by_slot(weight: Column) -> list[Column]:
+    """Aggregates that add each row's ``weight`` to the distinct count that its ``slot`` names."""
+    return [
+        F.sum(F.when(F.col("slot") == slot, weight)).alias(name)
+        for slot, name in enumerate(DISTINCT_COUNTS.names)
+    ]
+
+
 def with_average(figures: DataFrame) -> DataFrame:
     """Derive ``avg_order_amount`` from the sales value and the order count."""
     average = average_amount("order_total_amount", "order_count")
@@ -41,12 +51,31 @@ def finish_metrics(sums: DataFrame) -> DataFrame:
 def trade_metrics(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The six metrics per group, with exact distinct counts. Nulls are skipped.
 
-    Spark shuffles distinct counts by group and id, after combining repeats within each task,
-    so neither a handful of groups nor a hot buyer overloads a task.
+    Lines are first combined per group and id, so neither a handful of groups nor a hot buyer
+    overloads a task. That makes two rows of each line, where four ``count_distinct`` make five.
     """
-    counts = [F.count_distinct(ids).alias(name) for name, ids in counted_ids().items()]
-    amount = money_sum("split_total_amount").alias("order_total_amount")
-    return with_average(lines.groupBy(*keys).agg(amount, *counts))
+    per_id = (
+        lines.select("*", F.posexplode(F.array("order_id", "user_id")).alias("slot", "id"))
+        .groupBy(*keys, "slot", "id")
+        .agg(
+            subtotal("split_total_amount").alias("amount"),
+            F.bool_or(is_refunded()).alias("refunded"),
+        )
+    )
+    is_order, refunded = F.col("slot") == 0, F.col("refunded")
+
+    def ids(condition: Column) -> Column:
+        return F.count(F.when(condition, F.col("id")))
+
+    return with_average(
+        per_id.groupBy(*keys).agg(
+            money_sum(F.when(is_order, F.col("amount"))).alias("order_total_amount"),
+            ids(is_order).alias("order_count"),
+            ids(~is_order).alias("order_user_count"),
+            ids(is_order & refunded).alias("order_refund_count"),
+            ids(~is_order & refunded).alias("order_refund_user_count"),
+        )
+    )
 
 
 def trade_stats_direct(events: DataFrame, period: ReportPeriod) -> DataFrame:

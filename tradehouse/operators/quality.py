@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehouse.functions.money import money_sum, or_zero
+from tradehouse.functions.money import money_sum, or_zero, subtotal
 from tradehouse.functions.trade import is_refunded
 from tradehouse.operators import records
+from tradehouse.operators.joins import join_skewed
 from tradehouse.operators.metrics import trade_stats_direct
 from tradehouse.operators.ranges import ReportPeriod, range_dimension
 from tradehouse.schemas import DISTINCT_COUNTS, EVENT, METRICS
@@ -46,21 +47,22 @@ def validate_event_files(lines: DataFrame, notes: DataFrame) -> DataFrame:
     A file passes if it has no fault and as many lines as its delivery note declares, if any.
     Event ids must be unique within a file; across files they may repeat.
     """
+    return summarise_files(records.inspect_lines(lines), notes)
+
+
+def summarise_files(inspected: DataFrame, notes: DataFrame) -> DataFrame:
+    """``validate_event_files`` for lines that have already been inspected."""
     status = F.col("status")
     is_ok = status == records.OK
-    faults = (
-        records.inspect_lines(lines)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(status == records.BLANK).alias("blank_lines"),
-            F.count_if(status == records.MALFORMED).alias("malformed_lines"),
-            F.count_if(status == records.BAD_VALUE).alias("bad_value_lines"),
-            F.count_if(F.size("missing_keys") > 0).alias("missing_field_lines"),
-            F.count_if(is_ok & _has_wrong_total()).alias("bad_amount_lines"),
-            F.count_if(is_ok & _has_invalid_flag()).alias("bad_flag_lines"),
-            (F.count_if(is_ok) - F.count_distinct("event_id")).alias("bad_id_lines"),
-        )
+    faults = inspected.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(status == records.BLANK).alias("blank_lines"),
+        F.count_if(status == records.MALFORMED).alias("malformed_lines"),
+        F.count_if(status == records.BAD_VALUE).alias("bad_value_lines"),
+        F.count_if(F.size("missing_keys") > 0).alias("missing_field_lines"),
+        F.count_if(is_ok & _has_wrong_total()).alias("bad_amount_lines"),
+        F.count_if(is_ok & _has_invalid_flag()).alias("bad_flag_lines"),
+        (F.count_if(is_ok) - F.count_distinct("event_id")).alias("bad_id_lines"),
     )
     files = notes.select("file_id", "expected_lines").join(faults, "file_id", "full")
     is_complete = F.coalesce("expected_lines", "line_count") == F.col("line_count")
@@ -161,17 +163,16 @@ def check_file_metrics(lines: DataFrame, events: DataFrame, period: ReportPeriod
 
 def check_split_orders(events: DataFrame) -> DataFrame:
     """The orders that span days or buyers, which the layered report counts more than once."""
-    parts = events.groupBy("order_id", "user_id", "dt").agg(
-        F.sum("split_total_amount").alias("amount"), F.bool_or(is_refunded()).alias("refunded")
-    )
-    # Few orders are split, so find them before paying for two distinct counts.
-    split = (
-        events.groupBy("order_id")
-        .agg(((F.min("dt") < F.max("dt")) | (F.min("user_id") < F.max("user_id"))).alias("split"))
-        .where("split")
-    )
+    # Few orders are split, so find them before paying for the distinct counts.
+    spans = (F.min("dt") < F.max("dt")) | (F.min("user_id") < F.max("user_id"))
+    split = events.groupBy("order_id").agg(spans.alias("spans")).where("spans")
     return (
-        parts.join(split, "order_id", "left_semi")
+        join_skewed(events, split, "order_id", how="left_semi")
+        .groupBy("order_id", "user_id", "dt")
+        .agg(
+            subtotal("split_total_amount").alias("amount"),
+            F.bool_or(is_refunded()).alias("refunded"),
+        )
         .groupBy("order_id")
         .agg(
             F.count("*").alias("times_counted"),
@@ -188,7 +189,7 @@ def check_split_orders(events: DataFrame) -> DataFrame:
 def check_unknown_skus(events: DataFrame, skus: DataFrame, sku_loads: DataFrame) -> DataFrame:
     """The sold SKUs that the dimension lacks, their sales, and whether an extract holds them."""
     unknown = (
-        events.join(skus, "sku_id", "left_anti")
+        join_skewed(events, skus, "sku_id", how="left_anti")
         .groupBy("sku_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -200,3 +201,19 @@ def check_unknown_skus(events: DataFrame, skus: DataFrame, sku_loads: DataFrame)
     )
     loaded = sku_loads.select("sku_id", F.lit(True).alias("found_in_loads")).distinct()
     return unknown.join(loaded, "sku_id", "left").fillna({"found_in_loads": False})
+
+
+def check_name_variants(skus: DataFrame) -> DataFrame:
+    """Category and brand names that differ from a commoner one only in case or outer spaces.
+
+    Reports compare names exactly, so each such spelling splits off a group of its own. Between
+    equally common spellings, the one that sorts first counts as the ``usual_spelling``.
+    """
+    spellings = (
+        skus.unpivot([], ["category_name", "brand_name"], "name_column", "spelling")
+        .groupBy("name_column", "spelling")
+        .agg(F.count("*").alias("sku_count"))
+    )
+    same_name = Window.partitionBy("name_column", F.lower(F.trim("spelling")))
+    usual = F.first("spelling").over(same_name.orderBy(F.desc("sku_count"), "spelling"))
+    return spellings.withColumn("usual_spelling", usual).where("spelling != usual_spelling")

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.functions.clock import to_second_text
-from tradehouse.functions.money import money_sum, money_sum_or_zero
+from tradehouse.functions.money import money_sum, money_sum_or_zero, or_zero, subtotal
 from tradehouse.operators.metrics import trade_metrics, with_average
-from tradehouse.operators.ranges import ReportPeriod, in_range, unpivot_ranges
+from tradehouse.operators.ranges import ReportPeriod, assign_ranges, in_range, unpivot_ranges
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.operators.summaries import user_days
 from tradehouse.schemas import EVENT, MONEY, RANGE_KEY
@@ -189,7 +189,7 @@ def reconcile_gap_causes(events: DataFrame, streamed: DataFrame, period: ReportP
         .groupBy("event_id")
         .agg(
             F.max_by("record", "record_offset").alias("latest"),
-            *(F.sum(amount_in(days, "record")).alias(f"sent_{days}d") for days in period.ranges),
+            *(subtotal(amount_in(days, "record")).alias(f"sent_{days}d") for days in period.ranges),
         )
         .join(events.select("event_id", line.alias("booked")), "event_id", "full")
     )
@@ -222,3 +222,32 @@ def reconcile_gap_causes(events: DataFrame, streamed: DataFrame, period: ReportP
         missing.alias("missing_amount"),
         ((latest - extra) - (offline - missing)).cast(MONEY).alias("changed_amount"),
     )
+
+
+def reconcile_order_gap_causes(
+    events: DataFrame, streamed: DataFrame, period: ReportPeriod
+) -> DataFrame:
+    """Explain the gap in the order count of each range that holds an order on either side.
+
+    ``realtime - offline = extra - missing - repeated``: orders that only the topic has in the
+    range, orders that only the business table has there, and the additional times that the
+    layered report counts orders spanning days or buyers.
+    """
+    order = ["recent_days", "order_id"]
+    booked = (
+        assign_ranges(events, period)
+        .groupBy(*order)
+        .agg(F.count_distinct("user_id", "dt").alias("times_counted"))
+    )
+    sent = assign_ranges(streamed.dropna(subset="order_id"), period).groupBy(*order).count()
+    return (
+        booked.join(sent, order, "full")
+        .groupBy("recent_days")
+        .agg(
+            or_zero(F.sum("times_counted")).alias("offline_order_count"),
+            F.count("count").alias("realtime_order_count"),
+            F.count_if(F.isnull("times_counted")).alias("extra_orders"),
+            F.count_if(F.isnull("count")).alias("missing_orders"),
+            or_zero(F.sum(F.col("times_counted") - 1)).alias("repeated_counts"),
+        )
+    )

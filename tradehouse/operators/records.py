@@ -27,9 +27,9 @@ def _inspect(
 ) -> DataFrame:
     """Add ``status``, ``missing_keys`` and the event columns, which are null unless it is ok.
 
-    The parse and the status each pass through a one-row generator. The optimizer would copy a
-    plain column's expression into every later filter, or drop it if nothing reads it; a
-    generator runs exactly once per row.
+    The status passes through a one-row generator. The optimizer would copy a plain column's
+    expression, parse included, into every later filter, or drop it if nothing reads it; a
+    generator's input is computed exactly once per row.
     """
     trimmed = F.col("_text")
     status = (
@@ -39,16 +39,19 @@ def _inspect(
         .when(F.isnull("event_id") & require_key, on_fault(NULL_KEY))
         .otherwise(OK)
     )
-    is_ok, is_object = F.col("status") == OK, ~F.col("status").isin(BLANK, MALFORMED)
+    is_object = ~F.col("status").isin(BLANK, MALFORMED)
     return (
-        rows.withColumn("_text", F.coalesce(text, F.lit("")))
-        .select("*", F.inline(F.array(event_json.parse_record(trimmed))))
-        .withColumn("status", F.explode(F.array(status)))
-        .select(
+        rows.withColumn("_text", text)
+        .withColumn("_parsed", event_json.parse_record(trimmed))
+        .withColumns(event_json.parsed_columns(F.col("_parsed")))
+        .withColumn("_status", status)
+        .withColumn("status", F.explode(F.array("_status")))
+        .withColumn("missing_keys", F.when(is_object, event_json.missing_keys(trimmed)))
+        .selectExpr(
             *rows.columns,
             "status",
-            F.when(is_object, event_json.missing_keys(trimmed)).alias("missing_keys"),
-            *(F.when(is_ok, event_json.event_value(name)).alias(name) for name in EVENT.names),
+            "missing_keys",
+            *(f"IF(status = '{OK}', {name}, NULL) AS {name}" for name in EVENT.names),
         )
     )
 
@@ -58,7 +61,7 @@ def _failure_at(place: Column) -> Callable[[str], Column]:
 
 
 def _line() -> Column:
-    return F.btrim("line_text", F.lit(_LINE_PADDING))
+    return event_json.without_padding(F.col("line_text"), _LINE_PADDING)
 
 
 def inspect_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
@@ -84,7 +87,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     A record that cannot be decoded or has no ``event_id`` fails the job, whichever event columns
     and days are read later: skipping it would silently change the figures.
     """
-    payload = F.btrim("payload", F.lit(_RECORD_PADDING))
+    payload = event_json.without_padding(F.col("payload"), _RECORD_PADDING)
     place = F.format_string("Cannot accept the record at offset %d", "record_offset")
     decoded = _inspect(records, payload, _failure_at(place), require_key=True)
     return decoded.drop("payload", "status", "missing_keys")

@@ -9,19 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradehouse.functions.money import subtotal
 from tradehouse.functions.trade import counted_ids
 from tradehouse.operators.columns import conform
-from tradehouse.operators.metrics import explode_ids, finish_metrics
+from tradehouse.operators.metrics import AMOUNT_SLOT, counts_by_slot, explode_ids, finish_metrics
 from tradehouse.operators.ranges import DEFAULT_RANGES, each_range
 from tradehouse.operators.summaries import USER_MEASURES, user_days
 from tradehouse.schemas import DISTINCT_COUNTS, trailing_schema
 
 
-def last_business_day(rows: DataFrame) -> Column:
-    """The greatest ``dt`` of ``rows``, as a scalar subquery."""
-    return rows.agg(F.max("dt")).scalar()
-
-
 def spread_over_anchors(
     daily: DataFrame, ranges: Sequence[int], gap: Column | None = None
 ) -> DataFrame:
@@ -35,51 +31,50 @@ def spread_over_anchors(
     return daily.select("*", each_range(ranges)).withColumn("dt", F.explode(anchors))
 
 
-def rolling_counts(id_days: DataFrame, ranges: Sequence[int]) -> DataFrame:
-    """Addends of the distinct counts of every anchor and range.
+def up_to_last_day(anchored: DataFrame) -> DataFrame:
+    """Drop the anchors after the last day with data, from one row per anchor and range."""
+    last_anchor = F.max("dt").over(Window.partitionBy("recent_days"))
+    is_known = F.datediff(last_anchor, "dt") >= F.col("recent_days") - 1
+    return anchored.withColumn("is_known", is_known).where("is_known").drop("is_known")
+
+
+def rolling_addends(id_days: DataFrame, ranges: Sequence[int]) -> DataFrame:
+    """Rows that add up to the amount and the distinct counts of every anchor and range.
 
     ``id_days`` has a row per counted id: its ``slot``, the sorted array of the ``days`` on which
-    it occurs, and a ``weight``, -1 to withdraw it. A range counts an id on the first of its days
-    there, which depends only on that day and the gap to the one before. So ids are counted per
-    day and gap, and only that small table is spread over the anchors.
+    it occurs, and a ``weight``, -1 to withdraw it. Rows of ``AMOUNT_SLOT`` bring one day's
+    ``order_total_amount`` instead.
+
+    A range counts an id on the first of its days there, which depends only on that day and the
+    gap to the one before. So ids are counted per day and gap, and only that small table is spread
+    over the anchors.
     """
     gap = F.datediff("dt", F.get("days", F.col("place") - 1))
+    amount = F.sum("order_total_amount").alias("order_total_amount")
     per_gap = (
         id_days.select("*", F.posexplode("days").alias("place", "dt"))
         .groupBy("dt", F.least(gap, F.lit(max(ranges))).alias("gap"))
-        .agg(*counts_by_slot(F.col("weight")))
+        .agg(amount, *counts_by_slot(F.col("weight")))
     )
     return spread_over_anchors(per_gap, ranges, F.col("gap")).drop("gap")
 
 
-def counts_by_slot(weight: Column) -> list[Column]:
-    """Aggregates that add each row's ``weight`` to the distinct count that its ``slot`` names."""
-    return [
-        F.sum(F.when(F.col("slot") == slot, weight)).alias(name)
-        for slot, name in enumerate(DISTINCT_COUNTS.names)
-    ]
-
-
-def add_up_metrics(addends: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The six metrics per group, from rows that each hold a part of the amount and counts."""
-    sums = [F.sum(name).alias(name) for name in ["order_total_amount", *DISTINCT_COUNTS.names]]
-    return finish_metrics(addends.groupBy(*keys).agg(*sums))
-
-
 def trade_stats_backfill(events: DataFrame, ranges: Sequence[int] = DEFAULT_RANGES) -> DataFrame:
     """The exact metrics of every range that holds a line, for each anchor up to the last day."""
-    # An id's days are bounded by the calendar, however many lines it has.
+    amount = F.when(F.col("slot") == AMOUNT_SLOT, F.col("split_total_amount"))
     id_days = (
-        explode_ids(events, counted_ids().values())
+        explode_ids(events, [*counted_ids().values(), F.unix_date("dt")])
         .groupBy("slot", "id")
-        .agg(F.sort_array(F.collect_set("dt")).alias("days"), F.lit(1).alias("weight"))
-    )
-    amounts = events.groupBy("dt").agg(F.sum("split_total_amount").alias("order_total_amount"))
-    addends = spread_over_anchors(amounts, ranges).unionByName(
-        rolling_counts(id_days, ranges), allowMissingColumns=True
+        .agg(
+            # Bounded by the calendar, however many lines the id has.
+            F.sort_array(F.collect_set("dt")).alias("days"),
+            F.lit(1).alias("weight"),
+            subtotal(amount).alias("order_total_amount"),
+        )
     )
-    metrics = add_up_metrics(addends, ["dt", "recent_days"])
-    return metrics.where(F.col("dt") <= last_business_day(events))
+    sums = [F.sum(name).alias(name) for name in ["order_total_amount", *DISTINCT_COUNTS.names]]
+    totals = rolling_addends(id_days, ranges).groupBy("dt", "recent_days").agg(*sums)
+    return finish_metrics(up_to_last_day(totals))
 
 
 def user_nd_backfill(events: DataFrame, ranges: Sequence[int] = (7, 30)) -> DataFrame:
@@ -106,7 +101,7 @@ def user_nd_backfill(events: DataFrame, ranges: Sequence[int] = (7, 30)) -> Data
     in_time = Window.partitionBy("user_id").orderBy("day")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.least(F.date_sub(F.lead("day").over(in_time), 1), F.col("last_day"))
-    spans = changes.withColumn("last_day", last_business_day(events)).select(
+    spans = changes.withColumn("last_day", events.agg(F.max("dt")).scalar()).select(
         "user_id",
         "day",
         until.alias("until"),

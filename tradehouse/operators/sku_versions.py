@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradehouse.operators.joins import detach
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.schemas import SKU_ATTRIBUTES
 
@@ -38,7 +39,7 @@ def sku_history(versions: DataFrame) -> DataFrame:
 
 def order_detail_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order line with the SKU version in force at its ``event_time``; nulls if none was."""
-    periods = _with_valid_to(versions).withColumnsRenamed(
+    periods = detach(_with_valid_to(versions), "sku_id").withColumnsRenamed(
         {"sku_id": "version_sku_id", "updated_at": "sku_updated_at"}
     )
     time = F.col("event_time")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradehouse.functions.money import money_sum, money_sum_or_zero, or_zero
+from tradehouse.functions.money import money_sum, or_zero, subtotal
 from tradehouse.functions.trade import is_refunded
 from tradehouse.operators.columns import conform
 from tradehouse.operators.ranges import ReportPeriod, in_range, unpivot_ranges
@@ -13,21 +13,22 @@ from tradehouse.schemas import ORDER_MEASURES, REFUND_MEASURES, schema, trailing
 USER_MEASURES = schema(ORDER_MEASURES, REFUND_MEASURES)
 
 
-def daily_sums() -> list[Column]:
-    """The units and amounts of the daily order summary. Only discounts take null as 0."""
-    return [
-        F.sum("sku_num").alias("order_num_1d"),
-        money_sum("split_original_amount").alias("order_original_amount_1d"),
-        money_sum_or_zero("split_activity_amount").alias("activity_reduce_amount_1d"),
-        money_sum_or_zero("split_coupon_amount").alias("coupon_reduce_amount_1d"),
-        money_sum("split_total_amount").alias("order_total_amount_1d"),
-    ]
+def daily_amounts() -> dict[str, Column]:
+    """What a line adds to each amount of the daily summary. Only discounts take null as 0."""
+    return {
+        "order_original_amount_1d": F.col("split_original_amount"),
+        "activity_reduce_amount_1d": or_zero("split_activity_amount"),
+        "coupon_reduce_amount_1d": or_zero("split_coupon_amount"),
+        "order_total_amount_1d": F.col("split_total_amount"),
+    }
 
 
 def user_orders_1d(detail: DataFrame) -> DataFrame:
     """Distinct orders, units, discounts and paid amount per buyer and business day."""
     return detail.groupBy("user_id", "k1").agg(
-        F.count_distinct("order_id").alias("order_count_1d"), *daily_sums()
+        F.count_distinct("order_id").alias("order_count_1d"),
+        F.sum("sku_num").alias("order_num_1d"),
+        *(money_sum(amount).alias(name) for name, amount in daily_amounts().items()),
     )
 
 
@@ -41,7 +42,7 @@ def user_refunds_1d(refunds: DataFrame) -> DataFrame:
 def user_days(events: DataFrame) -> DataFrame:
     """Orders, paid amount and refunded orders per buyer and day, in one pass over the lines."""
     orders = events.groupBy("user_id", F.col("dt").alias("k1"), "order_id").agg(
-        F.sum("split_total_amount").alias("amount"), F.bool_or(is_refunded()).alias("refunded")
+        subtotal("split_total_amount").alias("amount"), F.bool_or(is_refunded()).alias("refunded")
     )
     return orders.groupBy("user_id", "k1").agg(
         F.count("order_id").alias("order_count_1d"),

@@ -104,33 +104,24 @@ class BatchWarehouse:
 
         run_together(self.spark, orders, refunds)
 
-    def build_report(
-        self, anchor: date, keep_other_anchors: bool = True, now: datetime | None = None
-    ) -> None:
-        """Write the trailing summaries and the report of ``anchor``, from the daily summaries."""
+    def build_report(self, anchor: date, now: datetime | None = None) -> None:
+        """Write the trailing summaries and the report of ``anchor``, keeping other anchors."""
         period = ReportPeriod(anchor, self.ranges)
-        write = Table.replace_partitions if keep_other_anchors else Table.replace
-        daily_orders = self.user_orders_1d.read_days(period.days())
-        daily_refunds = self.user_refunds_1d.read_days(period.days())
 
-        def store(table: Table, rows: DataFrame) -> None:
-            # A rerun may yield no rows for the anchor, and then must not leave the old ones.
-            table.empty_days([anchor])
-            write(table, rows)
+        def orders() -> DataFrame:
+            daily = self.user_orders_1d.read_days(period.days())
+            self.user_orders_nd.replace_day(anchor, summaries.user_orders_nd(daily, period))
+            return report.range_order_totals(daily, self.user_orders_nd.read_days([anchor]), period)
 
-        run_together(
-            self.spark,
-            lambda: store(self.user_orders_nd, summaries.user_orders_nd(daily_orders, period)),
-            lambda: store(self.user_refunds_nd, summaries.user_refunds_nd(daily_refunds, period)),
-        )
-        metrics = report.layered_report(
-            daily_orders,
-            self.user_orders_nd.read_days([anchor]),
-            daily_refunds,
-            self.user_refunds_nd.read_days([anchor]),
-            period,
-        )
-        write(self.report, stamp_lineage(metrics, SOURCE_SYSTEM, now))
+        def refunds() -> DataFrame:
+            daily = self.user_refunds_1d.read_days(period.days())
+            self.user_refunds_nd.replace_day(anchor, summaries.user_refunds_nd(daily, period))
+            return report.range_refund_totals(
+                daily, self.user_refunds_nd.read_days([anchor]), period
+            )
+
+        metrics = report.join_refund_totals(*run_together(self.spark, orders, refunds), period)
+        self.report.replace_partitions(stamp_lineage(metrics, SOURCE_SYSTEM, now))
 
     def rebuild(
         self, source: BusinessSource, anchor: date, now: datetime | None = None
@@ -138,7 +129,9 @@ class BatchWarehouse:
         """Replace every layer from ``source``, and return the stored report."""
         self.sync(source)
         self.build_daily_layers()
-        self.build_report(anchor, keep_other_anchors=False, now=now)
+        for per_anchor in (self.user_orders_nd, self.user_refunds_nd, self.report):
+            per_anchor.empty()
+        self.build_report(anchor, now)
         return self.report.read()
 
 

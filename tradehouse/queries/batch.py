@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradehouse.operators import facts, metrics, summaries
-from tradehouse.operators.export import export_insert_batches as insert_batches
-from tradehouse.plans import batch_warehouse
+from tradehouse.operators import export, facts, metrics, summaries
+from tradehouse.plans import batch_warehouse, bucketed
 from tradehouse.plans.backfill import backfill_report, backfill_user_summary
 from tradehouse.plans.batch_warehouse import BatchWarehouse, layer_views
-from tradehouse.plans.bucketed import write_bucketed_facts as write_buckets
 from tradehouse.queries import PERIOD
 from tradehouse.schemas import EVENT, SKU
 from tradehouse.session import scratch_folder
@@ -67,7 +65,7 @@ def user_orders_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_orders_nd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each buyer's orders and paid amount over the last 7 and 30 days."""
     rows = summaries.user_orders_nd(_daily_orders(InputFolder(spark, data_dir)), PERIOD)
-    return _new_warehouse(spark).user_orders_nd.replace(rows).read()
+    return _new_warehouse(spark).user_orders_nd.replace_day(PERIOD.anchor, rows).read()
 
 
 def user_refunds_1d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +77,7 @@ def user_refunds_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_refunds_nd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each buyer's refunded orders over the last 7 and 30 days."""
     rows = summaries.user_refunds_nd(_daily_refunds(InputFolder(spark, data_dir)), PERIOD)
-    return _new_warehouse(spark).user_refunds_nd.replace(rows).read()
+    return _new_warehouse(spark).user_refunds_nd.replace_day(PERIOD.anchor, rows).read()
 
 
 def user_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +98,16 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_bucketed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both fact tables as ORC in buckets by order, and return the totals per order."""
     folder = scratch_folder(spark, "bucketed")
-    return facts.order_totals(*write_buckets(InputFolder(spark, data_dir), folder))
+    return facts.order_totals(*bucketed.write_bucketed_facts(InputFolder(spark, data_dir), folder))
 
 
 def export_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both business tables as chunked INSERT statements for the raw and dimension tables."""
     inputs = InputFolder(spark, data_dir)
-    events = insert_batches(inputs.events().select(*EVENT.names), batch_warehouse.EVENTS, "event_id")
-    skus = insert_batches(inputs.skus().select(*SKU.names), batch_warehouse.SKUS, "sku_id")
-    return events.union(skus)
+    events, skus = inputs.events().select(*EVENT.names), inputs.skus().select(*SKU.names)
+    return export.export_insert_batches(events, batch_warehouse.EVENTS, "event_id").union(
+        export.export_insert_batches(skus, batch_warehouse.SKUS, "sku_id")
+    )
 
 
 def trade_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

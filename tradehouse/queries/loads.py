@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehouse.analytics import deliveries
 from tradehouse.operators import sku_versions
 from tradehouse.plans import loads, nightly
 from tradehouse.plans.batch_warehouse import BatchWarehouse
@@ -72,7 +73,8 @@ def compact_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the periods in which each SKU name, category and brand applied."""
     inputs = InputFolder(spark, data_dir)
-    return loads.write_sku_history(inputs.skus(), inputs.sku_loads(), scratch_folder(spark, "loads"))
+    root = scratch_folder(spark, "loads")
+    return loads.write_sku_history(inputs.skus(), inputs.sku_loads(), root)
 
 
 def order_detail_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +82,15 @@ def order_detail_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     versions = sku_versions.sku_versions(inputs.skus(), inputs.sku_loads())
     return sku_versions.order_detail_as_of(inputs.events(), versions)
+
+
+def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each extract adds, changes, repeats or sets back to an older version."""
+    inputs = InputFolder(spark, data_dir)
+    return deliveries.load_change_summary(inputs.events(), inputs.event_loads())
+
+
+def load_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each extract moves the lines, refunds and sales value of each business day."""
+    inputs = InputFolder(spark, data_dir)
+    return deliveries.load_restatements(inputs.events(), inputs.event_loads())

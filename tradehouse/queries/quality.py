@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradehouse.analytics import deliveries
 from tradehouse.operators import quality, records
 from tradehouse.plans import publishing
 from tradehouse.queries import PERIOD
@@ -66,3 +67,20 @@ def check_unknown_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold SKUs that the dimension lacks."""
     inputs = InputFolder(spark, data_dir)
     return quality.check_unknown_skus(inputs.events(), inputs.skus(), inputs.sku_loads())
+
+
+def check_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category and brand names that are another one in different case or spacing."""
+    return quality.check_name_variants(InputFolder(spark, data_dir).skus())
+
+
+def check_redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that several valid files hold, and that would be published more than once."""
+    inputs = InputFolder(spark, data_dir)
+    return deliveries.check_redelivered_events(inputs.file_lines(), inputs.delivery_notes())
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and sales value by days of delay, for choosing when to close a business day."""
+    topic = InputFolder(spark, data_dir).topic()
+    return deliveries.arrival_delay_profile(records.decode_events(topic.read()))

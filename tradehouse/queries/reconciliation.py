@@ -51,7 +51,8 @@ def reconcile_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def dual_path_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both paths end to end, the stream from the event files, and return the verdict."""
     inputs = InputFolder(spark, data_dir)
-    return _new_warehouse(spark).run_acceptance(inputs, inputs.file_lines(), inputs.delivery_notes())
+    warehouse = _new_warehouse(spark)
+    return warehouse.run_acceptance(inputs, inputs.file_lines(), inputs.delivery_notes())
 
 
 def reconcile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,8 @@ def reconcile_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each range's gap in sales value, split into replays and extra, lost and changed events."""
     return reconcile.reconcile_gap_causes(*_both_sides(spark, data_dir), PERIOD)
+
+
+def reconcile_order_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each range's gap in the order count, split into extra, lost and repeatedly counted orders."""
+    return reconcile.reconcile_order_gap_causes(*_both_sides(spark, data_dir), PERIOD)

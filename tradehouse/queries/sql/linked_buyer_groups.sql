@@ -11,7 +11,8 @@ reached (user_id, origin) AS (
 ),
 members AS (SELECT user_id, min(origin) AS group_id FROM reached GROUP BY user_id),
 totals AS (
-    SELECT group_id, count(DISTINCT user_id) AS group_size, count(DISTINCT order_id) AS shared_orders
+    SELECT group_id, count(DISTINCT user_id) AS group_size,
+        count(DISTINCT order_id) AS shared_orders
     FROM members JOIN links USING (user_id)
     GROUP BY group_id
 )

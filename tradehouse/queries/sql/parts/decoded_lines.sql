@@ -1,7 +1,8 @@
 (
     WITH objects AS (
         SELECT *,
-            CASE WHEN json_valid(line_text) AND regexp_full_match(line_text, '(?s)[ \t]*\{.*\}[ \t]*')
+            CASE WHEN json_valid(line_text)
+                AND regexp_full_match(line_text, '(?s)[ \t]*\{.*\}[ \t]*')
                 THEN line_text END::JSON AS record
         FROM event_file_lines
     ),
@@ -14,10 +15,10 @@
         SELECT file_id, line_no,
             bool_or(kind <> 'NULL' AND NOT CASE
                 WHEN field = 'dt' THEN
-                    regexp_full_match(spelled, '\d{4}-\d\d-\d\d')
+                    spelled SIMILAR TO '\d{4}-\d\d-\d\d'
                     AND TRY_CAST(spelled AS DATE) IS NOT NULL
                 WHEN field = 'event_time' THEN
-                    regexp_full_match(spelled, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{3})?')
+                    spelled SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{3})?'
                     AND TRY_CAST(spelled AS TIMESTAMP) IS NOT NULL
                 WHEN field LIKE 'split%' THEN
                     kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')

@@ -1,4 +1,6 @@
-WITH sold AS (SELECT sku_id, count(DISTINCT order_id) AS orders FROM trade_order_events GROUP BY ALL)
+WITH sold AS (
+    SELECT sku_id, count(DISTINCT order_id) AS orders FROM trade_order_events GROUP BY sku_id
+)
 SELECT pairs.sku_id,
     row_number() OVER (PARTITION BY pairs.sku_id ORDER BY shared_orders DESC, other_id)::INTEGER
         AS companion_rank,

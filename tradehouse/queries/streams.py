@@ -84,6 +84,13 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(FileIngest(spark, _new_root(spark)), lines)
 
 
+def stream_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the event files, and return the quarantine: each rejected line with its reason."""
+    root = _new_root(spark)
+    lines = InputFolder(spark, data_dir).stream_file_lines()
+    return FileIngest(spark, root).drain(lines, f"{root}/checkpoint").quarantine.read()
+
+
 def stream_dedup_trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live report over each event's first record, which replays cannot change."""
     root = _new_root(spark)
@@ -150,7 +157,8 @@ def stream_user_orders_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of each range's ten best-selling SKUs."""
     skus = InputFolder(spark, data_dir).skus()
-    return _drain(aggregates.TopSkus(spark, _new_root(spark), PERIOD, skus), _topic(spark, data_dir))
+    job = aggregates.TopSkus(spark, _new_root(spark), PERIOD, skus)
+    return _drain(job, _topic(spark, data_dir))
 
 
 def stream_refund_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tradehouse.sources import filesystem
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_INPUT_BYTES = 16 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,10 +64,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the tables behind ``rows``; enormous if Spark does not know it."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark knows the tables behind ``rows`` to take only a few megabytes."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    sizes = (int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    return sum(sizes) < SMALL_INPUT_BYTES
 
 
 @contextmanager

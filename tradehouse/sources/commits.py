@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from tradehouse.operators.changelog import changelog_input, changelog_lookup
 from tradehouse.operators.columns import conform, no_rows, require_not_null
+from tradehouse.operators.joins import join_skewed
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.schemas import LONG, TEXT, schema
 from tradehouse.sources import filesystem
@@ -161,7 +162,7 @@ class KeyedTable:
         self.upsert(commit_no, rows)
         incoming = self.log.read([commit_no])
         replaced = self.lookup(incoming, before=commit_no)
-        images = changelog_lookup(replaced, self._winners(incoming), self.keys, self.version)
+        images = changelog_lookup(replaced, self._merge(incoming), self.keys, self.version)
         self.feed.append(commit_no, images)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -169,7 +170,7 @@ class KeyedTable:
         snapshot, commits = self._visible(before)
         if not commits:
             return self.snapshots.read(snapshot).drop("commit_no")
-        return self._winners(self.snapshots.read(snapshot).unionByName(self.log.read(commits)))
+        return self._merge(self.snapshots.read(snapshot).unionByName(self.log.read(commits)))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that had the non-null keys of ``wanted`` just ``before`` a commit.
@@ -184,8 +185,8 @@ class KeyedTable:
         spans = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in self.keys)).first()
         for key, span in zip(self.keys, spans, strict=True):
             rows = rows.where(F.col(key).between(*map(F.lit, span)))
-        matching = rows.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._winners(matching)
+        wanted_keys = wanted.select(*self.keys).distinct()
+        return self._merge(join_skewed(rows, wanted_keys, *self.keys, how="left_semi"))
 
     def incoming(self, after: int | None = None) -> DataFrame:
         """The incoming rows as a feed of inserts, for a reader that has seen commit ``after``."""
@@ -220,6 +221,17 @@ class KeyedTable:
     def _checked(self, rows: DataFrame) -> DataFrame:
         return rows if self.null_keys else require_not_null(rows, self.keys)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame) -> DataFrame:
         winners = latest_per_key(rows, self.keys, [*self.version, "commit_no"])
         return winners.select(*self.schema.names)
+
+
+class SummingTable(KeyedTable):
+    """A keyed table of totals, in which an upsert adds to the key's figures. Nulls are skipped."""
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return conform(rows.groupBy(*self.keys).agg(*sums), self.schema)
+
+    def upsert(self, commit_no: int, rows: DataFrame) -> None:
+        super().upsert(commit_no, self._merge(rows))

@@ -2,14 +2,14 @@
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's own form."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -48,7 +48,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 def write_marker(spark: SparkSession, folder: str, number: int) -> None:
-    """Add a small file that is named for ``number`` and holds it. It appears whole or not at all."""
+    """Add a file that is named for ``number`` and holds it. It appears whole or not at all."""
     system, draft = _locate(spark, f"{folder}/_{number}.draft")
     stream = system.create(draft, True)
     try:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tradehouse import schemas
 from tradehouse.operators.columns import conform
-from tradehouse.sources.tables import stream_parquet
+from tradehouse.sources.text_tables import TextTable
 from tradehouse.sources.topic import FolderTopic
 
 
@@ -49,14 +49,17 @@ class InputFolder:
         """Daily extracts of new and changed products."""
         return self._read("sku_info_loads", schemas.SKU_LOAD)
 
+    def _lines(self) -> TextTable:
+        path = f"{self.path}/event_file_lines.parquet"
+        return TextTable(self.spark, path, schemas.FILE_LINE, ("file_id", "line_no"))
+
     def file_lines(self) -> DataFrame:
         """The unchecked lines of the delivered JSON-lines files."""
-        return self._read("event_file_lines", schemas.FILE_LINE)
+        return self._lines().read()
 
     def stream_file_lines(self, files_per_batch: int = 1000) -> DataFrame:
         """The same lines as a stream, which picks up further deliveries."""
-        path = f"{self.path}/event_file_lines.parquet"
-        return stream_parquet(self.spark, path, schemas.FILE_LINE, files_per_batch)
+        return self._lines().stream(files_per_batch)
 
     def delivery_notes(self) -> DataFrame:
         """What the senders declared about each file."""
@@ -70,5 +73,5 @@ class InputFolder:
 def seed_table(spark: SparkSession, rows: Iterable[Sequence], declared: StructType) -> DataFrame:
     """A typed table from literal rows. Days, times and amounts may be given as text."""
     as_text = [[None if value is None else str(value) for value in row] for row in rows]
-    untyped = spark.createDataFrame(as_text, schemas.schema(**dict.fromkeys(declared.names, schemas.TEXT)))
-    return conform(untyped, declared)
+    all_text = schemas.schema(**dict.fromkeys(declared.names, schemas.TEXT))
+    return conform(spark.createDataFrame(as_text, all_text), declared)

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradehouse.operators.columns import conform, no_rows
-from tradehouse.session import input_bytes
+from tradehouse.session import is_small
 from tradehouse.sources import filesystem
 
-SMALL_INPUT_BYTES = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class Table:
@@ -30,7 +28,7 @@ class Table:
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of ``days``, without even listing the files of the rest of history."""
-        return self._scan(self._day_folders(days))
+        return self._scan([f"{self.path}/{self._folder_name(day)}" for day in self._stored(days)])
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole contents. They must not be read from this table."""
@@ -40,11 +38,24 @@ class Table:
         """Replace the partitions that ``rows`` fall into, and leave the others untouched."""
         return self._overwrite(rows, "dynamic")
 
+    def replace_day(self, day: date, rows: DataFrame) -> "Table":
+        """Make ``rows`` the contents of one day. Unlike writing many days, it needs no shuffle."""
+        day_column, *others = self.partition_by
+        writer = conform(rows, self.schema).drop(day_column).write
+        writer.option("partitionOverwriteMode", "static").parquet(
+            f"{self.path}/{self._folder_name(day)}", mode="overwrite", partitionBy=others
+        )
+        return self
+
     def empty_days(self, days: Iterable[date]) -> None:
         """Leave ``days`` without rows, which ``replace_partitions`` cannot express."""
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        for folder in self._day_folders(days):
-            nothing.write.mode("overwrite").parquet(folder)
+        for day in self._stored(days):
+            self.replace_day(day, no_rows(self.spark, self.schema))
+
+    def empty(self) -> None:
+        """Leave the table without rows."""
+        if filesystem.exists(self.spark, self.path):
+            self.replace(no_rows(self.spark, self.schema))
 
     def register(self, name: str) -> None:
         """Offer the stored rows to SQL users as the external catalog table ``name``."""
@@ -58,10 +69,12 @@ class Table:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
         self.spark.catalog.refreshTable(name)
 
-    def _day_folders(self, days: Iterable[date]) -> list[str]:
-        wanted = {f"{self.partition_by[0]}={day}" for day in days}
-        stored = wanted.intersection(filesystem.list_names(self.spark, self.path))
-        return [f"{self.path}/{name}" for name in sorted(stored)]
+    def _stored(self, days: Iterable[date]) -> list[date]:
+        folders = set(filesystem.list_names(self.spark, self.path))
+        return [day for day in days if self._folder_name(day) in folders]
+
+    def _folder_name(self, day: date) -> str:
+        return f"{self.partition_by[0]}={day}"
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -84,22 +97,11 @@ def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
     Rebalancing does both by size. It would leave a small table to a single task, though, which
     then opens the files one after another, so a small table is simply spread over the cores.
     """
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
+    if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, declared: StructType, files_per_batch: int
-) -> DataFrame:
-    """Follow a Parquet table, whether it is a growing folder or a single file."""
-    parent, _, name = path.rpartition("/")
-    # No file is too old: by default Spark skips those a week behind the newest.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # The file source takes a single file only as a pattern.
-    return reader.schema(declared).parquet(f"{parent}/{{{name}}}")
-
-
 def write_bucketed(
     rows: DataFrame, folder: str, name: str, key: str, buckets: int, file_format: str = "orc"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tradehouse.functions.clock import BUSINESS_ZONE
 from tradehouse.schemas import TOPIC_RECORD
-from tradehouse.sources.tables import stream_parquet
+from tradehouse.sources.text_tables import TextTable
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,16 @@ class FolderTopic:
         """Where the records are stored."""
         return f"{self.folder}/trade_order_topic.parquet"
 
+    def _records(self, columns: StructType = TOPIC_RECORD) -> TextTable:
+        return TextTable(self.spark, self.path, columns, ("record_offset",))
+
     def read(self, columns: StructType = TOPIC_RECORD) -> DataFrame:
         """The records that the log holds now."""
-        return self.spark.read.schema(columns).parquet(self.path)
+        return self._records(columns).read()
 
     def stream(self) -> DataFrame:
         """The records as an unbounded stream."""
-        return stream_parquet(self.spark, self.path, TOPIC_RECORD, self.files_per_batch)
+        return self._records().stream(self.files_per_batch)
 
     def append(self, records: DataFrame) -> None:
         """Add records to the log."""

@@ -1,4 +1,4 @@
-"""Live tables whose finished rows come straight from a streaming aggregation."""
+"""Live tables that take the output of a streaming aggregation without being read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tradehouse.operators.facts import with_sku_attributes
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges, with_anchor
 from tradehouse.operators.ranking import top_n
 from tradehouse.operators.records import decode_events
-from tradehouse.operators.summaries import daily_sums
+from tradehouse.operators.summaries import daily_amounts
 from tradehouse.schemas import (
     INT,
     LONG,
@@ -23,7 +23,8 @@ from tradehouse.schemas import (
     USER_ORDERS_1D,
     schema,
 )
-from tradehouse.sources.commits import KeyedTable
+from tradehouse.sources.commits import KeyedTable, SummingTable
+from tradehouse.streaming.increments import track_increments
 from tradehouse.streaming.job import LiveJob
 
 
@@ -44,21 +45,19 @@ class LiveAggregate(LiveJob):
 class UserDaySummary(LiveAggregate):
     """The daily order summary per buyer. Records without a buyer or day are left out.
 
-    This table is too large to read back in every micro-batch, so the totals stay in the state
-    as well: one branch passes each order once, and the other brings the amounts.
+    This table is too large to read back in every micro-batch, so it adds up the increments itself.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         path = f"{root}/dws/dws_trade_user_order_1d"
-        super().__init__(KeyedTable(spark, path, USER_ORDERS_1D, USER_DAY.names))
+        super().__init__(SummingTable(spark, path, USER_ORDERS_1D, USER_DAY.names))
 
     def plan(self, source: DataFrame) -> DataFrame:
-        lines = decode_events(source).withColumnRenamed("dt", "k1").dropna(subset=USER_DAY.names)
-        new_orders = lines.select(*USER_DAY.names, "order_id").dropDuplicates()
-        return (
-            new_orders.unionByName(lines.drop("order_id"), allowMissingColumns=True)
-            .groupBy(*USER_DAY.names)
-            .agg(F.count("order_id").alias("order_count_1d"), *daily_sums())
+        return track_increments(
+            decode_events(source).withColumnRenamed("dt", "k1").dropna(subset=USER_DAY.names),
+            USER_DAY.names,
+            distinct={"order_count_1d": F.col("order_id")},
+            sums={"order_num_1d": F.col("sku_num"), **daily_amounts()},
         )
 
 

@@ -14,10 +14,9 @@ from pyspark.sql.types import StructType
 from tradehouse.functions.money import or_zero
 from tradehouse.functions.trade import counted_ids
 from tradehouse.operators.changelog import change_sign, changelog_input
-from tradehouse.operators.metrics import explode_ids, finish_metrics
+from tradehouse.operators.metrics import counts_by_slot, explode_ids, finish_metrics
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges
 from tradehouse.operators.records import decode_events
-from tradehouse.operators.rolling import counts_by_slot
 from tradehouse.schemas import DAY, EVENT, INT, LONG, METRICS, RANGE_KEY, schema
 from tradehouse.session import run_together
 from tradehouse.sources.commits import INITIAL_COMMIT, KeyedTable

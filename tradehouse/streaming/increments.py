@@ -12,11 +12,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradehouse.functions.money import subtotal
 from tradehouse.functions.trade import counted_ids
-from tradehouse.operators.metrics import explode_ids
-from tradehouse.schemas import DISTINCT_COUNTS
-
-_AMOUNT_SLOT = len(DISTINCT_COUNTS)
+from tradehouse.operators.metrics import AMOUNT_SLOT, explode_ids
 
 
 def _explode_stamped(rows: DataFrame, ids: Iterable[Column]) -> DataFrame:
@@ -84,39 +82,41 @@ def track_days(events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """An update stream of the days on which each counted id occurs, and of amounts per day.
 
     The state has a row per id and day, which tells when that day is new, and a row per id with
-    all its days, which the calendar bounds. ``day_amounts`` and ``revised_days`` read a batch.
+    all its days, which the calendar bounds. ``revised_days`` reads a batch of it.
     """
+    is_amount, is_all_days = F.col("slot") == AMOUNT_SLOT, F.isnull("day")
     return (
         _explode_stamped(events.dropna(subset=day), counted_ids().values())
         .withColumn("day", F.explode(F.array(day, F.lit(None))))
+        .where(~(is_amount & is_all_days))
         .groupBy(*keys, "slot", "id", "day")
         .agg(
             _is_new(),
-            F.collect_set(F.when(F.isnull("day"), F.col(day))).alias("days"),
-            F.sum(F.when(F.col("slot") == _AMOUNT_SLOT, F.col("split_total_amount"))).alias(
-                "order_total_amount"
-            ),
+            F.collect_set(F.when(is_amount | is_all_days, F.col(day))).alias("days"),
+            subtotal(F.when(is_amount, F.col("split_total_amount"))).alias("amount"),
         )
-        .where(F.col("is_new") | F.isnull("day"))
+        .where(F.col("is_new") | is_all_days)
     )
 
 
-def day_amounts(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What a batch of ``track_days`` adds to the sales value of each ``day``."""
-    is_amount = (F.col("slot") == _AMOUNT_SLOT) & F.isnotnull("day")
-    return batch.where(is_amount).select(*keys, "day", "order_total_amount")
-
-
 def revised_days(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each id with a new day: its sorted ``days`` before (``weight`` -1) and after (1)."""
+    """For each id with a new day: its sorted ``days`` before (``weight`` -1) and after (1).
+
+    Rows of ``AMOUNT_SLOT`` hold one day, and what the batch adds to its ``order_total_amount``.
+    """
+    amount_day = F.when(F.col("slot") == AMOUNT_SLOT, F.col("day"))
     revised = (
-        batch.where(F.col("slot") != _AMOUNT_SLOT)
-        .groupBy(*keys, "slot", "id")
-        .agg(F.collect_list("day").alias("added"), F.sort_array(F.max("days")).alias("after"))
+        batch.groupBy(*keys, "slot", "id", amount_day)
+        .agg(
+            F.collect_list("day").alias("added"),
+            F.sort_array(F.max("days")).alias("after"),
+            F.sum("amount").alias("order_total_amount"),
+        )
         .where(F.size("added") > 0)
     )
     versions = F.array(
         F.struct(F.array_except("after", "added").alias("days"), F.lit(-1).alias("weight")),
         F.struct(F.col("after").alias("days"), F.lit(1).alias("weight")),
     )
-    return revised.select(*keys, "slot", F.inline(versions)).where(F.size("days") > 0)
+    both = revised.select(*keys, "slot", "order_total_amount", F.inline(versions))
+    return both.where(F.size("days") > 0)

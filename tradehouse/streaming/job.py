@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradehouse.operators.records import decode_events
 from tradehouse.session import cached
 from tradehouse.sources import filesystem
 from tradehouse.sources.commits import KeyedTable
@@ -128,6 +129,17 @@ def completed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
     return filesystem.list_numbers(spark, f"{checkpoint}/commits")
 
 
+def decode_for_branches(records: DataFrame) -> DataFrame:
+    """``decode_events`` for a query that uses the events more than once.
+
+    A stream cannot be cached, so each branch would read and parse every record again. Spark does
+    reuse a shuffle that is the same in all branches, and packing the row into one column keeps
+    the optimizer from pruning it differently for each.
+    """
+    packed = decode_events(records).select(F.struct("*").alias("event"))
+    return packed.repartition("event").select(F.inline(F.array("event")))
+
+
 def side_by_side(**branches: DataFrame) -> DataFrame:
     """Carry streams of different shapes through one query, each in a struct column of its own."""
     first, *others = (rows.select(F.struct("*").alias(name)) for name, rows in branches.items())

@@ -8,16 +8,22 @@ from pyspark.sql.types import StructType
 
 from tradehouse.functions.clock import hour_start
 from tradehouse.functions.money import or_zero
-from tradehouse.functions.trade import counted_ids
+from tradehouse.functions.trade import counted_ids, days_late
 from tradehouse.operators.metrics import finish_metrics
-from tradehouse.operators.ranges import DEFAULT_RANGES, ReportPeriod, assign_ranges, checked_ranges
+from tradehouse.operators.ranges import (
+    DEFAULT_RANGES,
+    ReportPeriod,
+    assign_ranges,
+    checked_ranges,
+    in_range,
+)
 from tradehouse.operators.records import decode_events
-from tradehouse.operators.rolling import rolling_counts, spread_over_anchors
+from tradehouse.operators.rolling import rolling_addends
 from tradehouse.schemas import DAY, EVENT, INT, LONG, METRICS, MONEY, RANGE_KEY, TEXT, TIME, schema
 from tradehouse.session import run_together
 from tradehouse.sources.commits import KeyedTable
 from tradehouse.streaming import increments
-from tradehouse.streaming.job import LiveJob, branch, side_by_side
+from tradehouse.streaming.job import LiveJob, branch, decode_for_branches, side_by_side
 
 
 class RunningReport(LiveJob):
@@ -64,7 +70,7 @@ class CategoryReport(RunningReport):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, period: ReportPeriod, skus: DataFrame, salts: int = 8
+        self, spark: SparkSession, root: str, period: ReportPeriod, skus: DataFrame, salts: int = 16
     ) -> None:
         key = schema(recent_days=LONG, category_name=TEXT)
         super().__init__(spark, f"{root}/ads/category_trade_stats", key)
@@ -75,11 +81,10 @@ class CategoryReport(RunningReport):
     def plan(self, source: DataFrame) -> DataFrame:
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
         categories = self.skus.select("sku_id", "category_name", every_salt.alias("salt"))
-        events = assign_ranges(decode_events(source), self.period).withColumn(
-            "salt", F.pmod(F.hash("record_offset"), F.lit(self.salts))
-        )
+        salt = F.pmod(F.hash("record_offset"), F.lit(self.salts))
+        events = in_range(decode_events(source), self.period).withColumn("salt", salt)
         enriched = events.join(categories, ["sku_id", "salt"], "left")
-        return increments.metric_increments(enriched, self.report.keys)
+        return increments.metric_increments(assign_ranges(enriched, self.period), self.report.keys)
 
 
 class RollingReport(RunningReport):
@@ -95,10 +100,7 @@ class RollingReport(RunningReport):
         return increments.track_days(decode_events(source), [], "dt")
 
     def write(self, batch: DataFrame, commit_no: int) -> None:
-        daily = increments.day_amounts(batch, []).withColumnRenamed("day", "dt")
-        amounts = spread_over_anchors(daily, self.ranges)
-        counts = rolling_counts(increments.revised_days(batch, []), self.ranges)
-        super().write(amounts.unionByName(counts, allowMissingColumns=True), commit_no)
+        super().write(rolling_addends(increments.revised_days(batch, []), self.ranges), commit_no)
 
 
 class ClosedDaysReport(RunningReport):
@@ -117,8 +119,8 @@ class ClosedDaysReport(RunningReport):
         self.tables = [self.report, self.set_aside]
 
     def plan(self, source: DataFrame) -> DataFrame:
-        events = decode_events(source)
-        in_time = F.datediff(F.col("appended_at").cast(DAY), "dt") <= self.grace_days
+        events = decode_for_branches(source)
+        in_time = days_late() <= self.grace_days
         added = increments.track_increments(
             events.dropna(subset="dt"),
             self.report.keys,
@@ -166,7 +168,7 @@ class LatenessReport(RunningReport):
         self.period = self.parameters = period
 
     def plan(self, source: DataFrame) -> DataFrame:
-        delay = F.greatest(F.datediff(F.col("appended_at").cast(DAY), "dt"), F.lit(0))
+        delay = days_late()
         amount, order, user = or_zero("split_total_amount"), F.col("order_id"), F.col("user_id")
         return increments.track_increments(
             assign_ranges(decode_events(source), self.period),

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradehouse.operators.changelog import UPDATE_BEFORE, changelog_of_revisions
-from tradehouse.operators.metrics import finish_metrics
+from tradehouse.operators.metrics import counts_by_slot, finish_metrics
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges, with_anchor
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.operators.records import decode_events
-from tradehouse.operators.rolling import counts_by_slot
 from tradehouse.schemas import (
     DAY,
     DISTINCT_COUNTS,
@@ -74,10 +73,9 @@ class ReportRevisions(LiveJob):
 
 def _gains_of(batch: DataFrame) -> DataFrame:
     """What a micro-batch adds to each day; an id that turns up on an earlier day moves there."""
-    amounts = increments.day_amounts(batch, _RANGE).withColumnRenamed("day", "commit_day")
-    counts = (
+    amount = F.sum("order_total_amount").alias("order_total_amount")
+    return (
         increments.revised_days(batch, _RANGE)
         .groupBy(*_RANGE, F.array_min("days").alias("commit_day"))
-        .agg(*counts_by_slot(F.col("weight")))
+        .agg(amount, *counts_by_slot(F.col("weight")))
     )
-    return amounts.unionByName(counts, allowMissingColumns=True)

@@ -19,7 +19,7 @@ from tradehouse.schemas import EVENT, LONG, RANGE_KEY, RANGE_METRICS, REFUND_EVE
 from tradehouse.session import run_together
 from tradehouse.sources.commits import KeyedTable, day_commit_column
 from tradehouse.streaming.increments import add_increments, metric_increments
-from tradehouse.streaming.job import LiveJob, branch, side_by_side
+from tradehouse.streaming.job import LiveJob, branch, decode_for_branches, side_by_side
 
 SOURCE_SYSTEM = "spark_realtime"
 
@@ -128,7 +128,7 @@ class RealtimeWarehouse(LiveJob):
         self.running_tables = self.report_tables = [self.ranges, self.report, self.serving]
 
     def plan(self, source: DataFrame) -> DataFrame:
-        events = decode_events(source)
+        events = decode_for_branches(source)
         increments = metric_increments(assign_ranges(events, self.period), ["recent_days"])
         return side_by_side(event=events, increment=with_anchor(increments, self.period))
 
@@ -163,7 +163,7 @@ class RealtimeWarehouse(LiveJob):
             elif "split_total_amount" in rows.columns:
                 amount, orders = F.col("split_total_amount"), F.count_distinct("order_id")
             else:
-                amount, orders = F.lit(None), F.count_distinct("order_id")
+                amount, orders = F.lit(None).cast(LONG), F.count_distinct("order_id")
             return rows.agg(
                 F.lit(name).alias("sink_name"),
                 F.count("*").alias("row_count"),
