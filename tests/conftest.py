@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,12 +16,20 @@ from tradehouse.sources.inputs import InputFolder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving, which no result may depend on."""
+    # Short jobs gain nothing from the JVM's optimizing compiler, which would take half the CPU.
+    java_options = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}"
+    )
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": java_options,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -42,3 +51,22 @@ def inputs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
         return InputFolder(spark, write_inputs(tmp_path_factory.mktemp("inputs"), **tables))
 
     return write
+
+
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Callable]:
+    """Starts the work of all the module's selected cases, a few at a time.
+
+    Small Spark jobs mostly wait, so this is several times quicker than one after another. The
+    result maps the values of the named parameters to the future of ``work`` on them.
+    """
+    items = request.session.items
+    cases = [item.callspec.params for item in items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(work: Callable, *names: str) -> dict[tuple, Future]:
+        arguments = [tuple(case[name] for name in names) for case in cases]
+        return {values: pool.submit(work, *values) for values in arguments}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -54,7 +54,9 @@ def test_both_paths_step_by_step(run, source, warehouse, tmp_path):
     run(f"publish {source} --topic {tmp_path}")
     run(f"stream --topic {tmp_path} {warehouse} --checkpoint {tmp_path}/progress {ANCHOR} --once")
     run(f"check-sinks {warehouse} {since}")
-    assert run(f"compact {warehouse}").count("commit_no=1") == 5
+    run(f"compact {warehouse}")
+    run(f"stream --topic {tmp_path} {warehouse} --checkpoint {tmp_path}/recount {ANCHOR} --once")
+    assert run(f"compact {warehouse}").count("/commits/1\n") >= 5
     assert FIRST_LINE in run(f"reconcile {warehouse} {ANCHOR}")
 
 

@@ -1,5 +1,6 @@
 """Append-only and keyed tables: upserts, interruptions, compaction and change feeds."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -65,7 +66,7 @@ def test_an_interrupted_write_is_invisible_until_it_is_repeated(
     with pytest.raises(OSError):
         table.compact()
     assert rows_of(table.read(), "value") == [("a",), ("b",)]
-    assert table.retired_folders() == []
+    assert table.retired_paths() == []
 
     monkeypatch.undo()
     table.upsert(2, rows((1, 6, "whole")))
@@ -100,10 +101,21 @@ def test_compaction_keeps_the_rows_and_retires_the_folded_commits(spark, inputs,
         store_by_arrival_day(table, records)
         assert rows_of(table.read()) == current
         assert len(table.snapshots.commits()) == 1
-    assert len(table.retired_folders()) == len(table.log.commits(before=cutoff)) > 1
-    in_use = {str(Path(name.removeprefix("file://")).parent) for name in table.read().inputFiles()}
-    assert len(in_use) == 1 + len(table.log.commits(after=cutoff - 1))
-    assert in_use.isdisjoint(table.retired_folders())
+
+    later = table.log.commits(after=cutoff - 1)
+    assert len(table.log.commits()) > len(later) > 0
+    for path in map(Path, table.retired_paths()):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert table.log.commits() == later
+    assert rows_of(table.read()) == current
+
+
+def test_the_state_before_the_newest_commit_is_never_retired(table, rows):
+    table.compact()
+    assert table.retired_paths() == []
+    table.upsert(2, rows((3, 1, "c")))
+    table.compact()
+    assert table.retired_paths() == table.log.paths_of([1])
 
 
 def test_replaying_the_load_feed_rebuilds_the_table(spark, inputs, tmp_path):

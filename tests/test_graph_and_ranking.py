@@ -12,7 +12,6 @@ from tradehouse.operators.ranking import number_rows
 
 _random = random.Random(5)
 GRAPHS = {
-    "long chain": list(pairwise(range(500))),
     "shuffled chain": list(pairwise(_random.sample(range(-150, 150), 300))),
     "hub with the greatest id": [(999, spoke) for spoke in range(200)] * 2,
     "sparse": [(_random.randrange(200), _random.randrange(200)) for _ in range(120)] + [(777, 777)],
@@ -30,6 +29,11 @@ def test_components_match_brute_force(spark, links):
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items())
 
 
+def test_a_very_long_chain_needs_few_steps(spark):
+    found = connected_components(spark.range(20_000).selectExpr("id", "id + 1 AS next"))
+    assert rows_of(found.groupBy("root").count()) == [(0, 20_001)]
+
+
 def test_numbering_runs_on_across_partitions(spark):
     rows = spark.range(3000).select(
         F.when(F.col("id") < 7, "small").otherwise("hot").alias("kind"),

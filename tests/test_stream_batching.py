@@ -1,8 +1,13 @@
-"""No streaming job depends on how records are batched or ordered, or on being restarted."""
+"""No streaming job depends on how records are batched or ordered, or on being restarted.
+
+Each job gets the shuffled topic in four micro-batches, with a restart after the second.
+"""
 
 import random
+from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.awkward_data import awkward_tables
 from tests.support import PERIOD, assert_same_table, deliver, run_sql, write_inputs
@@ -17,6 +22,7 @@ TABLES = awkward_tables(seed=7)
 
 # How to build each job from the session, a root folder and the SKUs, by the SQL that it matches.
 JOBS = {
+    "trade_stats_realtime": lambda *at, skus: RealtimeWarehouse(*at, PERIOD),
     "stream_hourly_trade_stats": lambda *at, skus: reports.HourlyReport(*at),
     "stream_rolling_trade_stats": lambda *at, skus: reports.RollingReport(*at),
     "stream_closed_days": lambda *at, skus: reports.ClosedDaysReport(*at),
@@ -26,71 +32,60 @@ JOBS = {
     "stream_user_orders_1d": lambda *at, skus: aggregates.UserDaySummary(*at),
     "stream_top_skus": lambda *at, skus: aggregates.TopSkus(*at, PERIOD, skus),
     "stream_refund_delay": lambda *at, skus: aggregates.RefundDelays(*at),
+    "stream_layered_trade_stats": lambda *at, skus: corrections.EventFeed(*at),
+    "stream_dedup_trade_stats": lambda *at, skus: corrections.FirstRecordFeed(*at),
+    "snapshot_then_stream": lambda *at, skus: corrections.SeededFeed(*at),
 }
-CHAINS = {
-    "stream_layered_trade_stats": corrections.EventFeed,
-    "stream_dedup_trade_stats": corrections.FirstRecordFeed,
-    "snapshot_then_stream": corrections.SeededFeed,
-}
-
-
-@pytest.fixture(scope="module")
-def source(spark, tmp_path_factory) -> InputFolder:
-    return InputFolder(spark, write_inputs(tmp_path_factory.mktemp("inputs"), **TABLES))
 
 
-@pytest.fixture(autouse=True)
-def frequent_snapshots(monkeypatch):
-    monkeypatch.setattr(job, "COMMITS_PER_REPORT_SNAPSHOT", 2)
+def run_on(live: job.LiveJob, topic: FolderTopic, source: InputFolder) -> job.LiveJob:
+    """Catch up with the topic, and return the last job of the chain."""
+    is_seeded = isinstance(live, corrections.SeededFeed)
+    if is_seeded:
+        live.load_snapshot(source.events())
+    live.drain(topic.stream(), f"{topic.folder}/checkpoint")
+    if not isinstance(live, corrections.EventFeed):
+        return live
+    if is_seeded:
+        report = corrections.DailyFeedReport(live)
+    else:
+        report = corrections.RangeFeedReport(live, PERIOD)
+    return report.drain(report.feed.stream_commits(commits_per_batch=2), f"{topic.folder}/report")
+
+
+def results_of(name: str, live: job.LiveJob) -> dict[str, DataFrame]:
+    if not isinstance(live, RealtimeWarehouse):
+        return {name: live.read()}
+    assert len(live.serving.log.commits()) == 4
+    return {
+        name: live.read().drop("updated_at"),
+        "stream_ods": live.events.read(),
+        "changelog_input": live.events.changes().drop("commit_no"),
+        "stream_refund_facts": live.refunds.read(),
+        "stream_resume": live.sink_totals(),
+    }
 
 
-@pytest.fixture
-def arrivals(spark, tmp_path):
-    """The shuffled topic in two deliveries of two micro-batches each."""
+@pytest.fixture(scope="module")
+def comparisons(spark, start_cases, tmp_path_factory) -> Iterator[dict]:
+    root = tmp_path_factory.mktemp("batching")
+    source = InputFolder(spark, write_inputs(root / "inputs", **TABLES))
     records = random.Random(0).sample(TABLES["trade_order_topic"], len(TABLES["trade_order_topic"]))
-    topic = FolderTopic(spark, str(tmp_path), files_per_batch=1)
 
-    def streams():
+    def compare(name: str) -> None:
+        topic = FolderTopic(spark, str(root / name), files_per_batch=1)
         for first in (0, 2):
             deliver(topic, records[first::4], records[first + 1 :: 4])
-            yield topic.stream()
-
-    return streams()
-
-
-def assert_matches(result, name: str, source: InputFolder) -> None:
-    assert_same_table(result, run_sql(equivalent_sql(name), source.path))
-
+            live = run_on(JOBS[name](spark, topic.folder, skus=source.skus()), topic, source)
+            live.tables[0].compact()
+        for stated, result in results_of(name, live).items():
+            assert_same_table(result, run_sql(equivalent_sql(stated), source.path))
 
-def test_the_six_tables(spark, source, arrivals, tmp_path):
-    for stream in arrivals:
-        warehouse = RealtimeWarehouse(spark, str(tmp_path), PERIOD)
-        warehouse.drain(stream, f"{tmp_path}/checkpoint")
-    assert len(warehouse.serving.log.commits()) == 4
-    assert_matches(warehouse.read().drop("updated_at"), "trade_stats_realtime", source)
-    assert_matches(warehouse.events.read(), "stream_ods", source)
-    assert_matches(warehouse.events.changes().drop("commit_no"), "changelog_input", source)
-    assert_matches(warehouse.refunds.read(), "stream_refund_facts", source)
-    assert_matches(warehouse.sink_totals(), "stream_resume", source)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(job, "COMMITS_PER_REPORT_SNAPSHOT", 2)
+        yield start_cases(compare, "name")
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_single_jobs(spark, source, arrivals, tmp_path, name):
-    for stream in arrivals:
-        live = JOBS[name](spark, str(tmp_path), skus=source.skus())
-        live.drain(stream, f"{tmp_path}/checkpoint")
-    assert_matches(live.read(), name, source)
-
-
-@pytest.mark.parametrize("name", CHAINS)
-def test_chained_jobs(spark, source, arrivals, tmp_path, name):
-    for stream in arrivals:
-        feed = CHAINS[name](spark, str(tmp_path))
-        if isinstance(feed, corrections.SeededFeed):
-            feed.load_snapshot(source.events())
-            report = corrections.DailyFeedReport(feed)
-        else:
-            report = corrections.RangeFeedReport(feed, PERIOD)
-        feed.drain(stream, f"{tmp_path}/events")
-        report.drain(report.feed.stream_commits(commits_per_batch=2), f"{tmp_path}/report")
-    assert_matches(report.read(), name, source)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[(name,)].result()

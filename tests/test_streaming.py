@@ -102,6 +102,15 @@ def test_a_crash_after_all_writes_still_saves_the_state(warehouse, feeder, monke
     assert_holds_golden_events(feeder.run(warehouse, *golden.EVENTS[2:]))
 
 
+def test_a_batch_whose_cache_is_lost_is_computed_again_alike(warehouse, feeder, monkeypatch):
+    write = warehouse.write
+    monkeypatch.setattr(
+        warehouse, "write", lambda batch, number: write(batch.unpersist(blocking=True), number)
+    )
+    feeder.run(warehouse, *golden.EVENTS[:2])
+    assert_holds_golden_events(feeder.run(warehouse, *golden.EVENTS[2:]))
+
+
 def test_a_restart_reads_only_new_records_and_keeps_untouched_ranges(warehouse, feeder):
     feeder.run(warehouse, *golden.EVENTS[:9])
     seen = warehouse.serving.last_commit()

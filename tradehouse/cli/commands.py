@@ -101,7 +101,7 @@ def stream(call: Invocation) -> None:
 
 
 def compact(call: Invocation) -> None:
-    """Fold the commits of a streaming job's tables, and list the folders no longer needed."""
+    """Fold the commits of a streaming job's tables, and list the paths no longer needed."""
     name = call.required("job")
     if name == "warehouse":
         tables = lake_tables(call.spark, call.realtime_root()).values()
@@ -109,8 +109,8 @@ def compact(call: Invocation) -> None:
         tables = LIVE_JOBS[name](call).tables
     for table in tables:
         table.compact()
-        for folder in table.retired_folders():
-            print(folder)
+        for path in table.retired_paths():
+            print(path)
 
 
 def reconcile(call: Invocation) -> None:

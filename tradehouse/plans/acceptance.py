@@ -49,7 +49,7 @@ def reconcile_verdict(offline: DataFrame, realtime: DataFrame) -> Verdict:
     The comparison is stored first: a live report may change between two readings, and the lines
     shown must be the ones that were judged.
     """
-    rows = materialize(reconcile(offline, realtime))
+    rows = materialize(reconcile(offline, realtime)).orderBy("dt", "recent_days")
     ranges = report_lines(rows).collect()
     for row in ranges:
         log.info(row.report_line)

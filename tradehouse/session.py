@@ -19,10 +19,20 @@ SMALL_INPUT_BYTES = 16 * 2**20
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Split the partition of a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that writes several tables has more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Spark's defaults suit remote storage. A local disk is quicker to list without a job, and to
+# rename on without Hadoop's FileContext, which starts a process for every file.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -30,10 +40,12 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Every job also runs on a session of your own."""
-    builder = SparkSession.builder.appName("tradehouse")
+    builder = SparkSession.builder.appName("tradehouse").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=settings or {}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,11 +69,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
+
+    They are written as a table, in no particular order, so that Spark knows their true size.
+    ``checkpoint()`` keeps the old estimate, which a loop of joins squares in every iteration.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def is_small(rows: DataFrame) -> bool:

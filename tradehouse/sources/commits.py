@@ -51,10 +51,14 @@ class AppendTable:
     def _data(self) -> str:
         return f"{self.path}/data"
 
-    def folder_of(self, commit_no: int) -> str:
-        """Where the rows of a commit are stored."""
+    def _folder_of(self, commit_no: int) -> str:
         return f"{self._data}/commit_no={commit_no}"
 
+    def paths_of(self, commit_nos: Sequence[int]) -> list[str]:
+        """The markers of the commits, and then the folders of their rows."""
+        markers = [f"{self._markers}/{commit_no}" for commit_no in commit_nos]
+        return [*markers, *map(self._folder_of, commit_nos)]
+
     def commits(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The finished commits in ascending order, optionally between two exclusive bounds."""
         return [
@@ -70,7 +74,7 @@ class AppendTable:
     def append(self, commit_no: int, rows: DataFrame) -> None:
         """Store ``rows`` as one commit, unless that commit is already finished."""
         if not self.has(commit_no):
-            conform(rows, self.schema).write.mode("overwrite").parquet(self.folder_of(commit_no))
+            conform(rows, self.schema).write.mode("overwrite").parquet(self._folder_of(commit_no))
             filesystem.write_marker(self.spark, self._markers, commit_no)
 
     def append_many(self, commit_nos: Sequence[int], rows: DataFrame) -> None:
@@ -93,7 +97,7 @@ class AppendTable:
         if not commit_nos:
             return no_rows(self.spark, numbered)
         reader = self.spark.read.schema(numbered).option("basePath", self._data)
-        return reader.parquet(*map(self.folder_of, commit_nos))
+        return reader.parquet(*map(self._folder_of, commit_nos))
 
     def data_files(self) -> DataFrame:
         """The ``file_path`` and ``modified_at`` of each committed file that holds a row."""
@@ -203,15 +207,14 @@ class KeyedTable:
             folded = self.read(before=commits[-1] + 1).sortWithinPartitions(*self.keys)
             self.snapshots.append(commits[-1], folded)
 
-    def retired_folders(self) -> list[str]:
-        """The folders that the current table no longer needs.
+    def retired_paths(self) -> list[str]:
+        """The markers and folders that snapshots have made needless, in a safe order to delete.
 
-        They are left for a retention policy to expire, because feed readers and queries that
-        are still running may be using them.
+        The state before the newest commit stays, in case that commit is repeated. The rest is
+        left for a retention policy, as feed readers and running queries may still be using it.
         """
-        *older, newest = self.snapshots.commits() or [-1]
-        folded = self.log.commits(before=newest + 1)
-        return [*map(self.snapshots.folder_of, older), *map(self.log.folder_of, folded)]
+        *older, kept = self.snapshots.commits(before=self.last_commit()) or [-1]
+        return self.snapshots.paths_of(older) + self.log.paths_of(self.log.commits(before=kept + 1))
 
     def _visible(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the commits that follow it."""

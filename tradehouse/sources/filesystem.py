@@ -6,11 +6,14 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's own form."""
-    context = spark.sparkContext
-    location = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,7 +27,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+    # Fetched as one text, since every call into the JVM takes time.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def list_numbers(spark: SparkSession, folder: str) -> list[int]:
