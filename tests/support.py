@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -182,12 +182,16 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
         )
 
 
-def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+def printed_by(action: Callable[[], None]) -> str:
     with redirect_stdout(StringIO()) as printed:
-        result.explain(mode)
+        action()
     return printed.getvalue()
 
 
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    return printed_by(lambda: result.explain(mode))
+
+
 def deliver(topic: FolderTopic, *batches: Sequence[Mapping]) -> None:
     """Append each batch of records to the topic as one file."""
     for records in batches:

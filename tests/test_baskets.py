@@ -50,7 +50,7 @@ def lines_of(spark, orders: list[set[int]]):
     return frame(spark, [line(n, sku=sku) for n, basket in enumerate(orders) for sku in basket] * 2)
 
 
-@pytest.fixture(scope="module", params=[2, 7, 512], ids=["all bulk", "some bulk", "no bulk"])
+@pytest.fixture(scope="module", params=[2, 14, 512], ids=["all bulk", "some bulk", "no bulk"])
 def baskets(request, spark) -> Baskets:
     return Baskets(lines_of(spark, ORDERS), bulk_size=request.param)
 

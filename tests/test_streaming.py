@@ -104,9 +104,12 @@ def test_a_crash_after_all_writes_still_saves_the_state(warehouse, feeder, monke
 
 def test_a_batch_whose_cache_is_lost_is_computed_again_alike(warehouse, feeder, monkeypatch):
     write = warehouse.write
-    monkeypatch.setattr(
-        warehouse, "write", lambda batch, number: write(batch.unpersist(blocking=True), number)
-    )
+
+    def write_without_cache(batch, commit_no):
+        batch.sparkSession.catalog.clearCache()
+        write(batch, commit_no)
+
+    monkeypatch.setattr(warehouse, "write", write_without_cache)
     feeder.run(warehouse, *golden.EVENTS[:2])
     assert_holds_golden_events(feeder.run(warehouse, *golden.EVENTS[2:]))
 

@@ -16,36 +16,50 @@ DEFAULT_BULK_SIZE = 512
 class Baskets:
     """Exact counts of shared orders, which stay affordable when some baskets are huge.
 
-    Pairs are listed only for *ordinary* baskets, of fewer than ``bulk_size`` SKUs, so a line
-    yields a bounded number of them. *Bulk* baskets count in full, but through classes: SKUs that
+    Pairs are listed only for *ordinary* orders, of fewer than ``bulk_size`` lines, so a line
+    yields a bounded number of them. *Bulk* orders count in full, but through classes: SKUs that
     lie in the same bulk baskets form one class, and only classes are paired. An order that holds
     the whole catalogue is then one class. ``bulk_size`` affects the cost, never the result.
     """
 
     def __init__(self, events: DataFrame, bulk_size: int = DEFAULT_BULK_SIZE) -> None:
-        contents = events.select("order_id", "sku_id").distinct()
+        lines = events.select("order_id", "sku_id").dropna()
+        bulk_orders = materialize(
+            lines.groupBy("order_id").count().where(F.col("count") >= bulk_size)
+        )
+        self._ordinary = materialize(
+            join_skewed(lines, bulk_orders, "order_id", how="left_anti")
+            .groupBy("order_id")
+            .agg(F.collect_set("sku_id").alias("skus"))
+        )
+        self._bulk_count = bulk_orders.count()
+        contents = join_skewed(lines, bulk_orders, "order_id", how="left_semi").distinct()
         sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
+        in_bulk = join_skewed(contents, sizes, "order_id")
+        in_bulk = materialize(in_bulk) if self.has_bulk else in_bulk.limit(0)
+
         #: One row per order and SKU, with the ``size`` of the basket.
-        self.members = materialize(join_skewed(contents, sizes, "order_id"))
-        self.bulk = self.members.where(F.col("size") >= max(bulk_size, 2))
-        #: The ``shared_orders`` of ``sku_id`` and ``other_id`` in ordinary baskets, both ways.
-        self.ordinary_pairs = _count_pairs(
-            self.members.where(F.col("size").between(2, bulk_size - 1))
+        self.members = in_bulk.union(
+            self._ordinary.select("order_id", F.explode("skus"), F.size("skus"))
         )
+        #: The members of the bulk baskets that hold several SKUs.
+        self.bulk = in_bulk.where("size > 1")
+        #: The ``shared_orders`` of ``sku_id`` and ``other_id`` in ordinary baskets, both ways.
+        self.ordinary_pairs = _count_pairs(self._ordinary)
 
     def keep_pairs(self) -> None:
         """Store the pairs, for a caller that reads them more than once."""
         self.ordinary_pairs = materialize(self.ordinary_pairs)
 
-    @cached_property
+    @property
     def has_bulk(self) -> bool:
-        """Whether there is any bulk basket; if not, the work on classes is skipped."""
-        return not self.bulk.isEmpty()
+        """Whether there is any bulk order; if not, the work on classes is skipped."""
+        return self._bulk_count > 0
 
     @cached_property
     def count(self) -> int:
         """The number of baskets."""
-        return self.members.select("order_id").distinct().count()
+        return self._ordinary.count() + self._bulk_count
 
     def sku_orders(self) -> DataFrame:
         """The number of ``orders`` that hold each SKU."""
@@ -135,11 +149,9 @@ class Baskets:
         return both.groupBy(*pair).agg(F.max("shared_orders").alias("shared_orders"))
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
+def _count_pairs(baskets: DataFrame) -> DataFrame:
     return (
-        members.groupBy("order_id")
-        .agg(F.collect_list("sku_id").alias("skus"))
-        .select(F.explode("skus").alias("sku_id"), "skus")
+        baskets.select(F.explode("skus").alias("sku_id"), "skus")
         .select("sku_id", F.explode("skus").alias("other_id"))
         .where("sku_id != other_id")
         .groupBy("sku_id", "other_id")

@@ -58,7 +58,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one subcommand and return its exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("tradehouse").setLevel(logging.INFO)
     try:
         arguments.run(Invocation(spark or build_session(), arguments))
     except commands.CheckFailed as failure:

@@ -81,7 +81,7 @@ def reconcile_until_converged(
         verdicts.append(judge())
         if verdicts[-1].passed or is_final or len(verdicts) >= attempts:
             return verdicts
-        log.info("The reports differ on attempt %d of %d", len(verdicts), attempts)
+        log.warning("The reports differ on attempt %d of %d", len(verdicts), attempts)
         wait = time.sleep if stream is None else stream.awaitTermination
         wait(pause_seconds)
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, triggers and repeatable writes."""
 
+import math
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradehouse.operators.columns import no_rows
 from tradehouse.operators.records import decode_events
 from tradehouse.session import cached
 from tradehouse.sources import filesystem
@@ -18,6 +20,8 @@ from tradehouse.sources.commits import KeyedTable
 
 DEFAULT_INTERVAL = "10 seconds"
 COMMITS_PER_REPORT_SNAPSHOT = 20
+# Keeps a quiet micro-batch from writing a tiny file for every partition.
+MIN_ROWS_PER_TASK = 20_000
 
 # Exact counts keep a state row per order and buyer, which outgrows the default store on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -75,7 +79,7 @@ class LiveJob(ABC):
             .trigger(**trigger)
             .foreachBatch(lambda batch, batch_id: self._commit(batch, first_commit + batch_id))
         )
-        with _unless_configured(spark, _STATE_SETTINGS):
+        with _unless_configured(spark, _STATE_SETTINGS | _state_partitions(spark)):
             return writer.start()
 
     def drain(self, source: DataFrame, checkpoint: str) -> Self:
@@ -107,12 +111,22 @@ class LiveJob(ABC):
             raise RuntimeError("The tables were reset or rewritten since this checkpoint was used")
         # Counting runs the whole batch once, which saves its state even if every write is skipped.
         with cached(batch):
-            if batch.count():
-                self.write(batch, commit_no)
+            if rows := batch.count():
+                # A stateful stream's session has adaptive execution switched off. The writes
+                # need it, and a union takes the session of its left side.
+                adaptive = no_rows(self.tables[0].spark, batch.schema).union(batch)
+                self.write(adaptive.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), commit_no)
         for table in self.report_tables:
             table.compact(min_commits=COMMITS_PER_REPORT_SNAPSHOT)
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """A partition per core. A cluster may still grow, so it keeps at least Spark's default."""
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else 200
+    return {"spark.sql.shuffle.partitions": str(max(least, context.defaultParallelism))}
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session leaves unset, for the length of a block."""
