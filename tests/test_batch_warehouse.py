@@ -118,6 +118,8 @@ def test_a_load_that_stops_after_moving_events_can_be_repeated(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(Table, "replace_partitions", only_raw_events)
         nightly.apply_load(before_load, load, LOAD_DATE)
+    with pytest.raises(ValueError, match="repeat it first"):
+        nightly.apply_load(before_load, load, LOAD_DATE + timedelta(1))
     nightly.apply_load(before_load, load, LOAD_DATE)
     assert contents(before_load) == after_load
 

@@ -89,6 +89,12 @@ def test_faulty_files_are_named_with_their_faults(run, source, tmp_path):
     assert "recent_days=7 metric_name=order_count expected_value=9.00 actual_value=1.00" in printed
 
 
+def test_an_empty_file_lacks_its_expected_lines(run, tmp_path):
+    (tmp_path / "empty.jsonl").touch()
+    printed = run(f"validate --files {tmp_path} --expected-lines 10", status=1)
+    assert "empty.jsonl expected_lines=10 line_count=0" in printed
+
+
 def test_nightly_commands(spark, run, source, warehouse, tmp_path):
     run(f"sync {source} {warehouse}")
     run(f"backfill {warehouse}")
@@ -120,5 +126,9 @@ def test_a_kafka_address_names_servers_and_topic(spark):
 
 
 def test_a_missing_option_is_named(run, warehouse):
-    with pytest.raises(SystemExit, match="needs --anchor"):
-        run(f"stream {warehouse} --checkpoint unused")
+    assert "needs --anchor" in run(f"stream {warehouse} --checkpoint unused", status=2)
+
+
+def test_a_mistyped_topic_is_not_taken_for_an_empty_one(run, warehouse, tmp_path):
+    command = f"stream --topic {tmp_path}/typo {warehouse} --checkpoint unused {ANCHOR} --once"
+    assert "does not exist" in run(command, status=2)

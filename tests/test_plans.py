@@ -10,6 +10,7 @@ from tests.support import ANCHOR, PERIOD, physical_plan, printed_by, session_set
 from tradehouse.operators.joins import join_skewed
 from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.queries.catalog import all_queries
+from tradehouse.sources import tables
 from tradehouse.streaming.warehouse import RealtimeWarehouse
 
 # Queries that store nothing, so that one plan shows all their work.
@@ -83,6 +84,20 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_totals(spark):
         assert not is_split(rows.join(totals, "key"))
 
 
+def test_a_hot_bucket_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "is_small", lambda rows: False)
+    rows = spark.range(60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    small_files = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "12k",
+    }
+    with session_settings(spark, small_files):
+        stored = tables.write_bucketed(rows, str(tmp_path), "hot_facts", "key", buckets=64)
+    counts = stored.groupBy("key").count()
+    assert "Exchange hashpartitioning" in physical_plan(counts)
+    assert counts.where("count > 1").collect() == [(0, 20_000)]
+
+
 def test_the_streaming_warehouse_reads_each_record_once(spark, inputs, tmp_path):
     warehouse = RealtimeWarehouse(spark, str(tmp_path), PERIOD)
     stream = inputs(**golden.TABLES).topic().stream()

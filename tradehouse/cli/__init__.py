@@ -1,10 +1,11 @@
-"""The command line: one subcommand per job. A failed check ends with exit status 1."""
+"""One subcommand per job. The exit status is 1 for a failed check, 2 for a refused request."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tradehouse.cli import commands
@@ -49,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in required.split():
             command.add_argument(f"--{option}", required=True, **OPTIONS[option])
-        for option in further.split():
+        for option in [*further.split(), "master", "conf"]:
             command.add_argument(f"--{option}", **OPTIONS[option])
     return parser
 
@@ -58,9 +59,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one subcommand and return its exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
+    spark = spark or build_session(arguments.master, dict(arguments.conf))
     try:
-        arguments.run(Invocation(spark or build_session(), arguments))
+        arguments.run(Invocation(spark, arguments))
     except commands.CheckFailed as failure:
         print(f"FAILED: {failure}", file=sys.stderr)
         return 1
+    except (ValueError, AnalysisException) as refusal:
+        print(f"ERROR: {refusal}", file=sys.stderr)
+        return 2
     return 0

@@ -29,7 +29,7 @@ class Invocation:
     def required(self, name: str) -> Any:
         """An option's value, which this use of the subcommand cannot do without."""
         if (value := self.optional(name)) is None:
-            raise SystemExit(f"This command needs --{name}")
+            raise ValueError(f"This command needs --{name}")
         return value
 
     def ranges(self) -> tuple[int, ...]:

@@ -21,7 +21,15 @@ def json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def setting(text: str) -> tuple[str, str]:
+    """``NAME=VALUE`` as a pair."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTIONS = {
+    "master": {"help": "Spark master, such as local[8]; not needed under spark-submit"},
+    "conf": {"type": setting, "action": "append", "default": [], "help": "Spark NAME=VALUE"},
     "source": {"help": "folder of the input tables, or a jdbc: URL for the two business tables"},
     "warehouse": {"help": "root folder of the stored tables"},
     "anchor": {"type": date.fromisoformat, "help": "last day of every range"},

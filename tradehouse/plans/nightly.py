@@ -12,6 +12,7 @@ from tradehouse.operators.columns import conform, require_not_null
 from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.schemas import EVENT, FLAG, schema
 from tradehouse.session import run_together
+from tradehouse.sources import filesystem
 from tradehouse.sources.commits import AppendTable, day_commit
 from tradehouse.sources.tables import Table
 
@@ -22,31 +23,38 @@ def apply_load(warehouse: BatchWarehouse, loads: DataFrame, load_date: date) ->
     The merged days are staged before any table changes. A run that stops part-way is finished
     by repeating it, even if the stored events no longer show which days the load touched.
     """
-    staged = _stage(warehouse, loads.where(F.col("load_date") == load_date), load_date)
-    _rewrite_days(warehouse, staged)
+    spark, commit_no = warehouse.spark, day_commit(load_date)
+    # Inside the event table's folder, hidden from its readers, so a full refresh discards it.
+    journal = AppendTable(spark, f"{warehouse.events.path}/_loads", schema(EVENT, replaced=FLAG))
+    applied_folder = f"{journal.path}/applied"
+    applied = filesystem.list_numbers(spark, applied_folder)
+    if journal.commits(after=commit_no):
+        raise ValueError(f"A load later than {load_date} has already been applied")
+    if unfinished := set(journal.commits(before=commit_no)).difference(applied):
+        raise ValueError(f"The load of {min(unfinished)} stopped part-way; repeat it first")
+    if commit_no in applied:
+        return
+
+    if not journal.has(commit_no):
+        load = loads.where(F.col("load_date") == load_date)
+        journal.append(commit_no, _merge_touched_days(warehouse.events, load))
+    _rewrite_days(warehouse, journal.read([commit_no]))
     warehouse.build_report(anchor=load_date - timedelta(days=1))
+    filesystem.write_marker(spark, applied_folder, commit_no)
 
 
-def _stage(warehouse: BatchWarehouse, load: DataFrame, load_date: date) -> DataFrame:
+def _merge_touched_days(events: Table, load: DataFrame) -> DataFrame:
     """All rows of the touched days, old and loaded, with the outdated ones marked ``replaced``."""
-    # Inside the event table's folder, hidden from its readers, so a full refresh discards it.
-    journal = AppendTable(
-        warehouse.spark, f"{warehouse.events.path}/_loads", schema(EVENT, replaced=FLAG)
+    incoming = require_not_null(conform(load, EVENT), ["event_id", "dt"])
+    loaded_ids = incoming.select("event_id", F.lit(True).alias("replaced")).distinct()
+    days_left = events.read().join(loaded_ids, "event_id", "left_semi").select("dt")
+    touched = days_left.union(incoming.select("dt")).distinct().collect()
+    return (
+        events.read_days(row.dt for row in touched)
+        .join(loaded_ids, "event_id", "left")
+        .unionByName(incoming.distinct(), allowMissingColumns=True)
+        .fillna({"replaced": False})
     )
-    commit_no = day_commit(load_date)
-    if journal.commits(after=commit_no):
-        raise ValueError(f"A load later than {load_date} has already been applied")
-    if not journal.has(commit_no):
-        incoming = require_not_null(conform(load, EVENT), ["event_id", "dt"])
-        loaded_ids = incoming.select("event_id", F.lit(True).alias("replaced")).distinct()
-        days_left = warehouse.events.read().join(loaded_ids, "event_id", "left_semi").select("dt")
-        touched = days_left.union(incoming.select("dt")).distinct().collect()
-        stored = warehouse.events.read_days(row.dt for row in touched)
-        merged = stored.join(loaded_ids, "event_id", "left").unionByName(
-            incoming.distinct(), allowMissingColumns=True
-        )
-        journal.append(commit_no, merged.fillna({"replaced": False}))
-    return journal.read([commit_no])
 
 
 def _rewrite_days(warehouse: BatchWarehouse, staged: DataFrame) -> None:

@@ -1,12 +1,17 @@
 """Event files in JSON-lines form: one record per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehouse.operators.ranking import number_rows
 from tradehouse.operators.records import encode_events
 
 
+def _file_id() -> Column:
+    # Spark spells the scheme of a local file with one slash or with three.
+    return F.xxhash64(F.regexp_replace("file_name", ":/+", ":/")).alias("file_id")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files at ``path``, blank ones included, numbered from 1 per file.
 
@@ -19,17 +24,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     return number_rows(lines, "file_name", ["block", "place_in_block"], "line_no").select(
-        F.xxhash64("file_name").alias("file_id"), "line_no", "line_text"
+        _file_id(), "line_no", "line_text"
     )
 
 
 def delivery_notes(spark: SparkSession, path: str, expected_lines: int | None = None) -> DataFrame:
-    """A note for each file at ``path`` that is not empty, declaring ``expected_lines``."""
-    return spark.read.load(path, format="binaryFile").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(expected_lines).cast("long").alias("expected_lines"),
-    )
+    """A note for each file at ``path``, even an empty one, that declares ``expected_lines``."""
+    notes = [(name, expected_lines) for name in spark.read.text(path).inputFiles()]
+    named = spark.createDataFrame(notes, "file_name string, expected_lines long")
+    return named.select(_file_id(), "*")
 
 
 def export_events(events: DataFrame, folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Tables that batch jobs replace, whole or day by day."""
 
+import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from tradehouse.operators.columns import conform, no_rows
 from tradehouse.session import is_small
 from tradehouse.sources import filesystem
 
+HOT_BUCKET_FACTOR = 5
+
 
 @dataclass(frozen=True)
 class Table:
@@ -107,11 +112,22 @@ def write_bucketed(
 ) -> DataFrame:
     """Replace the catalog table ``name`` inside ``folder``, hashed by ``key``, and read it back.
 
-    Tables with the same buckets are grouped and joined on the key without a shuffle.
+    Tables with the same buckets are grouped and joined on the key without a shuffle, by one task
+    per bucket. If a bucket is too hot for that, the files are read as a plain table instead.
     """
+    spark, path = rows.sparkSession, f"{folder}/{name}"
     by_bucket = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
     writer = cluster_for_write(by_bucket, "_bucket").drop("_bucket").write
     writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
-        name, format=file_format, mode="overwrite", path=f"{folder}/{name}"
+        name, format=file_format, mode="overwrite", path=path
     )
-    return rows.sparkSession.table(name)
+    stored = spark.table(name)
+    if _has_hot_bucket(stored):
+        return spark.read.load(path, format=file_format, schema=stored.schema)
+    return stored
+
+
+def _has_hot_bucket(bucketed: DataFrame) -> bool:
+    """The write makes files of even size, and a file's name holds the number of its bucket."""
+    files = Counter(re.findall(r"_(\d+)\.c\d+\.", path)[-1] for path in bucketed.inputFiles())
+    return bool(files) and max(files.values()) > HOT_BUCKET_FACTOR * median(files.values())

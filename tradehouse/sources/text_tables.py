@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradehouse.session import is_small
-from tradehouse.sources import filesystem
 
 
 @dataclass(frozen=True)
@@ -36,6 +35,6 @@ class TextTable:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Spark reads a small table in one task, though decoding it would keep all cores busy."""
-        if not filesystem.exists(self.spark, self.path) or not is_small(self._scan()):
+        if not is_small(self._scan()):
             return rows
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.position)

@@ -9,11 +9,9 @@ from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradehouse.operators.columns import no_rows
-from tradehouse.operators.records import decode_events
 from tradehouse.session import cached
 from tradehouse.sources import filesystem
 from tradehouse.sources.commits import KeyedTable
@@ -30,7 +28,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SETTINGS_LOCK = Lock()
 
@@ -70,6 +67,7 @@ class LiveJob(ABC):
     ) -> StreamingQuery:
         """Start, or continue from ``checkpoint``. Without an ``interval``, end when caught up."""
         spark = source.sparkSession
+        self._check_parameters(spark, checkpoint)
         first_commit = self._first_commit(spark, checkpoint)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -95,12 +93,18 @@ class LiveJob(ABC):
     def _last_commit(self) -> int:
         return max(table.last_commit() for table in self.tables)
 
+    def _check_parameters(self, spark: SparkSession, checkpoint: str) -> None:
+        folder, digest = f"{checkpoint}/parameters", zlib.crc32(repr(self.parameters).encode())
+        recorded = filesystem.list_numbers(spark, folder)
+        if not recorded:
+            filesystem.write_marker(spark, folder, digest)
+        elif recorded != [digest]:
+            raise ValueError(f"{checkpoint} was not started with {self.parameters}")
+
     def _first_commit(self, spark: SparkSession, checkpoint: str) -> int:
         """The commit number of batch 0, which follows whatever earlier checkpoints wrote."""
-        folder = f"{checkpoint}/first_commit/{zlib.crc32(repr(self.parameters).encode())}"
+        folder = f"{checkpoint}/first_commit"
         if not filesystem.list_numbers(spark, folder):
-            if filesystem.list_numbers(spark, f"{checkpoint}/offsets"):
-                raise ValueError(f"{checkpoint} was not started with {self.parameters}")
             for table in self.running_tables:
                 table.clear()
             filesystem.write_marker(spark, folder, self._last_commit() + 1)
@@ -144,27 +148,3 @@ def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterato
 def completed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
     """The recent micro-batches that Spark recorded as done in ``checkpoint``."""
     return filesystem.list_numbers(spark, f"{checkpoint}/commits")
-
-
-def decode_for_branches(records: DataFrame) -> DataFrame:
-    """``decode_events`` for a query that uses the events more than once.
-
-    A stream cannot be cached, so each branch would read and parse every record again. Spark does
-    reuse a shuffle that is the same in all branches, and packing the row into one column keeps
-    the optimizer from pruning it differently for each.
-    """
-    packed = decode_events(records).select(F.struct("*").alias("event"))
-    return packed.repartition("event").select(F.inline(F.array("event")))
-
-
-def side_by_side(**branches: DataFrame) -> DataFrame:
-    """Carry streams of different shapes through one query, each in a struct column of its own."""
-    first, *others = (rows.select(F.struct("*").alias(name)) for name, rows in branches.items())
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
-
-
-def branch(batch: DataFrame, name: str) -> DataFrame:
-    """The rows that ``side_by_side`` carried as ``name``."""
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")

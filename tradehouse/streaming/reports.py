@@ -23,7 +23,8 @@ from tradehouse.schemas import DAY, EVENT, INT, LONG, METRICS, MONEY, RANGE_KEY,
 from tradehouse.session import run_together
 from tradehouse.sources.commits import KeyedTable
 from tradehouse.streaming import increments
-from tradehouse.streaming.job import LiveJob, branch, decode_for_branches, side_by_side
+from tradehouse.streaming.branches import branch, decode_for_branches, side_by_side
+from tradehouse.streaming.job import LiveJob
 
 
 class RunningReport(LiveJob):

@@ -18,8 +18,9 @@ from tradehouse.operators.records import decode_events
 from tradehouse.schemas import EVENT, LONG, RANGE_KEY, RANGE_METRICS, REFUND_EVENT, REPORT, schema
 from tradehouse.session import run_together
 from tradehouse.sources.commits import KeyedTable, day_commit_column
+from tradehouse.streaming.branches import branch, decode_for_branches, side_by_side
 from tradehouse.streaming.increments import add_increments, metric_increments
-from tradehouse.streaming.job import LiveJob, branch, decode_for_branches, side_by_side
+from tradehouse.streaming.job import LiveJob
 
 SOURCE_SYSTEM = "spark_realtime"
 
