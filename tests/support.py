@@ -151,13 +151,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=_in_order)
 
 
-def run_sql(sql: str, folder: Path | str, **more_tables: pa.Table) -> pa.Table:
+def run_sql(sql: str, folder: Path | str) -> pa.Table:
     """Run a DuckDB statement over the input tables in ``folder``."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        for name, table in more_tables.items():
-            database.register(name, table)
         return pa.table(database.sql(sql))
 
 

@@ -1,7 +1,9 @@
 """Estimates stay within their stated distance of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import awkward_tables
@@ -59,16 +61,12 @@ def test_a_sketch_stays_small(spark):
 
 
 def test_quantiles_are_real_values_near_their_rank(spark, folder):
-    order_values = f"""
-        SELECT recent_days, list(amount ORDER BY amount) AS amounts
-        FROM (
-            SELECT recent_days, sum(split_total_amount) AS amount
-            FROM trade_order_events {equivalent_sql("join_ranges")}
-            GROUP BY recent_days, order_id
-        )
-        GROUP BY recent_days
-    """
-    values = dict(row.values() for row in run_sql(order_values, folder).to_pylist())
+    totals = defaultdict(Counter)
+    for line in pq.read_table(f"{folder}/trade_order_events.parquet").to_pylist():
+        for days in PERIOD.ranges:
+            if 0 <= (PERIOD.anchor - line["dt"]).days < days:
+                totals[days][line["order_id"]] += line["split_total_amount"]
+    values = {days: sorted(orders.values()) for days, orders in totals.items()}
     quantiles = sorted(analyses.order_amount_quantiles(spark, folder).collect())
     assert [row[:2] for row in quantiles] == [
         (days, level) for days in sorted(values) for level in (25, 50, 75, 90, 99)

@@ -54,6 +54,7 @@ LINES_BY_STATUS = {
         spelled(split_total_amount="5."),
         spelled(remark='"raw\ttab"'),
         spelled(remark=r'"bad \q escape"'),
+        spelled(remark=r'"bad \u00茶4 escape"'),
         spelled(user_id='"guest"') + "{}",
     ],
     "bad_value": [
@@ -73,6 +74,7 @@ LINES_BY_STATUS = {
         spelled(split_total_amount="99999999999999.995"),
         spelled(split_total_amount="1e14"),
         spelled(split_total_amount="1e400"),
+        spelled(split_total_amount="1e234567895"),
         '{"split_total_amoun\\u0074":"1.00"}',
         spelled(dt='"2026-06-31"'),
         spelled(dt='"2026-02-29"'),
@@ -99,6 +101,7 @@ LINES_BY_STATUS = {
         spelled(event_id=str(-(2**63))),
         spelled(dt="null", event_time="null", split_total_amount="null"),
         spelled(dt='"2024-02-29"'),
+        spelled(remark=r'"C:\\users \u8336 1e123456"'),
         spelled(remark='"' + '}{ \\"split_total_amount\\":\\" 茶 ' * 2000 + '"'),
         spelled(origin='{"event_id":"x","split_total_amount":"n/a","a":1,"a":[{}]}'),
         spelled(_unreadable='"a key like any other"', digest='{"nested":true}'),
@@ -127,6 +130,8 @@ def test_amounts_are_exact_with_halves_away_from_zero(spark):
         "7": "7.00",
         "1.5E+2": "150.00",
         "1e-9": "0.00",
+        "7e-999999999": "0.00",
+        "7e+00000002": "700.00",
         "99999999999999.99": "99999999999999.99",
     }
     decoded = inspected(spark, [spelled(split_total_amount=text) for text in amounts]).collect()

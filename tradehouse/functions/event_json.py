@@ -30,9 +30,17 @@ def event_payload() -> Column:
     return F.to_json(F.struct(*EVENT.names), options)
 
 
-def parse_record(text: Column) -> Column:
+def is_unusual(text: Column) -> Column:
+    """False if no amount is quoted or has an exponent, and there is no Unicode escape."""
+    return text.rlike(r'amount"\s*+:\s*+(?:"|[-.\d]++[eE])') | text.contains(r"\u")
+
+
+def parse_record(text: Column, unusual: Column) -> Column:
     """The one parse that every record needs: a struct with the day and time still as text."""
-    return F.from_json(text, _PARSED, _STANDARD_JSON | {"columnNameOfCorruptRecord": _UNREADABLE})
+    # Rounding 1e999999999 to cents takes minutes; 1e9999 gives the same outcome at once.
+    tamed = F.regexp_replace(text, r"(?<=\d[eE][-+]?)0*+\d{4,}", "9999")
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": _UNREADABLE}
+    return F.from_json(F.when(unusual, tamed).otherwise(text), _PARSED, options)
 
 
 def parsed_columns(parsed: Column) -> dict[str, Column]:
@@ -58,12 +66,14 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"\P{IsWhite_Space}")
 
 
-def is_one_object(text: Column) -> Column:
+def is_one_object(text: Column, unusual: Column) -> Column:
     """Whether ``text``, from its first character to its last, is exactly one JSON object."""
     # Cutting bytes is a plain copy, while cutting characters has to decode them all.
     inside = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     closes_once = F.isnull(_UNREADABLE) & ~inside.contains("}")
-    return _is_braced(text) & (closes_once | _is_one_value(text))
+    # The parser takes some letters beyond ASCII for hexadecimal digits.
+    bad_escape = unusual & text.rlike(r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})")
+    return _is_braced(text) & ~bad_escape & (closes_once | _is_one_value(text))
 
 
 def _is_one_value(text: Column) -> Column:
@@ -77,20 +87,18 @@ def _is_one_value(text: Column) -> Column:
     return second["digest"].eqNullSafe(digest)
 
 
-def has_bad_value(text: Column) -> Column:
+def has_bad_value(text: Column, unusual: Column) -> Column:
     """Whether an object gives one of the event keys a value outside its type."""
     bad = F.isnotnull(_UNREADABLE)
     for name in _TEXT_PATTERNS:
         bad |= F.isnotnull(f"_{name}_text") & F.isnull(name)
-    return bad | _has_quoted_amount(text)
+    return bad | (unusual & _has_quoted_amount(text))
 
 
 def _has_quoted_amount(text: Column) -> Column:
-    # The suspect may be a nested key, and a real key may be spelled with escapes.
-    suspect = text.rlike(r'amount"\s*:\s*"') | text.contains(r"\u00")
     amounts = F.from_json(text, ", ".join(f"{name} variant" for name in AMOUNTS.names))
     kinds = F.array(*(F.schema_of_variant(amounts[name]) for name in AMOUNTS.names))
-    return suspect & F.array_contains(kinds, "STRING").eqNullSafe(True)
+    return F.array_contains(kinds, "STRING").eqNullSafe(True)
 
 
 def missing_keys(text: Column) -> Column:

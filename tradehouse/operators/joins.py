@@ -1,4 +1,4 @@
-"""Joins on keys of which one may hold a large share of all rows."""
+"""Joins that hold up against very large tables and hot keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +18,15 @@ def join_skewed(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner
     then grouped by the key, would therefore leave the hot key in a single task.
     """
     return detach(rows.join(detach(other, keys[0]), list(keys), how), keys[0])
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` of a large stored table whose non-null keys occur in ``wanted``.
+
+    The span of the wanted keys is pushed into the scan. Ids grow over time and changes concern
+    recent rows, so that skips most of history. ``wanted`` is read twice.
+    """
+    spans = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, span in zip(keys, spans, strict=True):
+        rows = rows.where(F.col(key).between(*map(F.lit, span)))
+    return join_skewed(rows, wanted.select(*keys).distinct(), *keys, how="left_semi")

@@ -31,18 +31,19 @@ def _inspect(
     expression, parse included, into every later filter, or drop it if nothing reads it; a
     generator's input is computed exactly once per row.
     """
-    trimmed = F.col("_text")
+    trimmed, unusual = F.col("_text"), F.col("_unusual")
     status = (
         F.when(event_json.is_blank(trimmed), on_fault(BLANK))
-        .when(~event_json.is_one_object(trimmed), on_fault(MALFORMED))
-        .when(event_json.has_bad_value(trimmed), on_fault(BAD_VALUE))
+        .when(~event_json.is_one_object(trimmed, unusual), on_fault(MALFORMED))
+        .when(event_json.has_bad_value(trimmed, unusual), on_fault(BAD_VALUE))
         .when(F.isnull("event_id") & require_key, on_fault(NULL_KEY))
         .otherwise(OK)
     )
     is_object = ~F.col("status").isin(BLANK, MALFORMED)
     return (
         rows.withColumn("_text", text)
-        .withColumn("_parsed", event_json.parse_record(trimmed))
+        .withColumn("_unusual", event_json.is_unusual(trimmed))
+        .withColumn("_parsed", event_json.parse_record(trimmed, unusual))
         .withColumns(event_json.parsed_columns(F.col("_parsed")))
         .withColumn("_status", status)
         .withColumn("status", F.explode(F.array("_status")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradehouse.functions.trade import is_refunded
 from tradehouse.operators import facts, summaries
 from tradehouse.operators.columns import conform, require_not_null
+from tradehouse.operators.joins import rows_with_keys
 from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.schemas import EVENT, FLAG, schema
 from tradehouse.session import run_together
@@ -47,7 +48,7 @@ def _merge_touched_days(events: Table, load: DataFrame) -> DataFrame:
     """All rows of the touched days, old and loaded, with the outdated ones marked ``replaced``."""
     incoming = require_not_null(conform(load, EVENT), ["event_id", "dt"])
     loaded_ids = incoming.select("event_id", F.lit(True).alias("replaced")).distinct()
-    days_left = events.read().join(loaded_ids, "event_id", "left_semi").select("dt")
+    days_left = rows_with_keys(events.read(), incoming, "event_id").select("dt")
     touched = days_left.union(incoming.select("dt")).distinct().collect()
     return (
         events.read_days(row.dt for row in touched)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from tradehouse.operators.changelog import changelog_input, changelog_lookup
 from tradehouse.operators.columns import conform, no_rows, require_not_null
-from tradehouse.operators.joins import join_skewed
+from tradehouse.operators.joins import rows_with_keys
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.schemas import LONG, TEXT, schema
 from tradehouse.sources import filesystem
@@ -177,20 +177,12 @@ class KeyedTable:
         return self._merge(self.snapshots.read(snapshot).unionByName(self.log.read(commits)))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that had the non-null keys of ``wanted`` just ``before`` a commit.
-
-        The span of the wanted keys is pushed into the scan, and other keys are dropped before
-        versions are compared. ``wanted`` is read twice, so it should be stored or cached.
-        """
+        """The rows that had the non-null keys of ``wanted`` just ``before`` a commit."""
         snapshot, commits = self._visible(before)
         if not snapshot and not commits:
             return no_rows(self.spark, self.schema)
         rows = self.snapshots.read(snapshot).unionByName(self.log.read(commits))
-        spans = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in self.keys)).first()
-        for key, span in zip(self.keys, spans, strict=True):
-            rows = rows.where(F.col(key).between(*map(F.lit, span)))
-        wanted_keys = wanted.select(*self.keys).distinct()
-        return self._merge(join_skewed(rows, wanted_keys, *self.keys, how="left_semi"))
+        return self._merge(rows_with_keys(rows, wanted, *self.keys))
 
     def incoming(self, after: int | None = None) -> DataFrame:
         """The incoming rows as a feed of inserts, for a reader that has seen commit ``after``."""

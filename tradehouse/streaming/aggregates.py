@@ -104,7 +104,9 @@ class TopSkus(LiveAggregate):
     def write(self, batch: DataFrame, commit_no: int) -> None:
         by_sales = [F.desc("order_total_amount"), "sku_id"]
         leaders = top_n(batch, ["recent_days"], by_sales, self.top, "sales_rank")
-        super().write(with_sku_attributes(leaders, self.skus), commit_no)
+        # The few leading ids become a filter on the dimension, which a left join would shuffle.
+        is_leader = F.col("sku_id").isin([row.sku_id for row in leaders.collect()])
+        super().write(with_sku_attributes(leaders, self.skus.where(is_leader)), commit_no)
 
 
 class RefundDelays(LiveAggregate):
