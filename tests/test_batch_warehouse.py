@@ -11,7 +11,7 @@ from tests.awkward_data import awkward_tables
 from tests.support import ANCHOR, PERIOD, days_ago, frame, line, physical_plan, product, rows_of
 from tradehouse.functions.clock import business_now
 from tradehouse.operators.facts import order_totals
-from tradehouse.plans import backfill, nightly
+from tradehouse.plans import backfill, batch_warehouse, nightly
 from tradehouse.plans.batch_warehouse import LAYERS, BatchWarehouse
 from tradehouse.plans.bucketed import write_bucketed_facts
 from tradehouse.schemas import EVENT_LOAD, RANGE_METRICS, SKU
@@ -72,6 +72,16 @@ def test_every_layer_is_stored(warehouse, inputs):
     assert timedelta(0) <= business_now() - written_at < timedelta(minutes=10)
 
 
+def test_a_dimension_too_large_to_broadcast_gives_the_same_facts(warehouse, inputs, monkeypatch):
+    warehouse.sync(inputs(**golden.TABLES))
+    warehouse.build_daily_layers()
+    broadcast = rows_of(warehouse.order_detail.read())
+    monkeypatch.setattr(batch_warehouse, "MAX_BROADCAST_SKUS", 9)
+    warehouse.build_daily_layers()
+    assert rows_of(warehouse.order_detail.read()) == broadcast
+    assert {row[3:6] for row in broadcast} == {("kettle", "kitchen", "acme")}
+
+
 def test_a_rebuild_leaves_nothing_of_earlier_runs(warehouse, inputs):
     warehouse.rebuild(inputs(**golden.TABLES), days_ago(1))
     now = datetime(2026, 7, 2, 3)

@@ -58,6 +58,7 @@ def test_both_paths_step_by_step(run, source, warehouse, tmp_path):
     run(f"stream --topic {tmp_path} {warehouse} --checkpoint {tmp_path}/recount {ANCHOR} --once")
     assert run(f"compact {warehouse}").count("/commits/1\n") >= 5
     assert FIRST_LINE in run(f"reconcile {warehouse} {ANCHOR}")
+    assert "1578.50" in run(f"show {warehouse} {ANCHOR}")
 
 
 def test_acceptance_can_be_repeated(run, source, warehouse):

@@ -120,9 +120,17 @@ def test_a_restart_reads_only_new_records_and_keeps_untouched_ranges(warehouse,
     feeder.run(warehouse, golden.EVENTS[9])
     assert rows_of(warehouse.events.changes(after=seen), "event_id") == [(10,)]
     assert rows_of(warehouse.serving.incoming(after=seen), "recent_days") == [(30,)]
+    images = rows_of(warehouse.report_changes(seen), "row_kind", "recent_days", "order_count")
+    assert images == [("+U", 30, 10), ("-U", 30, 9)]
     assert_holds_golden_events(warehouse)
 
 
+def test_the_live_tables_can_be_queried_by_name(spark, warehouse, feeder):
+    feeder.run(warehouse, *golden.EVENTS, golden.EVENTS[1]).create_views()
+    refunds = "SELECT sum(refund_count) FROM realtime_dwd_refunds"
+    assert rows_of(spark.sql(refunds)) == [(4,)]
+
+
 def test_a_running_job_picks_up_new_records(warehouse, feeder):
     feeder.send(*golden.EVENTS[:5])
     query = warehouse.start(feeder.topic.stream(), feeder.checkpoint, "100 milliseconds")

@@ -28,6 +28,7 @@ COMMANDS = {
         "warehouse checkpoint",
         "job topic source anchor ranges interval once connection",
     ),
+    "show": (commands.show, "warehouse", "job source anchor ranges output"),
     "compact": (commands.compact, "warehouse", "job source anchor ranges"),
     "reconcile": (commands.reconcile, "warehouse anchor", "attempts pause"),
     "check-sinks": (commands.check_sinks, "warehouse since", ""),

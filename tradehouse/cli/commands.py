@@ -33,6 +33,13 @@ def _print_files(findings: DataFrame, notes: DataFrame) -> int:
     return _print_rows(names.join(findings.drop("passed"), "file_id", "right").orderBy("file_id"))
 
 
+def _deliver(call: Invocation, result: DataFrame) -> None:
+    if output := call.optional("output"):
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def sync(call: Invocation) -> None:
     """Replace the raw events and the SKU dimension with the business tables."""
     call.offline().sync(call.business())
@@ -100,6 +107,11 @@ def stream(call: Invocation) -> None:
     job.start(open_source(job, call), call.required("checkpoint"), interval).awaitTermination()
 
 
+def show(call: Invocation) -> None:
+    """Show the first rows of a streaming job's table, or write all of them to a new folder."""
+    _deliver(call, LIVE_JOBS[call.required("job")](call).read())
+
+
 def compact(call: Invocation) -> None:
     """Fold the commits of a streaming job's tables, and list the paths no longer needed."""
     name = call.required("job")
@@ -154,8 +166,4 @@ def accept(call: Invocation) -> None:
 
 def query(call: Invocation) -> None:
     """Run a ready-made query, and show its first rows or write all of them to a new folder."""
-    result = all_queries()[call.required("name")](call.spark, call.required("source"))
-    if output := call.optional("output"):
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    _deliver(call, all_queries()[call.required("name")](call.spark, call.required("source")))

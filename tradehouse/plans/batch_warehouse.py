@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradehouse import schemas
@@ -16,6 +17,9 @@ from tradehouse.sources.tables import Table
 
 SOURCE_SYSTEM = "spark_offline"
 
+# A SKU has at most 256 characters of text, so this many take about 100 MB at the very most.
+MAX_BROADCAST_SKUS = 100_000
+
 # The layers: raw copy, dimensions, detail facts, summaries and reports.
 LAYERS = ("ods", "dim", "dwd", "dws", "ads")
 
@@ -91,15 +95,21 @@ class BatchWarehouse:
         )
 
     def build_daily_layers(self) -> None:
-        """Replace the facts and daily summaries, from the stored raw events and dimension."""
-        events = self.events.read()
+        """Replace the facts and daily summaries, from the stored raw events and dimension.
+
+        The raw events are stored by day, so the facts need no shuffle at all unless the
+        dimension is too large to broadcast.
+        """
+        events, skus = self.events.read(), self.skus.read()
 
         def orders() -> None:
-            self.order_detail.replace(facts.order_detail(events, self.skus.read()))
+            fits = skus.count() <= MAX_BROADCAST_SKUS
+            detail = facts.order_detail(events, F.broadcast(skus) if fits else skus)
+            self.order_detail.replace(detail, clustered=fits)
             self.user_orders_1d.replace(summaries.user_orders_1d(self.order_detail.read()))
 
         def refunds() -> None:
-            self.refund_facts.replace(facts.refund_facts(events))
+            self.refund_facts.replace(facts.refund_facts(events), clustered=True)
             self.user_refunds_1d.replace(summaries.user_refunds_1d(self.refund_facts.read()))
 
         run_together(self.spark, orders, refunds)

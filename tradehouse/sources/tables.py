@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from statistics import median
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +36,18 @@ class Table:
         """The rows of ``days``, without even listing the files of the rest of history."""
         return self._scan([f"{self.path}/{self._folder_name(day)}" for day in self._stored(days)])
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole contents. They must not be read from this table."""
-        return self._overwrite(rows, "static")
+    def replace(self, rows: DataFrame, clustered: bool = False) -> Self:
+        """Make ``rows`` the whole contents. They must not be read from this table.
 
-    def replace_partitions(self, rows: DataFrame) -> "Table":
+        Rows that are already ``clustered`` by day are written without a shuffle.
+        """
+        return self._overwrite(rows, "static", clustered)
+
+    def replace_partitions(self, rows: DataFrame) -> Self:
         """Replace the partitions that ``rows`` fall into, and leave the others untouched."""
         return self._overwrite(rows, "dynamic")
 
-    def replace_day(self, day: date, rows: DataFrame) -> "Table":
+    def replace_day(self, day: date, rows: DataFrame) -> Self:
         """Make ``rows`` the contents of one day. Unlike writing many days, it needs no shuffle."""
         day_column, *others = self.partition_by
         writer = conform(rows, self.schema).drop(day_column).write
@@ -87,9 +91,9 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> "Table":
+    def _overwrite(self, rows: DataFrame, mode: str, clustered: bool = False) -> Self:
         rows = conform(rows, self.schema)
-        if self.partition_by:
+        if self.partition_by and not clustered:
             rows = cluster_for_write(rows, self.partition_by[0])
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.parquet(self.path, partitionBy=list(self.partition_by))

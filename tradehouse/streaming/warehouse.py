@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradehouse.functions.clock import business_now
 from tradehouse.functions.money import money_sum
+from tradehouse.operators.changelog import changelog_of_revisions
 from tradehouse.operators.columns import stamp_lineage
 from tradehouse.operators.facts import refunded_lines
 from tradehouse.operators.metrics import finish_metrics
@@ -17,7 +18,7 @@ from tradehouse.operators.ranges import ReportPeriod, assign_ranges, with_anchor
 from tradehouse.operators.records import decode_events
 from tradehouse.schemas import EVENT, LONG, RANGE_KEY, RANGE_METRICS, REFUND_EVENT, REPORT, schema
 from tradehouse.session import run_together
-from tradehouse.sources.commits import KeyedTable, day_commit_column
+from tradehouse.sources.commits import INITIAL_COMMIT, KeyedTable, day_commit_column
 from tradehouse.streaming.branches import branch, decode_for_branches, side_by_side
 from tradehouse.streaming.increments import add_increments, metric_increments
 from tradehouse.streaming.job import LiveJob
@@ -155,6 +156,16 @@ class RealtimeWarehouse(LiveJob):
     def read(self) -> DataFrame:
         return self.serving.read()
 
+    def report_changes(self, after: int = INITIAL_COMMIT) -> DataFrame:
+        """Before and after images of the report, for a reader that has seen commit ``after``."""
+        images = changelog_of_revisions(self.report.log.read(), RANGE_KEY.names, "commit_no")
+        return images.where(F.col("commit_no") > after)
+
+    def create_views(self, prefix: str = "realtime_") -> None:
+        """Offer the six tables as they are now to SQL users, such as ``realtime_ods_events``."""
+        for name, table in self.sinks.items():
+            table.read().createOrReplaceTempView(prefix + name)
+
     def sink_totals(self) -> DataFrame:
         """Rows, amount and orders of each table, to compare one run with another."""
 
