@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import golden
 from tests.awkward_data import awkward_tables
@@ -134,8 +135,16 @@ def test_a_load_that_stops_after_moving_events_can_be_repeated(
     assert contents(before_load) == after_load
 
 
+def test_an_extract_that_has_not_arrived_can_still_be_applied_later(before_load, load):
+    with pytest.raises(ValueError, match="has not arrived"):
+        nightly.apply_load(before_load, load.limit(0), LOAD_DATE)
+    nightly.apply_load(before_load, load, LOAD_DATE)
+    assert before_load.events.read().count() == 1 + len(LOADED)
+
+
 def test_an_older_load_is_refused_until_the_next_full_refresh(before_load, load, inputs):
-    nightly.apply_load(before_load, load, LOAD_DATE + timedelta(1))
+    next_day = LOAD_DATE + timedelta(1)
+    nightly.apply_load(before_load, load.withColumn("load_date", F.lit(next_day)), next_day)
     with pytest.raises(ValueError, match="later than"):
         nightly.apply_load(before_load, load, LOAD_DATE)
     before_load.sync(inputs())

@@ -51,8 +51,11 @@ def _hops(baskets: Baskets, nodes: DataFrame) -> list[DataFrame]:
     links = baskets.ordinary_pairs
     pool_hops = []
     if baskets.has_bulk:
-        own_offers = baskets.bulk.groupBy("sku_id").agg(F.col("sku_id"), -F.count("*"))
-        links = links.union(own_offers)
+        # A negative link to itself takes a SKU's own offers back out of what the pools return.
+        own_offers = baskets.bulk.groupBy("sku_id").agg(
+            F.col("sku_id").alias("other_id"), (-F.count("*")).alias("shared_orders")
+        )
+        links = links.unionByName(own_offers)
         members = join_skewed(baskets.bulk, nodes, "sku_id")
         pool_hops = [
             _edges(members, ("sku_id", "partners"), ("order_id", "size"), 1 / F.col("weight")),

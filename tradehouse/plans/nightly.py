@@ -38,6 +38,8 @@ def apply_load(warehouse: BatchWarehouse, loads: DataFrame, load_date: date) ->
 
     if not journal.has(commit_no):
         load = loads.where(F.col("load_date") == load_date)
+        if load.isEmpty():
+            raise ValueError(f"The extract of {load_date} has not arrived")
         journal.append(commit_no, _merge_touched_days(warehouse.events, load))
     _rewrite_days(warehouse, journal.read([commit_no]))
     warehouse.build_report(anchor=load_date - timedelta(days=1))
