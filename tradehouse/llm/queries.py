@@ -6,16 +6,25 @@ a result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradehouse.llm import toxicity
+from tradehouse.llm.bpe import encode_documents
 from tradehouse.llm.jaccard_join import jaccard_join
+from tradehouse.llm.language_model import score_documents
 from tradehouse.llm.line_dedup import drop_common_lines
 from tradehouse.llm.mixing import plan_mix
 from tradehouse.llm.quality_rules import judge_documents
+from tradehouse.llm.token_files import read_token_files, write_token_files
+from tradehouse.llm.tokenizer import read_tokenizer
+from tradehouse.llm.vector_search import quantize, top_inner_products
+from tradehouse.session import scratch_folder
 
 #: The weights that are dealt round the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: The id that ends each document in the token files.
+END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +37,15 @@ def equivalent_sql(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def token_digests() -> list[Column]:
+    """The number of ``ids``, and the SHA-256 of their decimal listing and of the text ``decoded``."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether it stays after its host's verdict."""
     verdicts = judge_documents(read_table(spark, data_dir, "documents"), carry="doc_id")
@@ -47,14 +65,64 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).report()
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, read_tokenizer(), decode=True).select("doc_id", *token_digests())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of the fifth that is held out.
+
+    ``predicted`` cuts all scores at one half, and ``flagged`` at the threshold of their language.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.train_classifier(docs, labels))
+    return toxicity.flag_documents(scored, toxicity.calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by links of 80% similarity on five-word shingles."""
     found = jaccard_join(read_table(spark, data_dir, "documents"))
     return found.documents.select("doc_id", "n_shingles", "component_id")
 
 
+def markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by models learnt without the seventh that is held out."""
+    return score_documents(read_table(spark, data_dir, "documents"), _in_fold(2, of=7))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector id, the five other vectors with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantize(F.col("embedding"), scale=256).alias("vector")
+    )
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place and checksum."""
+    folder = scratch_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, read_tokenizer(), END_ID)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of common lines that each document loses, and a digest of the text left."""
     return drop_common_lines(read_table(spark, data_dir, "documents")).select(
         "document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row into this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -15,6 +15,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """As ``whole_text``, with bytes that are not UTF-8 read as U+FFFD."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def document_key(*also: str) -> Column:
     """The struct ``key``, which finds a row again even if its ``doc_id`` is null or repeated.
 
