@@ -96,8 +96,12 @@ def plan_mix(
         .select("queue", "key", "epoch", "words", "target")
     )
     shuffled = ["queue", "epoch", F.xxhash64(F.lit(seed), "epoch", "key"), "key"]
-    timed = running_total(entries, shuffled, "words", "queued").select(
-        "key", "epoch", "words", (F.col("queued") / F.col("target")).alias("finish")
+    # The queues are added up end to end, so that even a huge source is spread over many tasks.
+    queued = running_total(entries, shuffled, "words", "end")
+    starts = queued.groupBy("queue").agg(F.min(F.col("end") - F.col("words")).alias("start"))
+    finish = (F.col("end") - F.col("start")) / F.col("target")
+    timed = join_skewed(queued, starts, "queue").select(
+        "key", "epoch", "words", finish.alias("finish")
     )
     stream = running_total(timed, ["finish", "key"], "words", "words_so_far")
     return Mix(documents, targets, stream.where(F.col("words_so_far") <= budget))
