@@ -1,5 +1,7 @@
 """Judging the two paths while the stream runs, and after a whole run."""
 
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -47,13 +49,32 @@ def test_attempts_go_on_until_the_running_stream_has_caught_up(spark, warehouse,
     ]
 
 
-def test_attempts_end_with_the_stream_if_the_paths_never_agree(spark, inputs):
-    replayed = golden.TABLES | {"trade_order_topic": topic_records(golden.EVENTS * 2)}
-    attempts = reconciliation.reconcile_until_converged(spark, inputs(**replayed).path)
-    *_, (number, days, text, converged) = rows_of(attempts.drop("dt", "compare_status"))
-    assert number < 60
-    assert (days, converged) == (30, False)
-    assert "gmv=1578.50/3157.00 orders=10/10" in text
+def test_every_attempt_is_made_if_the_paths_never_agree(spark, inputs):
+    replayed = inputs(**golden.TABLES | {"trade_order_topic": topic_records(golden.EVENTS * 2)})
+    attempts = reconciliation.reconcile_until_converged(spark, replayed.path, 4, pause_seconds=0.5)
+    assert set(rows_of(attempts, "attempt_no", "converged")) == {(n, False) for n in range(1, 5)}
+
+
+def test_attempts_end_with_the_stream_only_on_request(warehouse, inputs, tmp_path):
+    replayed = inputs(**golden.TABLES | {"trade_order_topic": topic_records(golden.EVENTS * 2)})
+    warehouse.offline.rebuild(replayed, ANCHOR)
+    stream = warehouse.realtime.start(replayed.topic().stream(), f"{tmp_path}/checkpoint", None)
+    verdicts = reconcile_until_converged(warehouse.verdict, stream, stop_with_stream=True)
+    assert len(verdicts) < 60
+    assert not verdicts[-1].passed
+    assert "gmv=1578.50/3157.00 orders=10/10" in verdicts[-1].lines[-1]
+
+    started = time.monotonic()
+    assert len(reconcile_until_converged(lambda: verdicts[-1], stream, 3, pause_seconds=0.2)) == 3
+    assert time.monotonic() - started >= 0.4
+
+
+def test_reconciling_prints_one_line_per_range(spark, inputs, capsys):
+    reconciliation.reconcile_reports(spark, inputs(**golden.TABLES).path)
+    lines = capsys.readouterr().out.splitlines()
+    assert [(text.split()[1], text.split()[-1]) for text in lines] == [
+        (f"recent_days={days}", "status=PASS") for days in PERIOD.ranges
+    ]
 
 
 def test_a_failed_stream_is_not_waited_for(spark, warehouse, inputs, tmp_path):

@@ -11,6 +11,7 @@ from tradehouse.analytics import centrality
 from tradehouse.analytics.baskets import Baskets, sku_companions
 from tradehouse.analytics.bundles import frequent_sku_sets
 from tradehouse.queries import analyses
+from tradehouse.session import materialize
 from tradehouse.sources.inputs import InputFolder
 
 _random = random.Random(11)
@@ -111,3 +112,18 @@ def test_an_order_of_the_whole_catalogue_is_never_expanded_into_pairs(spark):
     companions = sku_companions(baskets).where("sku_id = 2")
     assert rows_of(companions, "companion_sku_id") == [(0,), (1,), (3,), (4,), (5,)]
     assert frequent_sku_sets(baskets).count() == 0
+
+
+def test_overlapping_bulk_orders_are_exact_without_storing_their_pairs(spark, monkeypatch):
+    orders = [set(random.Random(seed).sample(range(600), 300)) for seed in range(20)]
+    stored = []
+    monkeypatch.setattr(
+        "tradehouse.analytics.baskets.materialize",
+        lambda rows: stored.append(materialize(rows)) or stored[-1],
+    )
+    best = Baskets(lines_of(spark, orders)).top_partners(1)
+    assert rows_of(best, "sku_id", "other_id", "shared_orders") == [
+        (sku, *min(partners.items(), key=lambda partner: (-partner[1], partner[0])))
+        for sku, partners in sorted(shared_orders(orders).items())
+    ]
+    assert max(table.count() for table in stored) <= 20 * 300

@@ -1,5 +1,6 @@
 """The command line, from the input tables to its exit status."""
 
+import shlex
 from datetime import UTC, datetime
 
 import pytest
@@ -25,7 +26,7 @@ def run(spark, capsys):
     """Runs a command line, checks its exit status and returns all that it printed."""
 
     def run_command(command: str, status: int = 0) -> str:
-        assert main(command.split(), spark) == status
+        assert main(shlex.split(command), spark) == status
         return "".join(capsys.readouterr())
 
     return run_command
@@ -61,6 +62,18 @@ def test_both_paths_step_by_step(run, source, warehouse, tmp_path):
     assert "1578.50" in run(f"show {warehouse} {ANCHOR}")
 
 
+def test_a_reset_forgets_earlier_events_and_sql_sees_it(run, inputs, source, warehouse, tmp_path):
+    stream = f"stream --topic {tmp_path} {warehouse} --checkpoint {tmp_path}/progress {ANCHOR} --once"
+    statement = "SELECT concat(count(*), ' events') FROM live_ods.ods_trade_order_event"
+    count = f'sql {warehouse} --statement "{statement}"'
+    run(f"publish {source} --topic {tmp_path}")
+    run(stream)
+    assert "|10 events" in run(count)
+    run(f"publish --source {inputs(event_file_lines=file_lines(1, [line()])).path} --topic {tmp_path}")
+    run(f"{stream} --reset")
+    assert "|1 events" in run(count)
+
+
 def test_acceptance_can_be_repeated(run, source, warehouse):
     for _ in range(2):
         assert FIRST_LINE in run(f"accept {source} {warehouse} {ANCHOR}")
@@ -118,7 +131,7 @@ def test_every_live_job_can_be_planned(spark, source, warehouse, name):
     command = f"stream --job {name} {source} {warehouse} {ANCHOR} --checkpoint unused"
     call = Invocation(spark, build_parser().parse_args(command.split()))
     job = LIVE_JOBS[name](call)
-    assert job.plan(open_source(job, call)).isStreaming
+    assert job.plan(open_source(job, call).open().selectExpr("*", "1L AS run_no")).isStreaming
 
 
 def test_a_kafka_address_names_servers_and_topic(spark):

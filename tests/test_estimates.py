@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import PERIOD, deliver, rows_of, run_sql, write_inputs
-from tradehouse.analytics.estimates import heavy_keys, sketch_metrics
+from tests.support import PERIOD, deliver, frame, line, rows_of, run_sql, write_inputs
+from tradehouse.analytics.estimates import heavy_keys, order_amount_quantiles, sketch_metrics
 from tradehouse.queries import analyses, equivalent_sql, streams
 from tradehouse.schemas import DISTINCT_COUNTS
 from tradehouse.sources.topic import FolderTopic
@@ -83,3 +83,8 @@ def test_a_key_just_at_the_threshold_is_found_among_unique_ones(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 100 = 1 AND id > 1 THEN -2 ELSE id END AS key"
     lines = spark.range(200_000, numPartitions=13).selectExpr(key, "id")
     assert rows_of(heavy_keys(lines, ["key", "id"])) == [("key", -1, 2000, 200_000)]
+
+
+def test_a_quantile_keeps_the_cents_of_a_huge_amount(spark):
+    quantiles = order_amount_quantiles(frame(spark, [line(total="80000000000000.01")]), PERIOD)
+    assert set(rows_of(quantiles, "order_amount")) == {("80000000000000.01",)}

@@ -202,3 +202,10 @@ def test_forecast_repeats_a_weekly_pattern_and_ignores_a_promotion(spark):
     forecast = category_order_forecast(frame(spark, lines), skus, days_ago(7))
     expected = [(days_ago(age), 1.0 + days_ago(age).weekday()) for age in range(6, -1, -1)]
     assert rows_of(forecast, "dt", "forecast_orders") == expected
+
+
+def test_forecast_remembers_a_category_that_sold_only_long_ago(spark):
+    events = [line(order=age, age=age, sku=1 + (age > 100)) for age in range(110)]
+    skus = frame(spark, [product(1), product(2, category="garden")], SOURCE_SKU)
+    forecast = category_order_forecast(frame(spark, events), skus, ANCHOR)
+    assert forecast.where("category_name = 'garden' AND forecast_orders > 0").count() == 7

@@ -1,6 +1,7 @@
 """The physical plans have the properties on which scaling depends."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from tests import golden
 from tests.support import ANCHOR, PERIOD, physical_plan, printed_by, session_settings
 from tradehouse.operators.joins import join_skewed
 from tradehouse.plans.batch_warehouse import BatchWarehouse
+from tradehouse.plans.publishing import publish_events
 from tradehouse.queries.catalog import all_queries
 from tradehouse.sources import tables
 from tradehouse.streaming.warehouse import RealtimeWarehouse
 
-# Queries that store nothing, so that one plan shows all their work.
+# Queries that keep no table, so that their last plan shows their joins.
 SINGLE_PLAN_QUERIES = """
     trade_stats_direct trade_stats_layered user_range_totals export_insert_batches
     order_detail_as_of load_change_summary load_restatements decode_event_files
@@ -54,6 +56,24 @@ def test_the_range_and_the_columns_reach_the_scan(plan_of, name):
     ]
 
 
+@pytest.mark.parametrize("name", ["reconcile_events", "reconcile_gap_causes"])
+def test_a_reconciliation_reads_the_period_and_looks_up_the_rest(plan_of, name):
+    scans = re.findall(r"trade_order_events.parquet]\n(.*)", plan_of(name, "formatted"))
+    assert "GreaterThanOrEqual(dt,2026-06-02), LessThanOrEqual(dt,2026-07-01)" in scans[0]
+    assert all("GreaterThanOrEqual(event_id," in scan for scan in scans[1:])
+
+
+def test_the_layered_view_scans_the_events_once_and_no_skus(plan_of):
+    assert plan_of("trade_stats_layered").count("FileScan") == 1
+
+
+def test_publishing_sorts_no_payloads(inputs):
+    source, plans = inputs(**golden.TABLES), []
+    topic = SimpleNamespace(replace=lambda records: plans.append(physical_plan(records)))
+    publish_events(source.file_lines(), source.delivery_notes(), topic)
+    assert "rangepartitioning" not in plans[0]
+
+
 @pytest.mark.parametrize("name", ["check_required_fields", "reconcile_user_days"])
 def test_filters_do_not_repeat_the_parse(plan_of, name):
     assert plan_of(name).count("columnNameOfCorruptRecord") == 1
@@ -84,15 +104,15 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_totals(spark):
         assert not is_split(rows.join(totals, "key"))
 
 
-def test_a_hot_bucket_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "is_small", lambda rows: False)
+def test_a_hot_bucket_is_written_and_read_by_many_tasks(spark, tmp_path):
     rows = spark.range(60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     small_files = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "12k",
     }
     with session_settings(spark, small_files):
-        stored = tables.write_bucketed(rows, str(tmp_path), "hot_facts", "key", buckets=64)
+        stored = tables.write_bucketed(rows, str(tmp_path), "hot_facts", "key", 64, hot_keys=True)
+    assert stored.where("key = 0").select("_metadata.file_path").distinct().count() > 5
     counts = stored.groupBy("key").count()
     assert "Exchange hashpartitioning" in physical_plan(counts)
     assert counts.where("count > 1").collect() == [(0, 20_000)]

@@ -83,8 +83,8 @@ def test_publishing_keeps_line_order_and_never_makes_a_second_copy(spark, inputs
 def test_kafka_messages_become_records_in_business_time_and_back(spark):
     messages = spark.sql(
         """SELECT 7L AS offset, TIMESTAMP '2026-06-30 20:00:00Z' AS timestamp,
-        CAST('{"event_id": 42}' AS BINARY) AS value"""
+        CAST('{"event_id": 42}' AS BINARY) AS value, 3 AS partition"""
     )
     records = from_kafka(messages)
-    assert rows_of(records) == [(7, datetime(2026, 7, 1, 4), '{"event_id": 42}')]
+    assert rows_of(records) == [(7, datetime(2026, 7, 1, 4), '{"event_id": 42}', 3)]
     assert rows_of(to_kafka(records)) == [("42", '{"event_id": 42}')]

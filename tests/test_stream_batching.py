@@ -50,7 +50,7 @@ def run_on(live: job.LiveJob, topic: FolderTopic, source: InputFolder) -> job.Li
         report = corrections.DailyFeedReport(live)
     else:
         report = corrections.RangeFeedReport(live, PERIOD)
-    return report.drain(report.feed.stream_commits(commits_per_batch=2), f"{topic.folder}/report")
+    return report.drain(live.stream(files_per_batch=2), f"{topic.folder}/report")
 
 
 def results_of(name: str, live: job.LiveJob) -> dict[str, DataFrame]:
@@ -82,7 +82,7 @@ def comparisons(spark, start_cases, tmp_path_factory) -> Iterator[dict]:
             assert_same_table(result, run_sql(equivalent_sql(stated), source.path))
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(job, "COMMITS_PER_REPORT_SNAPSHOT", 2)
+        patch.setattr(job, "COMMITS_PER_SNAPSHOT", 2)
         yield start_cases(compare, "name")
 
 

@@ -30,7 +30,7 @@ class Baskets:
         self._ordinary = materialize(
             join_skewed(lines, bulk_orders, "order_id", how="left_anti")
             .groupBy("order_id")
-            .agg(F.collect_set("sku_id").alias("skus"))
+            .agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
         )
         self._bulk_count = bulk_orders.count()
         contents = join_skewed(lines, bulk_orders, "order_id", how="left_semi").distinct()
@@ -42,14 +42,15 @@ class Baskets:
         self.members = in_bulk.union(
             self._ordinary.select("order_id", F.explode("skus"), F.size("skus"))
         )
-        #: The members of the bulk baskets that hold several SKUs.
-        self.bulk = in_bulk.where("size > 1")
-        #: The ``shared_orders`` of ``sku_id`` and ``other_id`` in ordinary baskets, both ways.
-        self.ordinary_pairs = _count_pairs(self._ordinary)
+        self._bulk = in_bulk.where("size > 1")
+        self._bulk_size = bulk_size
+        self._ordinary_pairs = _count_pairs(self._ordinary)
 
-    def keep_pairs(self) -> None:
-        """Store the pairs, for a caller that reads them more than once."""
-        self.ordinary_pairs = materialize(self.ordinary_pairs)
+    def of_skus_in(self, min_orders: int) -> "Baskets":
+        """The same orders with only the SKUs that lie in ``min_orders`` of them."""
+        frequent = self.sku_orders().where(F.col("orders") >= min_orders)
+        members = join_skewed(self.members, frequent, "sku_id", how="left_semi")
+        return Baskets(materialize(members), self._bulk_size)
 
     @property
     def has_bulk(self) -> bool:
@@ -68,13 +69,15 @@ class Baskets:
     def top_partners(self, top: int) -> DataFrame:
         """Each SKU's partners with the most shared orders, with ``partner_rank``."""
         by_orders = [F.desc("shared_orders"), "other_id"]
-        candidates = self.ordinary_pairs
+        candidates = self._ordinary_pairs
         if self.has_bulk:
             # Partners from bulk baskets alone rank alike for a whole class, so its first few
             # serve every member. One more than needed, as a SKU may be on its own class's list.
-            members = self._other_classes()
-            first_ids = top_n(members, ["other_class"], ["other_id"], top + 1, "place")
-            reachable = self._class_pairs.join(first_ids, "other_class")
+            first_ids = top_n(self._classes.drop("ids"), ["class"], ["sku_id"], top + 1, "place")
+            firsts = first_ids.groupBy("class").agg(F.collect_list("sku_id").alias("firsts"))
+            reachable = self._class_pairs(firsts).select(
+                "class", "shared_orders", F.explode("firsts").alias("other_id")
+            )
             candidates = self._with_bulk(top_n(reachable, ["class"], by_orders, top + 1, "place"))
         return top_n(candidates, ["sku_id"], by_orders, top, "partner_rank")
 
@@ -82,17 +85,16 @@ class Baskets:
         """All pairs with at least ``min_orders`` shared orders, both ways."""
         enough = F.col("shared_orders") >= min_orders
         if not self.has_bulk:
-            return self.ordinary_pairs.where(enough)
-        by_bulk_alone = self._class_pairs.where(enough).join(self._other_classes(), "other_class")
+            return self._ordinary_pairs.where(enough)
+        by_bulk_alone = self._class_pairs().where(enough).join(self._other_classes(), "other_class")
         return self._with_bulk(by_bulk_alone).where(enough)
 
     def partner_counts(self) -> DataFrame:
         """The number of ``partners`` of each SKU that has any."""
         if not self.has_bulk:
-            return self.ordinary_pairs.groupBy("sku_id").agg(F.count("*").alias("partners"))
-        class_sizes = self._other_classes().groupBy("other_class").count()
+            return self._ordinary_pairs.groupBy("sku_id").agg(F.count("*").alias("partners"))
         class_partners = (
-            join_skewed(self._class_pairs, class_sizes, "other_class")
+            self._class_pairs(self._classes.groupBy("class").count())
             .groupBy("class")
             .agg((F.sum("count") - 1).alias("partners"))
         )
@@ -103,41 +105,41 @@ class Baskets:
 
     @cached_property
     def _classes(self) -> DataFrame:
-        """The ``class`` of each SKU in a bulk basket: a 128-bit digest of those baskets' ids."""
-        halves = [F.bit_xor(F.xxhash64("order_id", F.lit(seed))) for seed in (1, 2)]
-        digest = F.format_string("%016x%016x", *halves)
-        return materialize(self.bulk.groupBy("sku_id").agg(digest.alias("class")))
+        """Each SKU of a bulk basket with those baskets' sorted ``ids``, whose digest is its class."""
+        ids = F.sort_array(F.collect_list("order_id"))
+        digest = F.md5(ids.cast("string")).alias("class")
+        return materialize(self._bulk.groupBy("sku_id").agg(digest, ids.alias("ids")))
 
     def _other_classes(self) -> DataFrame:
-        return self._classes.toDF("other_id", "other_class")
+        return self._classes.drop("ids").toDF("other_id", "other_class")
 
-    @cached_property
-    def _class_pairs(self) -> DataFrame:
-        """The bulk baskets that hold both ``class`` and ``other_class``, as ``shared_orders``."""
-        present = self.bulk.join(self._classes, "sku_id").select("order_id", "class").distinct()
+    def _class_pairs(self, of_other: DataFrame | None = None) -> DataFrame:
+        """The bulk baskets that hold both ``class`` and ``other_class``, as ``shared_orders``.
+
+        A pair comes only from the first basket that it shares, with its count complete. Callers
+        thus reduce the pairs in the task that makes them, and none is shuffled or stored. For
+        that, a pair brings along what ``of_other`` lists for its other class.
+        """
+        present = self._classes.select("class", "ids").distinct()
+        present = present.withColumn("order_id", F.explode("ids"))
         # Salted, so that a basket with many classes is paired by many tasks.
         salts = F.lit(32)
         left = present.withColumn("salt", F.pmod(F.hash("class"), salts))
-        right = present.toDF("order_id", "other_class").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        return materialize(
+        right = present if of_other is None else present.join(of_other, "class")
+        right = right.withColumnsRenamed({"class": "other_class", "ids": "other_ids"})
+        right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        shared = F.array_intersect("ids", "other_ids")
+        return (
             left.join(right, ["order_id", "salt"])
-            .groupBy("class", "other_class")
-            .agg(F.count("*").alias("shared_orders"))
+            .where(shared[0] == F.col("order_id"))
+            .select("class", "other_class", F.size(shared).cast("long").alias("shared_orders"))
         )
 
     def _listed_pairs(self) -> DataFrame:
         """The pairs of ordinary baskets, with the ``bulk_orders`` that they share besides."""
-        overlaps = self._class_pairs.withColumnRenamed("shared_orders", "bulk_orders")
-        # A SKU outside every bulk basket gets a class of its own, as null would be a hot key.
-        own_classes = {
-            "class": F.coalesce("class", F.col("sku_id").cast("string")),
-            "other_class": F.coalesce("other_class", F.col("other_id").cast("string")),
-        }
-        pairs = with_both_ends(self.ordinary_pairs, self._classes, "left").withColumns(own_classes)
-        joined = join_skewed(pairs, overlaps, "class", "other_class", how="left")
-        return joined.withColumn("bulk_orders", or_zero("bulk_orders"))
+        pairs = with_both_ends(self._ordinary_pairs, self._classes.drop("class"), "left")
+        shared = F.array_size(F.array_intersect("ids", "other_ids"))
+        return pairs.withColumn("bulk_orders", or_zero(shared))
 
     def _with_bulk(self, class_partners: DataFrame) -> DataFrame:
         """The listed pairs with their full counts, plus each class's given partners."""
@@ -150,13 +152,15 @@ class Baskets:
 
 
 def _count_pairs(baskets: DataFrame) -> DataFrame:
-    return (
-        baskets.select(F.explode("skus").alias("sku_id"), "skus")
-        .select("sku_id", F.explode("skus").alias("other_id"))
-        .where("sku_id != other_id")
-        .groupBy("sku_id", "other_id")
+    """Each pair is counted once, and only its total is given both ways."""
+    later_skus = F.slice("skus", F.col("place") + 2, F.size("skus"))
+    counts = (
+        baskets.select(F.posexplode("skus").alias("place", "low"), "skus")
+        .select("low", F.explode(later_skus).alias("high"))
+        .groupBy("low", "high")
         .agg(F.count("*").alias("shared_orders"))
     )
+    return counts.selectExpr("stack(2, low, high, high, low) AS (sku_id, other_id)", "shared_orders")
 
 
 def with_both_ends(pairs: DataFrame, per_sku: DataFrame, how: str = "inner") -> DataFrame:

@@ -18,6 +18,7 @@ def frequent_sku_sets(baskets: Baskets, one_in: int = 10_000, at_least: int = 5)
     rarest SKU first, which leaves a best seller with the fewest candidates to start.
     """
     threshold = max(at_least, -(-baskets.count // one_in))
+    baskets = baskets.of_skus_in(threshold)
     pairs = materialize(_frequent_pairs(baskets, threshold))
     paired = pairs.select(F.explode(F.array("sku_id", "other_id")).alias("sku_id")).distinct()
     members = materialize(join_skewed(baskets.members.where("size > 2"), paired, "sku_id"))
@@ -51,9 +52,8 @@ def _whole_set() -> Column:
 
 def _frequent_pairs(baskets: Baskets, threshold: int) -> DataFrame:
     """Each frequent pair once, with the rarer SKU as ``sku_id``."""
-    orders = baskets.sku_orders().where(F.col("orders") >= threshold)
     return (
-        with_both_ends(baskets.pairs_sharing(threshold), orders)
+        with_both_ends(baskets.pairs_sharing(threshold), baskets.sku_orders())
         .where(F.array("orders", "sku_id") < F.array("other_orders", "other_id"))
         .select("sku_id", "other_id", "shared_orders")
     )

@@ -1,11 +1,9 @@
 """How central each SKU is in the network of products that are bought together."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradehouse.analytics.baskets import Baskets, with_both_ends
+from tradehouse.analytics.baskets import Baskets
 from tradehouse.operators.joins import join_skewed
 from tradehouse.session import cached, materialize
 
@@ -17,28 +15,30 @@ ITERATIONS_PER_CHECKPOINT = 4
 def sku_copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the SKUs that share an order with another; the scores add up to 1.
 
-    Two SKUs are linked as strongly as the number of orders that they share. A bulk basket needs
-    no pairs: it pools what its members offer, and each member gets the pool less its own offer.
+    Two SKUs are linked as strongly as the number of orders that they share. The iterations need no
+    pairs: a basket pools what its members offer, and each member gets the pool less its own offer.
     The edges are partitioned once, so that an iteration shuffles only scores.
     """
-    baskets.keep_pairs()
-    weights = baskets.members.groupBy("sku_id").agg(F.sum(F.col("size") - 1).alias("weight"))
+    members = baskets.members.where("size > 1")
+    weights = members.groupBy("sku_id").agg(
+        F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets")
+    )
     nodes = materialize(baskets.partner_counts().join(weights, "sku_id"))
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.select("sku_id", _parts("partners"), F.lit(even_share))
+    scores = nodes.select("sku_id", _parts("baskets"), F.lit(even_share))
     scores = scores.toDF("node", "parts", "score")
 
-    with ExitStack() as caches:
-        direct, *pooled = (caches.enter_context(cached(hop)) for hop in _hops(baskets, nodes))
+    links = materialize(_pool_links(members, nodes))
+    sku, pool = ("sku_id", "baskets"), ("pool", "size")
+    with (
+        cached(_edges(links, sku, pool, F.col("portion"))) as into_pools,
+        cached(_edges(links, pool, sku, F.lit(1.0))) as out_of_pools,
+    ):
         for done in range(1, iterations + 1):
-            received = _send(scores, direct)
-            if pooled:
-                into_pools, out_of_pools = pooled
-                received = received.union(_send(_add_up(_send(scores, into_pools)), out_of_pools))
+            received = _send(_add_up(_send(scores, into_pools)), out_of_pools)
             damped = (1 - damping) * even_share + damping * F.col("score")
             scores = _add_up(received).withColumn("score", damped)
-            # With pools the scores are read twice, so their plan would double every iteration.
-            if pooled or done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
 
     return nodes.join(scores.withColumnRenamed("node", "sku_id"), "sku_id").select(
@@ -46,28 +46,20 @@ def sku_copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float =
     )
 
 
-def _hops(baskets: Baskets, nodes: DataFrame) -> list[DataFrame]:
-    """The edges between SKUs and, if there are bulk baskets, those into and out of their pools."""
-    links = baskets.ordinary_pairs
-    pool_hops = []
-    if baskets.has_bulk:
-        # A negative link to itself takes a SKU's own offers back out of what the pools return.
-        own_offers = baskets.bulk.groupBy("sku_id").agg(
-            F.col("sku_id").alias("other_id"), (-F.count("*")).alias("shared_orders")
-        )
-        links = links.unionByName(own_offers)
-        members = join_skewed(baskets.bulk, nodes, "sku_id")
-        pool_hops = [
-            _edges(members, ("sku_id", "partners"), ("order_id", "size"), 1 / F.col("weight")),
-            _edges(members, ("order_id", "size"), ("sku_id", "partners"), F.lit(1.0)),
-        ]
-    direct = _edges(
-        with_both_ends(links, nodes),
-        ("sku_id", "partners"),
-        ("other_id", "other_partners"),
-        F.col("shared_orders") / F.col("weight"),
+def _pool_links(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``portion`` of its score that each SKU offers to each ``pool``.
+
+    Besides its baskets, a SKU has a pool to itself that takes its own offers back out.
+    """
+
+    def pool(is_basket: bool, owner: str) -> Column:
+        return F.struct(F.lit(is_basket).alias("is_basket"), F.col(owner).alias("id")).alias("pool")
+
+    offer, own_offers = 1 / F.col("weight"), -F.col("baskets") / F.col("weight")
+    shared = join_skewed(members, nodes, "sku_id").select(
+        "sku_id", "baskets", pool(True, "order_id"), "size", offer.alias("portion")
     )
-    return [direct, *pool_hops]
+    return shared.union(nodes.select("sku_id", "baskets", pool(False, "sku_id"), F.lit(1), own_offers))
 
 
 def _parts(degree: str) -> Column:

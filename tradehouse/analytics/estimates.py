@@ -57,16 +57,21 @@ def order_amount_quantiles(
         .groupBy("recent_days", "order_id")
         .agg(money_sum("split_total_amount").alias("amount"))
     )
-    fractions = [level / 100 for level in percent_levels]
-    levels = F.map_from_arrays(F.lit(list(percent_levels)), "amounts")
-    return (
+    amount = F.col("amount").cast("double")
+    sketched = F.percentile_approx(amount, [level / 100 for level in percent_levels], accuracy)
+    estimates = (
         orders.groupBy("recent_days")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.percentile_approx("amount", fractions, accuracy).alias("amounts"),
-        )
-        .select("*", F.explode(levels).alias("percent_level", "order_amount"))
-        .select("recent_days", "percent_level", "order_count", "order_amount")
+        .agg(F.map_from_arrays(F.lit(list(percent_levels)), sketched).alias("levels"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("recent_days", "levels"))))
+    )
+    # The sketch holds doubles, which miss the cents of a huge amount, so the nearest order is taken.
+    nearest = F.min_by("amount", F.abs(amount - F.col("estimate")))
+    levels = estimates.scalar()[F.col("recent_days")]
+    return (
+        orders.withColumn("levels", levels)
+        .select("recent_days", "amount", F.explode("levels").alias("percent_level", "estimate"))
+        .groupBy("recent_days", "percent_level")
+        .agg(F.count("*").alias("order_count"), nearest.alias("order_amount"))
     )
 
 

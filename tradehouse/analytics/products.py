@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradehouse.functions.money import money_sum, or_zero, share, subtotal
-from tradehouse.functions.trade import counted_ids
+from tradehouse.functions.trade import counted_ids, is_refunded
 from tradehouse.operators.facts import with_sku_attributes
 from tradehouse.operators.joins import join_skewed
-from tradehouse.operators.metrics import trade_metrics
+from tradehouse.operators.metrics import with_average
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges, in_range
 from tradehouse.operators.ranking import top_n
 from tradehouse.schemas import MONEY
@@ -34,11 +34,50 @@ def category_brand_trade_stats(
         level("category", "category_name"),
         level("total"),
     )
-    lines = assign_ranges(with_sku_attributes(events, skus), period)
-    return trade_metrics(
-        lines.select("recent_days", *events.columns, F.inline(levels)),
-        ["recent_days", "group_level", "category_name", "brand_name"],
+    age, is_order = F.datediff(F.lit(period.anchor), "dt"), F.col("slot") == 0
+    amounts = {f"amount_{days}d": days for days in period.ranges}
+    names = ["category_name", "brand_name"]
+
+    def figures(days: int) -> dict[str, Column]:
+        def ids(kind: Column, youngest: str) -> Column:
+            return F.count(F.when(kind & (F.col(youngest) < days), F.col("id")))
+
+        return {
+            "order_total_amount": money_sum(f"amount_{days}d"),
+            "order_count": ids(is_order, "age"),
+            "order_user_count": ids(~is_order, "age"),
+            "order_refund_count": ids(is_order, "refund_age"),
+            "order_refund_user_count": ids(~is_order, "refund_age"),
+        }
+
+    # An id counts in every range that holds its youngest line, so no line is repeated per range.
+    wide = (
+        with_sku_attributes(in_range(events, period), skus)
+        .select("*", F.posexplode(F.array("order_id", "user_id")).alias("slot", "id"))
+        .groupBy(*names, "slot", "id")
+        .agg(
+            F.min(age).alias("age"),
+            F.min(F.when(is_refunded(), age)).alias("refund_age"),
+            *(
+                subtotal(F.when(is_order & (age < days), F.col("split_total_amount"))).alias(name)
+                for name, days in amounts.items()
+            ),
+        )
+        .select(F.inline(levels), "slot", "id", "age", "refund_age", *amounts)
+        .groupBy("group_level", *names, "slot", "id")
+        .agg(
+            *(F.min(name).alias(name) for name in ("age", "refund_age")),
+            *(subtotal(name).alias(name) for name in amounts),
+        )
+        .groupBy("group_level", *names)
+        .agg(
+            F.min("age").alias("youngest"),
+            *(f.alias(f"{name}_{n}d") for n in period.ranges for name, f in figures(n).items()),
+        )
     )
+    metrics = unpivot_ranges(wide, [*figures(1)], period.ranges, ["youngest", "group_level", *names])
+    held = metrics.where("youngest < recent_days")
+    return with_average(held.select("recent_days", "group_level", *names, *figures(1)))
 
 
 def top_skus_by_category(

@@ -21,22 +21,24 @@ COMMANDS = {
     "load": (commands.load, "source warehouse", ""),
     "backfill": (commands.backfill, "warehouse", "ranges"),
     "export": (commands.export, "source output", "connection"),
-    "validate": (commands.validate, "", "source files expected-lines"),
-    "publish": (commands.publish, "topic", "source files expected-lines connection"),
+    "validate": (commands.validate, "", "source files expected-lines output"),
+    "publish": (commands.publish, "topic", "source files expected-lines connection output"),
     "stream": (
         commands.stream,
         "warehouse checkpoint",
-        "job topic source anchor ranges interval once connection",
+        "job topic source anchor ranges interval once reset serving connection",
     ),
-    "show": (commands.show, "warehouse", "job source anchor ranges output"),
+    "show": (commands.show, "warehouse", "job source anchor ranges serving output"),
     "compact": (commands.compact, "warehouse", "job source anchor ranges"),
-    "reconcile": (commands.reconcile, "warehouse anchor", "attempts pause"),
+    "reconcile": (commands.reconcile, "warehouse anchor", "attempts pause serving"),
+    "repair": (commands.repair, "source warehouse anchor checkpoint", "ranges connection output"),
+    "sql": (commands.sql, "warehouse statement", "ranges serving output"),
     "check-sinks": (commands.check_sinks, "warehouse since", ""),
     "check-metrics": (commands.check_metrics, "source anchor", "ranges files connection"),
     "accept": (
         commands.accept,
         "source warehouse anchor",
-        "ranges files expected-lines reset connection",
+        "ranges files expected-lines reset topic serving connection",
     ),
     "query": (commands.query, "name source", "output"),
 }

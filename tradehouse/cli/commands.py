@@ -10,9 +10,14 @@ from tradehouse.plans.acceptance import reconcile_until_converged
 from tradehouse.plans.backfill import backfill_report, backfill_sketches, backfill_user_summary
 from tradehouse.plans.freshness import check_sink_freshness
 from tradehouse.plans.publishing import publish_events
+from tradehouse.plans.repair import repair_live_events
 from tradehouse.queries.catalog import all_queries
+from tradehouse.session import materialize
 from tradehouse.sources.json_lines import export_events
-from tradehouse.streaming.warehouse import lake_tables
+from tradehouse.streaming.corrections import EventFeed
+from tradehouse.streaming.warehouse import lake_tables, register_live_tables, serving_table
+
+MAX_PRINTED_FILES = 100
 
 
 class CheckFailed(Exception):
@@ -28,9 +33,16 @@ def _print_rows(rows: DataFrame) -> int:
     return printed
 
 
-def _print_files(findings: DataFrame, notes: DataFrame) -> int:
+def _report_files(call: Invocation, findings: DataFrame, notes: DataFrame) -> int:
+    """Print the first refused files, write all to any ``--output``, and return their number."""
     names = notes.select("file_id", "file_name")
-    return _print_rows(names.join(findings.drop("passed"), "file_id", "right").orderBy("file_id"))
+    refused = materialize(names.join(findings.drop("passed"), "file_id", "right"))
+    if output := call.optional("output"):
+        refused.write.parquet(output)
+    total = refused.count()
+    if unprinted := total - _print_rows(refused.orderBy("file_id").limit(MAX_PRINTED_FILES)):
+        print(f"... and {unprinted} more; --output has all of them")
+    return total
 
 
 def _deliver(call: Invocation, result: DataFrame) -> None:
@@ -90,19 +102,22 @@ def export(call: Invocation) -> None:
 def validate(call: Invocation) -> None:
     """List the event files that have faults, and fail if there is one."""
     lines, notes = call.delivery()
-    if refused := _print_files(validate_event_files(lines, notes).where("NOT passed"), notes):
+    findings = validate_event_files(lines, notes).where("NOT passed")
+    if refused := _report_files(call, findings, notes):
         raise CheckFailed(f"{refused} event files did not pass validation")
 
 
 def publish(call: Invocation) -> None:
     """Reset the event log to the files that pass validation, and list the refused ones."""
     lines, notes = call.delivery()
-    _print_files(publish_events(lines, notes, call.topic()), notes)
+    _report_files(call, publish_events(lines, notes, call.topic()), notes)
 
 
 def stream(call: Invocation) -> None:
-    """Run a streaming job, continuing from its checkpoint if it has one."""
+    """Run a streaming job, continuing from its checkpoint unless the log was published anew."""
     job = LIVE_JOBS[call.required("job")](call)
+    if call.optional("reset"):
+        job.reset()
     interval = None if call.optional("once") else call.required("interval")
     job.start(open_source(job, call), call.required("checkpoint"), interval).awaitTermination()
 
@@ -137,6 +152,21 @@ def reconcile(call: Invocation) -> None:
         raise CheckFailed("; ".join(verdict.failures))
 
 
+def repair(call: Invocation) -> None:
+    """Mend the corrected events from the business table; --checkpoint is that of their report."""
+    live, checkpoint = EventFeed(call.spark, call.realtime_root()), call.required("checkpoint")
+    _deliver(call, repair_live_events(call.business().events(), live, call.period(), checkpoint))
+
+
+def sql(call: Invocation) -> None:
+    """Open the stored batch and live tables by name, and run one SQL statement on them."""
+    root = call.realtime_root()
+    serving = serving_table(call.spark, call.serving().get("serving_root") or root)
+    call.offline().register()
+    register_live_tables([*lake_tables(call.spark, root).values(), serving])
+    _deliver(call, call.spark.sql(call.required("statement")))
+
+
 def check_sinks(call: Invocation) -> None:
     """Fail unless every lake table has received data since the given time."""
     tables = lake_tables(call.spark, call.realtime_root())

@@ -10,7 +10,7 @@ from tradehouse.operators.ranges import DEFAULT_RANGES, ReportPeriod
 from tradehouse.plans.acceptance import OFFLINE_FOLDER, REALTIME_FOLDER, DualPathWarehouse
 from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.sources import json_lines
-from tradehouse.sources.database import BusinessDatabase
+from tradehouse.sources.database import BusinessDatabase, ServingDatabase
 from tradehouse.sources.inputs import BusinessSource, InputFolder
 from tradehouse.sources.topic import FolderTopic, KafkaTopic, Topic
 
@@ -77,4 +77,13 @@ class Invocation:
 
     def both_paths(self) -> DualPathWarehouse:
         """Both halves of the warehouse."""
-        return DualPathWarehouse(self.spark, self.required("warehouse"), self.period())
+        root = self.required("warehouse")
+        return DualPathWarehouse(self.spark, root, self.period(), **self.serving())
+
+    def serving(self) -> dict[str, Any]:
+        """Where the serving report goes, as keyword arguments for a warehouse."""
+        target = self.optional("serving") or ""
+        if target.startswith("jdbc:"):
+            options = self.optional("connection") or {}
+            return {"database": ServingDatabase(self.spark, target, options=options)}
+        return {"serving_root": target or None}

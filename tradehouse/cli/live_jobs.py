@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tradehouse.cli.invocation import Invocation
+from tradehouse.sources.streams import Stream
 from tradehouse.streaming import aggregates, corrections, reports
 from tradehouse.streaming.ingest import FileIngest
 from tradehouse.streaming.job import LiveJob
@@ -18,6 +19,10 @@ def _job(kind: Callable[..., LiveJob], *arguments: Callable[[Invocation], object
     return lambda call: kind(call.spark, call.realtime_root(), *(of(call) for of in arguments))
 
 
+def _warehouse(call: Invocation) -> LiveJob:
+    return RealtimeWarehouse(call.spark, call.realtime_root(), call.period(), **call.serving())
+
+
 def _skus(call: Invocation) -> DataFrame:
     return call.business().skus()
 
@@ -27,7 +32,7 @@ _deduplicated = _job(corrections.FirstRecordFeed)
 _seeded = _job(corrections.SeededFeed)
 
 LIVE_JOBS: dict[str, JobFactory] = {
-    "warehouse": _job(RealtimeWarehouse, Invocation.period),
+    "warehouse": _warehouse,
     "file-ingest": _job(FileIngest),
     "hourly": _job(reports.HourlyReport),
     "rolling": _job(reports.RollingReport, Invocation.ranges),
@@ -48,10 +53,10 @@ LIVE_JOBS: dict[str, JobFactory] = {
 }
 
 
-def open_source(job: LiveJob, call: Invocation) -> DataFrame:
+def open_source(job: LiveJob, call: Invocation) -> Stream:
     """The stream that ``job`` reads. A seeded job first gets its snapshot, if it has none."""
     if isinstance(job, corrections.FeedReport):
-        return job.feed.stream_commits()
+        return job.upstream.stream()
     if isinstance(job, FileIngest):
         return call.inputs().stream_file_lines()
     if isinstance(job, corrections.SeededFeed):

@@ -12,6 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.random import Generator
 
 from tradehouse.llm.batches import hash_words, scramble, split_words
 
@@ -19,6 +20,8 @@ PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
 _WINDOWS_AT_ONCE = 2**15
 _BATCH_SIZE = 16
+_START_NOISE = 0.003
+_STANDARD_ERRORS = 2
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class HashedTexts:
 
 
 class ConvNet:
-    """The network's weights. It starts with zero embeddings, so an unseen word means nothing."""
+    """The network's weights. Embeddings that training never meets stay zero, and mean nothing."""
 
     def __init__(self, settings: NetSettings):
         self.settings = settings
@@ -85,8 +88,8 @@ class ConvNet:
         if len(set(labels)) < 2:
             return self
         settings, hashed = self.settings, HashedTexts.of(texts, self.settings.buckets)
-        self._seed_from_counts(hashed, labels)
-        random, importance = np.random.default_rng(settings.seed), importance / importance.mean()
+        random, importance = np.random.default_rng(settings.seed + 1), importance / importance.mean()
+        self._seed_from_counts(hashed, labels, random)
         dense = _Adam([self.filters, self.weights, self.bias])
         steps = max(settings.min_steps, settings.epochs * len(labels) // _BATCH_SIZE)
         for step in range(steps):
@@ -131,20 +134,23 @@ class ConvNet:
             pooled = np.maximum(pooled, responses[each, best])
         return pooled, peaks
 
-    def _seed_from_counts(self, hashed: HashedTexts, labels: np.ndarray) -> None:
+    def _seed_from_counts(self, hashed: HashedTexts, labels: np.ndarray, random: Generator) -> None:
         """Start the first dimension at a cautious log odds ratio of each row, and listen to it.
 
         Max pooling teaches only the words that already respond most, so from a random start it
-        would take very long to find the few telling words in long texts.
+        would take very long to find the few telling words in long texts. The other dimensions of
+        recurring rows start at random, so that phrases can be learnt whose words tell nothing.
         """
         holders = np.zeros((2, self.settings.buckets))
         for words, label in zip(hashed.texts, labels, strict=True):
             holders[label, hashed.rows[words]] += 1
+        recurring = holders.sum(axis=0) > 2
+        self.embeddings[recurring] = random.normal(0, _START_NOISE, self.embeddings[recurring].shape)
         exposure = holders.sum(axis=1, keepdims=True) + 1
         holders += 2 * exposure / exposure.sum()
         rates = np.log(holders / exposure)
         doubt = np.sqrt((1 / holders).sum(axis=0))
-        self.embeddings[:, 0] = np.maximum(rates[1] - rates[0] - 2 * doubt, 0)
+        self.embeddings[:, 0] = np.maximum(rates[1] - rates[0] - _STANDARD_ERRORS * doubt, 0)
         self.filters[:, 0] = 1
         self.weights[:] = 1 / len(self.weights)
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradehouse.functions.money import or_zero, share
@@ -10,8 +10,9 @@ from tradehouse.operators.facts import with_sku_attributes
 from tradehouse.session import materialize
 
 WEEK = 7
-LEVEL_WEEKS = 5
-HISTORY_WEEKS = 10
+# Every training day counts, with a weight that halves over this many weeks.
+LEVEL_HALF_LIFE = 2
+TREND_HALF_LIFE = 6
 
 
 def category_order_forecast(events: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
@@ -27,9 +28,8 @@ def category_order_forecast(events: DataFrame, skus: DataFrame, cutoff: date) ->
         .agg(F.count_distinct("order_id").alias("orders"))
     )
     training = daily.where(F.col("dt") <= cutoff)
-    is_recent = F.col("dt") > cutoff - timedelta(weeks=HISTORY_WEEKS)
-    recent_orders = F.sum(F.when(is_recent, F.col("orders")))
-    next_week = _total_forecast(training.where(is_recent), cutoff)
+    recent_orders = F.sum(F.col("orders").cast("double") * _weight(cutoff, TREND_HALF_LIFE))
+    next_week = _total_forecast(training, cutoff)
     categories = training.groupBy("category_name").agg(recent_orders.alias("recent_orders"))
     days = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(WEEK)))
     total = F.col("totals")[F.weekday("dt")]
@@ -50,11 +50,20 @@ def category_order_forecast(events: DataFrame, skus: DataFrame, cutoff: date) ->
     )
 
 
+def _weeks_ago(cutoff: date) -> Column:
+    return F.floor(F.datediff(F.lit(cutoff), "dt") / WEEK) + 1
+
+
+def _weight(cutoff: date, half_life: int) -> Column:
+    """A day's weight as a whole number, which is what a weighted median takes. It is never 0."""
+    return F.floor(1e6 * F.pow(0.5, _weeks_ago(cutoff) / half_life)) + 1
+
+
 def _total_forecast(history: DataFrame, cutoff: date) -> DataFrame:
     """One row, with a map from each weekday to its forecast over all categories.
 
-    The forecast is the median of that weekday's last few totals, each grown to the coming week.
-    Growth is the median change from week to week. Medians keep promotion days out of both.
+    The forecast is the median of that weekday's totals, each grown to the coming week. Growth is
+    the median change from week to week. Both favour recent weeks, and leave out promotion days.
     """
     calendar = history.agg(F.sequence(F.min("dt"), F.lit(cutoff)).alias("days")).select(
         F.explode("days").alias("dt"), F.lit(0).alias("orders")
@@ -67,12 +76,11 @@ def _total_forecast(history: DataFrame, cutoff: date) -> DataFrame:
         .agg(F.sum("orders").alias("orders"))
         .withColumn("change", (F.col("orders") + 1) / (week_before + 1))
     )
-    weeks_ago = F.floor(F.datediff(F.lit(cutoff), "dt") / WEEK) + 1
-    growth = F.coalesce(totals.agg(F.median("change")).scalar(), F.lit(1.0))
+    typical_change = F.percentile("change", 0.5, _weight(cutoff, TREND_HALF_LIFE))
+    growth = F.coalesce(totals.agg(typical_change).scalar(), F.lit(1.0))
     return (
-        totals.where(weeks_ago <= LEVEL_WEEKS)
-        .withColumn("grown", F.col("orders") * F.pow(growth, weeks_ago))
+        totals.withColumn("grown", F.col("orders") * F.pow(growth, _weeks_ago(cutoff)))
         .groupBy(F.weekday("dt").alias("weekday"))
-        .agg(F.median("grown").alias("orders"))
+        .agg(F.percentile("grown", 0.5, _weight(cutoff, LEVEL_HALF_LIFE)).alias("orders"))
         .agg(F.map_from_entries(F.collect_list(F.struct("weekday", "orders"))))
     )

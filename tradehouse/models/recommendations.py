@@ -15,25 +15,25 @@ from tradehouse.session import materialize
 CATALOGUE = "catalogue"
 # The catalogue weighs as much as this many purchases in a category.
 CATALOGUE_WEIGHT = 3.0
-FAVOURITE_CATEGORIES = 2
-COMPANIONS = 4
 COMPANION_WEIGHT = 0.1
 # Shelves are fetched in pages of this many SKUs; one page is enough for most buyers.
 PAGE_SIZE = 32
 
 
 def sku_recommendations(
-    events: DataFrame, skus: DataFrame, cutoff: date, top: int = 10
+    events: DataFrame, skus: DataFrame, cutoff: date, top: int = 10, companions: int = 4
 ) -> DataFrame:
     """Recommend ``top`` unbought SKUs to each buyer, from the lines up to ``cutoff``.
 
-    A score adds three kinds of evidence: popularity in the buyer's favourite categories,
-    popularity overall, and being ordered together with something the buyer owns. Candidates are
-    looked up from each buyer's purchases, so buyers are never crossed with the catalogue.
+    A score adds three kinds of evidence: popularity in each category that the buyer has bought
+    from, popularity overall, and being one of the ``companions`` most often ordered with something
+    the buyer owns. Candidates are looked up from each buyer's purchases, so buyers are never
+    crossed with the catalogue.
     """
     lines = with_sku_attributes(events.where(F.col("dt") <= cutoff), skus, "inner")
     owned = materialize(lines.select("user_id", "sku_id", "category_name").distinct())
-    evidence = _from_shelves(owned, top).unionByName(_from_companions(owned, Baskets(lines)))
+    together = _from_companions(owned, Baskets(lines), companions)
+    evidence = _from_shelves(owned, top).unionByName(together)
     vetoes = owned.select("user_id", "sku_id", F.lit(True).alias("is_owned"))
     scores = (
         evidence.unionByName(vetoes, allowMissingColumns=True)
@@ -54,9 +54,7 @@ def _from_shelves(owned: DataFrame, top: int) -> DataFrame:
     shelves = F.array(F.lit(CATALOGUE), F.concat(F.lit("category "), "category_name"))
     shelved = owned.select("user_id", "sku_id", F.explode(shelves).alias("shelf"))
     is_catalogue = F.col("shelf") == CATALOGUE
-    purchases = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("bought"))
-    by_taste = [is_catalogue.desc(), F.desc("bought"), "shelf"]
-    tastes = top_n(purchases, ["user_id"], by_taste, 1 + FAVOURITE_CATEGORIES, "taste")
+    tastes = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("bought"))
 
     places_needed = F.col("bought") + top
     wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of(places_needed))))
@@ -87,11 +85,11 @@ def _shelf_pages(shelved: DataFrame) -> DataFrame:
     )
 
 
-def _from_companions(owned: DataFrame, baskets: Baskets) -> DataFrame:
+def _from_companions(owned: DataFrame, baskets: Baskets, per_sku: int) -> DataFrame:
     """The SKUs most often ordered with each owned one. One shared order is taken as chance."""
     confidence = (F.col("shared_orders") - 1) / F.col("orders")
     companions = (
-        baskets.top_partners(COMPANIONS)
+        baskets.top_partners(per_sku)
         .where("shared_orders > 1")
         .join(baskets.sku_orders(), "sku_id")
     )

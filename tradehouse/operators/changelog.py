@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 INSERT = "+I"
 UPDATE_BEFORE = "-U"
 UPDATE_AFTER = "+U"
+DELETE = "-D"
 
 
 def change_sign() -> Column:
     """-1 for a feed row that withdraws values, and 1 for one that brings them."""
-    return F.when(F.col("row_kind") == UPDATE_BEFORE, -1).otherwise(1)
+    return F.when(F.col("row_kind").isin(UPDATE_BEFORE, DELETE), -1).otherwise(1)
 
 
 def _feed_rows(images: DataFrame) -> DataFrame:
-    """Turn the structs ``before`` and ``after`` into an insert, or into a pair of updates."""
+    """Turn the structs ``before`` and ``after`` into an insert, a delete or a pair of updates."""
 
-    def row(kind: str, image: str) -> Column:
-        return F.struct(F.lit(kind).alias("row_kind"), f"{image}.*")
+    def row(image: str, other: str, alone: str, paired: str) -> Column:
+        kind = F.when(F.isnull(other), alone).otherwise(paired).alias("row_kind")
+        return F.when(F.isnotnull(image), F.struct(kind, f"{image}.*"))
 
-    rows = F.when(F.col("before").isNull(), F.array(row(INSERT, "after"))).otherwise(
-        F.array(row(UPDATE_BEFORE, "before"), row(UPDATE_AFTER, "after"))
+    rows = F.array(
+        row("before", "after", DELETE, UPDATE_BEFORE), row("after", "before", INSERT, UPDATE_AFTER)
     )
-    return images.select(*images.drop("before", "after").columns, F.inline(rows))
+    feed = images.select(*images.drop("before", "after").columns, F.inline(rows))
+    return feed.where(F.isnotnull("row_kind"))
 
 
 def changelog_input(incoming: DataFrame) -> DataFrame:
@@ -33,12 +36,17 @@ def changelog_input(incoming: DataFrame) -> DataFrame:
 
 
 def changelog_lookup(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+    stored: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    deleted: str | None = None,
 ) -> DataFrame:
     """Before and after images of applying ``updates`` to ``stored``; one row per key in each.
 
     An update gives its pair even if no value changes. With ``version`` columns, one that is
-    older than the stored row gives nothing, because it does not replace it.
+    older than the stored row gives nothing, because it does not replace it. A row in which the
+    column ``deleted`` is true stands for the absence of its key.
     """
     image = F.struct(*updates.columns)
     images = updates.select(*keys, image.alias("after")).join(
@@ -47,6 +55,10 @@ def changelog_lookup(
     if version:
         old, new = (F.struct(*(f"{side}.{v}" for v in version)) for side in ("before", "after"))
         images = images.where(F.col("before").isNull() | (new >= old))
+    if deleted:
+        for side in ("before", "after"):
+            is_there = ~F.col(side)[deleted].eqNullSafe(True)
+            images = images.withColumn(side, F.when(is_there, F.col(side)))
     return _feed_rows(images.select("before", "after"))
 
 

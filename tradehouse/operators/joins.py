@@ -1,8 +1,15 @@
 """Joins that hold up against very large tables and hot keys."""
 
+import operator
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_KEY_SPANS = 32
+_KEY_CELLS = 4096
+
 
 def detach(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, of which the planner no longer knows that they are partitioned by ``key``."""
@@ -23,10 +30,22 @@ def join_skewed(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` of a large stored table whose non-null keys occur in ``wanted``.
 
-    The span of the wanted keys is pushed into the scan. Ids grow over time and changes concern
-    recent rows, so that skips most of history. ``wanted`` is read twice.
+    The ranges in which the first key's wanted values lie are pushed into the scan. Ids grow over
+    time, so that skips most of history even if a few of them are old. ``wanted`` is read thrice.
     """
-    spans = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
-    for key, span in zip(keys, spans, strict=True):
-        rows = rows.where(F.col(key).between(*map(F.lit, span)))
-    return join_skewed(rows, wanted.select(*keys).distinct(), *keys, how="left_semi")
+    spans = [F.col(keys[0]).between(*map(F.lit, span)) for span in _key_spans(wanted, keys[0])]
+    pruned = rows.where(reduce(operator.or_, spans, F.lit(False)))
+    return join_skewed(pruned, wanted.select(*keys).distinct(), *keys, how="left_semi")
+
+
+def _key_spans(wanted: DataFrame, key: str) -> list[tuple]:
+    """At most ``MAX_KEY_SPANS`` closed ranges that hold every value, parted at the widest gaps."""
+    ends = F.min(key), F.max(key)
+    low, high = wanted.agg(*ends).first()
+    if not isinstance(low, int):
+        return [] if low is None else [(low, high)]
+    cell = F.floor((F.col(key) - float(low)) * (_KEY_CELLS / (high - low + 1)))
+    cells = sorted(row[1:] for row in wanted.dropna(subset=key).groupBy(cell).agg(*ends).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = [0, *sorted(by_gap[: MAX_KEY_SPANS - 1]), len(cells)]
+    return [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(cuts)]

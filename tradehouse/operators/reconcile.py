@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tradehouse.functions.clock import to_second_text
 from tradehouse.functions.money import money_sum, money_sum_or_zero, or_zero, subtotal
+from tradehouse.operators.joins import rows_with_keys
 from tradehouse.operators.metrics import trade_metrics, with_average
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges, in_range, unpivot_ranges
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.operators.summaries import user_days
 from tradehouse.schemas import EVENT, MONEY, RANGE_KEY
+from tradehouse.session import materialize
 
 PASS = "PASS"
 FAIL = "FAIL"
@@ -136,6 +138,13 @@ def reconcile_user_days(events: DataFrame, streamed: DataFrame, period: ReportPe
     return compared.where(F.col("compare_status") != PASS)
 
 
+def _counterparts(events: DataFrame, streamed_ids: DataFrame, period: ReportPeriod) -> DataFrame:
+    """The business rows of the period, and the few outside it that the stream has inside."""
+    inside = in_range(events, period)
+    unmatched = materialize(streamed_ids.join(inside, "event_id", "left_anti"))
+    return inside.unionByName(rows_with_keys(events, unmatched, "event_id"))
+
+
 def reconcile_events(events: DataFrame, streamed: DataFrame, period: ReportPeriod) -> DataFrame:
     """The events whose business row and latest record disagree, naming the differing fields.
 
@@ -150,9 +159,12 @@ def reconcile_events(events: DataFrame, streamed: DataFrame, period: ReportPerio
             return unequal & ~to_second_text(offline).eqNullSafe(to_second_text(realtime))
         return unequal
 
+    records = streamed.select(*EVENT.names, "record_offset")
+    latest = materialize(latest_per_key(records, ["event_id"], ["record_offset"]))
+    booked = _counterparts(events, in_range(latest, period).select("event_id"), period)
     aligned = align_reports(
-        events.withColumn("record_offset", F.lit(None).cast("long")),
-        latest_per_key(streamed, ["event_id"], ["record_offset"]),
+        booked.withColumn("record_offset", F.lit(None).cast("long")),
+        latest,
         ["event_id"],
         {name: name for name in [*fields, "record_offset"]},
         "full",
@@ -184,15 +196,16 @@ def reconcile_gap_causes(events: DataFrame, streamed: DataFrame, period: ReportP
         return F.when(period.covers(F.col(f"{version}.dt"), days), F.col(f"{version}.amount"))
 
     line = F.struct("dt", F.col("split_total_amount").alias("amount"))
-    per_event = (
+    sent = materialize(
         streamed.withColumn("record", line)
         .groupBy("event_id")
         .agg(
             F.max_by("record", "record_offset").alias("latest"),
             *(subtotal(amount_in(days, "record")).alias(f"sent_{days}d") for days in period.ranges),
         )
-        .join(events.select("event_id", line.alias("booked")), "event_id", "full")
     )
+    lines = _counterparts(events, in_range(sent, period, day="latest.dt").select("event_id"), period)
+    per_event = sent.join(lines.select("event_id", line.alias("booked")), "event_id", "full")
 
     def sums(days: int) -> dict[str, Column]:
         booked, latest = amount_in(days, "booked"), amount_in(days, "latest")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradehouse.functions.money import money_sum, or_zero
 from tradehouse.operators.metrics import with_average
 from tradehouse.operators.ranges import ReportPeriod, in_range, unpivot_ranges, with_anchor
+from tradehouse.operators.summaries import USER_MEASURES, user_days
 from tradehouse.schemas import ORDER_MEASURES, REFUND_MEASURES
 
 
@@ -71,16 +72,30 @@ def join_refund_totals(orders: DataFrame, refunds: DataFrame, period: ReportPeri
     return with_anchor(with_average(joined), period)
 
 
-def layered_report(
-    orders_1d: DataFrame,
-    orders_nd: DataFrame,
-    refunds_1d: DataFrame,
-    refunds_nd: DataFrame,
-    period: ReportPeriod,
-) -> DataFrame:
-    """The six metrics per range, from the four summaries."""
-    return join_refund_totals(
-        range_order_totals(orders_1d, orders_nd, period),
-        range_refund_totals(refunds_1d, refunds_nd, period),
-        period,
+def layered_report(events: DataFrame, period: ReportPeriod) -> DataFrame:
+    """The same rows as the four summaries give, from one pass over the lines of the period."""
+
+    def total(measure: str, days: int) -> Column:
+        summed = F.sum(F.when(period.covers(F.col("k1"), days), F.col(f"{measure}_1d")))
+        # A trailing summary has zeros for an idle buyer, where the daily one has no row.
+        return (summed if days == 1 else or_zero(summed)).alias(f"{measure}_{days}d")
+
+    def figures(days: int) -> dict[str, Column]:
+        return {
+            "order_total_amount": money_sum(f"order_total_amount_{days}d"),
+            "order_count": F.sum(f"order_count_{days}d"),
+            "order_user_count": _buyers_with(f"order_count_{days}d"),
+            "order_refund_count": or_zero(F.sum(f"order_refund_count_{days}d")),
+            "order_refund_user_count": or_zero(_buyers_with(f"order_refund_count_{days}d")),
+        }
+
+    ranges = period.ranges
+    wide = (
+        user_days(in_range(events, period))
+        .groupBy("user_id")
+        .agg(*(total(measure, days) for days in ranges for measure in USER_MEASURES.names))
+        .agg(*(f.alias(f"{name}_{days}d") for days in ranges for name, f in figures(days).items()))
     )
+    metrics = unpivot_ranges(wide, list(figures(1)), ranges)
+    with_buyers = metrics.where("recent_days = 1 OR order_count IS NOT NULL")
+    return with_anchor(with_average(with_buyers), period)

@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tradehouse.operators.ranges import ReportPeriod
 from tradehouse.operators.reconcile import PASS, reconcile, report_lines
@@ -18,10 +17,11 @@ from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.plans.freshness import check_sink_freshness
 from tradehouse.plans.publishing import publish_events
 from tradehouse.session import materialize, run_together
+from tradehouse.sources.database import ServingDatabase
 from tradehouse.sources.inputs import BusinessSource
-from tradehouse.sources.topic import FolderTopic
-from tradehouse.streaming.job import completed_batches
-from tradehouse.streaming.warehouse import RealtimeWarehouse
+from tradehouse.sources.topic import FolderTopic, Topic
+from tradehouse.streaming.job import RunningJob
+from tradehouse.streaming.warehouse import RealtimeWarehouse, register_live_tables
 
 log = logging.getLogger(__name__)
 
@@ -64,26 +64,26 @@ def reconcile_verdict(offline: DataFrame, realtime: DataFrame) -> Verdict:
 
 def reconcile_until_converged(
     judge: Callable[[], Verdict],
-    stream: StreamingQuery | None = None,
+    stream: RunningJob | None = None,
     attempts: int = 60,
     pause_seconds: float = 5,
+    stop_with_stream: bool = False,
 ) -> list[Verdict]:
     """Judge again and again while the stream catches up, and return every attempt's verdict.
 
-    Given the running ``stream``, its failure is raised here, and its end stops the waiting after
-    one last attempt, since the live report cannot change any more.
+    Given the running ``stream``, its failure is raised here. With ``stop_with_stream``, its end
+    leaves one last attempt, since the live report cannot change any more.
     """
-    verdicts: list[Verdict] = []
-    while True:
-        is_final = stream is not None and not stream.isActive
-        if is_final and (failure := stream.exception()):
-            raise failure
-        verdicts.append(judge())
-        if verdicts[-1].passed or is_final or len(verdicts) >= attempts:
-            return verdicts
+    verdicts, has_ended = [judge()], False
+    while not (verdicts[-1].passed or has_ended or len(verdicts) >= attempts):
         log.warning("The reports differ on attempt %d of %d", len(verdicts), attempts)
-        wait = time.sleep if stream is None else stream.awaitTermination
-        wait(pause_seconds)
+        next_attempt = time.monotonic() + pause_seconds
+        if stream is not None:
+            has_ended = stream.awaitTermination(pause_seconds) and stop_with_stream
+        if not has_ended:
+            time.sleep(max(0, next_attempt - time.monotonic()))
+        verdicts.append(judge())
+    return verdicts
 
 
 def attempts_report(verdicts: list[Verdict]) -> DataFrame:
@@ -100,12 +100,26 @@ def attempts_report(verdicts: list[Verdict]) -> DataFrame:
 class DualPathWarehouse:
     """Both warehouses under one root. They need separate folders, as they share table names."""
 
-    def __init__(self, spark: SparkSession, root: str, period: ReportPeriod) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        period: ReportPeriod,
+        serving_root: str | None = None,
+        database: ServingDatabase | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.period = period
         self.offline = BatchWarehouse(spark, f"{root}/{OFFLINE_FOLDER}", period.ranges)
-        self.realtime = RealtimeWarehouse(spark, f"{root}/{REALTIME_FOLDER}", period)
+        self.realtime = RealtimeWarehouse(
+            spark, f"{root}/{REALTIME_FOLDER}", period, serving_root=serving_root, database=database
+        )
+
+    def register(self, prefix: str = "") -> None:
+        """Offer the batch tables and, in databases of their own, the live ones to SQL users."""
+        self.offline.register(prefix)
+        register_live_tables(self.realtime.tables, prefix)
 
     def verdict(self) -> Verdict:
         """Reconcile the anchor's two stored reports as they are now."""
@@ -113,18 +127,24 @@ class DualPathWarehouse:
         return reconcile_verdict(offline, self.realtime.read())
 
     def run_acceptance(
-        self, source: BusinessSource, lines: DataFrame, notes: DataFrame, reset: bool = False
+        self,
+        source: BusinessSource,
+        lines: DataFrame,
+        notes: DataFrame,
+        reset: bool = False,
+        topic: Topic | None = None,
     ) -> DataFrame:
         """Build one path from the business tables and the other from the event files.
 
         Returns each range's status and line. ``accepted`` is true if all ranges pass, the stream
         checkpointed, and every lake table received data. With ``reset`` the lake tables forget
-        the events of earlier runs; everything else is replaced by every run.
+        the events of earlier runs; everything else is replaced by every run. The files go
+        through ``topic``, by default a folder under the root.
         """
         started = datetime.now(UTC)
         # The log is published anew, so the stream must not continue from an earlier position.
         checkpoint = f"{self.root}/checkpoints/acceptance-{uuid.uuid4().hex}"
-        topic = FolderTopic(self.spark, f"{self.root}/log")
+        topic = topic or FolderTopic(self.spark, f"{self.root}/log")
 
         def stream_event_files() -> None:
             if reset:
@@ -140,5 +160,6 @@ class DualPathWarehouse:
         stale = [row.sink_name for row in sinks.where("NOT is_fresh").select("sink_name").collect()]
         if stale:
             log.warning("This run wrote no data to %s", ", ".join(stale))
-        accepted = verdict.passed and not stale and bool(completed_batches(self.spark, checkpoint))
+        has_checkpointed = bool(self.realtime.completed_batches(topic.stream(), checkpoint))
+        accepted = verdict.passed and not stale and has_checkpointed
         return report_lines(verdict.rows).withColumn("accepted", F.lit(accepted))

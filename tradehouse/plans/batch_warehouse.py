@@ -77,10 +77,11 @@ class BatchWarehouse:
 
     def register(self, prefix: str = "") -> None:
         """Offer the tables in the session's catalog, with one database per layer."""
+        root = filesystem.absolute(self.spark, self.root)
         for layer in LAYERS:
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-                args={"name": prefix + layer, "path": f"{self.root}/{layer}"},
+                args={"name": prefix + layer, "path": f"{root}/{layer}"},
             )
         for name, table in self.tables.items():
             table.register(prefix + name)
@@ -153,20 +154,17 @@ def layer_views(source: BusinessSource, period: ReportPeriod) -> dict[str, DataF
     events, skus = conform(source.events(), schemas.EVENT), conform(source.skus(), schemas.SKU)
     detail, refunds = facts.order_detail(events, skus), facts.refund_facts(events)
     orders_1d, refunds_1d = summaries.user_orders_1d(detail), summaries.user_refunds_1d(refunds)
-    orders_nd = summaries.user_orders_nd(orders_1d, period)
-    refunds_nd = summaries.user_refunds_nd(refunds_1d, period)
-    metrics = report.layered_report(orders_1d, orders_nd, refunds_1d, refunds_nd, period)
     layers = {
         EVENTS: events,
         SKUS: skus,
         ORDER_DETAIL: detail,
         REFUND_FACTS: refunds,
         USER_ORDERS_1D: orders_1d,
-        USER_ORDERS_ND: orders_nd,
+        USER_ORDERS_ND: summaries.user_orders_nd(orders_1d, period),
         USER_REFUNDS_1D: refunds_1d,
-        USER_REFUNDS_ND: refunds_nd,
+        USER_REFUNDS_ND: summaries.user_refunds_nd(refunds_1d, period),
         USER_RANGE_TOTALS: summaries.user_range_totals(events, period),
-        REPORT: stamp_lineage(metrics, SOURCE_SYSTEM),
+        REPORT: stamp_lineage(report.layered_report(events, period), SOURCE_SYSTEM),
     }
     for name, rows in layers.items():
         rows.createOrReplaceTempView(name.partition(".")[2])

@@ -11,7 +11,7 @@ from tradehouse.sources.tables import write_bucketed
 
 
 def write_bucketed_facts(
-    source: BusinessSource, folder: str, buckets: int | None = None
+    source: BusinessSource, folder: str, buckets: int | None = None, hot_keys: bool = False
 ) -> list[DataFrame]:
     """Store the detail and the refund facts with the same buckets, and return both as stored.
 
@@ -24,7 +24,8 @@ def write_bucketed_facts(
     suffix = hashlib.sha256(folder.encode()).hexdigest()[:12]
 
     def write(rows: DataFrame, name: str) -> DataFrame:
-        return write_bucketed(rows, folder, f"{name}_{suffix}", "order_id", buckets)
+        table = f"{name}_{suffix}"
+        return write_bucketed(rows, folder, table, "order_id", buckets, hot_keys=hot_keys)
 
     return run_together(
         spark,

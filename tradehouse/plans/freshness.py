@@ -16,12 +16,11 @@ from tradehouse.sources.commits import KeyedTable
 def check_sink_freshness(tables: Mapping[str, KeyedTable], since: datetime) -> DataFrame:
     """Per table, the committed data files that hold a row and were modified ``since``.
 
-    ``since`` is an instant, so it should carry a time zone. Older files are pruned by their
-    modification time and never opened.
+    ``since`` is an instant, so it should carry a time zone. Older commits are not listed.
     """
 
     def inspect(name: str, table: KeyedTable) -> DataFrame:
-        fresh = table.log.data_files().where(F.col("modified_at") >= since)
+        fresh = table.log.data_files(since)
         return fresh.agg(
             F.count("*").alias("fresh_files"),
             F.max_by("file_path", "modified_at").alias("newest_file"),

@@ -11,6 +11,8 @@ from tradehouse.schemas import DAY, EVENT, EVENT_LOAD, SKU_LOAD, schema
 from tradehouse.sources.commits import INITIAL_COMMIT, AppendTable, KeyedTable, day_commit
 from tradehouse.sources.tables import Table
 
+LOADS_PER_SNAPSHOT = 7
+
 
 def load_dates(loads: DataFrame) -> list[date]:
     """The days on which something was loaded, oldest first."""
@@ -53,14 +55,16 @@ def upsert_loads(
     table: KeyedTable, initial: DataFrame, loads: DataFrame, with_feed: bool = False
 ) -> None:
     """Start the table from ``initial`` and merge load by load. Stored loads are skipped."""
-    table.upsert(INITIAL_COMMIT, _never_loaded(initial))
+    table.start_from(_never_loaded(initial))
     _write_each_load(loads, table.upsert_with_feed if with_feed else table.upsert)
+    table.fold_recent(LOADS_PER_SNAPSHOT)
 
 
 def merge_versions(table: KeyedTable, initial: DataFrame, loads: DataFrame) -> None:
     """Merge any number of loads as one commit, into a table whose versions settle the order."""
-    table.upsert(INITIAL_COMMIT, _never_loaded(initial))
+    table.start_from(_never_loaded(initial))
     table.upsert(table.last_commit() + 1, loads)
+    table.fold_recent(LOADS_PER_SNAPSHOT)
 
 
 def load_feed(table: KeyedTable, load_date: date | None = None) -> DataFrame:

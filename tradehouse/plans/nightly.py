@@ -14,7 +14,7 @@ from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.schemas import EVENT, FLAG, schema
 from tradehouse.session import run_together
 from tradehouse.sources import filesystem
-from tradehouse.sources.commits import AppendTable, day_commit
+from tradehouse.sources.commits import day_commit
 from tradehouse.sources.tables import Table
 
 
@@ -22,28 +22,31 @@ def apply_load(warehouse: BatchWarehouse, loads: DataFrame, load_date: date) ->
     """Merge the extract of ``load_date`` and add the report of the day before.
 
     The merged days are staged before any table changes. A run that stops part-way is finished
-    by repeating it, even if the stored events no longer show which days the load touched.
+    by repeating it, even if the stored events no longer show which days the load touched. Each
+    night's staged days take the place of the last night's.
     """
     spark, commit_no = warehouse.spark, day_commit(load_date)
     # Inside the event table's folder, hidden from its readers, so a full refresh discards it.
-    journal = AppendTable(spark, f"{warehouse.events.path}/_loads", schema(EVENT, replaced=FLAG))
-    applied_folder = f"{journal.path}/applied"
-    applied = filesystem.list_numbers(spark, applied_folder)
-    if journal.commits(after=commit_no):
+    journal = f"{warehouse.events.path}/_loads"
+    staged_days = Table(spark, f"{journal}/days", schema(EVENT, replaced=FLAG))
+    staged = filesystem.list_numbers(spark, f"{journal}/staged")
+    applied = filesystem.list_numbers(spark, f"{journal}/applied")
+    if staged and staged[-1] > commit_no:
         raise ValueError(f"A load later than {load_date} has already been applied")
-    if unfinished := set(journal.commits(before=commit_no)).difference(applied):
+    if unfinished := set(staged).difference(applied, [commit_no]):
         raise ValueError(f"The load of {min(unfinished)} stopped part-way; repeat it first")
     if commit_no in applied:
         return
 
-    if not journal.has(commit_no):
+    if commit_no not in staged:
         load = loads.where(F.col("load_date") == load_date)
         if load.isEmpty():
             raise ValueError(f"The extract of {load_date} has not arrived")
-        journal.append(commit_no, _merge_touched_days(warehouse.events, load))
-    _rewrite_days(warehouse, journal.read([commit_no]))
+        staged_days.replace(_merge_touched_days(warehouse.events, load))
+        filesystem.write_marker(spark, f"{journal}/staged", commit_no)
+    _rewrite_days(warehouse, staged_days.read())
     warehouse.build_report(anchor=load_date - timedelta(days=1))
-    filesystem.write_marker(spark, applied_folder, commit_no)
+    filesystem.write_marker(spark, f"{journal}/applied", commit_no)
 
 
 def _merge_touched_days(events: Table, load: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradehouse.functions.clock import business_now, wall_time
+from tradehouse.operators.joins import join_skewed
 from tradehouse.operators.quality import validate_event_files
+from tradehouse.operators.ranking import number_rows
 from tradehouse.schemas import LINE_POSITION, TOPIC_RECORD, schema
 from tradehouse.session import materialize
 from tradehouse.sources.topic import Topic
@@ -24,13 +26,15 @@ def publish_events(lines: DataFrame, notes: DataFrame, topic: Topic) -> DataFram
     refused = materialize(validate_event_files(lines, notes).where(~F.col("passed")))
     if refused_files := refused.count():
         log.warning("Refusing %d event files that failed validation", refused_files)
-    accepted = lines.join(refused, "file_id", "left_anti")
-    # After a global sort these ids rise with the sort key, and a large file spans many tasks.
+    # Each accepted file gets a block of offsets, so only the files are sorted and no payload.
+    files = lines.select("file_id").distinct().join(refused, "file_id", "left_anti")
+    accepted = materialize(number_rows(files.withColumn("all", F.lit(0)), "all", ["file_id"], "turn"))
+    longest_file = lines.agg(F.max("line_no")).scalar()
     topic.replace(
-        accepted.orderBy("file_id", "line_no").select(
+        join_skewed(lines, accepted, "file_id").select(
             "file_id",
             "line_no",
-            F.monotonically_increasing_id().alias("record_offset"),
+            ((F.col("turn") - 1) * longest_file + F.col("line_no")).alias("record_offset"),
             wall_time(business_now()).alias("appended_at"),
             F.col("line_text").alias("payload"),
         )

@@ -38,7 +38,7 @@ def trade_stats_offline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_stats_layered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of the batch report from views of the layers, without storing any table."""
+    """The figures of the batch report from its view, in one pass and without storing any table."""
     report = layer_views(InputFolder(spark, data_dir), PERIOD)[batch_warehouse.REPORT]
     return report.drop("source_system", "updated_at")
 

@@ -67,7 +67,7 @@ def compact_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = EventTables(spark, scratch_folder(spark, "compaction")).raw
     store_by_arrival_day(table, InputFolder(spark, data_dir).topic().read())
     table.compact(before=day_commit(COMPACT_BEFORE))
-    return table.read(before=day_commit(COMPACT_BEFORE))
+    return table.read(before=day_commit(COMPACT_BEFORE)).drop("run_no")
 
 
 def sku_history(spark: SparkSession, data_dir: str) -> DataFrame:

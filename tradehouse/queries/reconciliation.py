@@ -1,14 +1,22 @@
 """Comparisons of the batch path with the streaming path."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradehouse.operators import reconcile
 from tradehouse.operators.records import decode_events
-from tradehouse.plans import acceptance
+from tradehouse.plans import acceptance, repair
 from tradehouse.plans.acceptance import DualPathWarehouse
+from tradehouse.plans.serving import live_overview
 from tradehouse.queries import PERIOD
-from tradehouse.session import run_together, scratch_folder
+from tradehouse.session import materialize, run_together, scratch_folder
 from tradehouse.sources.inputs import InputFolder
+from tradehouse.streaming.corrections import EventFeed, RangeFeedReport
+
+FIRST_READING_ON = date(2026, 6, 25)
 
 
 def _new_warehouse(spark: SparkSession) -> DualPathWarehouse:
@@ -28,26 +36,56 @@ def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.offline.rebuild(inputs, PERIOD.anchor),
         lambda: warehouse.realtime.drain(inputs.topic().stream(), f"{warehouse.root}/checkpoint"),
     )
-    return warehouse.verdict().rows
+    verdict = warehouse.verdict()
+    print(*verdict.lines, sep="\n")
+    return verdict.rows
 
 
-def reconcile_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile while the stream works through the topic, and return every attempt.
+def reconcile_until_converged(
+    spark: SparkSession, data_dir: str, attempts: int = 60, pause_seconds: float = 5
+) -> DataFrame:
+    """Reconcile against the running stream until all ranges pass, and return every attempt.
 
-    The attempts end when all ranges pass, or when the stream has consumed the whole topic.
+    If the two paths never agree, this takes five minutes.
     """
     inputs, warehouse = InputFolder(spark, data_dir), _new_warehouse(spark)
     warehouse.offline.rebuild(inputs, PERIOD.anchor)
-    stream = warehouse.realtime.start(
-        inputs.topic().stream(), f"{warehouse.root}/checkpoint", interval=None
-    )
+    stream = warehouse.realtime.start(inputs.topic().stream(), f"{warehouse.root}/checkpoint")
     try:
-        verdicts = acceptance.reconcile_until_converged(warehouse.verdict, stream)
+        verdicts = acceptance.reconcile_until_converged(
+            warehouse.verdict, stream, attempts, pause_seconds
+        )
     finally:
         stream.stop()
     return acceptance.attempts_report(verdicts)
 
 
+def serve_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare all tables once, and read them by name part-way through the topic and at its end."""
+    inputs, prefix = InputFolder(spark, data_dir), f"w{uuid.uuid4().hex}_"
+    root, serving_root = scratch_folder(spark, "warehouse"), scratch_folder(spark, "serving")
+    warehouse = DualPathWarehouse(spark, root, PERIOD, serving_root)
+    warehouse.offline.rebuild(inputs, PERIOD.anchor)
+    warehouse.register(prefix)
+    log, is_early = FolderTopic(spark, f"{root}/log"), F.col("appended_at") < FIRST_READING_ON
+
+    def reading(number: int, arrivals: Column) -> DataFrame:
+        log.append(inputs.topic().read().where(arrivals))
+        warehouse.realtime.drain(log.stream(), f"{root}/checkpoint")
+        overview = materialize(live_overview(spark, prefix))
+        return overview.select(F.lit(number).alias("reading_no"), "*")
+
+    return reading(1, is_early).union(reading(2, ~is_early))
+
+
+def repair_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic, then mend the live events from the business table; return the changes."""
+    inputs, root = InputFolder(spark, data_dir), scratch_folder(spark, "realtime")
+    live = EventFeed(spark, root).drain(inputs.topic().stream(), f"{root}/checkpoint")
+    RangeFeedReport(live, PERIOD).drain(live.stream(), f"{root}/report_checkpoint")
+    return repair.repair_live_events(inputs.events(), live, PERIOD, f"{root}/report_checkpoint")
+
+
 def dual_path_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both paths end to end, the stream from the event files, and return the verdict."""
     inputs = InputFolder(spark, data_dir)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradehouse.plans import freshness
+from tradehouse.plans.publishing import publish_events
 from tradehouse.queries import PERIOD
 from tradehouse.session import scratch_folder
 from tradehouse.sources.inputs import InputFolder
+from tradehouse.sources.streams import Stream
 from tradehouse.sources.topic import FolderTopic
 from tradehouse.streaming import aggregates, corrections, reports
 from tradehouse.streaming.ingest import FileIngest
@@ -23,11 +25,11 @@ def _new_root(spark: SparkSession) -> str:
     return scratch_folder(spark, "realtime")
 
 
-def _drain(job: LiveJob, source: DataFrame) -> DataFrame:
-    return job.drain(source, scratch_folder(source.sparkSession, "checkpoint")).read()
+def _drain(job: LiveJob, source: Stream) -> DataFrame:
+    return job.drain(source, scratch_folder(job.spark, "checkpoint")).read()
 
 
-def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def _topic(spark: SparkSession, data_dir: str) -> Stream:
     return InputFolder(spark, data_dir).topic().stream()
 
 
@@ -48,6 +50,24 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sink_totals()
 
 
+def stream_republish_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables' totals after the topic, after the files replace it, and after a reset besides."""
+    root, inputs = _new_root(spark), InputFolder(spark, data_dir)
+    log, warehouse = FolderTopic(spark, f"{root}/log"), RealtimeWarehouse(spark, root, PERIOD)
+
+    def run(run_no: int) -> DataFrame:
+        totals = warehouse.drain(log.stream(), f"{root}/checkpoint").sink_totals()
+        return totals.select(F.lit(run_no).alias("run_no"), "*")
+
+    log.replace(inputs.topic().read())
+    first = run(1)
+    publish_events(inputs.file_lines(), inputs.delivery_notes(), log)
+    republished = run(2)
+    warehouse.reset()
+    publish_events(inputs.file_lines(), inputs.delivery_notes(), log)
+    return first.union(republished).union(run(3))
+
+
 def check_sink_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lake tables after a run, and again after a restart without new records."""
     root = _new_root(spark)

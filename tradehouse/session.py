@@ -14,7 +14,6 @@ from tradehouse.sources import filesystem
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_BYTES = 16 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job that writes several tables has more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Opening a file per day costs more than a megabyte of rows, so even that is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 # Spark's defaults suit remote storage. A local disk is quicker to list without a job, and to
@@ -79,11 +80,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark knows the tables behind ``rows`` to take only a few megabytes."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
-    return sum(sizes) < SMALL_INPUT_BYTES
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which is reliable only for plain scans."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a scan is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def relisted(rows: DataFrame) -> DataFrame:
+    """``rows`` over the files that are there now. A DataFrame keeps those that it first found."""
+    rows._jdf.queryExecution().analyzed().refresh()
+    return rows.select("*")
 
 
 @contextmanager

@@ -5,9 +5,10 @@ exists. Readers never see half a write, and repeating a commit changes nothing,
 makes ``foreachBatch`` sinks and nightly loads safe to retry. Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,18 @@ from tradehouse.operators.columns import conform, no_rows, require_not_null
 from tradehouse.operators.joins import rows_with_keys
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.schemas import LONG, TEXT, schema
+from tradehouse.session import estimated_bytes, fits_broadcast
 from tradehouse.sources import filesystem
+from tradehouse.sources.streams import stream_files
 from tradehouse.sources.tables import cluster_for_write
 
 # Reserved for the rows that a table starts with.
 INITIAL_COMMIT = 0
+NEVER = INITIAL_COMMIT - 1
+
+MARKERS_PER_PAGE = 1000
+ROWS_PER_PARQUET_PAGE = 4096
+LAYER_GROWTH = 2
 
 
 def day_commit(day: date) -> int:
@@ -44,38 +52,62 @@ class AppendTable:
     schema: StructType
 
     @property
-    def _markers(self) -> str:
+    def markers(self) -> str:
+        """The folder of the markers. They lie in pages, so the newest are found without the rest."""
         return f"{self.path}/commits"
 
     @property
-    def _data(self) -> str:
+    def data(self) -> str:
+        """The folder of the rows."""
         return f"{self.path}/data"
 
-    def _folder_of(self, commit_no: int) -> str:
-        return f"{self._data}/commit_no={commit_no}"
+    def folder_of(self, commit_no: int) -> str:
+        """Where the rows of a commit lie."""
+        return f"{self.data}/commit_no={commit_no}"
+
+    def marker_of(self, commit_no: int) -> str:
+        """The file that says that a commit is finished."""
+        return f"{self._page_of(commit_no)}/{commit_no}"
+
+    def _page_of(self, commit_no: int) -> str:
+        return f"{self.markers}/page={commit_no // MARKERS_PER_PAGE}"
 
     def paths_of(self, commit_nos: Sequence[int]) -> list[str]:
         """The markers of the commits, and then the folders of their rows."""
-        markers = [f"{self._markers}/{commit_no}" for commit_no in commit_nos]
-        return [*markers, *map(self._folder_of, commit_nos)]
+        return [*map(self.marker_of, commit_nos), *map(self.folder_of, commit_nos)]
 
     def commits(self, after: int | None = None, before: int | None = None) -> list[int]:
         """The finished commits in ascending order, optionally between two exclusive bounds."""
-        return [
-            number
-            for number in filesystem.list_numbers(self.spark, self._markers)
-            if (after is None or number > after) and (before is None or number < before)
-        ]
+        newest_first = self._newest_first(before)
+        return sorted(takewhile(lambda number: after is None or number > after, newest_first))
+
+    def last(self, before: int | None = None) -> int:
+        """The newest finished commit, optionally ``before`` a given one, or ``NEVER``."""
+        return next(self._newest_first(before), NEVER)
+
+    def _newest_first(self, before: int | None) -> Iterator[int]:
+        pages = filesystem.list_names(self.spark, self.markers)
+        for page in sorted(pages, key=lambda name: -int(name.removeprefix("page="))):
+            numbers = filesystem.list_numbers(self.spark, f"{self.markers}/{page}")
+            yield from (number for number in numbers[::-1] if before is None or number < before)
 
     def has(self, commit_no: int) -> bool:
         """Whether the commit is finished."""
-        return filesystem.exists(self.spark, f"{self._markers}/{commit_no}")
+        return filesystem.exists(self.spark, self.marker_of(commit_no))
 
-    def append(self, commit_no: int, rows: DataFrame) -> None:
-        """Store ``rows`` as one commit, unless that commit is already finished."""
+    def append(self, commit_no: int, rows: DataFrame, note: Sequence[int] = ()) -> None:
+        """Store ``rows`` as one commit, unless it is already finished. Its marker keeps ``note``."""
         if not self.has(commit_no):
-            conform(rows, self.schema).write.mode("overwrite").parquet(self._folder_of(commit_no))
-            filesystem.write_marker(self.spark, self._markers, commit_no)
+            self._write(conform(rows, self.schema), commit_no)
+            filesystem.write_marker(self.spark, self._page_of(commit_no), commit_no, *note)
+
+    def _write(self, rows: DataFrame, commit_no: int) -> None:
+        writer = rows.write.option("parquet.page.row.count.limit", ROWS_PER_PARQUET_PAGE)
+        writer.parquet(self.folder_of(commit_no), mode="overwrite")
+
+    def size_of(self, commit_no: int) -> int:
+        """The bytes that a commit takes."""
+        return filesystem.size_of(self.spark, self.folder_of(commit_no))
 
     def append_many(self, commit_nos: Sequence[int], rows: DataFrame) -> None:
         """Store several commits in one pass over ``rows``, which carry their ``commit_no``."""
@@ -85,10 +117,10 @@ class AppendTable:
         rows = conform(rows, schema(self.schema, commit_no=LONG))
         writer = cluster_for_write(rows.where(F.col("commit_no").isin(pending)), "commit_no").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self._data, mode="overwrite", partitionBy="commit_no"
+            self.data, mode="overwrite", partitionBy="commit_no"
         )
         for commit_no in pending:
-            filesystem.write_marker(self.spark, self._markers, commit_no)
+            filesystem.write_marker(self.spark, self._page_of(commit_no), commit_no)
 
     def read(self, commit_nos: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all, each with its ``commit_no``."""
@@ -96,21 +128,36 @@ class AppendTable:
         commit_nos = self.commits() if commit_nos is None else commit_nos
         if not commit_nos:
             return no_rows(self.spark, numbered)
-        reader = self.spark.read.schema(numbered).option("basePath", self._data)
-        return reader.parquet(*map(self._folder_of, commit_nos))
+        reader = self.spark.read.schema(numbered).option("basePath", self.data)
+        return reader.parquet(*map(self.folder_of, commit_nos))
+
+    def data_files(self, since: datetime) -> DataFrame:
+        """The ``file_path`` and ``modified_at`` of the committed files with a row, ``since`` then."""
+
+        def is_recent(commit_no: int) -> bool:
+            return filesystem.modified_at(self.spark, self.marker_of(commit_no)) >= since.timestamp()
 
-    def data_files(self) -> DataFrame:
-        """The ``file_path`` and ``modified_at`` of each committed file that holds a row."""
-        if not self.commits():
+        recent = list(takewhile(is_recent, self._newest_first(None)))
+        if not recent:
             return no_rows(self.spark, schema(file_path=TEXT, modified_at=TimestampType()))
         modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
-        return self.read().select("_metadata.file_path", modified_at).distinct()
+        files = self.read(recent).select("_metadata.file_path", modified_at)
+        return files.where(F.col("modified_at") >= since).distinct()
+
+
+class FeedTable(AppendTable):
+    """An append-only table that streams can follow, because a commit's files appear only once."""
+
+    def _write(self, rows: DataFrame, commit_no: int) -> None:
+        if not filesystem.exists(self.spark, self.folder_of(commit_no)):
+            draft = f"{self.data}/_{commit_no}.draft"
+            rows.write.parquet(draft, mode="overwrite")
+            filesystem.publish(self.spark, draft, self.folder_of(commit_no))
 
-    def stream_commits(self, commits_per_batch: int = 100) -> DataFrame:
-        """A stream of the ``commit_no`` of each finished commit, for jobs that follow the table."""
-        filesystem.make_folder(self.spark, self._markers)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", commits_per_batch)
-        return reader.text(self._markers).select(F.col("value").cast("long").alias("commit_no"))
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows as an unbounded stream. Without a limit, micro-batches hold whole commits."""
+        filesystem.make_folder(self.spark, self.data)
+        return stream_files(self.spark, self.data, self.schema, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -119,6 +166,7 @@ class KeyedTable:
 
     The row that is greatest in the ``version`` columns wins, and among equals the one from the
     last commit. A null key fails the write, unless ``null_keys`` makes it a key like any other.
+    A winner in which the column ``deleted`` is true hides its key.
     """
 
     spark: SparkSession
@@ -127,6 +175,7 @@ class KeyedTable:
     keys: Sequence[str]
     version: Sequence[str] = ()
     null_keys: bool = False
+    deleted: str | None = None
 
     @property
     def log(self) -> AppendTable:
@@ -135,23 +184,39 @@ class KeyedTable:
 
     @property
     def snapshots(self) -> AppendTable:
-        """The whole table as of some commits, written by ``compact``."""
+        """Folded commits, sorted by key. Each one's marker lists the older layers beneath it."""
         return AppendTable(self.spark, f"{self.path}/snapshots", self.schema)
 
     @property
-    def feed(self) -> AppendTable:
-        """The before and after images written by ``upsert_with_feed``."""
+    def resets(self) -> str:
+        """The folder with a marker for each time that the table was cleared."""
+        return f"{self.path}/resets"
+
+    @property
+    def feed(self) -> FeedTable:
+        """The images written by ``upsert_with_feed`` since the table was last cleared."""
         images = schema(schema(row_kind=TEXT), self.schema)
-        return AppendTable(self.spark, f"{self.path}/feed", images)
+        return FeedTable(self.spark, f"{self.path}/feeds/{self.first_commit()}", images)
+
+    def first_commit(self, before: int | None = None) -> int:
+        """The lowest number that counts since the table was last cleared."""
+        resets = filesystem.list_numbers(self.spark, self.resets)
+        return 1 + max((n for n in resets if before is None or n < before), default=NEVER)
 
     def last_commit(self) -> int:
-        """The number of the newest commit, or ``INITIAL_COMMIT`` if there is none."""
-        return max([INITIAL_COMMIT, *self.log.commits(), *self.snapshots.commits()])
+        """The number of the newest commit, or ``first_commit`` if there is none."""
+        return max(self.first_commit(), self.log.last(), self.snapshots.last())
 
     def clear(self) -> None:
-        """Start afresh from an empty snapshot. Earlier commits stay on disk."""
+        """Start afresh, with empty change feeds too. Earlier commits stay on disk."""
         if self._visible(None) != ([], []):
-            self.snapshots.append(self.last_commit() + 1, no_rows(self.spark, self.schema))
+            filesystem.write_marker(self.spark, self.resets, self.last_commit() + 1)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Give a new table its first rows, already folded. A repeat changes nothing."""
+        if not self._visible(None)[0]:
+            numbered = self._checked(rows).withColumn("commit_no", F.lit(INITIAL_COMMIT))
+            self._fold(self.first_commit(), numbered)
 
     def upsert(self, commit_no: int, rows: DataFrame) -> None:
         """Add or replace whole rows. The cost depends on ``rows`` alone, not on the table."""
@@ -164,40 +229,68 @@ class KeyedTable:
     def upsert_with_feed(self, commit_no: int, rows: DataFrame) -> None:
         """Upsert, and store the images of the change under the same commit of ``feed``."""
         self.upsert(commit_no, rows)
-        incoming = self.log.read([commit_no])
-        replaced = self.lookup(incoming, before=commit_no)
-        images = changelog_lookup(replaced, self._merge(incoming), self.keys, self.version)
-        self.feed.append(commit_no, images)
+        self.record_changes(commit_no)
+
+    def record_changes(self, commit_no: int) -> None:
+        """Add the images of a finished commit to ``feed``, unless it has them."""
+        if not self.feed.has(commit_no):
+            incoming = self.log.read([commit_no])
+            replaced, updates = self.lookup(incoming, before=commit_no), self._merge(incoming)
+            images = changelog_lookup(replaced, updates, self.keys, self.version, self.deleted)
+            self.feed.append(commit_no, images)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` a commit."""
-        snapshot, commits = self._visible(before)
-        if not commits:
-            return self.snapshots.read(snapshot).drop("commit_no")
-        return self._merge(self.snapshots.read(snapshot).unionByName(self.log.read(commits)))
+        """The current rows, or those just ``before`` a commit.
+
+        While the keys written after the oldest layer fit a broadcast, that layer is not shuffled.
+        """
+        layers, commits = self._visible(before)
+        oldest, later = self._rows_of(layers[-1:], []), self._rows_of(layers[:-1], commits)
+        touched = later.select(F.struct(*self.keys).alias("_touched"))
+        if len(layers) < 2 and not commits:
+            rows = oldest.drop("commit_no")
+        elif layers and estimated_bytes(oldest) > estimated_bytes(later) and fits_broadcast(touched):
+            same_key = (F.broadcast(touched), F.struct(*self.keys) == F.col("_touched"))
+            revised = self._merge(oldest.join(*same_key, "left_semi").unionByName(later))
+            rows = oldest.join(*same_key, "left_anti").drop("commit_no").unionByName(revised)
+        else:
+            rows = self._merge(oldest.unionByName(later))
+        return rows.where(~F.col(self.deleted).eqNullSafe(True)) if self.deleted else rows
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that had the non-null keys of ``wanted`` just ``before`` a commit."""
-        snapshot, commits = self._visible(before)
-        if not snapshot and not commits:
+        """The rows, deleted or not, that had the non-null keys of ``wanted`` ``before`` a commit."""
+        layers, commits = self._visible(before)
+        if not layers and not commits:
             return no_rows(self.spark, self.schema)
-        rows = self.snapshots.read(snapshot).unionByName(self.log.read(commits))
-        return self._merge(rows_with_keys(rows, wanted, *self.keys))
+        return self._merge(rows_with_keys(self._rows_of(layers, commits), wanted, *self.keys))
 
     def incoming(self, after: int | None = None) -> DataFrame:
         """The incoming rows as a feed of inserts, for a reader that has seen commit ``after``."""
-        return changelog_input(self.log.read(self.log.commits(after=after)))
+        seen = max(NEVER if after is None else after, self.first_commit() - 1)
+        return changelog_input(self.log.read(self.log.commits(after=seen)))
 
-    def compact(self, before: int | None = None, min_commits: int = 1) -> None:
-        """Fold the commits ``before`` the given one, by default all, into a snapshot.
+    def compact(self, before: int | None = None) -> None:
+        """Fold the commits ``before`` the given one, by default all, and every layer into one.
 
-        Nothing happens unless ``min_commits`` have gathered since the last snapshot. Readers
-        move to the snapshot once it is whole, and stop reading the folded commits.
+        Readers move to the snapshot once it is whole, and stop reading what it folded.
         """
-        _, commits = self._visible(before)
-        if len(commits) >= min_commits:
-            folded = self.read(before=commits[-1] + 1).sortWithinPartitions(*self.keys)
-            self.snapshots.append(commits[-1], folded)
+        layers, commits = self._visible(before)
+        if commits:
+            self._fold(commits[-1], self._rows_of(layers, commits))
+
+    def fold_recent(self, min_commits: int) -> None:
+        """Once ``min_commits`` have gathered, fold them and the layers that are not much larger.
+
+        Layers thus grow geometrically: they stay few, and a row is rewritten only a few times.
+        """
+        layers, commits = self._visible(None)
+        if len(commits) < min_commits:
+            return
+        size, folded = sum(map(self.log.size_of, commits)), []
+        while layers and (below := self.snapshots.size_of(layers[0])) <= LAYER_GROWTH * size:
+            size += below
+            folded.append(layers.pop(0))
+        self._fold(commits[-1], self._rows_of(folded, commits), layers)
 
     def retired_paths(self) -> list[str]:
         """The markers and folders that snapshots have made needless, in a safe order to delete.
@@ -205,13 +298,29 @@ class KeyedTable:
         The state before the newest commit stays, in case that commit is repeated. The rest is
         left for a retention policy, as feed readers and running queries may still be using it.
         """
-        *older, kept = self.snapshots.commits(before=self.last_commit()) or [-1]
+        newest = self.last_commit()
+        needed = self._visible(newest)[0]
+        kept = max([self.first_commit() - 1, *needed])
+        needed += self._visible(None)[0]
+        older = [number for number in self.snapshots.commits(before=kept) if number not in needed]
         return self.snapshots.paths_of(older) + self.log.paths_of(self.log.commits(before=kept + 1))
 
     def _visible(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the commits that follow it."""
-        snapshot = self.snapshots.commits(before=before)[-1:]
-        return snapshot, self.log.commits(after=max(snapshot, default=None), before=before)
+        """The layers of the newest snapshot, newest first, and the commits that follow it."""
+        cleared, snapshot = self.first_commit(before) - 1, self.snapshots.last(before)
+        commits = self.log.commits(after=max(cleared, snapshot), before=before)
+        if snapshot <= cleared:
+            return [], commits
+        return filesystem.read_marker(self.spark, self.snapshots.marker_of(snapshot)), commits
+
+    def _rows_of(self, layers: Sequence[int], commits: Sequence[int]) -> DataFrame:
+        if layers and commits:
+            return self.snapshots.read(layers).unionByName(self.log.read(commits))
+        return self.snapshots.read(layers) if layers else self.log.read(commits)
+
+    def _fold(self, commit_no: int, rows: DataFrame, beneath: Sequence[int] = ()) -> None:
+        # Stored by key range, so that a lookup skips all but the pages that can hold its keys.
+        self.snapshots.append(commit_no, self._merge(rows).orderBy(*self.keys), beneath)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         return rows if self.null_keys else require_not_null(rows, self.keys)

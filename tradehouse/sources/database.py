@@ -1,13 +1,14 @@
-"""The business database, read over JDBC."""
+"""The business database and the serving database, both reached over JDBC."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from tradehouse.operators.columns import conform
-from tradehouse.schemas import EVENT, SKU
+from tradehouse.operators.columns import conform, no_rows
+from tradehouse.schemas import EVENT, RANGE_KEY, REPORT, SKU
 
 
 @dataclass(frozen=True)
@@ -50,3 +51,69 @@ class BusinessDatabase:
     def skus(self) -> DataFrame:
         """All products."""
         return self.snapshot("sku_info", SKU, "sku_id")
+
+
+@dataclass(frozen=True)
+class ServingDatabase:
+    """The live report in a database ``table``, which is created if it is missing.
+
+    Spark writes a delivery to ``<table>_delivery``, and one transaction moves it across. Readers
+    therefore never miss a row, and a repeated delivery changes nothing.
+    """
+
+    spark: SparkSession
+    url: str
+    table: str = "ads_trade_stats_realtime"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def upsert(self, report: DataFrame) -> None:
+        """Add or replace the rows with these values of ``dt`` and ``recent_days``."""
+        delivery = self._deliver(report)
+        columns = ", ".join(map(self._quoted, REPORT.names))
+        self._in_one_transaction(
+            self._deletion(delivery, RANGE_KEY.names),
+            f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {delivery}",
+        )
+
+    def clear(self, anchor: date) -> None:
+        """Withdraw the report of one anchor day."""
+        self._write(no_rows(self.spark, REPORT), self.table, "ignore")
+        blank = {name: F.lit(None) for name in REPORT.names} | {"dt": F.lit(anchor)}
+        delivery = self._deliver(self.spark.range(1).withColumns(blank | {"source_system": F.lit("")}))
+        self._in_one_transaction(self._deletion(delivery, ["dt"]))
+
+    def read(self) -> DataFrame:
+        """The rows that the database serves now."""
+        reader = self.spark.read.option("preferTimestampNTZ", True)
+        return conform(reader.jdbc(self.url, self.table, properties=dict(self.options)), REPORT)
+
+    def _deliver(self, rows: DataFrame) -> str:
+        self._write(rows, f"{self.table}_delivery", "overwrite")
+        return f"{self.table}_delivery"
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        writer = conform(rows, REPORT).coalesce(1).write.option("truncate", True)
+        writer.jdbc(self.url, table, mode, dict(self.options))
+
+    def _deletion(self, delivery: str, keys: list[str]) -> str:
+        matches = (f"{delivery}.{key} = {self.table}.{key}" for key in map(self._quoted, keys))
+        found = f"SELECT 1 FROM {delivery} WHERE {' AND '.join(matches)}"
+        return f"DELETE FROM {self.table} WHERE EXISTS ({found})"
+
+    def _quoted(self, column: str) -> str:
+        dialects = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    def _in_one_transaction(self, *statements: str) -> None:
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()

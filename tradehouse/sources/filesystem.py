@@ -16,8 +16,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, as Spark's readers take it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def full_path(spark: SparkSession, path: str) -> str:
-    """The URI of ``path``, which means the same on every machine."""
+    """The escaped URI of ``path``, as programs other than Spark take it."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
@@ -59,13 +65,42 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
-def write_marker(spark: SparkSession, folder: str, number: int) -> None:
-    """Add a file that is named for ``number`` and holds it. It appears whole or not at all."""
-    system, draft = _locate(spark, f"{folder}/_{number}.draft")
-    stream = system.create(draft, True)
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When the file was written, in seconds since the epoch."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, so that it appears whole."""
+    system, location = _locate(spark, draft)
+    if not system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"Cannot write {path}; is another job writing there?")
+
+
+def write_marker(spark: SparkSession, folder: str, number: int, *more: int) -> None:
+    """Add a file that is named for ``number`` and lists it, then ``more``, joined by commas."""
+    draft = f"{folder}/_{number}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, True)
+    try:
+        stream.writeBytes(",".join(map(str, [number, *more])) + "\n")
+    finally:
+        stream.close()
+    publish(spark, draft, f"{folder}/{number}")
+
+
+def read_marker(spark: SparkSession, path: str) -> list[int]:
+    """The numbers that a marker lists."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
     try:
-        stream.writeBytes(f"{number}\n")
+        return [int(number) for number in bytes(stream.readAllBytes()).split(b",")]
     finally:
         stream.close()
-    if not system.rename(draft, _locate(spark, f"{folder}/{number}")[1]):
-        raise OSError(f"Cannot write marker {number} in {folder}; is another job writing there?")

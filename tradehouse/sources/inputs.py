@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tradehouse import schemas
 from tradehouse.operators.columns import conform
+from tradehouse.sources.streams import Stream
 from tradehouse.sources.text_tables import TextTable
 from tradehouse.sources.topic import FolderTopic
 
@@ -51,15 +52,16 @@ class InputFolder:
 
     def _lines(self) -> TextTable:
         path = f"{self.path}/event_file_lines.parquet"
-        return TextTable(self.spark, path, schemas.FILE_LINE, ("file_id", "line_no"))
+        return TextTable(self.spark, path, schemas.FILE_LINE)
 
     def file_lines(self) -> DataFrame:
         """The unchecked lines of the delivered JSON-lines files."""
         return self._lines().read()
 
-    def stream_file_lines(self, files_per_batch: int = 1000) -> DataFrame:
-        """The same lines as a stream, which picks up further deliveries."""
-        return self._lines().stream(files_per_batch)
+    def stream_file_lines(self, files_per_batch: int = 1000) -> Stream:
+        """The same lines as a stream, which picks up further deliveries. The table must exist."""
+        self.file_lines()
+        return Stream(lambda: self._lines().stream(files_per_batch))
 
     def delivery_notes(self) -> DataFrame:
         """What the senders declared about each file."""

@@ -1,11 +1,8 @@
 """Tables that batch jobs replace, whole or day by day."""
 
-import re
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from statistics import median
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradehouse.operators.columns import conform, no_rows
-from tradehouse.session import is_small
 from tradehouse.sources import filesystem
 
-HOT_BUCKET_FACTOR = 5
-
 
 @dataclass(frozen=True)
 class Table:
@@ -69,10 +63,11 @@ class Table:
     def register(self, name: str) -> None:
         """Offer the stored rows to SQL users as the external catalog table ``name``."""
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        filesystem.make_folder(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
             f"USING parquet {partitions} LOCATION :path",
-            args={"name": name, "path": self.path},
+            args={"name": name, "path": filesystem.absolute(self.spark, self.path)},
         )
         if self.partition_by:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
@@ -101,23 +96,23 @@ class Table:
 
 
 def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
-    """Shuffle for a partitioned write: one file for a quiet value, many tasks for a hot one.
-
-    Rebalancing does both by size. It would leave a small table to a single task, though, which
-    then opens the files one after another, so a small table is simply spread over the cores.
-    """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    """Shuffle for a partitioned write: one file for a quiet value, many tasks for a hot one."""
     return rows.hint("rebalance", column)
 
 
 def write_bucketed(
-    rows: DataFrame, folder: str, name: str, key: str, buckets: int, file_format: str = "orc"
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    key: str,
+    buckets: int,
+    file_format: str = "orc",
+    hot_keys: bool = False,
 ) -> DataFrame:
     """Replace the catalog table ``name`` inside ``folder``, hashed by ``key``, and read it back.
 
     Tables with the same buckets are grouped and joined on the key without a shuffle, by one task
-    per bucket. If a bucket is too hot for that, the files are read as a plain table instead.
+    per bucket. Say ``hot_keys`` if one is too large for that, to get the files as a plain table.
     """
     spark, path = rows.sparkSession, f"{folder}/{name}"
     by_bucket = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
@@ -126,12 +121,4 @@ def write_bucketed(
         name, format=file_format, mode="overwrite", path=path
     )
     stored = spark.table(name)
-    if _has_hot_bucket(stored):
-        return spark.read.load(path, format=file_format, schema=stored.schema)
-    return stored
-
-
-def _has_hot_bucket(bucketed: DataFrame) -> bool:
-    """The write makes files of even size, and a file's name holds the number of its bucket."""
-    files = Counter(re.findall(r"_(\d+)\.c\d+\.", path)[-1] for path in bucketed.inputFiles())
-    return bool(files) and max(files.values()) > HOT_BUCKET_FACTOR * median(files.values())
+    return spark.read.load(path, format=file_format, schema=stored.schema) if hot_keys else stored

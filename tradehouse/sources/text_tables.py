@@ -5,36 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradehouse.session import is_small
+from tradehouse.sources.streams import stream_files
 
 
 @dataclass(frozen=True)
 class TextTable:
-    """A single file, or a folder to which files are added. ``position`` identifies a row."""
+    """A single file, or a folder to which files are added."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    position: tuple[str, ...]
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._spread(self._scan())
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The rows as an unbounded stream, the oldest files first."""
         parent, _, name = self.path.rpartition("/")
-        # No file is too old: by default Spark skips those a week behind the newest.
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         # The file source takes a single file only as a pattern.
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return self._spread(reader.parquet(f"{parent}/{{{name}}}"))
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Spark reads a small table in one task, though decoding it would keep all cores busy."""
-        if not is_small(self._scan()):
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.position)
+        return stream_files(self.spark, f"{parent}/{{{name}}}", self.schema, files_per_batch)

@@ -1,8 +1,10 @@
 """The event log: a Kafka topic, or a Parquet table that stands in for one.
 
 Both give records of ``record_offset``, ``appended_at`` and ``payload``, from the earliest on.
+Offsets count within a ``partition_no``, of which a folder has only one.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from tradehouse.functions.clock import BUSINESS_ZONE
 from tradehouse.schemas import TOPIC_RECORD
+from tradehouse.sources import filesystem
+from tradehouse.sources.streams import Stream
 from tradehouse.sources.text_tables import TextTable
 
 
@@ -32,23 +36,45 @@ class FolderTopic:
         return f"{self.folder}/trade_order_topic.parquet"
 
     def _records(self, columns: StructType = TOPIC_RECORD) -> TextTable:
-        return TextTable(self.spark, self.path, columns, ("record_offset",))
+        return TextTable(self.spark, self.path, columns)
 
     def read(self, columns: StructType = TOPIC_RECORD) -> DataFrame:
         """The records that the log holds now."""
         return self._records(columns).read()
 
-    def stream(self) -> DataFrame:
-        """The records as an unbounded stream."""
-        return self._records().stream(self.files_per_batch)
+    def stream(self) -> Stream:
+        """The records as an unbounded stream. A log that was never written is refused."""
+        if not self.generation() and not filesystem.exists(self.spark, self.path):
+            raise ValueError(f"The log {self.path} does not exist")
+
+        def records() -> DataFrame:
+            return self._records().stream(self.files_per_batch).withColumn("partition_no", F.lit(0))
+
+        return Stream(records, self.generation)
+
+    def generation(self) -> int:
+        """A number that changes whenever the log is replaced."""
+        return max(filesystem.list_numbers(self.spark, f"{self.folder}/generations"), default=0)
 
     def append(self, records: DataFrame) -> None:
         """Add records to the log."""
         records.write.mode("append").parquet(self.path)
 
     def replace(self, records: DataFrame) -> None:
-        """Reset the log, so that it holds only ``records``."""
-        records.write.mode("overwrite").parquet(self.path)
+        """Reset the log, so that it holds only ``records``.
+
+        The generation changes before the old records go and again before the new ones come, so a
+        job that is running meanwhile never takes both for one log.
+        """
+        self._renew_generation()
+        records.limit(0).write.mode("overwrite").parquet(self.path)
+        self._renew_generation()
+        self.append(records)
+
+    def _renew_generation(self) -> None:
+        # From the clock, so that a folder that is made anew does not repeat a number.
+        number = max(self.generation() + 1, time.time_ns() // 1000)
+        filesystem.write_marker(self.spark, f"{self.folder}/generations", number)
 
 
 @dataclass(frozen=True)
@@ -73,14 +99,14 @@ class KafkaTopic:
         settings = self._settings(subscribe=self.name)
         return from_kafka(self.spark.read.load(format="kafka", **settings))
 
-    def stream(self) -> DataFrame:
-        """The records as an unbounded stream."""
+    def stream(self) -> Stream:
+        """The records as an unbounded stream. After recreating the topic, reset its readers."""
         settings = self._settings(
             subscribe=self.name,
             startingOffsets="earliest",
             maxOffsetsPerTrigger=self.records_per_batch,
         )
-        return from_kafka(self.spark.readStream.load(format="kafka", **settings))
+        return Stream(lambda: from_kafka(self.spark.readStream.load(format="kafka", **settings)))
 
     def append(self, records: DataFrame) -> None:
         """Send the payloads; the brokers assign offsets and times."""
@@ -103,6 +129,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
         F.col("offset").alias("record_offset"),
         arrival.alias("appended_at"),
         F.col("value").cast("string").alias("payload"),
+        F.col("partition").alias("partition_no"),
     )
 
 

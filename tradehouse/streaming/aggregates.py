@@ -23,7 +23,9 @@ from tradehouse.schemas import (
     USER_ORDERS_1D,
     schema,
 )
+from tradehouse.session import relisted
 from tradehouse.sources.commits import KeyedTable, SummingTable
+from tradehouse.streaming.branches import decode_for_branches
 from tradehouse.streaming.increments import track_increments
 from tradehouse.streaming.job import LiveJob
 
@@ -53,8 +55,9 @@ class UserDaySummary(LiveAggregate):
         super().__init__(SummingTable(spark, path, USER_ORDERS_1D, USER_DAY.names))
 
     def plan(self, source: DataFrame) -> DataFrame:
+        events = decode_for_branches(source).withColumnRenamed("dt", "k1")
         return track_increments(
-            decode_events(source).withColumnRenamed("dt", "k1").dropna(subset=USER_DAY.names),
+            events.dropna(subset=USER_DAY.names),
             USER_DAY.names,
             distinct={"order_count_1d": F.col("order_id")},
             sums={"order_num_1d": F.col("sku_num"), **daily_amounts()},
@@ -67,7 +70,6 @@ class EstimatedReport(LiveAggregate):
     def __init__(self, spark: SparkSession, root: str, period: ReportPeriod) -> None:
         path = f"{root}/ads/estimated_trade_stats"
         super().__init__(KeyedTable(spark, path, schema(RANGE_KEY, ESTIMATES), RANGE_KEY.names))
-        self.report_tables = self.tables
         self.period = self.parameters = period
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -78,19 +80,19 @@ class EstimatedReport(LiveAggregate):
 class TopSkus(LiveAggregate):
     """The best-selling SKUs of each range.
 
-    A negative amount can pull a leader below a SKU that the batch never mentions, so every
-    micro-batch ranks the totals of all SKUs.
+    A micro-batch ranks the leaders against the SKUs that it revised. Only if a negative amount
+    lowers a leader can some other SKU pass it, and then the totals of all SKUs are ranked.
     """
 
-    output_mode = "complete"
-
     def __init__(
         self, spark: SparkSession, root: str, period: ReportPeriod, skus: DataFrame, top: int = 10
     ) -> None:
         key = schema(recent_days=LONG, sales_rank=INT)
         columns = schema(key, sku_id=LONG, sku_name=TEXT, order_total_amount=MONEY, unit_count=LONG)
         super().__init__(KeyedTable(spark, f"{root}/ads/top_skus", columns, key.names))
-        self.report_tables = self.tables
+        totals = schema(recent_days=LONG, sku_id=LONG, order_total_amount=MONEY, unit_count=LONG)
+        self.totals = KeyedTable(spark, f"{root}/dws/sku_totals", totals, ["recent_days", "sku_id"])
+        self.tables = self.running_tables = [self.table, self.totals]
         self.period, self.top = self.parameters = period, top
         self.skus = skus
 
@@ -102,11 +104,19 @@ class TopSkus(LiveAggregate):
         )
 
     def write(self, batch: DataFrame, commit_no: int) -> None:
+        self.totals.upsert(commit_no, batch)
+        keys = list(self.totals.keys)
+        before = self.table.read(before=commit_no).select(*batch.columns)
+        amounts_before = before.select(*keys, F.col("order_total_amount").alias("amount_before"))
+        if batch.join(amounts_before, keys).where("order_total_amount < amount_before").isEmpty():
+            contenders = before.join(batch, keys, "left_anti").unionByName(batch)
+        else:
+            contenders = self.totals.read()
         by_sales = [F.desc("order_total_amount"), "sku_id"]
-        leaders = top_n(batch, ["recent_days"], by_sales, self.top, "sales_rank")
+        leaders = top_n(contenders, ["recent_days"], by_sales, self.top, "sales_rank")
         # The few leading ids become a filter on the dimension, which a left join would shuffle.
         is_leader = F.col("sku_id").isin([row.sku_id for row in leaders.collect()])
-        super().write(with_sku_attributes(leaders, self.skus.where(is_leader)), commit_no)
+        super().write(with_sku_attributes(leaders, relisted(self.skus).where(is_leader)), commit_no)
 
 
 class RefundDelays(LiveAggregate):

@@ -11,17 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradehouse.functions.money import or_zero
 from tradehouse.functions.trade import counted_ids
 from tradehouse.operators.changelog import change_sign, changelog_input
+from tradehouse.operators.columns import conform
 from tradehouse.operators.metrics import counts_by_slot, explode_ids, finish_metrics
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges
 from tradehouse.operators.records import decode_events
-from tradehouse.schemas import DAY, EVENT, INT, LONG, METRICS, RANGE_KEY, schema
+from tradehouse.schemas import DAY, EVENT, FLAG, LONG, METRICS, RANGE_KEY, schema
 from tradehouse.session import run_together
-from tradehouse.sources.commits import INITIAL_COMMIT, KeyedTable
+from tradehouse.sources.commits import KeyedTable
+from tradehouse.sources.streams import Stream
+from tradehouse.streaming.branches import branch, side_by_side
 from tradehouse.streaming.increments import add_increments
-from tradehouse.streaming.job import LiveJob
+from tradehouse.streaming.job import AMENDMENTS, LiveJob
+
+_VERSION = schema(run_no=LONG, precedence=LONG, amendment=LONG)
 
 
 class EventFeed(LiveJob):
@@ -34,9 +38,10 @@ class EventFeed(LiveJob):
         self.events = KeyedTable(
             spark,
             f"{root}/ods/{self.name}_events",
-            schema(EVENT, precedence=LONG),
+            schema(EVENT, _VERSION, is_deleted=FLAG),
             keys=["event_id"],
-            version=["precedence"],
+            version=_VERSION.names,
+            deleted="is_deleted",
         )
         self.tables = [self.events]
 
@@ -45,7 +50,8 @@ class EventFeed(LiveJob):
         return F.col("record_offset")
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return decode_events(source).select(*EVENT.names, self.precedence().alias("precedence"))
+        ranked = decode_events(source).withColumn("precedence", self.precedence())
+        return self._with_all_columns(ranked)
 
     def write(self, batch: DataFrame, commit_no: int) -> None:
         self.events.upsert_with_feed(commit_no, batch)
@@ -53,9 +59,37 @@ class EventFeed(LiveJob):
     def read(self) -> DataFrame:
         return self.events.read().select(*EVENT.names)
 
-    def stream(self) -> DataFrame:
-        """The source for the reports that follow this job."""
-        return self.events.feed.stream_commits()
+    def stream(self, files_per_batch: int | None = None) -> Stream:
+        """The feed, for the reports that follow this job. They start afresh when it is reset."""
+        return Stream(lambda: self.events.feed.stream(files_per_batch), self.events.first_commit)
+
+    def amend(self, rows: DataFrame) -> None:
+        """While the job is stopped, replace events by ``rows``, or remove those with ``is_deleted``.
+
+        An amended row takes over the stored row's version, so the same later records beat it.
+        """
+        self.finish_last_commit()
+        commit_no = self.events.last_commit() + 1
+        self._mark(AMENDMENTS, commit_no)
+        versions = self.events.lookup(rows, commit_no).select("event_id", "run_no", "precedence")
+        amended = rows.join(versions, "event_id", "left").withColumn("amendment", F.lit(commit_no))
+        self.events.upsert_with_feed(commit_no, amended)
+
+    def amendments(self) -> DataFrame:
+        """The rows of the feed that came from ``amend``."""
+        feed = self.events.feed
+        images = feed.read([number for number in self._marks(AMENDMENTS) if feed.has(number)])
+        return images.select("row_kind", *EVENT.names)
+
+    def finish_last_commit(self) -> None:
+        """Write the images of a commit that was interrupted after its rows were stored."""
+        if (last := self.events.log.last()) >= self.events.first_commit():
+            self.events.record_changes(last)
+
+    def _with_all_columns(self, rows: DataFrame) -> DataFrame:
+        names = self.events.schema.names
+        missing = {name: F.lit(None) for name in names if name not in rows.columns}
+        return conform(rows.withColumns(missing), self.events.schema)
 
 
 class SeededFeed(EventFeed):
@@ -65,15 +99,17 @@ class SeededFeed(EventFeed):
 
     def load_snapshot(self, events: DataFrame) -> None:
         """Start from a table of unique events, which any record beats. A restart skips this."""
-        if self.events.feed.has(INITIAL_COMMIT) and self.events.log.has(INITIAL_COMMIT):
+        first = self.events.first_commit()
+        has_records = self.events.last_commit() > first
+        if self.events.feed.has(first) and (has_records or self.events.log.has(first)):
             return
-        if self.events.last_commit() > INITIAL_COMMIT:
+        if has_records:
             raise ValueError("The snapshot must be loaded before the first records")
-        rows = events.withColumn("precedence", F.lit(None))
+        rows = self._with_all_columns(events)
         run_together(
             events.sparkSession,
-            lambda: self.events.upsert(INITIAL_COMMIT, rows),
-            lambda: self.events.feed.append(INITIAL_COMMIT, changelog_input(rows)),
+            lambda: self.events.upsert(first, rows),
+            lambda: self.events.feed.append(first, changelog_input(rows)),
         )
 
 
@@ -89,59 +125,54 @@ class FirstRecordFeed(EventFeed):
 class FeedReport(LiveJob):
     """The six metrics per group over the current events, kept from the feed alone.
 
-    A table holds the number of current lines of every order and buyer in a group. A distinct
-    count moves when such a number leaves or reaches 0.
+    The state holds the number of current lines of every order and buyer in a group. A distinct
+    count moves when such a number leaves or reaches 0. No stored event is read again.
     """
 
     def __init__(self, upstream: EventFeed, label: str, key: StructType) -> None:
         spark, name = upstream.events.spark, f"{upstream.name}_{label}"
-        self.feed = upstream.events.feed
-        self.keys = key.names
-        self.id_lines = KeyedTable(
-            spark,
-            f"{upstream.root}/dws/{name}_ids",
-            schema(key, slot=INT, id=LONG, lines=LONG, lines_before=LONG),
-            [*self.keys, "slot", "id"],
-        )
+        self.upstream, self.keys = upstream, key.names
         figures = schema(key, METRICS, lines=LONG, priced_lines=LONG)
         self.report = KeyedTable(spark, f"{upstream.root}/ads/{name}_stats", figures, self.keys)
-        self.tables = self.running_tables = [self.id_lines, self.report]
-        self.report_tables = [self.report]
+        self.tables = self.running_tables = [self.report]
 
     @abstractmethod
     def assign_groups(self, images: DataFrame) -> DataFrame:
         """Give the feed rows their key columns, repeating or dropping rows as needed."""
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return source
-
-    def write(self, batch: DataFrame, commit_no: int) -> None:
-        images = self.feed.read([row.commit_no for row in batch.collect()])
-        changes = self.assign_groups(images).withColumn("sign", change_sign())
-        self.id_lines.upsert(commit_no, self._revised_ids(changes, commit_no))
-        self.report.upsert(commit_no, self._revised_groups(changes, commit_no))
-
-    def _revised_ids(self, changes: DataFrame, commit_no: int) -> DataFrame:
-        ids = explode_ids(changes, counted_ids().values())
-        keys = list(self.id_lines.keys)
-        steps = ids.groupBy(*keys).agg(F.sum("sign").alias("step")).where(F.col("step") != 0)
-        before = or_zero("lines")
-        return steps.join(self.id_lines.lookup(ids, before=commit_no), keys, "left").select(
-            *keys, (before + F.col("step")).alias("lines"), before.alias("lines_before")
+        changes = self.assign_groups(source).select(
+            *self.keys,
+            change_sign().alias("sign"),
+            F.col("split_total_amount").alias("amount"),
+            *(ids.alias(name) for name, ids in counted_ids().items()),
         )
+        by_id = self._signs_by_id(changes).groupBy(*self.keys, "slot", "id")
+        return side_by_side(change=changes, id_lines=by_id.agg(F.sum("sign").alias("lines")))
 
-    def _revised_groups(self, changes: DataFrame, commit_no: int) -> DataFrame:
-        sign, amount = F.col("sign"), F.col("split_total_amount")
+    def write(self, batch: DataFrame, commit_no: int) -> None:
+        changes, sign, amount = branch(batch, "change"), F.col("sign"), F.col("amount")
         totals = changes.groupBy(*self.keys).agg(
             F.sum(sign * amount).alias("order_total_amount"),
             F.sum(sign).alias("lines"),
             F.sum(F.when(amount.isNotNull(), sign)).alias("priced_lines"),
         )
-        appeared = (F.col("lines") > 0).cast(LONG) - (F.col("lines_before") > 0).cast(LONG)
-        revised_ids = self.id_lines.log.read([commit_no])
-        counts = revised_ids.groupBy(*self.keys).agg(*counts_by_slot(appeared))
+        lines_now, lines_before = F.max("lines"), F.max("lines") - F.sum(sign)
+        counts = (
+            self._signs_by_id(changes)
+            .unionByName(branch(batch, "id_lines"), allowMissingColumns=True)
+            .groupBy(*self.keys, "slot", "id")
+            .agg(((lines_now > 0).cast(LONG) - (lines_before > 0).cast(LONG)).alias("appeared"))
+            .groupBy(*self.keys)
+            .agg(*counts_by_slot(F.col("appeared")))
+        )
         steps = totals.unionByName(counts, allowMissingColumns=True)
-        return finish_metrics(add_increments(self.report.read(before=commit_no), steps, self.keys))
+        sums = add_increments(self.report.read(before=commit_no), steps, self.keys)
+        self.report.upsert(commit_no, finish_metrics(sums))
+
+    def _signs_by_id(self, changes: DataFrame) -> DataFrame:
+        ids = explode_ids(changes, map(F.col, counted_ids()))
+        return ids.select(*self.keys, "slot", "id", "sign")
 
     def read(self) -> DataFrame:
         """The groups that still hold a line; amounts are null where no line has one."""

@@ -18,12 +18,8 @@ from tradehouse.operators.metrics import AMOUNT_SLOT, explode_ids
 
 
 def _explode_stamped(rows: DataFrame, ids: Iterable[Column]) -> DataFrame:
-    """``explode_ids``, with the micro-batch's ``stamp`` as a column and as one last id.
-
-    That id is new in every micro-batch, so its state row can carry the batch's own totals.
-    """
-    stamped = rows.withColumn("stamp", F.unix_micros(F.current_timestamp()))
-    return explode_ids(stamped, [*ids, F.col("stamp")])
+    """``explode_ids``, with the time that Spark logged for the micro-batch as ``stamp``."""
+    return explode_ids(rows.withColumn("stamp", F.unix_micros(F.current_timestamp())), ids)
 
 
 def _is_new() -> Column:
@@ -38,19 +34,21 @@ def track_increments(
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """An update stream of what each micro-batch adds to the named figures of each group."""
-    slot = F.col("slot")
-    is_total = slot == len(distinct)
-    totals = {name: F.sum(F.when(is_total, value)) for name, value in sums.items()}
-    totals |= {name: F.max(F.when(is_total, value)) for name, value in (maxima or {}).items()}
-    ones = [(slot == index).cast("long").alias(name) for index, name in enumerate(distinct)]
-    return (
+    """An update stream of what each micro-batch adds to the named figures of each group.
+
+    Only the ids have state; ``sums`` and ``maxima`` pass beside it, so ``rows`` are read twice.
+    """
+    ones = [(F.col("slot") == slot).cast("long").alias(name) for slot, name in enumerate(distinct)]
+    new_ids = (
         _explode_stamped(rows, distinct.values())
         .groupBy(*keys, "slot", "id")
-        .agg(_is_new(), *(total.alias(name) for name, total in totals.items()))
+        .agg(_is_new())
         .where("is_new")
-        .select(*keys, *ones, *totals)
+        .select(*keys, *ones)
     )
+    addends = {**dict.fromkeys(distinct, F.lit(0)), **sums, **(maxima or {})}
+    passing = rows.select(*keys, *(value.alias(name) for name, value in addends.items()))
+    return new_ids.unionByName(passing, allowMissingColumns=True)
 
 
 def metric_increments(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,19 +82,22 @@ def track_days(events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     The state has a row per id and day, which tells when that day is new, and a row per id with
     all its days, which the calendar bounds. ``revised_days`` reads a batch of it.
     """
-    is_amount, is_all_days = F.col("slot") == AMOUNT_SLOT, F.isnull("day")
-    return (
-        _explode_stamped(events.dropna(subset=day), counted_ids().values())
+    dated, is_all_days = events.dropna(subset=day), F.isnull("day")
+    ids = (
+        _explode_stamped(dated, counted_ids().values())
         .withColumn("day", F.explode(F.array(day, F.lit(None))))
-        .where(~(is_amount & is_all_days))
         .groupBy(*keys, "slot", "id", "day")
-        .agg(
-            _is_new(),
-            F.collect_set(F.when(is_amount | is_all_days, F.col(day))).alias("days"),
-            subtotal(F.when(is_amount, F.col("split_total_amount"))).alias("amount"),
-        )
+        .agg(_is_new(), F.collect_set(F.when(is_all_days, F.col(day))).alias("days"))
         .where(F.col("is_new") | is_all_days)
     )
+    amounts = dated.select(
+        *keys,
+        F.lit(AMOUNT_SLOT).alias("slot"),
+        F.col(day).alias("day"),
+        F.array(day).alias("days"),
+        F.col("split_total_amount").alias("amount"),
+    )
+    return ids.unionByName(amounts, allowMissingColumns=True)
 
 
 def revised_days(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,9 +109,9 @@ def revised_days(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     revised = (
         batch.groupBy(*keys, "slot", "id", amount_day)
         .agg(
-            F.collect_list("day").alias("added"),
+            F.collect_set("day").alias("added"),
             F.sort_array(F.max("days")).alias("after"),
-            F.sum("amount").alias("order_total_amount"),
+            subtotal("amount").alias("order_total_amount"),
         )
         .where(F.size("added") > 0)
     )

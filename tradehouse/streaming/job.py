@@ -3,11 +3,12 @@
 import math
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
-from typing import Self
+from typing import Any, Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +16,11 @@ from tradehouse.operators.columns import no_rows
 from tradehouse.session import cached
 from tradehouse.sources import filesystem
 from tradehouse.sources.commits import KeyedTable
+from tradehouse.sources.streams import Stream
 
 DEFAULT_INTERVAL = "10 seconds"
-COMMITS_PER_REPORT_SNAPSHOT = 20
+COMMITS_PER_SNAPSHOT = 20
+AMENDMENTS = "amendments"
 # Keeps a quiet micro-batch from writing a tiny file for every partition.
 MIN_ROWS_PER_TASK = 20_000
 
@@ -32,22 +35,62 @@ _STATE_SETTINGS = {
 _SETTINGS_LOCK = Lock()
 
 
+class RunningJob:
+    """A job's streaming query, with all of its methods.
+
+    While it is waited for, a query that ended because its input was replaced is started again.
+    """
+
+    def __init__(self, launch: Callable[[], tuple[StreamingQuery, Callable[[], bool]]]) -> None:
+        self._launch, self._lock, self._is_stopped = launch, Lock(), False
+        self._query, self._is_outdated = launch()
+
+    def __getattr__(self, name: str) -> Any:
+        return getattr(self._query, name)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        """Wait for the job's end or failure, for ``timeout`` seconds at most."""
+        return self._wait(lambda query: query.awaitTermination(timeout))
+
+    def processAllAvailable(self) -> None:
+        """Wait until everything that has arrived is stored."""
+        self._wait(StreamingQuery.processAllAvailable)
+
+    def stop(self) -> None:
+        """End the job for good."""
+        with self._lock:
+            self._is_stopped = True
+            self._query.stop()
+
+    def _wait(self, wait: Callable[[StreamingQuery], Any]) -> Any:
+        while True:
+            query = self._query
+            try:
+                return wait(query)
+            except StreamingQueryException:
+                with self._lock:
+                    if query is self._query:
+                        if self._is_stopped or not self._is_outdated():
+                            raise
+                        self._query, self._is_outdated = self._launch()
+
+
 class LiveJob(ABC):
     """One streaming query that keeps keyed tables current.
 
     Every micro-batch becomes one commit, with the same number in each table. After a crash Spark
     repeats the unfinished batch, and the tables that already hold its commit skip it.
-    """
 
-    output_mode = "update"
+    A *run* reads one generation of the source from its start, and has a folder of its own inside
+    the checkpoint. A replaced source or a reset begins a new run. Its records carry a higher
+    ``run_no``, by which they beat those of earlier runs whatever their offsets.
+    """
 
     #: Every table that the job writes.
     tables: Sequence[KeyedTable] = ()
-    #: Those that depend on what a checkpoint has counted, and so start afresh with a new one.
+    #: Those that depend on what a run has counted, and so start afresh with a new one.
     running_tables: Sequence[KeyedTable] = ()
-    #: Those small enough for the job to compact as it goes.
-    report_tables: Sequence[KeyedTable] = ()
-    #: The parameters that decide what is counted. A checkpoint is refused if they have changed.
+    #: The parameters that decide what is counted. A run is not continued if they have changed.
     parameters: object = None
 
     @abstractmethod
@@ -62,53 +105,95 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The job's main table as stored now."""
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the job's tables."""
+        return self.tables[0].spark
+
+    def side_inputs(self) -> object:
+        """A value that changes when a table inside the plan does, so that it is planned anew."""
+        return None
+
     def start(
-        self, source: DataFrame, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
-    ) -> StreamingQuery:
+        self, source: Stream, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+    ) -> RunningJob:
         """Start, or continue from ``checkpoint``. Without an ``interval``, end when caught up."""
-        spark = source.sparkSession
-        self._check_parameters(spark, checkpoint)
-        first_commit = self._first_commit(spark, checkpoint)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.plan(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_id: self._commit(batch, first_commit + batch_id))
-        )
-        with _unless_configured(spark, _STATE_SETTINGS | _state_partitions(spark)):
-            return writer.start()
+        return RunningJob(lambda: self._launch(source, checkpoint, interval))
 
-    def drain(self, source: DataFrame, checkpoint: str) -> Self:
+    def drain(self, source: Stream, checkpoint: str) -> Self:
         """Process everything that has arrived so far, then stop."""
         self.start(source, checkpoint, interval=None).awaitTermination()
         return self
 
     def reset(self) -> None:
-        """Empty all of the job's tables. The next start needs a new checkpoint."""
-        for table in self.tables:
+        """Empty the job's tables and their feeds. The next start reads the source from its start."""
+        self._mark("job_resets", len(self._marks("job_resets")) + 1)
+        self._clear(self.tables)
+
+    def completed_batches(self, source: Stream, checkpoint: str) -> list[int]:
+        """The recent micro-batches of the current run that Spark recorded as done."""
+        return filesystem.list_numbers(self.spark, f"{self._run_folder(source, checkpoint)}/commits")
+
+    def _launch(
+        self, source: Stream, checkpoint: str, interval: str | None
+    ) -> tuple[StreamingQuery, Callable[[], bool]]:
+        run, side_inputs = self._run_folder(source, checkpoint), self.side_inputs()
+        self._check_parameters(run)
+        first_commit = self._first_commit(run)
+        # Commits that were made while the run was stopped have taken some of its numbers.
+        shift = sum(number >= first_commit for number in self._marks(AMENDMENTS))
+
+        def is_outdated() -> bool:
+            return (self._run_folder(source, checkpoint), self.side_inputs()) != (run, side_inputs)
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            if is_outdated():
+                raise RuntimeError("The job's input was replaced; start it again")
+            self._commit(batch, first_commit + shift + batch_id)
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            self.plan(source.open().withColumn("run_no", F.lit(first_commit).cast("long")))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", run)
+            .trigger(**trigger)
+            .foreachBatch(commit)
+        )
+        with _unless_configured(self.spark, _STATE_SETTINGS | _state_partitions(self.spark)):
+            return writer.start(), is_outdated
+
+    def _run_folder(self, source: Stream, checkpoint: str) -> str:
+        return f"{checkpoint}/run-{len(self._marks('job_resets'))}-{source.generation()}"
+
+    def _marks(self, kind: str) -> list[int]:
+        return filesystem.list_numbers(self.spark, f"{self.tables[0].path}/{kind}")
+
+    def _mark(self, kind: str, number: int) -> None:
+        if number not in self._marks(kind):
+            filesystem.write_marker(self.spark, f"{self.tables[0].path}/{kind}", number)
+
+    def _clear(self, tables: Sequence[KeyedTable]) -> None:
+        for table in tables:
             table.clear()
 
     def _last_commit(self) -> int:
         return max(table.last_commit() for table in self.tables)
 
-    def _check_parameters(self, spark: SparkSession, checkpoint: str) -> None:
-        folder, digest = f"{checkpoint}/parameters", zlib.crc32(repr(self.parameters).encode())
-        recorded = filesystem.list_numbers(spark, folder)
+    def _check_parameters(self, run: str) -> None:
+        folder, digest = f"{run}/parameters", zlib.crc32(repr(self.parameters).encode())
+        recorded = filesystem.list_numbers(self.spark, folder)
         if not recorded:
-            filesystem.write_marker(spark, folder, digest)
+            filesystem.write_marker(self.spark, folder, digest)
         elif recorded != [digest]:
-            raise ValueError(f"{checkpoint} was not started with {self.parameters}")
+            raise ValueError(f"{run} was not started with {self.parameters}")
 
-    def _first_commit(self, spark: SparkSession, checkpoint: str) -> int:
-        """The commit number of batch 0, which follows whatever earlier checkpoints wrote."""
-        folder = f"{checkpoint}/first_commit"
-        if not filesystem.list_numbers(spark, folder):
-            for table in self.running_tables:
-                table.clear()
-            filesystem.write_marker(spark, folder, self._last_commit() + 1)
-        return filesystem.list_numbers(spark, folder)[0]
+    def _first_commit(self, run: str) -> int:
+        """The commit number of batch 0, which follows whatever earlier runs wrote."""
+        folder = f"{run}/first_commit"
+        if not filesystem.list_numbers(self.spark, folder):
+            self._clear(self.running_tables)
+            filesystem.write_marker(self.spark, folder, self._last_commit() + 1)
+        return filesystem.list_numbers(self.spark, folder)[0]
 
     def _commit(self, batch: DataFrame, commit_no: int) -> None:
         if self._last_commit() > commit_no:
@@ -118,10 +203,10 @@ class LiveJob(ABC):
             if rows := batch.count():
                 # A stateful stream's session has adaptive execution switched off. The writes
                 # need it, and a union takes the session of its left side.
-                adaptive = no_rows(self.tables[0].spark, batch.schema).union(batch)
+                adaptive = no_rows(self.spark, batch.schema).union(batch)
                 self.write(adaptive.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), commit_no)
-        for table in self.report_tables:
-            table.compact(min_commits=COMMITS_PER_REPORT_SNAPSHOT)
+        for table in self.tables:
+            table.fold_recent(COMMITS_PER_SNAPSHOT)
 
 
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
@@ -143,8 +228,3 @@ def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterato
         finally:
             for name in unset:
                 spark.conf.unset(name)
-
-
-def completed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
-    """The recent micro-batches that Spark recorded as done in ``checkpoint``."""
-    return filesystem.list_numbers(spark, f"{checkpoint}/commits")

@@ -1,5 +1,6 @@
 """Live reports with exact counts, in which every record counts, however late or repeated."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,16 @@ from tradehouse.operators.ranges import (
     checked_ranges,
     in_range,
 )
-from tradehouse.operators.records import decode_events
 from tradehouse.operators.rolling import rolling_addends
 from tradehouse.schemas import DAY, EVENT, INT, LONG, METRICS, MONEY, RANGE_KEY, TEXT, TIME, schema
-from tradehouse.session import run_together
+from tradehouse.session import fits_broadcast, relisted, run_together
 from tradehouse.sources.commits import KeyedTable
 from tradehouse.streaming import increments
 from tradehouse.streaming.branches import branch, decode_for_branches, side_by_side
 from tradehouse.streaming.job import LiveJob
 
+DIMENSION_WAIT_SECONDS = 1800
+
 
 class RunningReport(LiveJob):
     """A small table of figures, to which each micro-batch adds its increments."""
@@ -36,7 +38,7 @@ class RunningReport(LiveJob):
         self, spark: SparkSession, path: str, key: StructType, figures: StructType = METRICS
     ) -> None:
         self.report = KeyedTable(spark, path, schema(key, figures), key.names, null_keys=True)
-        self.tables = self.running_tables = self.report_tables = [self.report]
+        self.tables = self.running_tables = [self.report]
 
     def finish(self, sums: DataFrame) -> DataFrame:
         """Derive the figures that are not plain sums."""
@@ -58,7 +60,7 @@ class HourlyReport(RunningReport):
         super().__init__(spark, f"{root}/ads/hourly_trade_stats", schema(hour_start=TIME))
 
     def plan(self, source: DataFrame) -> DataFrame:
-        timed = decode_events(source).dropna(subset="event_time")
+        timed = decode_for_branches(source).dropna(subset="event_time")
         hours = timed.withColumn("hour_start", hour_start(F.col("event_time")))
         return increments.metric_increments(hours, self.report.keys)
 
@@ -68,6 +70,7 @@ class CategoryReport(RunningReport):
 
     Spark broadcasts the dimension while it is small. Beyond that it shuffles, and it does not
     split a skewed join inside a stateful stream, so each SKU is spread over ``salts`` keys.
+    When the dimension is replaced, later records take their categories from the new one.
     """
 
     def __init__(
@@ -78,13 +81,27 @@ class CategoryReport(RunningReport):
         self.period = self.parameters = period
         self.skus = skus
         self.salts = salts
+        self._is_in_files = bool(skus.inputFiles())
+
+    def side_inputs(self) -> list[str]:
+        """The dimension's files. It has none while it is being overwritten, which is waited out."""
+        deadline = time.monotonic() + DIMENSION_WAIT_SECONDS
+        while not (files := relisted(self.skus).inputFiles()) and self._is_in_files:
+            if time.monotonic() > deadline:
+                raise TimeoutError("The SKU dimension has no files")
+            time.sleep(1)
+        return sorted(files)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        categories = self.skus.select("sku_id", "category_name", every_salt.alias("salt"))
-        salt = F.pmod(F.hash("record_offset"), F.lit(self.salts))
-        events = in_range(decode_events(source), self.period).withColumn("salt", salt)
-        enriched = events.join(categories, ["sku_id", "salt"], "left")
+        categories = self.skus.select("sku_id", "category_name")
+        events = in_range(decode_for_branches(source), self.period)
+        if fits_broadcast(categories):
+            enriched = events.join(F.broadcast(categories), "sku_id", "left")
+        else:
+            every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+            salted = categories.withColumn("salt", every_salt).hint("merge")
+            salt = F.pmod(F.hash("record_offset"), F.lit(self.salts))
+            enriched = events.withColumn("salt", salt).join(salted, ["sku_id", "salt"], "left")
         return increments.metric_increments(assign_ranges(enriched, self.period), self.report.keys)
 
 
@@ -98,7 +115,7 @@ class RollingReport(RunningReport):
         self.ranges = self.parameters = checked_ranges(ranges)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return increments.track_days(decode_events(source), [], "dt")
+        return increments.track_days(decode_for_branches(source), [], "dt")
 
     def write(self, batch: DataFrame, commit_no: int) -> None:
         super().write(rolling_addends(increments.revised_days(batch, []), self.ranges), commit_no)
@@ -115,9 +132,10 @@ class ClosedDaysReport(RunningReport):
         figures = schema(METRICS, rejected_records=LONG)
         super().__init__(spark, f"{root}/ads/closed_day_trade_stats", schema(dt=DAY), figures)
         self.grace_days = self.parameters = grace_days
-        record = schema(EVENT, record_offset=LONG, appended_at=TIME)
-        self.set_aside = KeyedTable(spark, f"{root}/ods/set_aside", record, ["record_offset"])
-        self.tables = [self.report, self.set_aside]
+        place = schema(partition_no=INT, record_offset=LONG)
+        record = schema(EVENT, place, appended_at=TIME)
+        self.set_aside = KeyedTable(spark, f"{root}/ods/set_aside", record, place.names)
+        self.tables = self.running_tables = [self.report, self.set_aside]
 
     def plan(self, source: DataFrame) -> DataFrame:
         events = decode_for_branches(source)
@@ -172,7 +190,7 @@ class LatenessReport(RunningReport):
         delay = days_late()
         amount, order, user = or_zero("split_total_amount"), F.col("order_id"), F.col("user_id")
         return increments.track_increments(
-            assign_ranges(decode_events(source), self.period),
+            assign_ranges(decode_for_branches(source), self.period),
             self.report.keys,
             distinct={
                 "orders": order,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradehouse.operators.changelog import UPDATE_BEFORE, changelog_of_revisions
+from tradehouse.operators.columns import conform
 from tradehouse.operators.metrics import counts_by_slot, finish_metrics
 from tradehouse.operators.ranges import ReportPeriod, assign_ranges, with_anchor
 from tradehouse.operators.ranking import latest_per_key
@@ -11,6 +12,7 @@ from tradehouse.operators.records import decode_events
 from tradehouse.schemas import (
     DAY,
     DISTINCT_COUNTS,
+    FLAG,
     LONG,
     MONEY,
     RANGE_KEY,
@@ -18,7 +20,7 @@ from tradehouse.schemas import (
     TEXT,
     schema,
 )
-from tradehouse.sources.commits import AppendTable, KeyedTable
+from tradehouse.sources.commits import KeyedTable
 from tradehouse.streaming import increments
 from tradehouse.streaming.job import LiveJob
 
@@ -32,19 +34,21 @@ class ReportRevisions(LiveJob):
 
     A micro-batch may hold many days of arrival, or part of one. The job therefore stores what
     each day gains, crediting an id to the first day that brings it, and derives the images as
-    running totals. The feed has two rows per day and range, so each commit stores all of it.
+    running totals. A commit stores the images that have changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: ReportPeriod) -> None:
         self.period = self.parameters = period
         path = f"{root}/ads/revised_trade_stats"
-        images = schema(schema(commit_day=DAY, row_kind=TEXT), RANGE_METRICS)
+        images = schema(schema(commit_day=DAY, row_kind=TEXT), RANGE_METRICS, is_before=FLAG)
         self.report = KeyedTable(spark, path, RANGE_METRICS, RANGE_KEY.names)
-        self.feed = AppendTable(spark, f"{path}/daily_feed", images)
+        self.feed = KeyedTable(
+            spark, f"{path}/daily_feed", images, [*_RANGE_DAY.names, "is_before"]
+        )
         self.gains = KeyedTable(
             spark, f"{path}/daily_gains", schema(_RANGE_DAY, _GAINS), _RANGE_DAY.names
         )
-        self.tables = self.running_tables = self.report_tables = [self.gains, self.report]
+        self.tables = self.running_tables = [self.gains, self.feed, self.report]
 
     def plan(self, source: DataFrame) -> DataFrame:
         events = assign_ranges(decode_events(source), self.period)
@@ -55,8 +59,8 @@ class ReportRevisions(LiveJob):
         stored = self.gains.read(before=commit_no)
         gains = increments.add_increments(stored, _gains_of(batch), _RANGE_DAY.names)
         self.gains.upsert(commit_no, gains)
-        self.feed.append(commit_no, self._images())
-        after_images = self.feed.read([commit_no]).where(F.col("row_kind") != UPDATE_BEFORE)
+        self.feed.upsert(commit_no, self._images().subtract(self.feed.read(before=commit_no)))
+        after_images = self.feed.read().where(~F.col("is_before"))
         self.report.upsert(commit_no, latest_per_key(after_images, _RANGE, ["commit_day"]))
 
     def _images(self) -> DataFrame:
@@ -65,10 +69,12 @@ class ReportRevisions(LiveJob):
             {name: F.sum(name).over(so_far) for name in _GAINS.names}
         )
         revisions = with_anchor(finish_metrics(totals), self.period)
-        return changelog_of_revisions(revisions, _RANGE, "commit_day")
+        images = changelog_of_revisions(revisions, _RANGE, "commit_day")
+        is_before = F.col("row_kind") == UPDATE_BEFORE
+        return conform(images.withColumn("is_before", is_before), self.feed.schema)
 
     def read(self) -> DataFrame:
-        return self.feed.read(self.feed.commits()[-1:]).drop("commit_no")
+        return self.feed.read().drop("is_before")
 
 
 def _gains_of(batch: DataFrame) -> DataFrame:

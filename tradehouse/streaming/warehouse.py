@@ -1,6 +1,6 @@
 """The streaming (realtime) warehouse: five keyed lake tables and the serving report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -19,6 +19,8 @@ from tradehouse.operators.records import decode_events
 from tradehouse.schemas import EVENT, LONG, RANGE_KEY, RANGE_METRICS, REFUND_EVENT, REPORT, schema
 from tradehouse.session import run_together
 from tradehouse.sources.commits import INITIAL_COMMIT, KeyedTable, day_commit_column
+from tradehouse.sources.database import ServingDatabase
+from tradehouse.sources.views import create_view
 from tradehouse.streaming.branches import branch, decode_for_branches, side_by_side
 from tradehouse.streaming.increments import add_increments, metric_increments
 from tradehouse.streaming.job import LiveJob
@@ -35,16 +37,16 @@ SERVING_REPORT = "serving/ads_trade_stats_realtime"
 
 
 def event_table(spark: SparkSession, path: str, columns: StructType = EVENT) -> KeyedTable:
-    """A table keyed by ``event_id``, where the record with the highest offset wins."""
-    stored = schema(columns, record_offset=LONG)
-    return KeyedTable(spark, path, stored, keys=["event_id"], version=["record_offset"])
+    """A table keyed by ``event_id``, where the last run's record with the highest offset wins."""
+    version = schema(run_no=LONG, record_offset=LONG)
+    return KeyedTable(spark, path, schema(columns, version), ["event_id"], version.names)
 
 
 def store_by_arrival_day(table: KeyedTable, records: DataFrame) -> None:
     """Fill an event table from whole days of archived records, one commit per day of arrival."""
     numbered = records.withColumn("commit_no", day_commit_column(F.col("appended_at")))
     commit_nos = [row.commit_no for row in numbered.select("commit_no").distinct().collect()]
-    table.upsert_many(commit_nos, decode_events(numbered))
+    table.upsert_many(commit_nos, decode_events(numbered).withColumn("run_no", F.lit(0)))
 
 
 class EventTables(LiveJob):
@@ -104,11 +106,28 @@ def lake_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
     }
 
 
+def serving_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The report for dashboards, under a ``root`` that need not be the lake's."""
+    return KeyedTable(spark, f"{root}/{SERVING_REPORT}", REPORT, RANGE_KEY.names)
+
+
+def register_live_tables(tables: Iterable[KeyedTable], prefix: str = "") -> None:
+    """Declare views that stay current, such as ``live_ods.ods_trade_order_event``, repeatably."""
+    for table in tables:
+        *_, layer, name = table.path.split("/")
+        database = f"{prefix}live_{layer}"
+        table.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+        create_view(table, f"{database}.{name}")
+
+
 class RealtimeWarehouse(LiveJob):
     """Feeds all six tables from one query, and so from one checkpoint.
 
     The report counts every record of the topic: a replay or correction adds its amount again.
     The jobs in ``corrections`` count each event once instead.
+
+    The serving report lies under ``serving_root``, by default beside the lake tables. With a
+    ``database``, each of its commits is also delivered there.
     """
 
     def __init__(
@@ -117,6 +136,8 @@ class RealtimeWarehouse(LiveJob):
         root: str,
         period: ReportPeriod,
         clock: Callable[[], datetime] = business_now,
+        serving_root: str | None = None,
+        database: ServingDatabase | None = None,
     ) -> None:
         self.period = self.parameters = period
         self.clock = clock
@@ -124,10 +145,11 @@ class RealtimeWarehouse(LiveJob):
         self.refunds = RefundTable(spark, root)
         self.lake_tables = lake_tables(spark, root)
         self.ranges, self.report = self.lake_tables["dws_ranges"], self.lake_tables["ads_report"]
-        self.serving = KeyedTable(spark, f"{root}/{SERVING_REPORT}", REPORT, RANGE_KEY.names)
+        self.serving = serving_table(spark, serving_root or root)
+        self.database = database
         self.sinks = {**self.lake_tables, "serving_report": self.serving}
         self.tables = list(self.sinks.values())
-        self.running_tables = self.report_tables = [self.ranges, self.report, self.serving]
+        self.running_tables = [self.ranges, self.report, self.serving]
 
     def plan(self, source: DataFrame) -> DataFrame:
         events = decode_for_branches(source)
@@ -152,19 +174,27 @@ class RealtimeWarehouse(LiveJob):
             lambda: self.report.upsert(commit_no, stamped),
             lambda: self.serving.upsert(commit_no, stamped),
         )
+        if self.database:
+            self.database.upsert(self.serving.log.read([commit_no]))
+
+    def _clear(self, tables: Sequence[KeyedTable]) -> None:
+        super()._clear(tables)
+        if self.database:
+            self.database.clear(self.period.anchor)
 
     def read(self) -> DataFrame:
         return self.serving.read()
 
     def report_changes(self, after: int = INITIAL_COMMIT) -> DataFrame:
         """Before and after images of the report, for a reader that has seen commit ``after``."""
-        images = changelog_of_revisions(self.report.log.read(), RANGE_KEY.names, "commit_no")
+        revisions = self.report.incoming().drop("row_kind")
+        images = changelog_of_revisions(revisions, RANGE_KEY.names, "commit_no")
         return images.where(F.col("commit_no") > after)
 
     def create_views(self, prefix: str = "realtime_") -> None:
-        """Offer the six tables as they are now to SQL users, such as ``realtime_ods_events``."""
+        """Offer the six tables as temporary views that stay current, such as ``realtime_ods_events``."""
         for name, table in self.sinks.items():
-            table.read().createOrReplaceTempView(prefix + name)
+            create_view(table, prefix + name, temporary=True)
 
     def sink_totals(self) -> DataFrame:
         """Rows, amount and orders of each table, to compare one run with another."""
