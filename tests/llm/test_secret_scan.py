@@ -31,7 +31,7 @@ def finding(seed: int) -> tuple:
 def test_candidates_have_their_exact_places(spark):
     values = ["hunter2!x", "p4ss-w0rd", "QUJDREVGR0hJSktMTU5PUA==", "0123456789abcdef"]
     text = "😀 PASSWORD: '{}' note: nothing db://app:{}@host {}\n{}".format(*values)
-    rows = [doc(1, text), doc(1, text), doc(None, f"{prose(0, 50_000)} key=abcdef", None)]
+    rows = [doc(1, text), doc(1, text), doc(None, f"{prose(0, 50_000)}\x00key=abcdef", None)]
     found = secret_scan.find_candidates(documents(spark, rows))
     assert rows_of(found, "doc_id", "start", "value") == [
         (None, len(rows[2]["text"]) - 6, "abcdef"),

@@ -40,6 +40,7 @@ CANDIDATE = (
     r"|(?<=://[^\s/:]{1,32}:)[^\s/@]{4,128}+(?=@))"
     r"|(?<![\w+/-])[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?"
 )
+_FENCE = "\x00"
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class SecretFilter:
         score = F.lit(1.0)
         if self.forest is not None:
             scored, score = self.forest.transform(scored), vector_to_array("probability")[1]
-        finding = F.col("finding").withField("score", score).withField("is_secret", score >= threshold)
-        return scored.select(F.inline(F.array(finding)))
+        finding = F.col("finding").withField("score", score)
+        return scored.select(F.inline(F.array(finding.withField("is_secret", score >= threshold))))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataFrame:
@@ -78,39 +79,34 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") ->
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Each candidate's ``doc_id``, ``start``, ``value``, ``path``, and text ``before`` and ``after``.
+    """Each candidate's ``doc_id``, ``start``, ``value``, ``path``, ``before`` and ``after``.
 
     ``start`` counts code points from 0, and the neighbourhood ends at the next candidate. Null and
-    empty texts have none, repeated rows give their candidates once, and ``doc_id`` and the column
-    ``path`` may be null. Only the candidates are shuffled.
+    empty texts have none, a NUL character reads as a space, repeated rows give their candidates
+    once, and ``doc_id`` and the column ``path`` may be null. Only the candidates are shuffled.
     """
-    text = whole_text()
-
-    def edges(gap: Column) -> Column:
-        head, tail = F.left(gap, F.lit(CONTEXT)), F.right(gap, F.lit(CONTEXT))
-        return F.struct(F.length(gap).alias("length"), head.alias("head"), tail.alias("tail"))
-
-    found = docs.where(text.rlike(CANDIDATE)).select(
-        document_key(),
-        F.col(path).cast("string").alias("path"),
-        F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("value"),
-        F.transform(F.split(text, CANDIDATE), edges).alias("gaps"),
-    )
-    gaps = [F.slice("gaps", 1 + side, F.size("value")) for side in (0, 1)]
-    between = F.arrays_zip("value", gaps[0].alias("before"), gaps[1].alias("after"))
-    size = F.length("found.value")
-    in_text = Window.partitionBy("key", "path").orderBy("number")
+    # The pattern runs once, and fences each match in. Gaps and candidates then alternate.
+    text = F.replace(whole_text(), F.lit(_FENCE), F.lit(" "))
+    fenced = F.regexp_replace(text, CANDIDATE, f"{_FENCE}$0{_FENCE}")
+    origin = F.col(path).cast("string").alias("path")
+    parts, number, size = F.col("parts"), F.col("number"), F.length("value")
+    odd_numbers = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.size(parts) - 1, F.lit(2)))
+    in_text = Window.partitionBy("key", "path").orderBy(number)
     return (
-        found.select("key", "path", F.posexplode(between).alias("number", "found"))
-        .distinct()
+        docs.select(document_key(), origin, F.split(fenced, _FENCE).alias("parts"))
+        .withColumn("number", F.explode(odd_numbers))
         .select(
-            "key.doc_id",
-            (F.sum(F.col("found.before.length") + size).over(in_text) - size).alias("start"),
-            "found.value",
+            "key",
             "path",
-            F.col("found.before.tail").alias("before"),
-            F.col("found.after.head").alias("after"),
+            number,
+            parts[number].alias("value"),
+            F.length(parts[number - 1]).alias("gap"),
+            F.substring(parts[number - 1], -CONTEXT, CONTEXT).alias("before"),
+            F.substring(parts[number + 1], 1, CONTEXT).alias("after"),
         )
+        .distinct()
+        .withColumn("start", F.sum(F.col("gap") + size).over(in_text) - size)
+        .select("key.doc_id", "start", "value", "path", "before", "after")
     )
 
 
