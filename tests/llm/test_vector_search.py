@@ -20,14 +20,17 @@ def brute_force(vectors: list[tuple], queries: list[tuple], k: int) -> list[tupl
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "spread"), [(2, 3), (24, 100), (3, 2**29)], ids=["ties", "wide", "huge"]
+    ("dimensions", "spread"),
+    [(2, 3), (24, 100), (3, 2**24), (3, 2**29)],
+    ids=["ties", "wide", "limit of doubles", "huge"],
 )
 def test_many_shards_and_blocks_give_the_exact_result(spark, dimensions, spread):
     points = np.random.default_rng(0).integers(-spread, spread, (900, dimensions))
     points[::3] = points[0]
     vectors = list(enumerate(points.tolist()))
     table = spark.createDataFrame(vectors, VECTORS)
-    found = top_inner_products(table, table.where("vec_id % 10 = 0"), 5, shard_rows=350, block_rows=20)
+    queries = table.where("vec_id % 10 = 0")
+    found = top_inner_products(table, queries, 5, shard_rows=350, block_rows=20)
     assert rows_of(found) == brute_force(vectors, vectors[::10], 5)
 
 
@@ -35,7 +38,8 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [2, 3]), (1, [2, 3]), (2, [5]), (3, []), (2**63 - 1, [-1, -1, 4])]
     table = spark.createDataFrame([*usable, (None, [9, 9]), (4, None)], VECTORS)
     table = table.withColumns(dict.fromkeys(["row", "shard", "block", "score"], F.lit("extra")))
-    assert rows_of(top_inner_products(table, table, 5, shard_rows=2)) == brute_force(usable, usable, 5)
+    found = top_inner_products(table, table, 5, shard_rows=2)
+    assert rows_of(found) == brute_force(usable, usable, 5)
 
 
 def test_a_vector_too_long_for_integer_scores_is_left_out(spark):
@@ -49,11 +53,14 @@ def test_a_vector_too_long_for_integer_scores_is_left_out(spark):
 def test_a_tree_skips_most_leaves_and_all_when_the_bound_is_out_of_reach(monkeypatch):
     points = np.random.default_rng(0).integers(-1000, 1000, (8192, 3))
     tree, visit, leaves = KdTree.build(np.arange(8192), points), KdTree.visit, []
-    monkeypatch.setattr(KdTree, "visit", lambda *at: (leaves.append(leaf) or leaf for leaf in visit(*at)))
+    monkeypatch.setattr(
+        KdTree, "visit", lambda *at: (leaves.append(leaf) or leaf for leaf in visit(*at))
+    )
 
     def visited(score_to_beat: int) -> int:
         leaves.clear()
-        Neighbours(np.array([0]), points[:1], 5, np.array([score_to_beat]), np.array([0])).search(tree)
+        own_id = np.array([0])
+        Neighbours(own_id, points[:1], 5, np.array([score_to_beat]), own_id).search(tree)
         return len(leaves)
 
     assert 0 < visited(-(10**9)) < 128 / 10

@@ -12,6 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from tradehouse.operators.ranking import top_n
 
 #: Vectors shorter than the root of this have inner products and distances that fit 64 bits.
 MAX_SQUARED_LENGTH = 2.0**60
+#: Below this they are exact as doubles too, which numpy multiplies many times faster.
+EXACT_AS_DOUBLES = 2**50
 LEAF_SIZE = 64
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
@@ -52,9 +55,10 @@ class KdTree:
         """An upper bound on each query's scores, from the best corner and the nearest point."""
         by_corner = np.maximum(queries * self.low, queries * self.high).sum(axis=1, dtype=float)
         distances = _squared_lengths(queries - np.clip(queries, self.low, self.high))
-        by_distance = (_squared_lengths(queries) + self.max_squared_length - distances) // 2
+        lengths = _squared_lengths(queries)
+        by_distance = (lengths + self.max_squared_length - distances).astype(np.int64) // 2
         # The corner's sum is exact only while its terms are small.
-        is_exact = np.maximum(_squared_lengths(queries), self.max_squared_length) < 2**40
+        is_exact = np.maximum(lengths, self.max_squared_length) < 2**40
         return np.minimum(by_distance, np.where(is_exact, by_corner, 2.0**62).astype(np.int64))
 
     def visit(self, best: "Neighbours") -> Iterator[tuple["KdTree", np.ndarray]]:
@@ -83,7 +87,7 @@ class Neighbours:
         self.scores, self.ids = np.tile(scores[:, None], k), np.tile(ids[:, None], k)
         self.is_found = np.zeros(self.ids.shape, bool)
 
-    def would_admit(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray | int) -> np.ndarray:
+    def would_admit(self, rows: np.ndarray, scores: np.ndarray, ids: ArrayLike) -> np.ndarray:
         """Whether each match beats the k-th best of its query, where ties go to the smaller id."""
         kth_score, kth_id = self.scores[rows, -1:], self.ids[rows, -1:]
         return (scores > kth_score) | (scores == kth_score) & (ids < kth_id)
@@ -91,7 +95,7 @@ class Neighbours:
     def search(self, tree: KdTree) -> None:
         """Take in the tree's points, except those with a query's own id."""
         for leaf, rows in tree.visit(self):
-            scores = self.queries[rows] @ leaf.points.T
+            scores = (self.queries[rows] @ leaf.points.T).astype(np.int64)
             admitted = self.would_admit(rows, scores, leaf.ids)
             admitted &= self.own_ids[rows, None] != leaf.ids
             gains = admitted.any(axis=1)
@@ -140,7 +144,7 @@ def top_inner_products(
         return top_n(matches, ["query_row"], [F.desc("score"), "vec_id"], k, "rank")
 
     def with_each(rows: DataFrame, name: str, first: Column, end: int, step: int = 1) -> DataFrame:
-        numbers = F.sequence(first.cast("long"), F.lit(end - 1).cast("long"), F.lit(step).cast("long"))
+        numbers = F.sequence(*(F.lit(value).cast("long") for value in (first, end - 1, step)))
         return rows.where(first < end).withColumn(name, F.explode(numbers))
 
     unbounded = {"kth_score": F.lit(None).cast("long"), "kth_id": F.lit(None).cast("long")}
@@ -170,6 +174,8 @@ def _search_shard(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
     sizes = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(sizes), sizes.max(initial=1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = lists.flatten()
+    if _squared_lengths(matrix).max() < EXACT_AS_DOUBLES:
+        matrix = matrix.astype(float)
 
     own_ids = queries["vec_id"].to_numpy()
     to_beat = queries["kth_score"].fill_null(_LOWEST), queries["kth_id"].fill_null(_HIGHEST)
