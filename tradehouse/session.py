@@ -69,14 +69,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
 
     They are written as a table, in no particular order, so that Spark knows their true size.
     ``checkpoint()`` keeps the old estimate, which a loop of joins squares in every iteration.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
