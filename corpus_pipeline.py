@@ -6,7 +6,6 @@ and sources pass, and an empty table stays empty. The operators' own docstrings
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradehouse.llm.bpe import encode_documents
 from tradehouse.llm.jaccard_join import jaccard_join
@@ -40,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row its ``doc_id``, its token ``ids``, and digests of them and of their decoding."""
-    return encode_documents(docs, read_tokenizer(), decode=True).select("doc_id", *token_digests(), "ids")
+    encoded = encode_documents(docs, read_tokenizer(), decode=True)
+    return encoded.select("doc_id", *token_digests(), "ids")
 
 
 STAGES = [
