@@ -132,7 +132,8 @@ class Baskets:
         return (
             left.join(right, ["order_id", "salt"])
             .where(shared[0] == F.col("order_id"))
-            .select("class", "other_class", F.size(shared).cast("long").alias("shared_orders"))
+            .withColumn("shared_orders", F.size(shared).cast("long"))
+            .drop("order_id", "salt", "ids", "other_ids")
         )
 
     def _listed_pairs(self) -> DataFrame:
