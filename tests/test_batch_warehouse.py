@@ -135,6 +135,24 @@ def test_a_load_that_stops_after_moving_events_can_be_repeated(
     assert contents(before_load) == after_load
 
 
+def test_a_later_load_finds_a_moved_event_without_listing_other_days(
+    spark, before_load, load, monkeypatch
+):
+    nightly.apply_load(before_load, load, LOAD_DATE)
+    next_day, scan, listed = LOAD_DATE + timedelta(1), Table._scan, set()
+
+    def recorded_scan(table, folders):
+        listed.update(Path(folder).name for folder in folders if table == before_load.events)
+        return scan(table, folders)
+
+    moved_again = frame(spark, [MOVED | {"dt": LOAD_DATE, "load_date": next_day}], EVENT_LOAD)
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_scan", recorded_scan)
+        nightly.apply_load(before_load, moved_again, next_day)
+    assert listed == {f"dt={MOVED['dt']}", f"dt={ANCHOR}"}
+    assert rows_of(before_load.events.read().where("order_id = 2"), "dt") == [(LOAD_DATE,)]
+
+
 def test_an_extract_that_has_not_arrived_can_still_be_applied_later(before_load, load):
     with pytest.raises(ValueError, match="has not arrived"):
         nightly.apply_load(before_load, load.limit(0), LOAD_DATE)

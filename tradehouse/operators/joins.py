@@ -1,10 +1,11 @@
 """Joins that hold up against very large tables and hot keys."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_KEY_SPANS = 32
@@ -33,11 +34,21 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     The ranges in which the first key's wanted values lie are pushed into the scan. Ids grow over
     time, so that skips most of history even if a few of them are old. ``wanted`` is read thrice.
     """
-    spans = [F.col(keys[0]).between(*map(F.lit, span)) for span in _key_spans(wanted, keys[0])]
-    pruned = rows.where(reduce(operator.or_, spans, F.lit(False)))
+    pruned = rows.where(range_filter(wanted, keys[0])(keys[0], keys[0]))
     return join_skewed(pruned, wanted.select(*keys).distinct(), *keys, how="left_semi")
 
 
+def range_filter(wanted: DataFrame, key: str) -> Callable[[str, str], Column]:
+    """A test of whether the range between two columns may hold a ``key`` of ``wanted``."""
+    spans = _key_spans(wanted, key)
+
+    def may_hold(low: str, high: str) -> Column:
+        overlaps = ((F.col(high) >= first) & (F.col(low) <= last) for first, last in spans)
+        return reduce(operator.or_, overlaps, F.lit(False))
+
+    return may_hold
+
+
 def _key_spans(wanted: DataFrame, key: str) -> list[tuple]:
     """At most ``MAX_KEY_SPANS`` closed ranges that hold every value, parted at the widest gaps."""
     ends = F.min(key), F.max(key)

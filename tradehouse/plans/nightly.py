@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tradehouse.functions.trade import is_refunded
 from tradehouse.operators import facts, summaries
 from tradehouse.operators.columns import conform, require_not_null
-from tradehouse.operators.joins import rows_with_keys
+from tradehouse.operators.joins import range_filter
 from tradehouse.plans.batch_warehouse import BatchWarehouse
-from tradehouse.schemas import EVENT, FLAG, schema
+from tradehouse.schemas import DAY, EVENT, FLAG, LONG, schema
 from tradehouse.session import run_together
 from tradehouse.sources import filesystem
-from tradehouse.sources.commits import day_commit
+from tradehouse.sources.commits import INITIAL_COMMIT, AppendTable, day_commit
 from tradehouse.sources.tables import Table
 
 
@@ -24,11 +24,15 @@ def apply_load(warehouse: BatchWarehouse, loads: DataFrame, load_date: date) ->
     The merged days are staged before any table changes. A run that stops part-way is finished
     by repeating it, even if the stored events no longer show which days the load touched. Each
     night's staged days take the place of the last night's.
+
+    An index of each day's ranges of ids tells where loaded events may be stored. The first night
+    after a full refresh builds it, and later ones do not even list the rest of history.
     """
     spark, commit_no = warehouse.spark, day_commit(load_date)
     # Inside the event table's folder, hidden from its readers, so a full refresh discards it.
     journal = f"{warehouse.events.path}/_loads"
-    staged_days = Table(spark, f"{journal}/days", schema(EVENT, replaced=FLAG))
+    staged_days = Table(spark, f"{journal}/days", schema(EVENT, replaced=FLAG, loaded=FLAG))
+    index = AppendTable(spark, f"{journal}/id_ranges", schema(dt=DAY, low=LONG, high=LONG))
     staged = filesystem.list_numbers(spark, f"{journal}/staged")
     applied = filesystem.list_numbers(spark, f"{journal}/applied")
     if staged and staged[-1] > commit_no:
@@ -42,24 +46,39 @@ def apply_load(warehouse: BatchWarehouse, loads: DataFrame, load_date: date) ->
         load = loads.where(F.col("load_date") == load_date)
         if load.isEmpty():
             raise ValueError(f"The extract of {load_date} has not arrived")
-        staged_days.replace(_merge_touched_days(warehouse.events, load))
+        incoming = require_not_null(conform(load, EVENT), ["event_id", "dt"])
+        if not index.has(INITIAL_COMMIT):
+            index.append(INITIAL_COMMIT, _id_ranges(warehouse.events.read()))
+        staged_days.replace(_merge_touched_days(warehouse.events, incoming, index.read()))
         filesystem.write_marker(spark, f"{journal}/staged", commit_no)
-    _rewrite_days(warehouse, staged_days.read())
+    merged = staged_days.read()
+    run_together(
+        spark,
+        lambda: _rewrite_days(warehouse, merged),
+        lambda: index.append(commit_no, _id_ranges(merged.where("loaded"))),
+    )
     warehouse.build_report(anchor=load_date - timedelta(days=1))
     filesystem.write_marker(spark, f"{journal}/applied", commit_no)
 
 
-def _merge_touched_days(events: Table, load: DataFrame) -> DataFrame:
-    """All rows of the touched days, old and loaded, with the outdated ones marked ``replaced``."""
-    incoming = require_not_null(conform(load, EVENT), ["event_id", "dt"])
+def _id_ranges(events: DataFrame) -> DataFrame:
+    return events.groupBy("dt").agg(F.min("event_id").alias("low"), F.max("event_id").alias("high"))
+
+
+def _merge_touched_days(events: Table, incoming: DataFrame, id_ranges: DataFrame) -> DataFrame:
+    """All rows of the touched days, old and ``loaded``, with the outdated ones ``replaced``."""
+    may_hold = range_filter(incoming, "event_id")
+    suspects = id_ranges.where(may_hold("low", "high")).select("dt").distinct().collect()
+    nearby = events.read_days(row.dt for row in suspects).where(may_hold("event_id", "event_id"))
     loaded_ids = incoming.select("event_id", F.lit(True).alias("replaced")).distinct()
-    days_left = rows_with_keys(events.read(), incoming, "event_id").select("dt")
+    days_left = nearby.join(loaded_ids, "event_id", "left_semi").select("dt")
     touched = days_left.union(incoming.select("dt")).distinct().collect()
+    loaded = incoming.distinct().withColumn("loaded", F.lit(True))
     return (
         events.read_days(row.dt for row in touched)
         .join(loaded_ids, "event_id", "left")
-        .unionByName(incoming.distinct(), allowMissingColumns=True)
-        .fillna({"replaced": False})
+        .unionByName(loaded, allowMissingColumns=True)
+        .fillna(False)
     )
 
 
