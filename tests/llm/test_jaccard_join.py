@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, doc, documents, prose, words_of
 from tests.support import rows_of
@@ -15,18 +16,21 @@ from tradehouse.llm.jaccard_join import jaccard_join
 from tradehouse.llm.partenum import CELLS, PartEnum
 
 
-def brute_force(texts: list[str], width: int, percent: int) -> list[tuple]:
+def brute_force(texts: list[str], width: int, percent: int) -> tuple[list[tuple], list[tuple]]:
+    """Each text's set size and component, and the links between texts of different sets."""
+
     def shingles(text: str) -> set:
         words = words_of(ascii_lower(text))
         starts = range(max(len(words) - width + 1, bool(words)))
         return {tuple(words[start : start + width]) for start in starts}
 
-    sets, component = [*map(shingles, texts)], np.arange(len(texts))
+    sets, component, links = [*map(shingles, texts)], np.arange(len(texts)), []
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if a and 100 * len(a & b) >= percent * len(a | b):
             low, high = sorted(component[[one, other]])
             component[component == high] = low
-    return [(n, len(found), component[n]) for n, found in enumerate(sets)]
+            links += [(one, other, len(a & b) / len(a | b))] * (a != b)
+    return [(n, len(found), component[n]) for n, found in enumerate(sets)], links
 
 
 def borderline_texts() -> list[str]:
@@ -53,26 +57,39 @@ def test_groups_equal_those_of_brute_force(spark, width, percent, tile_shingles)
     texts = borderline_texts()
     docs = documents(spark, [doc(n, text) for n, text in enumerate(texts)])
     found = jaccard_join(docs, width, percent, tile_shingles)
-    expected = brute_force(texts, width, percent)
-    assert rows_of(found.documents, "doc_id", "n_shingles", "component_id") == expected
-    assert found.links.where(f"100 * similarity < {percent} - 1e-9").isEmpty()
+    groups, links = brute_force(texts, width, percent)
+    rows = found.documents.orderBy("doc_id").collect()
+    assert [(row.doc_id, row.n_shingles, row.component_id) for row in rows] == groups
+    between_nodes = {(*sorted([rows[a].node, rows[b].node]), share) for a, b, share in links}
+    assert sorted(map(tuple, found.links().collect())) == sorted(between_nodes)
 
 
 @pytest.mark.parametrize("percent", [30, 80, 95])
-def test_similar_sets_always_reach_the_agreement_needed(percent):
-    scheme, random_numbers = PartEnum(percent), np.random.default_rng(percent)
+def test_similar_sets_always_reach_the_agreement_needed(spark, percent):
+    scheme, random_numbers, signed = PartEnum(percent), np.random.default_rng(percent), []
     for common in [*range(1, 200), 999, 5000] * 5:
         different = common * (100 - percent) // percent
         features = random_numbers.integers(0, 2**64, common + different, np.uint64)
         cut = random_numbers.integers(different + 1)
         sets = [features[: common + cut], features[cut:]]
         entries = scheme.entries(np.concatenate(sets), bounds_of([*map(len, sets)]), np.arange(2))
+        meeting = np.searchsorted(scheme.band_tops, min(map(len, sets)))
         for tag in range(2 * bool(different)):
-            own, other = entries[entries["tag"] == tag], entries[entries["tag"] != tag]
-            own = own[own["band"] == np.searchsorted(scheme.band_tops, min(map(len, sets)))]
-            matches = np.bincount(scheme.partition_of(own[np.isin(own["signature"], other["signature"])]))
-            agreement = (matches > 0).sum() + (matches == CELLS).sum()
-            assert agreement >= scheme.agreement_needed(own)[0] > 0
+            own, other = (entries["signature"][entries["tag"] == side] for side in (tag, 1 - tag))
+            of_set = {"case": len(signed), "size": len(sets[tag]), "meeting": meeting}
+            columns = {name: np.full(len(own), value) for name, value in of_set.items()}
+            signed.append(pa.table(columns | {"signature": own, "is_match": np.isin(own, other)}))
+    matches = F.col("matches")
+    agreements = (
+        spark.createDataFrame(pa.concat_tables(signed).combine_chunks())
+        .withColumns(scheme.describe(F.col("signature"), F.col("size")))
+        .where("band = meeting")
+        .groupBy("case", "needed", "part")
+        .agg(F.count_if("is_match").alias("matches"))
+        .groupBy("case", "needed")
+        .agg((F.count_if(matches > 0) + F.count_if(matches == CELLS)).alias("agreement"))
+    )
+    assert agreements.where("agreement >= needed AND needed > 0").count() == len(signed)
 
 
 def test_words_that_differ_in_any_byte_or_in_length_hash_differently():
@@ -83,7 +100,8 @@ def test_words_that_differ_in_any_byte_or_in_length_hash_differently():
 
 
 def test_odd_rows_and_one_document_of_each_group(spark):
-    copies = [doc(None, prose("copy", 60)), doc(9, prose("copy", 61)), doc(8, prose("copy", 61).upper())]
+    copied = prose("copy", 61)
+    copies = [doc(None, prose("copy", 60)), doc(9, copied), doc(8, copied.upper())]
     docs = documents(spark, [*ODD_ROWS, *copies, doc(5, prose("long", 59_000))])
     found = jaccard_join(docs)
     components = Counter(rows_of(found.documents, "doc_id", "component_id"))

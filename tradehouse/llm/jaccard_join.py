@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets become one *node*, so copies cost nothing further.
 2. Each node emits its PartEnum signatures, and those that no other node has are discarded.
 3. A node gives up its most frequent signatures, as far as it provably loses no partner by that.
-4. Nodes that still share a signature form a candidate group, which ``link_groups`` verifies.
+4. Nodes that still share a signature form a candidate group, in which ``linking`` verifies pairs.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ from tradehouse.llm.batches import (
     to_binary,
     to_lists,
 )
-from tradehouse.llm.linking import link_groups
+from tradehouse.llm.linking import CandidateGroups
 from tradehouse.llm.partenum import CELLS, ENTRY, PartEnum
 from tradehouse.llm.steps import schema_of, store
 from tradehouse.llm.text import document_key, whole_text
@@ -44,12 +44,17 @@ class NearDuplicates:
 
     ``documents`` has, for every input row, ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id reachable by links), ``node`` (equal for equal sets), ``key`` and ``is_first``.
-    ``links`` has verified pairs of nodes (``node``, ``other``, ``similarity``), enough to connect
-    each group. Further links inside a group are not listed, as they can be quadratic in number.
     """
 
     documents: DataFrame
-    links: DataFrame
+    candidates: CandidateGroups
+
+    def links(self) -> DataFrame:
+        """Every similar pair of different sets once, as ``node``, ``other`` and ``similarity``.
+
+        The groups needed only some of them. All can be as many as the square of a group's size.
+        """
+        return self.candidates.all_links()
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """Of the joined ``docs``, the one row with the smallest ``doc_id`` in each group."""
@@ -81,8 +86,9 @@ def jaccard_join(
         texts.mapInArrow(partial(_describe, width, False), schema_of(texts, ["key"], described))
     )
     shards = (documents.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
-    shared = store(_shared_signatures(texts.select("text"), width, PartEnum(percent), shards))
-    members = store(_candidate_groups(store(_rarest_signatures(shared))))
+    scheme = PartEnum(percent)
+    shared = store(_shared_signatures(texts.select("text"), width, scheme, shards))
+    members = store(_candidate_groups(store(_rarest_signatures(shared, documents, scheme))))
 
     samples = (
         join_skewed(documents, members.select("tag").distinct(), "tag", how="left_semi")
@@ -91,15 +97,15 @@ def jaccard_join(
     )
     sets = store(
         texts.join(samples, "key", "left_semi")
+        .dropDuplicates(["key"])
         .mapInArrow(
             partial(_describe, width, True),
             schema_of(texts, ["key"], f"{described}, shingles array<long>"),
         )
         .drop("key")
-        .dropDuplicates(["node"])
     )
-    links, roots = link_groups(members, sets, percent, tile_shingles)
-    return NearDuplicates(_name_components(documents, roots), links)
+    candidates = CandidateGroups(members, sets, percent, tile_shingles)
+    return NearDuplicates(_name_components(documents, candidates.roots()), candidates)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -151,12 +157,12 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, shards: i
             entries = scheme.entries(np.concatenate([*sets.values()]), bounds, _tags_of([*sets]))
             order = np.argsort(entries["signature"])
             is_shared, is_first = np.empty((2, len(entries)), bool)
-            is_shared[order] = _has_several_holders(entries[order])
+            is_shared[order] = _has_several_holders(entries.take(order))
             is_first[order] = run_starts(entries["signature"][order])
             shard = (entries["signature"] ^ np.where(is_first, 0, entries["tag"])) % shards
             block = (2 * shard + is_shared).astype(np.min_scalar_type(2 * shards))
             numbers, sizes = np.unique(block, return_counts=True)
-            packed = to_binary(entries[np.argsort(block, kind="stable")], bounds_of(sizes))
+            packed = to_binary(entries.take(np.argsort(block, kind="stable")), bounds_of(sizes))
             yield pa.record_batch(
                 {"shard": numbers.astype(np.int32) // 2, "known": numbers % 2 > 0, "block": packed}
             )
@@ -169,19 +175,16 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, shards: i
             flags.append(np.repeat(batch["known"].to_numpy(zero_copy_only=False), np.diff(bounds)))
         entries, known = np.concatenate(blocks), np.concatenate(flags)
         order = np.argsort(entries["signature"])
-        entries = entries[order]
+        entries = entries.take(order)
         entries = entries[known[order] | _has_several_holders(entries)]
         entries = entries[np.lexsort((entries["signature"], entries["tag"]))]
         entries = entries[run_starts(entries["signature"]) | run_starts(entries["tag"])]
-        yield pa.record_batch(
-            {name: entries[name].copy() for name in ("signature", "tag", "band")}
-            | {"part": scheme.partition_of(entries), "needed": scheme.agreement_needed(entries)}
-        )
+        yield pa.record_batch({name: entries[name].copy() for name in ENTRY.names})
 
     return (
         texts.mapInArrow(deal, "shard int, known boolean, block binary")
         .repartitionById(shards, "shard")
-        .mapInArrow(sift, "signature long, tag long, band byte, part long, needed long")
+        .mapInArrow(sift, "signature long, tag long")
     )
 
 
@@ -194,7 +197,7 @@ def _has_several_holders(entries: np.ndarray) -> np.ndarray:
     return is_mixed[run]
 
 
-def _rarest_signatures(shared: DataFrame) -> DataFrame:
+def _rarest_signatures(shared: DataFrame, documents: DataFrame, scheme: PartEnum) -> DataFrame:
     """The signatures that can be the rarest that a node has in common with a partner.
 
     All their other matches are then more frequent, and together they must reach the agreement
@@ -202,12 +205,15 @@ def _rarest_signatures(shared: DataFrame) -> DataFrame:
     that is mostly unlike any other. ``centrality`` grows with the share of its shared signatures.
     """
     holders = shared.groupBy("signature").agg(F.count("*").alias("holders"))
+    sizes = documents.groupBy("tag").agg(F.max("n_shingles").alias("size"))
     commonest_first = [F.desc("holders"), "signature"]
     in_set = Window.partitionBy("tag", "band")
     in_partition = Window.partitionBy("tag", "band", "part").orderBy(*commonest_first)
     return (
         join_skewed(shared, holders, "signature")
         .repartition("tag")
+        .join(sizes, "tag")
+        .withColumns(scheme.describe(F.col("signature"), F.col("size")))
         .withColumn("points", F.row_number().over(in_partition).isin(1, CELLS).cast("int"))
         .withColumn("agreement", F.sum("points").over(in_set.orderBy(*commonest_first)))
         .where("agreement >= needed")

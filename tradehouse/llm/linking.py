@@ -7,6 +7,7 @@ largest component are compared with all the others.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +25,47 @@ SET_OVERHEAD = 250
 SAMPLE_ONE_IN = 32
 
 
-def link_groups(
-    members: DataFrame, sets: DataFrame, percent: int, tile_shingles: int
-) -> tuple[DataFrame, DataFrame]:
-    """Verified links, and the ``root`` of each linked ``node``.
+@dataclass(frozen=True)
+class CandidateGroups:
+    """Overlapping groups of sets, such that any two similar sets share a group.
 
     ``members`` puts a ``tag`` into the groups of one ``leader`` or more, each with a
     ``preference``. ``sets`` has the ``node``, ``n_shingles`` and ``shingles`` behind each tag.
     """
-    links = store(_verify(_first_tiles(members, sets, tile_shingles), sets, percent))
-    roots = connected_components(links.select("node", "other"))
-    rooted = (
-        sets.select("tag", "node", "n_shingles")
-        .join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    unsettled = store(_in_divided_groups(join_skewed(members.drop("preference"), rooted, "tag")))
-    if unsettled.isEmpty():
-        return links, roots
-    hopeful = store(_with_enough_in_common(unsettled, sets, percent))
-    further = store(_verify(_remaining_tiles(hopeful, tile_shingles), sets, percent))
-    if further.isEmpty():
-        return links, roots
-    return links.union(further), connected_components(roots.union(further.select("node", "other")))
-
-
-def spanning_links(
-    sets: pa.ListArray, labels: np.ndarray, percent: int
+
+    members: DataFrame
+    sets: DataFrame
+    percent: int
+    tile_shingles: int
+
+    def roots(self) -> DataFrame:
+        """Each linked ``node``, with the ``root`` of its component."""
+        sets, percent, room = self.sets, self.percent, self.tile_shingles
+        links = store(_verify(_first_tiles(self.members, sets, room), sets, percent))
+        roots = connected_components(links.select("node", "other"))
+        rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        further = self._links_between(rooted, spanning=True).select("node", "other")
+        return roots if further.isEmpty() else connected_components(roots.union(further))
+
+    def all_links(self) -> DataFrame:
+        """Every similar pair, with the lesser as ``node`` and the greater as ``other``."""
+        return self._links_between(self.sets.withColumn("root", F.col("node")), spanning=False)
+
+    def _links_between(self, rooted: DataFrame, spanning: bool) -> DataFrame:
+        placed = join_skewed(self.members.drop("preference"), rooted.drop("shingles"), "tag")
+        unsettled = store(_in_divided_groups(placed))
+        hopeful = store(_with_enough_in_common(unsettled, self.sets, self.percent))
+        tiles = _remaining_tiles(hopeful, self.tile_shingles)
+        return store(_verify(tiles, self.sets, self.percent, spanning))
+
+
+def similar_pairs(
+    sets: pa.ListArray, labels: np.ndarray, percent: int, spanning: bool
 ) -> Iterator[tuple[int, int, float]]:
-    """Pairs of similar sets with their similarity, each of which unites two different labels."""
+    """Pairs of similar sets with different labels, and their similarity.
+
+    If ``spanning``, each pair unites its two labels, so there are fewer pairs than sets.
+    """
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     _, features, holders = np.unique(
         sets.flatten().to_numpy(), return_inverse=True, return_counts=True
@@ -79,11 +92,12 @@ def spanning_links(
         similar = is_enough(overlaps, one, others)
         for other, overlap in zip(others[similar], overlaps[similar], strict=True):
             if labels[other] != labels[one]:
-                labels[labels == labels[other]] = labels[one]
                 yield one, other, overlap / (sizes[one] + sizes[other] - overlap)
+                if spanning:
+                    labels[labels == labels[other]] = labels[one]
 
 
-def _verify(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(placed: DataFrame, sets: DataFrame, percent: int, spanning: bool = True) -> DataFrame:
     """Bring each node's set to its ``tiles``, and link the different ``root`` values in each."""
     schema = pa.schema({"node": pa.binary(), "other": pa.binary(), "similarity": pa.float64()})
 
@@ -93,7 +107,7 @@ def _verify(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         labels = rows["root"].dictionary_encode().indices.to_numpy()
         links = [
             {"node": nodes[one], "other": nodes[other], "similarity": similarity}
-            for one, other, similarity in spanning_links(rows["shingles"], labels, percent)
+            for one, other, similarity in similar_pairs(rows["shingles"], labels, percent, spanning)
         ]
         return pa.Table.from_pylist(links, schema)
 

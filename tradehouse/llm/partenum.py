@@ -9,17 +9,25 @@ subset that leaves out the differing feature is the same for both sets.
 """
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tradehouse.llm.batches import bounds_of, scramble, spans
 
 CELLS = 3
 
 #: One signature of the set that ``tag`` stands for.
-ENTRY = np.dtype([("signature", "<i8"), ("tag", "<i8"), ("size", "<i4"), ("band", "i1")])
+ENTRY = np.dtype([("signature", "<i8"), ("tag", "<i8")])
+
+_BAND_SHIFT = 57
 
 
 class PartEnum:
-    """The signature scheme for a Jaccard similarity of ``percent`` or more."""
+    """The signature scheme for a Jaccard similarity of ``percent`` or more.
+
+    A signature says where it is from: its top bits are the band, and its remainder by the band's
+    number of partitions is the partition.
+    """
 
     def __init__(self, percent: int):
         if not 0 < percent <= 100:
@@ -40,7 +48,7 @@ class PartEnum:
         lowest = np.searchsorted(self.band_tops, -(-sizes * self.percent // 100))
         sets = np.repeat(np.arange(len(sizes)), own - lowest + 1)
         bands = spans(lowest, own - lowest + 1)
-        can_differ = self._distance_in(bands, sizes[sets]) > 0
+        can_differ = self._max_distance(np.minimum(sizes[sets], self.band_tops[bands])) > 0
         sets, bands = sets[can_differ], bands[can_differ]
 
         sizes, partitions = sizes[sets], self.partitions[bands]
@@ -54,29 +62,27 @@ class PartEnum:
 
         owner = np.repeat(np.arange(len(sets)), CELLS * partitions)
         subset = np.arange(len(owner)) - cell_bounds[owner]
-        salt = scramble((subset + (bands[owner] << 40)).view(np.uint64))
-        hashes = (scramble(subset_sums + salt) >> 2).view(np.int64)
+        band, partitions = bands[owner] << _BAND_SHIFT, partitions[owner]
+        hashes = scramble(subset_sums + scramble((band + subset).view(np.uint64)))
+        # Hashes stay clear of the band's ends, so that setting the remainder cannot leave it.
+        hashes = band + 2**32 + (hashes >> 65 - _BAND_SHIFT).view(np.int64)
         entries = np.empty(len(owner), ENTRY)
-        entries["signature"] = hashes - hashes % partitions[owner] + subset // CELLS
-        entries["tag"], entries["size"] = tags[sets][owner], sizes[owner]
-        entries["band"] = bands[owner]
+        entries["signature"] = hashes - hashes % partitions + subset // CELLS
+        entries["tag"] = tags[sets][owner]
         return entries
 
-    def partition_of(self, entries: np.ndarray) -> np.ndarray:
-        """The partition that each signature was taken from, which is kept as its remainder."""
-        return entries["signature"] % self.partitions[entries["band"]]
+    def describe(self, signature: Column, size: Column) -> dict[str, Column]:
+        """A signature's ``band`` and ``part``, and the agreement ``needed`` by a set of ``size``.
 
-    def agreement_needed(self, entries: np.ndarray) -> np.ndarray:
-        """The agreement that each entry's set has with any partner in that band, at least.
-
-        A partition differs in two features or more if none of its signatures match, and in one or
-        more unless all do. So it is worth one point for its first match and one for its last.
+        The set has at least that agreement with any partner in the band. A partition differs in two
+        features or more if none of its signatures match, and in one or more unless all do. So it
+        is worth one point for its first match and one for its last.
         """
-        bands = entries["band"]
-        return 2 * self.partitions[bands] - self._distance_in(bands, entries["size"])
-
-    def _distance_in(self, bands: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return self._max_distance(np.minimum(sizes, self.band_tops[bands]))
+        band = F.shiftright(signature, _BAND_SHIFT).cast("int")
+        partitions, top = (F.lit(of.tolist())[band] for of in (self.partitions, self.band_tops))
+        distance = F.floor(F.least(size, top) * (100 - self.percent) / self.percent)
+        needed = 2 * partitions.cast("long") - distance
+        return {"band": band, "part": signature % partitions, "needed": needed}
 
     def _max_distance(self, smaller_size: np.ndarray) -> np.ndarray:
         return smaller_size * (100 - self.percent) // self.percent
