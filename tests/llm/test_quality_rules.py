@@ -8,7 +8,6 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, doc, documents, prose, words_of
 from tests.support import physical_plan, rows_of
 from tradehouse.llm.quality_rules import BetaPrior, judge_documents, measure
-from tradehouse.llm.text import whole_text
 
 
 def site(host: str | None, good: int, bad: int) -> list[dict]:
@@ -21,7 +20,8 @@ def test_a_large_bad_host_is_rejected_and_a_small_one_gets_the_benefit_of_the_do
     sites += [site("www.SPAM.example", 4, 100), site("spam.example", 4, 100)]
     sites += [site("small.example", 1, 2), site(None, 2, 50)]
     verdicts = judge_documents(documents(spark, sum(sites, [])))
-    assert rows_of(verdicts.hosts.where("rejected"), "domain", "documents") == [("spam.example", 208)]
+    rejected = verdicts.hosts.where("rejected")
+    assert rows_of(rejected, "domain", "documents") == [("spam.example", 208)]
     kept = Counter(domain for (domain,) in rows_of(verdicts.documents.where("kept"), "domain"))
     assert kept == {"small.example": 1, None: 2} | {f"good{n}.example": 20 for n in range(20)}
     small = verdicts.hosts.where("domain = 'small.example'").first()
@@ -52,7 +52,13 @@ def test_odd_rows_are_all_returned_with_their_columns(spark):
     assert verdicts.kept().exceptAll(docs).isEmpty()
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    # Among this many different windows, some twenty pairs share their 32 bits of hash.
+    text = " ".join(map(str, [*range(400_000), 7, 8, 9]))
+    assert measure(documents(spark, [doc(1, text)])).first().measures.n_repeat_words == 6
+
+
 def test_a_text_is_split_once_and_without_python(spark):
-    plan = physical_plan(documents(spark, ODD_ROWS).select(measure(whole_text()).alias("counts")))
+    plan = physical_plan(measure(documents(spark, ODD_ROWS)))
     assert plan.count(r"regexp_extract_all(coalesce(text") == 2
     assert "Python" not in plan

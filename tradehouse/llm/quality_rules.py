@@ -88,26 +88,30 @@ def domain_of(origin: Column) -> Column:
     return F.nullif(F.regexp_replace(F.lower(host), r"^www\.", ""), F.lit(""))
 
 
-def measure(text: Column) -> Column:
-    """A struct of the counts that the rules read.
+def measure(docs: DataFrame, **carried: Column) -> DataFrame:
+    """The ``carried`` columns, and the struct ``measures`` with the counts that the rules read.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words inside any run of three words that the text holds more than once.
     """
-
-    def counts(all_words: Column, lines: Column) -> Column:
-        named = {
-            "n_words": F.size(all_words),
-            "word_chars": F.length(F.concat_ws("", all_words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(all_words),
-            "n_lines": F.size(lines),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
-
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words(text), lambda found: let(filled_lines, lambda lines: counts(found, lines)))
+    text, all_words, lines = whole_text(), F.col("words"), F.col("lines")
+    split = docs.select(
+        *(column.alias(name) for name, column in carried.items()),
+        words(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
+    )
+    counts = {
+        "n_words": F.size(all_words),
+        "word_chars": F.length(F.concat_ws("", all_words)),
+        "n_symbols": F.col("n_symbols"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeated_words(all_words, _suspect_starts(F.col("marks"))),
+        "n_lines": F.size(lines),
+    }
+    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    marked = split.withColumn("marks", _window_marks(all_words))
+    return marked.select(*carried, measures.alias("measures"))
 
 
 def judge_documents(
@@ -123,13 +127,8 @@ def judge_documents(
     text decides. Repeated rows are counted and returned as often as they occur, ``doc_id`` may be
     anything, a host exactly at the limit stays, and an empty table gives empty results.
     """
-    measured = store(
-        docs.select(
-            F.struct(carry).alias("document"),
-            domain_of(F.col(origin).cast("string")).alias("domain"),
-            measure(whole_text()).alias("measures"),
-        )
-    )
+    domain = domain_of(F.col(origin).cast("string"))
+    measured = store(measure(docs, document=F.struct(carry), domain=domain), compression="zstd")
     hosts = store(_judge_hosts(measured, rules))
     failed = rules.failures()
     base_failed = failed["short"] | failed["repetitive"]
@@ -142,11 +141,33 @@ def judge_documents(
     return Verdicts(documents, hosts)
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """Sorting brings equal windows together, so that a long text costs n log n."""
+def _window_marks(all_words: Column) -> Column:
+    """A sorted number for each window: its hash in the upper 32 bits, its start in the lower."""
+
+    def mark(last_word: Column, start: Column) -> Column:
+        earlier = (all_words[start + step] for step in range(REPEAT_WIDTH - 1))
+        return F.shiftleft(F.xxhash64(*earlier, last_word), 32) + start
+
+    return F.sort_array(F.transform(F.slice(all_words, REPEAT_WIDTH, F.size(all_words)), mark))
+
+
+def _suspect_starts(marks: Column) -> Column:
+    """Where the windows start that share their hash with another. Most windows do not."""
+
+    def is_tied(place: Column) -> Column:
+        return F.shiftright(marks[place - 1].bitwiseXOR(marks[place]), 32) == 0
+
+    places = F.when(F.size(marks) > 1, F.sequence(F.lit(1), F.size(marks) - 1))
+    ties = F.transform(F.filter(places, is_tied), lambda place: F.slice(marks, place, 2))
+    tied = F.array_distinct(F.flatten(ties))
+    return F.transform(tied, lambda mark: mark.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _repeated_words(all_words: Column, starts: Column) -> Column:
+    """The words covered by those windows at ``starts`` that are equal word for word."""
 
     def window_at(start: Column) -> Column:
-        run = F.concat_ws(" ", F.slice(all_words, start, REPEAT_WIDTH))
+        run = F.concat_ws(" ", *(all_words[start + step] for step in range(REPEAT_WIDTH)))
         return F.struct(run.alias("run"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
@@ -156,11 +177,9 @@ def _repeated_words(all_words: Column) -> Column:
             | (window["run"] == F.get(windows, place + 1)["run"]),
         )
         places = F.transform(repeated["start"], lambda at: F.sequence(at, at + REPEAT_WIDTH - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.array_size(F.array_distinct(F.flatten(places)))
 
-    last_start = F.size(all_words) - REPEAT_WIDTH + 1
-    windows = F.sort_array(F.transform(F.sequence(F.lit(1), last_start), window_at))
-    return F.when(last_start > 1, let(windows, covered)).otherwise(0)
+    return F.zeroifnull(let(F.sort_array(F.transform(starts, window_at)), covered))
 
 
 def _judge_hosts(measured: DataFrame, rules: Rules) -> DataFrame:

@@ -13,7 +13,7 @@ from tradehouse.session import materialize
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffle files behind them.
 
     Later steps read only the table, so a job needs disk for one step's shuffles at a time.
@@ -22,7 +22,7 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
