@@ -1,4 +1,4 @@
-"""Gradients, held-out accuracy and thresholds. The offending words here are made up for the test."""
+"""Gradients, held-out accuracy and thresholds. The offending words are made up for the test."""
 
 from collections import Counter
 
@@ -18,7 +18,7 @@ LABELS = "doc_id long, toxic int"
 
 def test_the_gradients_match_finite_differences():
     network, random = ConvNet(NetSettings(buckets=9, dimensions=2)), np.random.default_rng(1)
-    network.embeddings, network.weights = random.normal(size=(9, 2)), random.normal(size=24)
+    network.embeddings, network.weights = random.normal(size=(9, 2)), random.normal(size=(3, 24)) / 3
     network.filters = network.filters.astype(float)
     rows = np.arange(9)[:, None]
     by_filters, by_weights, _, places, by_words = network.gradients(rows, 0)
@@ -28,7 +28,8 @@ def test_the_gradients_match_finite_differences():
     def loss() -> float:
         return -np.log(1 - network.gradients(rows, 0)[2][0])
 
-    for name, gradient in dict(filters=by_filters, weights=by_weights, embeddings=by_embeddings).items():
+    gradients = {"filters": by_filters, "weights": by_weights, "embeddings": by_embeddings}
+    for name, gradient in gradients.items():
         step, before = 1e-7 * random.normal(size=gradient.shape) * (gradient != 0), loss()
         setattr(network, name, getattr(network, name) + step)
         assert loss() - before == pytest.approx((step * gradient).sum(), rel=1e-3)
@@ -45,6 +46,15 @@ def test_wide_filters_learn_a_phrase_of_harmless_words():
     assert ((network.probabilities(texts[300:]) >= 0.5) == labels[300:]).mean() > 0.95
 
 
+def test_one_stray_word_is_told_from_several():
+    def text(n: int) -> str:
+        return " grumblefax ".join(prose((n, part), 6, 20) for part in range([1, 2, 4][n % 3]))
+
+    labels, texts = (np.arange(300) % 3 == 2).astype(int), pa.array([*map(text, range(300))])
+    network = ConvNet(SMALL).fit(texts[:240], labels[:240], np.ones(240))
+    assert ((network.probabilities(texts[240:]) >= 0.5) == labels[240:]).all()
+
+
 def test_held_out_documents_of_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
@@ -57,12 +67,14 @@ def test_held_out_documents_of_the_sample(spark, data_root):
 def test_odd_rows_and_a_word_at_the_end_of_a_very_long_text(spark):
     rows = [doc(n, prose(n, 20, 300) + " Grumblefax!" * (n % 4 == 0)) for n in range(200)]
     marks = [(n, int(n % 4 == 0)) for n in range(200)]
-    labels = spark.createDataFrame([*marks, (0, 0), (-2, 0), (-6, None), (None, 1), (999, 1)], LABELS)
+    odd_marks = [(0, 0), (-2, 0), (-6, None), (None, 1), (999, 1)]
+    labels = spark.createDataFrame(marks + odd_marks, LABELS)
     docs = documents(spark, [*rows, *ODD_ROWS, doc(500, prose(1, 80_000, 300) + " grumblefaxes")])
     bound = toxicity.SampleBound(documents=100, text_bytes=8000)
     scored = toxicity.score_toxicity(docs, toxicity.train_classifier(docs, labels, bound, SMALL))
     assert scored.where("score BETWEEN 0 AND 1").count() == docs.count()
-    assert rows_of(scored.where("score >= 0.5"), "doc_id") == [(n,) for n in [*range(0, 200, 4), 500]]
+    flagged = rows_of(scored.where("score >= 0.5"), "doc_id")
+    assert flagged == [(n,) for n in [*range(0, 200, 4), 500]]
 
 
 @pytest.mark.parametrize("rows", [[], [doc(1, "some text")]], ids=["no rows", "no labels"])

@@ -2,6 +2,7 @@
 
 After Kim, "Convolutional Neural Networks for Sentence Classification" (2014): filters of several
 widths slide over the word embeddings, each keeps its maximum, and a logistic layer weighs those.
+A filter keeps its next highest responses too (k-max pooling), to tell one stray word from several.
 A word's embedding is the sum of hashed rows for the word and its prefixes, so that an unseen
 inflection inherits what was learnt about its stem.
 """
@@ -32,19 +33,25 @@ class NetSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 3
     epochs: int = 3
     min_steps: int = 400
     learning_rate: float = 0.01
     embedding_rate: float = 0.01
+    bias_rate: float = 0.1
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class HashedTexts:
-    """Each text as numbers of distinct words, and the embedding ``rows`` of each such word."""
+    """Each text as numbers of distinct words, and the embedding ``rows`` of each such word.
+
+    Forms that share a row are told apart by which three of their 64 ``bits`` are set.
+    """
 
     texts: list[np.ndarray]
     rows: np.ndarray
+    bits: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, buckets: int) -> "HashedTexts":
@@ -53,13 +60,17 @@ class HashedTexts:
         words = words.dictionary_encode()
         bare = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pM\pN]+", "")
         forms = [bare, *(pc.utf8_slice_codeunits(bare, 0, length) for length in PREFIX_LENGTHS)]
-        rows = [scramble(hash_words(form) + kind) % buckets for kind, form in enumerate(forms)]
-        numbers = words.indices.to_numpy()
-        return cls([numbers[a:b] for a, b in pairwise(bounds)], np.array(rows, np.int32).T.copy())
+        hashes = np.column_stack([scramble(hash_words(form) + n) for n, form in enumerate(forms)])
+        bits = 1 << (hashes >> 58) | 1 << (hashes >> 52 & 63) | 1 << (hashes >> 46 & 63)
+        rows, numbers = (hashes % buckets).astype(np.int32), words.indices.to_numpy()
+        return cls([numbers[start:end] for start, end in pairwise(bounds)], rows, bits)
 
 
 class ConvNet:
-    """The network's weights. Embeddings that training never meets stay zero, and mean nothing."""
+    """The network's weights. Words that training never met read the last row, which stays zero.
+
+    Otherwise some of a long text's many new words would hit the row of an offending one by chance.
+    """
 
     def __init__(self, settings: NetSettings):
         self.settings = settings
@@ -67,30 +78,37 @@ class ConvNet:
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self.span = max(settings.widths)
         # All filters share one matrix, in which the narrow ones end in zeros.
-        self.reach = np.arange(self.span * settings.dimensions) < settings.dimensions * widths[:, None]
+        self.reach = np.arange(self.span).repeat(settings.dimensions) < widths[:, None]
         self.filters = (random.normal(0, 0.1, self.reach.shape) * self.reach).astype(np.float32)
-        self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-        self.weights, self.bias = np.zeros(len(widths)), np.zeros(1)
+        self.embeddings = np.zeros((settings.buckets + 1, settings.dimensions), np.float32)
+        # For each row, a Bloom filter of the forms that were trained on it.
+        self.bits_met = np.zeros(settings.buckets, np.uint64)
+        self.weights, self.bias = np.zeros((settings.maxima, len(widths))), np.zeros(1)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         hashed = HashedTexts.of(texts, self.settings.buckets)
-        vectors = self._embed(hashed.rows)
+        vectors = self._embed(np.where(hashed.bits & ~self.bits_met[hashed.rows], -1, hashed.rows))
         pooled = [self._pool(vectors.take(words, axis=0))[0] for words in hashed.texts]
-        return _sigmoid(np.array(pooled) @ self.weights + self.bias)
+        return _sigmoid(np.tensordot(pooled, self.weights) + self.bias)
 
     def fit(self, texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> "ConvNet":
         """Minimise the weighted log loss: Adam for the dense weights, plain steps for embeddings.
 
+        Output weights stay at 0 or above, so that no amount of harmless text hides a passage, and
+        a filter's lower responses never weigh more than its higher ones.
         Without examples of both labels there is nothing to tell apart, and only the bias is set.
         """
         self.bias[:] = np.log((importance @ labels + 1) / (importance @ (1 - labels) + 2))
         if len(set(labels)) < 2:
             return self
         settings, hashed = self.settings, HashedTexts.of(texts, self.settings.buckets)
-        random, importance = np.random.default_rng(settings.seed + 1), importance / importance.mean()
+        random = np.random.default_rng(settings.seed + 1)
+        importance = importance / importance.mean()
+        np.bitwise_or.at(self.bits_met, hashed.rows, hashed.bits)
         self._seed_from_counts(hashed, labels, random)
-        dense = _Adam([self.filters, self.weights, self.bias])
+        rates = [settings.learning_rate, settings.learning_rate, settings.bias_rate]
+        dense = [*map(_Adam, [self.filters, self.weights, self.bias], rates)]
         steps = max(settings.min_steps, settings.epochs * len(labels) // _BATCH_SIZE)
         for step in range(steps):
             pace = 1 - step / steps
@@ -101,38 +119,51 @@ class ConvNet:
                 gradients.append([importance[example] * gradient for gradient in of_dense])
                 change = pace * settings.embedding_rate * importance[example] * of_words
                 np.subtract.at(self.embeddings, rows[places], change[:, None].astype(np.float32))
-            dense.step([*map(sum, zip(*gradients, strict=True))], pace * settings.learning_rate)
+            for optimiser, *of_examples in zip(dense, *gradients, strict=True):
+                optimiser.step(sum(of_examples), pace)
+            np.minimum.accumulate(self.weights.clip(0), out=self.weights)
         return self
 
     def gradients(self, rows: np.ndarray, label: int) -> tuple[np.ndarray, ...]:
-        """Of one text's loss: by filters, weights and bias, then word places and by their vectors."""
+        """Of one text's loss: by filters, weights and bias, then places and by their vectors."""
         vectors = self._embed(rows)
         pooled, peaks = self._pool(vectors)
-        error = _sigmoid(pooled @ self.weights + self.bias) - label
-        by_pooled = (error * self.weights)[:, None]
-        places = (peaks[:, None] + np.arange(self.span)).ravel()
-        windows = np.pad(vectors, ((0, self.span), (0, 0)))[places].reshape(self.filters.shape)
+        error = _sigmoid(np.vdot(pooled, self.weights) + self.bias) - label
+        by_pooled = (error * self.weights)[..., None]
+        places = (peaks[..., None] + np.arange(self.span)).ravel()
+        windows = self._padded(vectors)[places].reshape(-1, *self.filters.shape)
         by_words = (by_pooled * self.filters).reshape(len(places), -1)
         is_word = places < len(rows)
-        by_filters = by_pooled * windows * self.reach
-        return by_filters, error * pooled, error, places[is_word], by_words[is_word]
+        by_filters = (by_pooled * windows).sum(axis=0) * self.reach
+        places, shared = np.unique(places[is_word], return_inverse=True)
+        by_places = (np.arange(len(places))[:, None] == shared) @ by_words[is_word]
+        return by_filters, error * pooled, error, places, by_places
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
+    def _padded(self, vectors: np.ndarray) -> np.ndarray:
+        return np.concatenate([vectors, np.zeros((self.span, vectors.shape[1]), vectors.dtype)])
+
     def _pool(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response and its place; 0 at the text's end if none is positive."""
-        count, each = len(vectors), np.arange(len(self.filters))
-        padded = np.concatenate([vectors, np.zeros((self.span, vectors.shape[1]), vectors.dtype)])
-        pooled, peaks = np.zeros(len(each)), np.full(len(each), count)
+        """Each filter's highest positive responses and their places, else 0 and the text's end.
+
+        A peak silences the windows that overlap it, so that one word does not count as several.
+        """
+        count, kept, each = len(vectors), self.settings.maxima, np.arange(len(self.filters))
+        padded, overlap = self._padded(vectors), np.arange(1 - self.span, self.span)[:, None]
+        pooled, peaks = [np.zeros(len(each))] * kept, [np.full(len(each), count)] * kept
         for start in range(0, count, _WINDOWS_AT_ONCE):
             end = min(start + _WINDOWS_AT_ONCE, count)
             windows = np.hstack([padded[start + shift : end + shift] for shift in range(self.span)])
             responses = self.filters @ windows.T
-            best = responses.argmax(axis=1)
-            peaks = np.where(responses[each, best] > pooled, start + best, peaks)
-            pooled = np.maximum(pooled, responses[each, best])
-        return pooled, peaks
+            for _ in range(kept):
+                best = responses.argmax(axis=1)
+                pooled.append(responses[each, best])
+                peaks.append(start + best)
+                responses[each, (best + overlap).clip(0, end - start - 1)] = -1
+        highest = np.argsort(np.negative(pooled), axis=0, kind="stable")[:kept], each
+        return np.array(pooled)[highest], np.array(peaks)[highest]
 
     def _seed_from_counts(self, hashed: HashedTexts, labels: np.ndarray, random: Generator) -> None:
         """Start the first dimension at a cautious log odds ratio of each row, and listen to it.
@@ -141,34 +172,33 @@ class ConvNet:
         would take very long to find the few telling words in long texts. The other dimensions of
         recurring rows start at random, so that phrases can be learnt whose words tell nothing.
         """
-        holders = np.zeros((2, self.settings.buckets))
+        holders = np.zeros((2, len(self.embeddings)))
         for words, label in zip(hashed.texts, labels, strict=True):
             holders[label, hashed.rows[words]] += 1
         recurring = holders.sum(axis=0) > 2
-        self.embeddings[recurring] = random.normal(0, _START_NOISE, self.embeddings[recurring].shape)
+        self.embeddings[recurring] = random.normal(self.embeddings[recurring], _START_NOISE)
         exposure = holders.sum(axis=1, keepdims=True) + 1
         holders += 2 * exposure / exposure.sum()
         rates = np.log(holders / exposure)
         doubt = np.sqrt((1 / holders).sum(axis=0))
         self.embeddings[:, 0] = np.maximum(rates[1] - rates[0] - _STANDARD_ERRORS * doubt, 0)
         self.filters[:, 0] = 1
-        self.weights[:] = 1 / len(self.weights)
+        self.weights[:] = 1 / self.weights.size
 
 
 class _Adam:
-    """The optimiser of Kingma and Ba (2015), which changes its arrays in place."""
+    """The optimiser of Kingma and Ba (2015), which changes its array in place."""
 
-    def __init__(self, arrays: list[np.ndarray]):
-        self.arrays, self.steps = arrays, 0
-        self.moments = [np.zeros((2, *array.shape)) for array in arrays]
+    def __init__(self, array: np.ndarray, rate: float):
+        self.array, self.rate, self.steps = array, rate, 0
+        self.mean, self.square = np.zeros((2, *array.shape))
 
-    def step(self, gradients: list[np.ndarray], rate: float) -> None:
+    def step(self, gradient: np.ndarray, pace: float) -> None:
         self.steps += 1
-        rate *= np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
-        for array, gradient, (mean, square) in zip(self.arrays, gradients, self.moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            array -= rate * mean / (np.sqrt(square) + 1e-8)
+        self.mean += 0.1 * (gradient - self.mean)
+        self.square += 0.001 * (gradient**2 - self.square)
+        rate = pace * self.rate * np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
+        self.array -= rate * self.mean / (np.sqrt(self.square) + 1e-8)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

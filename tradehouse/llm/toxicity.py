@@ -1,4 +1,4 @@
-"""Toxicity scores from a convolutional classifier, with a threshold calibrated for each language."""
+"""Toxicity scores from a convolutional classifier, with thresholds calibrated by language."""
 
 from dataclasses import dataclass
 
