@@ -33,6 +33,17 @@ def test_a_host_is_not_rejected_for_being_as_bad_as_the_whole_corpus(spark):
     assert judge_documents(documents(spark, site("only.example", 3, 30))).kept().count() == 3
 
 
+def test_symbols_are_excused_unless_the_host_makes_a_habit_of_them(spark):
+    def tables(host: str | None, count: int) -> list[dict]:
+        return [doc(-1, prose(n, 60).replace(" ", " | "), host) for n in range(count)]
+
+    rows = sum((site(f"host{n}.example", 40, 0) for n in range(6)), [])
+    rows += tables("host0.example", 1) + tables("host1.example", 8) + tables(None, 2)
+    judged = judge_documents(documents(spark, rows)).documents
+    dropped = rows_of(judged.where("NOT kept"), "domain", "document.doc_id", "base_failed")
+    assert dropped == [("host1.example", -1, False)] * 8
+
+
 def test_the_prior_recovers_the_spread_of_the_true_rates():
     random = np.random.default_rng(0)
     sizes = random.integers(1, 60, 200_000)

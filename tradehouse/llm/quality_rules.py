@@ -24,7 +24,9 @@ class Rules:
     """The limits of the rules. Shortness and repetition reject a document on their own.
 
     Every rule counts against the document's host. A host is rejected if its documents pass all
-    rules less than ``min_relative_pass_rate`` times as often as those of a typical host.
+    rules less than ``min_relative_pass_rate`` times as often as those of a typical host. The other
+    rules can be broken for good reasons, by a table or a refrain. They reject a document only on a
+    host that makes a habit of it, with a failure rate above ``tolerated_rate``.
     """
 
     min_words: int = 50
@@ -33,6 +35,7 @@ class Rules:
     max_duplicate_line_percent: int = 30
     max_mean_word_length: int = 15
     min_relative_pass_rate: float = 0.5
+    tolerated_rate: float = 0.05
 
     def failures(self) -> dict[str, Column]:
         """Whether a row's ``measures`` break each rule, and any rule."""
@@ -132,11 +135,16 @@ def judge_documents(
     hosts = store(_judge_hosts(measured, rules))
     failed = rules.failures()
     base_failed = failed["short"] | failed["repetitive"]
+    habits = [
+        broken & (F.col(f"{rule}_rate") > rules.tolerated_rate)
+        for rule, broken in failed.items()
+        if rule != ANY_RULE
+    ]
     documents = join_skewed(measured, hosts, "domain", how="left").select(
         *measured.columns,
         base_failed.alias("base_failed"),
         F.col(f"{ANY_RULE}_rate").alias("host_failure_rate"),
-        (~base_failed & ~F.col("rejected").eqNullSafe(True)).alias("kept"),
+        (~F.greatest(base_failed, F.col("rejected"), *habits)).alias("kept"),
     )
     return Verdicts(documents, hosts)
 
