@@ -20,12 +20,13 @@ def agrees(request):
     plain, codec = Tokenizer(definition), BytePairCodec(definition)
 
     def check(texts: list[str]) -> None:
-        expected = [found.ids for found in plain.library.encode_batch(texts, add_special_tokens=False)]
+        library = plain.library
+        expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
         for tokenizer in (plain, codec):
             parts = tokenizer.encode(pa.array(texts))
             assert [ids for _, lists in parts for ids in lists.to_pylist()] == expected
         decoded = codec.decode(pa.array(expected, pa.list_(pa.int32())))
-        assert decoded.to_pylist() == plain.library.decode_batch(expected, skip_special_tokens=False)
+        assert decoded.to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
     return check
 
@@ -42,13 +43,16 @@ def test_any_text(agrees, texts):
 
 
 def test_special_tokens_contractions_and_blanks(agrees):
-    agrees(["x<|endoftext|>y", "<|ENDOFTEXT|> <|startoftext|>", "It's 2026, WE'LL see", "ΟΔΟΣ", " "])
+    agrees(["x<|endoftext|>y", "<|ENDOFTEXT|> <|startoftext|>", "It's 2026, WE'LL see"])
+    agrees(["ΟΔΟΣ", " "])
     agrees([""])
 
 
 def test_runs_of_one_symbol_and_very_long_words(agrees):
     draw = random.Random(0)
-    runs = ["".join(draw.choice("a.!-h") * draw.randint(1, 90) for _ in range(15)) for _ in range(200)]
+    runs = [
+        "".join(draw.choice("a.!-h") * draw.randint(1, 90) for _ in range(15)) for _ in range(200)
+    ]
     agrees([*runs, "a" * 5001, "ab" * 3000, "".join(draw.choices("aaelt", k=200_000))])
 
 
@@ -67,7 +71,7 @@ def test_odd_rows_are_encoded_and_decoded_one_by_one(spark):
 def test_broken_bytes_null_ids_and_an_empty_table(spark):
     definition = read_tokenizer("byte_bpe_50k.json")
     # The byte FF is deliberately not UTF-8.
-    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text, CAST(NULL AS array<int>) AS ids")
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text, NULL::array<int> AS ids")
     assert encode_documents(broken, definition, decode=True).first().decoded == "a�"
     assert decode_documents(broken, definition).first().decoded == ""
     assert encode_documents(documents(spark, []), definition).isEmpty()

@@ -54,17 +54,20 @@ def test_the_baseline_is_exact_however_many_words_are_joined(spark, lookup_words
     rows = ODD_ROWS + [doc(n, prose(n, 30, vocabulary=9000).title()) for n in range(40)]
     tokens = [[*words_of(ascii_lower(row["text"])), None] for row in rows]
     is_held_out = [row["doc_id"] in range(10) for row in rows]
-    counts = Counter(t for text, held in zip(tokens, is_held_out, strict=True) if not held for t in text)
-    outcomes = counts.total() + len(counts) + 1
+    training = [text for text, held in zip(tokens, is_held_out, strict=True) if not held]
+    counts = Counter(token for text in training for token in text)
+    total = counts.total()
+    outcomes = total + len(counts) + 1
     expected = [
         (
             sum(math.log10((counts[token] + 1) / outcomes) for token in text),
-            (row["doc_id"], held, len(text), sum(token in counts for token in text), counts.total()),
+            (row["doc_id"], held, len(text), sum(token in counts for token in text), total),
         )
         for row, held, text in zip(rows, is_held_out, tokens, strict=True)
     ]
     settings = ModelSettings(iterations=1, lookup_words=lookup_words)
-    scored = score_documents(documents(spark, rows), F.col("doc_id").between(0, 9), settings).collect()
+    held_out = F.col("doc_id").between(0, 9)
+    scored = score_documents(documents(spark, rows), held_out, settings).collect()
     assert Counter(row[:5] for row in scored) == Counter(counted for _, counted in expected)
     scores = {counted: score for score, counted in expected}
     assert {row[:5]: row.base_score for row in scored} == pytest.approx(scores)

@@ -21,7 +21,8 @@ def test_a_line_needs_both_the_length_and_the_documents(spark):
 
 
 def test_rewriting_changes_only_the_rows_that_lose_lines(spark):
-    losers = [doc(None, LONG), doc(-7, f"{LONG}\nown"), doc(1, f"{LONG}\nx\n" * 20_000), doc(2, LONG)]
+    very_long = doc(1, f"{LONG}\nx\n" * 20_000)
+    losers = [doc(None, LONG), doc(-7, f"{LONG}\nown"), very_long, doc(2, LONG)]
     docs = documents(spark, [*ODD_ROWS, *losers, doc(3, LONG)])
     rewritten = rewrite_documents(drop_common_lines(docs))
     left = [doc(None, ""), doc(-7, "own"), doc(1, "x\n" * 20_000), doc(2, ""), doc(3, LONG)]

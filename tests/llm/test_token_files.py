@@ -46,7 +46,8 @@ def test_the_files_hold_every_row_in_order(spark, tmp_path):
 
     counts = Counter(token for ids in tokens for token in ids)
     by_frequency = sorted(counts, key=lambda token: (-counts[token], token))
-    assert rows_of(spark.read.parquet(f"{folder}/ranks"), "rank", "id") == [*enumerate(by_frequency)]
+    ranks = spark.read.parquet(f"{folder}/ranks")
+    assert rows_of(ranks, "rank", "id") == [*enumerate(by_frequency)]
     assert len(shards) > 1
     assert sum(shard.stat().st_size for shard in shards) < 1.3 * counts.total()
 

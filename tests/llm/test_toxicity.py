@@ -18,7 +18,8 @@ LABELS = "doc_id long, toxic int"
 
 def test_the_gradients_match_finite_differences():
     network, random = ConvNet(NetSettings(buckets=9, dimensions=2)), np.random.default_rng(1)
-    network.embeddings, network.weights = random.normal(size=(9, 2)), random.normal(size=(3, 24)) / 3
+    network.embeddings = random.normal(size=(9, 2))
+    network.weights = random.normal(size=(3, 24)) / 3
     network.filters = network.filters.astype(float)
     rows = np.arange(9)[:, None]
     by_filters, by_weights, _, places, by_words = network.gradients(rows, 0)

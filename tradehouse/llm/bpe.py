@@ -152,7 +152,7 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     def decode(batches: Batches) -> Batches:
         codec = BytePairCodec(definition)
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": codec.decode(batch["ids"])})
+            yield batch.drop_columns("ids").append_column("decoded", codec.decode(batch["ids"]))
 
     ids = encoded.select("doc_id", F.coalesce(F.array_compact("ids"), F.array()).alias("ids"))
     return ids.mapInArrow(decode, schema_of(ids, ["doc_id"], "decoded string"))

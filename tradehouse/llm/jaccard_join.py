@@ -78,7 +78,7 @@ def jaccard_join(
     set, and is a group of its own. Repeated rows are copies of each other, and rows with one id but
     different texts are different documents. A null ``doc_id`` names a group only if it has no
     other id. An empty table gives empty results. ``tile_shingles`` sizes the verification tasks
-    and has no effect on the groups.
+    and has no effect on the groups. ``docs`` is read three times, and should be a stored table.
     """
     texts = docs.select(document_key(), whole_text())
     described = "n_shingles long, node binary, tag long"

@@ -79,9 +79,8 @@ def score_documents(
     vocabulary = _Vocabulary.of(counts, training.count(), settings)
     columns = "symbols binary, n_known long, log_counts double, rare_log_counts double"
     schema = schema_of(texts, ["doc_id", "held_out"], f"{columns}, unlisted array<string>")
-    encoded = store(
-        texts.mapInArrow(vocabulary.encode, schema).withColumn("row", F.monotonically_increasing_id())
-    )
+    row = F.monotonically_increasing_id()
+    encoded = store(texts.mapInArrow(vocabulary.encode, schema).withColumn("row", row))
     model = _train(encoded.where("NOT held_out").select("symbols"), vocabulary.kinds, settings)
 
     def score(batches: Batches) -> Batches:
@@ -200,7 +199,7 @@ def _train(sequences: DataFrame, kinds: int, settings: ModelSettings) -> HiddenM
     return model
 
 
-def _add_up(sequences: DataFrame, count: Callable, shape: tuple[int, int], stretch: int) -> np.ndarray:
+def _add_up(sequences: DataFrame, count: Callable, shape: tuple, stretch: int) -> np.ndarray:
     """Sum a matrix of counts within each task, and then column by column across the cluster."""
     states = [f"state_{number}" for number in range(shape[0])]
 

@@ -46,7 +46,7 @@ def drop_common_lines(docs: DataFrame, min_length: int = 40, min_documents: int
 
 
 def rewrite_documents(deduplicated: DataFrame) -> DataFrame:
-    """The input rows of ``drop_common_lines``, with ``text`` and any ``n_chars`` brought up to date.
+    """The input rows of ``drop_common_lines``, with ``text`` and any ``n_chars`` updated.
 
     A row that lost no line stays exactly as it was. One that lost all has the empty text.
     """

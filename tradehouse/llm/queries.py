@@ -38,7 +38,7 @@ def equivalent_sql(name: str) -> str:
 
 
 def token_digests() -> list[Column]:
-    """The number of ``ids``, and the SHA-256 of their decimal listing and of the text ``decoded``."""
+    """The number of ``ids``, and the SHA-256 of their decimal listing and of ``decoded``."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -13,6 +13,7 @@ A folder of token files holds:
   record per document, the control bytes and the data bytes. Numbers are little-endian.
 """
 
+import re
 import struct
 from collections.abc import Iterator
 from functools import partial
@@ -26,7 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradehouse.llm.batches import Batches, bounds_of, list_bounds, portions, small_batches, to_binary
+from tradehouse.llm.batches import (
+    Batches,
+    bounds_of,
+    list_bounds,
+    portions,
+    small_batches,
+    to_binary,
+)
 from tradehouse.llm.steps import store
 from tradehouse.llm.text import valid_text
 from tradehouse.llm.tokenizer import BATCH_BYTES, Tokenizer
@@ -106,9 +114,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             start = shard["start"]
             for documents, ranks in read_shard(f"{root}/{shard['file']}"):
-                bounds = bounds_of(documents["n_tokens"])
+                bounds, is_null = bounds_of(documents["n_tokens"]), documents["id_is_null"].copy()
                 columns = {
-                    "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["id_is_null"].copy()),
+                    "doc_id": pa.array(documents["doc_id"].copy(), mask=is_null),
                     "start": start + bounds[:-1],
                     "n_tokens": np.diff(bounds),
                     "ids": to_binary(id_of.take(ranks), bounds),
@@ -116,7 +124,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch(columns)
                 start += bounds[-1]
             if start != shard["start"] + shard["n_tokens"]:
-                raise ValueError(f"{shard['file']} does not hold the tokens that the manifest lists")
+                raise ValueError(f"{shard['file']} does not hold what the manifest lists")
 
     ranked = spark.read.parquet(f"{folder}/ranks").toArrow().sort_by("rank")
     id_of = ranked["id"].to_numpy().astype("<u4")
@@ -131,7 +139,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_shard(path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ``DOCUMENT`` records and the token ranks of each block of a shard file."""
-    system, location = pyarrow.fs.FileSystem.from_uri(path)
+    system, location = _locate(path)
     with system.open_input_stream(location) as stream:
         if stream.read(len(MAGIC)) != MAGIC:
             raise ValueError(f"{path} is not a token file")
@@ -143,6 +151,11 @@ def read_shard(path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield documents, unpack(control, np.frombuffer(stream.read(n_bytes), np.uint8), count)
 
 
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow knows the same stores as Hadoop, but S3 by another name."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _stored_places(control: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_IS_STORED.take(control, axis=0))
 
@@ -182,7 +195,7 @@ def _write_shard(root: str, rank_of: np.ndarray, id_type: np.dtype, batches: Bat
         return
     task = TaskContext.get()
     file = f"shards/{task.partitionId():06d}-{task.taskAttemptId()}.bin"
-    system, location = pyarrow.fs.FileSystem.from_uri(f"{root}/{file}")
+    system, location = _locate(f"{root}/{file}")
     n_documents = n_tokens = 0
     with system.open_output_stream(location) as stream:
         stream.write(MAGIC)

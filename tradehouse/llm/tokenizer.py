@@ -36,8 +36,14 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-#: Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul: ranges on which Unicode versions agree.
-SETTLED_RANGES = ((0, 0x52F), (0x2000, 0x206F), (0x3000, 0x30FF), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
+#: Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul, on which Unicode versions agree.
+SETTLED_RANGES = (
+    (0, 0x52F),
+    (0x2000, 0x206F),
+    (0x3000, 0x30FF),
+    (0x4E00, 0x9FA5),
+    (0xAC00, 0xD7A3),
+)
 
 
 def read_tokenizer(name: str = WORD_BPE, folder: str | None = None) -> str:
@@ -48,11 +54,12 @@ def read_tokenizer(name: str = WORD_BPE, folder: str | None = None) -> str:
 def byte_alphabet() -> list[str]:
     """The character for each byte in a vocabulary: itself if visible, else the next from U+0100."""
     spare = iter(range(0x100, 0x200))
-    return [chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)) for byte in range(256)]
+    characters = map(chr, range(256))
+    return [own if own.isprintable() and own != " " else chr(next(spare)) for own in characters]
 
 
 class Tokenizer:
-    """Encodes batches of texts as the library does without special tokens, padding or truncation."""
+    """Encodes texts as the library does without special tokens, padding or truncation."""
 
     def __init__(self, definition: str):
         self.spec = json.loads(definition)
@@ -127,7 +134,9 @@ class Tokenizer:
         pairs = zip(words.to_numpy(zero_copy_only=False), np.asarray(is_hard).tolist(), strict=True)
         # The library lower-cases letter by letter, and so knows no final sigma.
         pieces = [
-            self._cut_by_library(word) if hard else find(normalize("NFC", word).replace("Σ", "σ").lower())
+            self._cut_by_library(word)
+            if hard
+            else find(normalize("NFC", word).replace("Σ", "σ").lower())
             for word, hard in pairs
         ]
         return pa.array(pieces, pa.list_(pa.string()))
