@@ -3,8 +3,12 @@
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were
 given, also further ones of any name. Null and empty texts are rejected by the first stage, null ids
 and sources pass, and an empty table stays empty. The operators' own docstrings have the details.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradehouse.llm.bpe import encode_documents
@@ -15,10 +19,11 @@ from tradehouse.llm.quality_rules import judge_documents
 from tradehouse.llm.queries import SOURCE_WEIGHTS, read_table, token_digests
 from tradehouse.llm.steps import store
 from tradehouse.llm.tokenizer import read_tokenizer
+from tradehouse.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the short and the repetitive documents, and all those of a rejected host."""
+    """Drop the short and the repetitive documents, and those that their host's verdict rejects."""
     return judge_documents(docs).kept()
 
 
@@ -58,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the pipeline's result to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the encoded mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
