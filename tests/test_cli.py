@@ -57,26 +57,28 @@ def test_both_paths_step_by_step(run, source, warehouse, tmp_path):
     run(f"check-sinks {warehouse} {since}")
     run(f"compact {warehouse}")
     run(f"stream --topic {tmp_path} {warehouse} --checkpoint {tmp_path}/recount {ANCHOR} --once")
-    assert run(f"compact {warehouse}").count("/commits/1\n") >= 5
+    assert run(f"compact {warehouse}").count("/commits/page=0/1\n") >= 5
     assert FIRST_LINE in run(f"reconcile {warehouse} {ANCHOR}")
     assert "1578.50" in run(f"show {warehouse} {ANCHOR}")
 
 
 def test_a_reset_forgets_earlier_events_and_sql_sees_it(run, inputs, source, warehouse, tmp_path):
-    stream = f"stream --topic {tmp_path} {warehouse} --checkpoint {tmp_path}/progress {ANCHOR} --once"
+    topic = f"--topic {tmp_path}"
+    stream = f"stream {topic} {warehouse} --checkpoint {tmp_path}/progress {ANCHOR} --once"
     statement = "SELECT concat(count(*), ' events') FROM live_ods.ods_trade_order_event"
     count = f'sql {warehouse} --statement "{statement}"'
-    run(f"publish {source} --topic {tmp_path}")
+    run(f"publish {source} {topic}")
     run(stream)
     assert "|10 events" in run(count)
-    run(f"publish --source {inputs(event_file_lines=file_lines(1, [line()])).path} --topic {tmp_path}")
+    run(f"publish --source {inputs(event_file_lines=file_lines(1, [line()])).path} {topic}")
     run(f"{stream} --reset")
     assert "|1 events" in run(count)
 
 
-def test_acceptance_can_be_repeated(run, source, warehouse):
-    for _ in range(2):
-        assert FIRST_LINE in run(f"accept {source} {warehouse} {ANCHOR}")
+def test_acceptance_can_be_repeated_and_on_a_chosen_topic(spark, run, source, warehouse, tmp_path):
+    for topic in ("", f"--topic {tmp_path}/chosen"):
+        assert FIRST_LINE in run(f"accept {source} {warehouse} {ANCHOR} {topic}")
+    assert FolderTopic(spark, f"{tmp_path}/chosen").read().count() == 10
 
 
 def test_acceptance_fails_if_a_file_is_refused(run, inputs, warehouse):

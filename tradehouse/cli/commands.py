@@ -185,8 +185,9 @@ def check_metrics(call: Invocation) -> None:
 
 def accept(call: Invocation) -> None:
     """Run both paths end to end, and fail unless they agree and all tables were written."""
+    topic = call.topic() if call.optional("topic") else None
     result = call.both_paths().run_acceptance(
-        call.business(), *call.delivery(), reset=call.required("reset")
+        call.business(), *call.delivery(), call.required("reset"), topic
     )
     ranges = result.collect()
     print(*(row.report_line for row in ranges), sep="\n")

@@ -49,7 +49,7 @@ OPTIONS = {
     "since": {"type": instant, "help": "when the streaming run started"},
     "reset": {"action": "store_true", "help": "forget the events of earlier runs"},
     "serving": {"help": "folder for the serving report, or a jdbc: URL to deliver it to as well"},
-    "statement": {"help": "SQL over the tables, such as SELECT * FROM live_dws.dws_trade_day_window"},
+    "statement": {"help": "SQL, such as SELECT * FROM live_dws.dws_trade_day_window"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "output": {"help": "folder for the result"},
 }
