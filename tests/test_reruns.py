@@ -117,7 +117,8 @@ def test_an_interrupted_repair_is_finished_and_the_stream_goes_on(
     report = RangeFeedReport(live, PERIOD)
 
     def repair() -> list[tuple]:
-        changes = repair_live_events(frame(spark, golden.EVENTS), live, PERIOD, f"{tmp_path}/report")
+        truth = frame(spark, golden.EVENTS)
+        changes = repair_live_events(truth, live, PERIOD, f"{tmp_path}/report")
         return rows_of(changes, "row_kind", "event_id")
 
     def fail(*_):

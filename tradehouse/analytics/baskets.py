@@ -105,7 +105,7 @@ class Baskets:
 
     @cached_property
     def _classes(self) -> DataFrame:
-        """Each SKU of a bulk basket with those baskets' sorted ``ids``, whose digest is its class."""
+        """Each SKU in bulk baskets with their sorted ``ids``, whose digest is its class."""
         ids = F.sort_array(F.collect_list("order_id"))
         digest = F.md5(ids.cast("string")).alias("class")
         return materialize(self._bulk.groupBy("sku_id").agg(digest, ids.alias("ids")))
@@ -161,7 +161,8 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared_orders"))
     )
-    return counts.selectExpr("stack(2, low, high, high, low) AS (sku_id, other_id)", "shared_orders")
+    both_ways = "stack(2, low, high, high, low) AS (sku_id, other_id)"
+    return counts.selectExpr(both_ways, "shared_orders")
 
 
 def with_both_ends(pairs: DataFrame, per_sku: DataFrame, how: str = "inner") -> DataFrame:

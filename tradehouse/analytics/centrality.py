@@ -59,7 +59,8 @@ def _pool_links(members: DataFrame, nodes: DataFrame) -> DataFrame:
     shared = join_skewed(members, nodes, "sku_id").select(
         "sku_id", "baskets", pool(True, "order_id"), "size", offer.alias("portion")
     )
-    return shared.union(nodes.select("sku_id", "baskets", pool(False, "sku_id"), F.lit(1), own_offers))
+    own = nodes.select("sku_id", "baskets", pool(False, "sku_id"), F.lit(1), own_offers)
+    return shared.union(own)
 
 
 def _parts(degree: str) -> Column:

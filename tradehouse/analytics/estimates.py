@@ -64,7 +64,7 @@ def order_amount_quantiles(
         .agg(F.map_from_arrays(F.lit(list(percent_levels)), sketched).alias("levels"))
         .agg(F.map_from_entries(F.collect_list(F.struct("recent_days", "levels"))))
     )
-    # The sketch holds doubles, which miss the cents of a huge amount, so the nearest order is taken.
+    # The sketch's doubles miss the cents of a huge amount, so the nearest order is taken.
     nearest = F.min_by("amount", F.abs(amount - F.col("estimate")))
     levels = estimates.scalar()[F.col("recent_days")]
     return (

@@ -75,9 +75,10 @@ def category_brand_trade_stats(
             *(f.alias(f"{name}_{n}d") for n in period.ranges for name, f in figures(n).items()),
         )
     )
-    metrics = unpivot_ranges(wide, [*figures(1)], period.ranges, ["youngest", "group_level", *names])
+    keys = ["group_level", *names]
+    metrics = unpivot_ranges(wide, [*figures(1)], period.ranges, ["youngest", *keys])
     held = metrics.where("youngest < recent_days")
-    return with_average(held.select("recent_days", "group_level", *names, *figures(1)))
+    return with_average(held.select("recent_days", *keys, *figures(1)))
 
 
 def top_skus_by_category(

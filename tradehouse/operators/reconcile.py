@@ -204,7 +204,8 @@ def reconcile_gap_causes(events: DataFrame, streamed: DataFrame, period: ReportP
             *(subtotal(amount_in(days, "record")).alias(f"sent_{days}d") for days in period.ranges),
         )
     )
-    lines = _counterparts(events, in_range(sent, period, day="latest.dt").select("event_id"), period)
+    sent_ids = in_range(sent, period, day="latest.dt").select("event_id")
+    lines = _counterparts(events, sent_ids, period)
     per_event = sent.join(lines.select("event_id", line.alias("booked")), "event_id", "full")
 
     def sums(days: int) -> dict[str, Column]:

@@ -28,7 +28,8 @@ def publish_events(lines: DataFrame, notes: DataFrame, topic: Topic) -> DataFram
         log.warning("Refusing %d event files that failed validation", refused_files)
     # Each accepted file gets a block of offsets, so only the files are sorted and no payload.
     files = lines.select("file_id").distinct().join(refused, "file_id", "left_anti")
-    accepted = materialize(number_rows(files.withColumn("all", F.lit(0)), "all", ["file_id"], "turn"))
+    one_list = files.withColumn("list", F.lit(0))
+    accepted = materialize(number_rows(one_list, "list", ["file_id"], "turn"))
     longest_file = lines.agg(F.max("line_no")).scalar()
     topic.replace(
         join_skewed(lines, accepted, "file_id").select(

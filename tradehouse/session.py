@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job that writes several tables has more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Opening a file per day costs more than a megabyte of rows, so even that is worth several cores.
+    # Opening a file per day costs more than a megabyte of rows, so even that needs several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 

@@ -53,7 +53,7 @@ class AppendTable:
 
     @property
     def markers(self) -> str:
-        """The folder of the markers. They lie in pages, so the newest are found without the rest."""
+        """The folder of the markers, in pages so that the newest are found without the rest."""
         return f"{self.path}/commits"
 
     @property
@@ -96,7 +96,7 @@ class AppendTable:
         return filesystem.exists(self.spark, self.marker_of(commit_no))
 
     def append(self, commit_no: int, rows: DataFrame, note: Sequence[int] = ()) -> None:
-        """Store ``rows`` as one commit, unless it is already finished. Its marker keeps ``note``."""
+        """Store ``rows`` as one commit, unless that is finished. Its marker keeps ``note``."""
         if not self.has(commit_no):
             self._write(conform(rows, self.schema), commit_no)
             filesystem.write_marker(self.spark, self._page_of(commit_no), commit_no, *note)
@@ -132,10 +132,11 @@ class AppendTable:
         return reader.parquet(*map(self.folder_of, commit_nos))
 
     def data_files(self, since: datetime) -> DataFrame:
-        """The ``file_path`` and ``modified_at`` of the committed files with a row, ``since`` then."""
+        """The ``file_path`` and ``modified_at`` of committed files with a row, ``since`` then."""
 
         def is_recent(commit_no: int) -> bool:
-            return filesystem.modified_at(self.spark, self.marker_of(commit_no)) >= since.timestamp()
+            finished_at = filesystem.modified_at(self.spark, self.marker_of(commit_no))
+            return finished_at >= since.timestamp()
 
         recent = list(takewhile(is_recent, self._newest_first(None)))
         if not recent:
@@ -249,7 +250,9 @@ class KeyedTable:
         touched = later.select(F.struct(*self.keys).alias("_touched"))
         if len(layers) < 2 and not commits:
             rows = oldest.drop("commit_no")
-        elif layers and estimated_bytes(oldest) > estimated_bytes(later) and fits_broadcast(touched):
+        elif (
+            layers and estimated_bytes(oldest) > estimated_bytes(later) and fits_broadcast(touched)
+        ):
             same_key = (F.broadcast(touched), F.struct(*self.keys) == F.col("_touched"))
             revised = self._merge(oldest.join(*same_key, "left_semi").unionByName(later))
             rows = oldest.join(*same_key, "left_anti").drop("commit_no").unionByName(revised)
@@ -258,7 +261,7 @@ class KeyedTable:
         return rows.where(~F.col(self.deleted).eqNullSafe(True)) if self.deleted else rows
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows, deleted or not, that had the non-null keys of ``wanted`` ``before`` a commit."""
+        """The rows, deleted or not, with the non-null keys of ``wanted``, ``before`` a commit."""
         layers, commits = self._visible(before)
         if not layers and not commits:
             return no_rows(self.spark, self.schema)

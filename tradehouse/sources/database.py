@@ -79,8 +79,9 @@ class ServingDatabase:
     def clear(self, anchor: date) -> None:
         """Withdraw the report of one anchor day."""
         self._write(no_rows(self.spark, REPORT), self.table, "ignore")
-        blank = {name: F.lit(None) for name in REPORT.names} | {"dt": F.lit(anchor)}
-        delivery = self._deliver(self.spark.range(1).withColumns(blank | {"source_system": F.lit("")}))
+        blank = dict.fromkeys(REPORT.names, F.lit(None))
+        day = blank | {"dt": F.lit(anchor), "source_system": F.lit("")}
+        delivery = self._deliver(self.spark.range(1).withColumns(day))
         self._in_one_transaction(self._deletion(delivery, ["dt"]))
 
     def read(self) -> DataFrame:

@@ -17,10 +17,10 @@ WITH state AS (
     WHERE array_contains((SELECT IF(layers[0] > cleared, layers, NULL) FROM state), commit_no)
     UNION ALL
     SELECT * FROM parquet.{commit_rows} WHERE array_contains((SELECT commits FROM later), commit_no)
+), aged AS (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first}) AS age FROM versions
 )
-SELECT {columns}
-FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first}) AS age FROM versions)
-WHERE age = 1
+SELECT {columns} FROM aged WHERE age = 1
 """
 
 

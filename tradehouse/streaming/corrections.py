@@ -64,7 +64,7 @@ class EventFeed(LiveJob):
         return Stream(lambda: self.events.feed.stream(files_per_batch), self.events.first_commit)
 
     def amend(self, rows: DataFrame) -> None:
-        """While the job is stopped, replace events by ``rows``, or remove those with ``is_deleted``.
+        """While the job is stopped, replace events by ``rows``, or remove them if ``is_deleted``.
 
         An amended row takes over the stored row's version, so the same later records beat it.
         """

@@ -127,13 +127,14 @@ class LiveJob(ABC):
         return self
 
     def reset(self) -> None:
-        """Empty the job's tables and their feeds. The next start reads the source from its start."""
+        """Empty the job's tables and their feeds. The next start reads the whole source again."""
         self._mark("job_resets", len(self._marks("job_resets")) + 1)
         self._clear(self.tables)
 
     def completed_batches(self, source: Stream, checkpoint: str) -> list[int]:
         """The recent micro-batches of the current run that Spark recorded as done."""
-        return filesystem.list_numbers(self.spark, f"{self._run_folder(source, checkpoint)}/commits")
+        run = self._run_folder(source, checkpoint)
+        return filesystem.list_numbers(self.spark, f"{run}/commits")
 
     def _launch(
         self, source: Stream, checkpoint: str, interval: str | None

@@ -192,7 +192,7 @@ class RealtimeWarehouse(LiveJob):
         return images.where(F.col("commit_no") > after)
 
     def create_views(self, prefix: str = "realtime_") -> None:
-        """Offer the six tables as temporary views that stay current, such as ``realtime_ods_events``."""
+        """Offer the six tables as current temporary views, such as ``realtime_ods_events``."""
         for name, table in self.sinks.items():
             create_view(table, prefix + name, temporary=True)
 
