@@ -58,13 +58,15 @@ def test_a_lookup_with_one_old_key_reads_no_more_at_ten_times_the_history(spark,
     assert max(rows_read(50_000), rows_read(500_000)) <= 3 * commits.ROWS_PER_PARQUET_PAGE
 
 
-def test_a_read_after_a_small_commit_does_not_shuffle_the_snapshot(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["keys broadcast", "too many keys"])
+def test_a_read_after_a_small_commit_does_not_shuffle_the_snapshot(spark, tmp_path, limit):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["id"])
     table.start_from(numbered(spark, 0, 5000))
     table.upsert(1, numbered(spark, 4998, 5001, value=1))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": limit}
+    with session_settings(spark, fixed):
         assert total_of(table.read(), "Exchange", "shuffleRecordsWritten") == 5
-    assert rows_of(table.read()) == [(key, int(key >= 4998)) for key in range(5001)]
+        assert rows_of(table.read()) == [(key, int(key >= 4998)) for key in range(5001)]
 
 
 @pytest.mark.parametrize("kind", [KeyedTable, SummingTable])

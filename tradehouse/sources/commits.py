@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from tradehouse.operators.changelog import changelog_input, changelog_lookup
 from tradehouse.operators.columns import conform, no_rows, require_not_null
-from tradehouse.operators.joins import rows_with_keys
+from tradehouse.operators.joins import range_filter, rows_with_keys
 from tradehouse.operators.ranking import latest_per_key
 from tradehouse.schemas import LONG, TEXT, schema
 from tradehouse.session import estimated_bytes, fits_broadcast
@@ -243,19 +243,16 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just ``before`` a commit.
 
-        While the keys written after the oldest layer fit a broadcast, that layer is not shuffled.
+        The oldest layer holds most rows. Those that nothing later can replace are not shuffled.
         """
         layers, commits = self._visible(before)
         oldest, later = self._rows_of(layers[-1:], []), self._rows_of(layers[:-1], commits)
-        touched = later.select(F.struct(*self.keys).alias("_touched"))
         if len(layers) < 2 and not commits:
             rows = oldest.drop("commit_no")
-        elif (
-            layers and estimated_bytes(oldest) > estimated_bytes(later) and fits_broadcast(touched)
-        ):
-            same_key = (F.broadcast(touched), F.struct(*self.keys) == F.col("_touched"))
-            revised = self._merge(oldest.join(*same_key, "left_semi").unionByName(later))
-            rows = oldest.join(*same_key, "left_anti").drop("commit_no").unionByName(revised)
+        elif layers and estimated_bytes(oldest) > estimated_bytes(later):
+            contested, settled = self._split_by(oldest, later)
+            revised = self._merge(contested.unionByName(later))
+            rows = settled.drop("commit_no").unionByName(revised)
         else:
             rows = self._merge(oldest.unionByName(later))
         return rows.where(~F.col(self.deleted).eqNullSafe(True)) if self.deleted else rows
@@ -321,6 +318,19 @@ class KeyedTable:
             return self.snapshots.read(layers).unionByName(self.log.read(commits))
         return self.snapshots.read(layers) if layers else self.log.read(commits)
 
+    def _split_by(self, rows: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose key may be in ``later``, and the others.
+
+        The later keys are broadcast if they fit. Otherwise the ranges in which they lie decide.
+        """
+        touched = later.select(F.struct(*self.keys).alias("_touched"))
+        if fits_broadcast(touched):
+            same_key = (F.broadcast(touched), F.struct(*self.keys) == F.col("_touched"))
+            return rows.join(*same_key, "left_semi"), rows.join(*same_key, "left_anti")
+        key = self.keys[0]
+        is_near = F.isnull(key) | range_filter(later, key)(key, key)
+        return rows.where(is_near), rows.where(~is_near)
+
     def _fold(self, commit_no: int, rows: DataFrame, beneath: Sequence[int] = ()) -> None:
         # Stored by key range, so that a lookup skips all but the pages that can hold its keys.
         self.snapshots.append(commit_no, self._merge(rows).orderBy(*self.keys), beneath)
