@@ -38,8 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it: up to three times, and never without words."""
-    return plan_mix(docs, SOURCE_WEIGHTS).take(docs).select("document.*")
+    """The rows in the order of the mix: each up to three times, and never one without words."""
+    return plan_mix(docs, SOURCE_WEIGHTS).take(docs).orderBy("words_so_far").select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
