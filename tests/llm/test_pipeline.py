@@ -33,6 +33,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert results[-1].where("n_tokens = 0 OR n_tokens != size(ids)").isEmpty()
 
 
+def test_the_mix_interleaves_its_sources(spark):
+    docs = documents(spark, [doc(n, prose(n, 10), "abc"[n % 3]) for n in range(48)])
+    sources = [row.source for row in corpus_pipeline.mix_sources(spark, docs, "unused").collect()]
+    rounds = [Counter(sources[start : start + 8]) for start in range(0, 48, 8)]
+    assert rounds == [{"a": 5, "b": 2, "c": 1}] * 6
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     pq.write_table(table_of([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
