@@ -33,6 +33,16 @@ def schema_of(rows: DataFrame, kept: Sequence[str], added: str) -> str:
     return ", ".join([*(f"`{name}` {types[name]}" for name in kept), added])
 
 
+def draw(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
+    """A sample of at most ``limit`` distinct rows: those with the least 64-bit hash ``lot``.
+
+    A bare top-k would gather that many rows from every partition in one task. So all but about
+    twice as many are first ruled out by their hash.
+    """
+    share = min(2 * limit / max(rows.count(), 1), 1)
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).distinct().orderBy(lot).limit(limit)
+
+
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], value: str, total: str
 ) -> DataFrame:

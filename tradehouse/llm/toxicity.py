@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradehouse.llm.batches import Batches, small_batches
 from tradehouse.llm.convnet import ConvNet, NetSettings
-from tradehouse.llm.steps import schema_of, store
+from tradehouse.llm.steps import draw, schema_of, store
 from tradehouse.llm.text import document_key, valid_text, whole_text
 from tradehouse.operators.joins import join_skewed
 
@@ -44,7 +44,7 @@ def train_classifier(
         .withColumn("lot", F.xxhash64("key"))
     )
     harmless, harmful = (
-        labelled.where(F.col("toxic") == label).orderBy("lot", "key").limit(bound.documents)
+        draw(labelled.where(F.col("toxic") == label), F.col("lot"), bound.documents)
         for label in (0, 1)
     )
     bytes_so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot", "key"))
