@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, doc, documents, prose, words_of
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of, session_settings
 from tradehouse.llm.batches import bounds_of, hash_words
-from tradehouse.llm.jaccard_join import jaccard_join
+from tradehouse.llm.jaccard_join import NearDuplicates, jaccard_join
 from tradehouse.llm.partenum import CELLS, PartEnum
+from tradehouse.llm.steps import store
+from tradehouse.llm.text import document_key
 
 
 def brute_force(texts: list[str], width: int, percent: int) -> tuple[list[tuple], list[tuple]]:
@@ -111,3 +113,12 @@ def test_odd_rows_and_one_document_of_each_group(spark):
     assert kept.dtypes == docs.dtypes
     kept_ids = [None, None, -(2**63), -7, -7, -6, -5, -4, -3, -2, 5, 8]
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == kept_ids
+
+
+def test_keeping_the_first_documents_shuffles_their_texts_once(spark, tmp_path):
+    documents(spark, ODD_ROWS).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    verdicts = store(docs.select(document_key(), F.lit(True).alias("is_first")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(NearDuplicates(verdicts, None).keep_first(docs))
+    assert plan.count("Exchange") == 2

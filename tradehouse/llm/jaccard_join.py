@@ -58,12 +58,14 @@ class NearDuplicates:
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """Of the joined ``docs``, the one row with the smallest ``doc_id`` in each group."""
-        firsts = self.documents.where("is_first").select("key")
+        firsts = self.documents.where("is_first").select("key").distinct()
+        # With exactly the stored type, one shuffle serves both the window and the join.
+        key = document_key().cast(firsts.schema["key"].dataType).alias("key")
         return (
-            docs.select(F.struct("*").alias("document"), document_key())
-            .join(firsts, "key", "left_semi")
+            docs.select(F.struct("*").alias("document"), key)
             .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
             .where("copy = 1")
+            .join(firsts, "key")
             .select("document.*")
         )
 
