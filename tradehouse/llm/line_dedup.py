@@ -37,7 +37,8 @@ def drop_common_lines(docs: DataFrame, min_length: int = 40, min_documents: int
     keyed = docs.select(F.struct("*").alias("document"), document_key())
     text = F.coalesce(F.col("document.text").cast("string"), F.lit(""))
     dropped = F.col("dropped")
-    return keyed.join(losses, "key", "left").select(
+    # Positions compress so well that their file size would be no bound on a broadcast.
+    return keyed.join(losses.hint("merge"), "key", "left").select(
         "document",
         F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size(dropped)).cast("long").alias("n_dropped"),
