@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradehouse.llm.steps import store
+from tradehouse.llm.steps import draw, store
 from tradehouse.llm.text import document_key, whole_text
 
 #: The characters on each side of a candidate that count as its neighbourhood.
@@ -134,15 +134,12 @@ def train_filter(
 ) -> SecretFilter:
     """Fit the forest on findings with a boolean ``is_secret``, ``max_examples`` of them at most.
 
-    The examples are drawn by hash, so reruns agree. Rows with a null label or value are ignored.
+    The examples are drawn by hash, so reruns agree. Rows with a null label or value are ignored,
+    and repeated ones count once.
     """
     columns = ["value", "path", "before", "after", "is_secret"]
-    drawn = (
-        labelled.select(*columns)
-        .dropna(subset=["value", "is_secret"])
-        .orderBy(F.xxhash64(F.lit(seed), *columns))
-        .limit(max_examples)
-    )
+    usable = labelled.select(*columns).dropna(subset=["value", "is_secret"])
+    drawn = draw(usable, F.xxhash64(F.lit(seed), *columns), max_examples)
     label = F.col("is_secret").cast("double").alias("label")
     examples = store(store(drawn).select(_vector(dictionary), label))
     if examples.select("label").distinct().count() < 2:
