@@ -1,6 +1,7 @@
 """Builders for small inputs, and the comparison of results with DuckDB."""
 
 import json
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -190,6 +191,21 @@ def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     return printed_by(lambda: result.explain(mode))
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's own record of each stage that ``action`` ran, with its tasks and row counts."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = map(scala.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def deliver(topic: FolderTopic, *batches: Sequence[Mapping]) -> None:
     """Append each batch of records to the topic as one file."""
     for records in batches:

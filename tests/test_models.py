@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
-from tests.support import ANCHOR, days_ago, frame, line, product, rows_of, write_inputs
+from tests.support import ANCHOR, days_ago, frame, line, product, rows_of, stages_of, write_inputs
+from tradehouse.models import recommendations
 from tradehouse.models.forecast import category_order_forecast
 from tradehouse.models.recommendations import sku_recommendations
 from tradehouse.models.refund_risk import refund_risk_scores
@@ -179,6 +180,20 @@ def test_recommendations_ignore_later_lines(small):
     assert before == after
 
 
+def test_more_evidence_is_made_and_added_up_by_more_tasks(spark, monkeypatch):
+    events = frame(spark, [line(order=n // 3, user=n % 50, sku=n % 41, age=40) for n in range(150)])
+    skus = frame(spark, [product(sku, category=str(sku % 2)) for sku in range(41)], SOURCE_SKU)
+    expected, found = rows_of(sku_recommendations(events, skus, CUTOFF)), []
+    monkeypatch.setattr(recommendations, "EVIDENCE_PER_TASK", 50, raising=False)
+    spread = sku_recommendations(events, skus, CUTOFF)
+    stages = stages_of(spark, lambda: found.extend(rows_of(spread)))
+    assert len(found) == 500 and found == expected
+    making = max(stages, key=lambda stage: stage.shuffleWriteRecords())
+    adding = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    assert making.shuffleWriteRecords() <= 50 * making.numTasks()
+    assert adding.shuffleReadRecords() <= 50 * adding.numTasks()
+
+
 def test_forecast_beats_the_recent_mean(spark, data_root):
     folder = str(data_root / "sf0.1")
     lines = lines_of_known_skus(folder)

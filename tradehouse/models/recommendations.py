@@ -1,5 +1,6 @@
 """Products that a buyer has not bought yet and is likely to buy next."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradehouse.analytics.baskets import Baskets
 from tradehouse.operators.facts import with_sku_attributes
-from tradehouse.operators.joins import join_skewed
+from tradehouse.operators.joins import join_skewed, join_spread
 from tradehouse.operators.ranking import number_rows, top_n
 from tradehouse.session import materialize
 
@@ -18,6 +19,8 @@ CATALOGUE_WEIGHT = 3.0
 COMPANION_WEIGHT = 0.1
 # Shelves are fetched in pages of this many SKUs; one page is enough for most buyers.
 PAGE_SIZE = 32
+# About as many rows of evidence as one task makes or adds up, which bounds its memory.
+EVIDENCE_PER_TASK = 1_000_000
 
 
 def sku_recommendations(
@@ -32,11 +35,21 @@ def sku_recommendations(
     """
     lines = with_sku_attributes(events.where(F.col("dt") <= cutoff), skus, "inner")
     owned = materialize(lines.select("user_id", "sku_id", "category_name").distinct())
+    shelves = F.array(F.lit(CATALOGUE), F.concat(F.lit("category "), "category_name"))
+    shelved = owned.select("user_id", "sku_id", F.explode(shelves).alias("shelf"))
+    tastes = materialize(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("bought")))
+    # An owned SKU brings its companions, one more place on each of its two shelves, and a veto.
+    most_rows = tastes.count() * top + owned.count() * (companions + 3)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(most_rows / EVIDENCE_PER_TASK))
+
     together = _from_companions(owned, Baskets(lines), companions)
-    evidence = _from_shelves(owned, top).unionByName(together)
+    evidence = _from_shelves(tastes, _shelf_pages(shelved), top, tasks).unionByName(together)
     vetoes = owned.select("user_id", "sku_id", F.lit(True).alias("is_owned"))
     scores = (
         evidence.unionByName(vetoes, allowMissingColumns=True)
+        # Pairs seldom repeat within a task, so adding up before the shuffle would only fill memory.
+        .repartition(tasks, "user_id", "sku_id")
         .groupBy("user_id", "sku_id")
         .agg(
             # Integers add up the same in any order, so that ties fall the same way in every run.
@@ -49,18 +62,14 @@ def sku_recommendations(
     return ranked.select("user_id", "recommendation_rank", "sku_id", "score")
 
 
-def _from_shelves(owned: DataFrame, top: int) -> DataFrame:
+def _from_shelves(tastes: DataFrame, pages: DataFrame, top: int, tasks: int) -> DataFrame:
     """At least the first ``top`` unbought SKUs of each of a buyer's shelves."""
-    shelves = F.array(F.lit(CATALOGUE), F.concat(F.lit("category "), "category_name"))
-    shelved = owned.select("user_id", "sku_id", F.explode(shelves).alias("shelf"))
     is_catalogue = F.col("shelf") == CATALOGUE
-    tastes = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("bought"))
-
     places_needed = F.col("bought") + top
     wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of(places_needed))))
     weight = F.when(is_catalogue, CATALOGUE_WEIGHT).otherwise(F.col("bought"))
     return (
-        join_skewed(wanted, _shelf_pages(shelved), "shelf", "page")
+        join_spread(wanted, pages, "shelf", "page", by="user_id", tasks=tasks)
         .select("*", F.inline("skus"))
         .where(F.col("place") <= places_needed)
         .select("user_id", "sku_id", (weight * F.col("popularity")).alias("score"))

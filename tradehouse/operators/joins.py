@@ -28,6 +28,20 @@ def join_skewed(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner
     return detach(rows.join(detach(other, keys[0]), list(keys), how), keys[0])
 
 
+def join_spread(rows: DataFrame, other: DataFrame, *keys: str, by: str, tasks: int) -> DataFrame:
+    """An inner join on few keys in at least ``tasks`` parts, for a result far above its input.
+
+    Adaptive execution sizes tasks by what they read, so it would leave such a join to a few. Here
+    each key's ``rows`` are dealt into lanes ``by`` another column, and a row of ``other`` is copied
+    to the lanes that need it. ``rows`` are read twice.
+    """
+    lane_keys = [*keys, "_lane"]
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(by), F.lit(tasks)))
+    copies = dealt.select(*lane_keys).distinct().join(other, list(keys))
+    left, right = (side.repartition(tasks, *lane_keys) for side in (dealt, copies))
+    return left.join(right.hint("merge"), lane_keys).drop("_lane")
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` of a large stored table whose non-null keys occur in ``wanted``.
 
