@@ -1,22 +1,34 @@
 """The stored batch layers: full rebuilds, nightly loads, buckets and backfills."""
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import golden
 from tests.awkward_data import awkward_tables
-from tests.support import ANCHOR, PERIOD, days_ago, frame, line, physical_plan, product, rows_of
+from tests.support import (
+    ANCHOR,
+    PERIOD,
+    days_ago,
+    frame,
+    line,
+    physical_plan,
+    product,
+    rows_of,
+    session_settings,
+)
 from tradehouse.functions.clock import business_now
 from tradehouse.operators.facts import order_totals
 from tradehouse.plans import backfill, batch_warehouse, nightly
 from tradehouse.plans.batch_warehouse import LAYERS, BatchWarehouse
 from tradehouse.plans.bucketed import write_bucketed_facts
 from tradehouse.schemas import EVENT_LOAD, RANGE_METRICS, SKU
-from tradehouse.sources.tables import Table
+from tradehouse.sources.tables import Table, in_day_groups
 
 LOAD_DATE = days_ago(-1)
 
@@ -116,6 +128,33 @@ def test_a_load_equals_a_rebuild_and_rewrites_only_its_days(before_load, load, a
     assert files_of_day(before_load, UNTOUCHED["dt"]) == untouched_files
 
 
+def test_a_load_shuffles_its_staged_lines_only_to_meet_a_large_dimension(
+    spark, before_load, load, after_load, monkeypatch
+):
+    write, shuffles = DataFrameWriter.parquet, {}
+
+    def recorded_write(writer, path, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        shuffles[path] = set(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    monkeypatch.setattr(batch_warehouse, "MAX_BROADCAST_SKUS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nightly.apply_load(before_load, load, LOAD_DATE)
+    assert contents(before_load) == after_load
+    assert shuffles[before_load.events.path] == shuffles[before_load.refund_facts.path] == set()
+    assert shuffles[before_load.order_detail.path] == {"sku_id"}
+
+
+def test_groups_of_days_keep_every_row_and_give_a_task_few_days(spark):
+    lines = frame(spark, [line(age=n % 128) for n in range(4000)] + [line(dt=None)])
+    shuffled = in_day_groups(lines, 129, lambda group: group.repartition(2))
+    assert rows_of(shuffled) == rows_of(lines)
+    days = shuffled.select(F.spark_partition_id().alias("task"), "dt").distinct()
+    assert max(count for _, count in days.groupBy("task").count().collect()) <= 48
+
+
 def test_a_load_that_stops_after_moving_events_can_be_repeated(
     before_load, load, after_load, monkeypatch
 ):

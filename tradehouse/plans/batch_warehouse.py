@@ -13,7 +13,7 @@ from tradehouse.operators.ranges import DEFAULT_RANGES, ReportPeriod, checked_ra
 from tradehouse.session import run_together
 from tradehouse.sources import filesystem
 from tradehouse.sources.inputs import BusinessSource
-from tradehouse.sources.tables import Table
+from tradehouse.sources.tables import Table, in_day_groups
 
 SOURCE_SYSTEM = "spark_offline"
 
@@ -95,18 +95,24 @@ class BatchWarehouse:
             lambda: self.skus.replace(source.skus()),
         )
 
-    def build_daily_layers(self) -> None:
-        """Replace the facts and daily summaries, from the stored raw events and dimension.
+    def detail_of(self, events: DataFrame, day_count: int) -> DataFrame:
+        """The detail facts of ``events`` that are clustered by day, ready to be written.
 
-        The raw events are stored by day, so the facts need no shuffle at all unless the
-        dimension is too large to broadcast.
+        They need no shuffle unless the dimension is too large to broadcast. Even then a line is
+        shuffled only once, before it carries its SKU's texts.
         """
-        events, skus = self.events.read(), self.skus.read()
+        skus = self.skus.read()
+        if skus.count() <= MAX_BROADCAST_SKUS:
+            return facts.order_detail(events, F.broadcast(skus))
+        return in_day_groups(events, day_count, lambda lines: facts.order_detail(lines, skus))
+
+    def build_daily_layers(self) -> None:
+        """Replace the facts and daily summaries, from the stored raw events and dimension."""
+        events = self.events.read()
 
         def orders() -> None:
-            fits = skus.count() <= MAX_BROADCAST_SKUS
-            detail = facts.order_detail(events, F.broadcast(skus) if fits else skus)
-            self.order_detail.replace(detail, clustered=fits)
+            detail = self.detail_of(events, self.events.day_count())
+            self.order_detail.replace(detail, clustered=True)
             self.user_orders_1d.replace(summaries.user_orders_1d(self.order_detail.read()))
 
         def refunds() -> None:

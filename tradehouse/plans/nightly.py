@@ -12,10 +12,10 @@ from tradehouse.operators.columns import conform, require_not_null
 from tradehouse.operators.joins import range_filter
 from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.schemas import DAY, EVENT, FLAG, LONG, schema
-from tradehouse.session import run_together
+from tradehouse.session import materialize, run_together
 from tradehouse.sources import filesystem
 from tradehouse.sources.commits import INITIAL_COMMIT, AppendTable, day_commit
-from tradehouse.sources.tables import Table
+from tradehouse.sources.tables import Table, cluster_for_write, in_day_groups
 
 
 def apply_load(warehouse: BatchWarehouse, loads: DataFrame, load_date: date) -> None:
@@ -66,20 +66,21 @@ def _id_ranges(events: DataFrame) -> DataFrame:
 
 
 def _merge_touched_days(events: Table, incoming: DataFrame, id_ranges: DataFrame) -> DataFrame:
-    """All rows of the touched days, old and ``loaded``, with the outdated ones ``replaced``."""
+    """All rows of the touched days, old and ``loaded``, with the outdated ones ``replaced``.
+
+    They stay clustered by day, so that the raw table and the facts are written without a shuffle.
+    """
     may_hold = range_filter(incoming, "event_id")
     suspects = id_ranges.where(may_hold("low", "high")).select("dt").distinct().collect()
     nearby = events.read_days(row.dt for row in suspects).where(may_hold("event_id", "event_id"))
-    loaded_ids = incoming.select("event_id", F.lit(True).alias("replaced")).distinct()
-    days_left = nearby.join(loaded_ids, "event_id", "left_semi").select("dt")
-    touched = days_left.union(incoming.select("dt")).distinct().collect()
-    loaded = incoming.distinct().withColumn("loaded", F.lit(True))
-    return (
-        events.read_days(row.dt for row in touched)
-        .join(loaded_ids, "event_id", "left")
-        .unionByName(loaded, allowMissingColumns=True)
-        .fillna(False)
-    )
+    # Stored, so that Spark sees how few they are before it shuffles whole days to meet them.
+    outdated = materialize(nearby.join(incoming, "event_id", "left_semi").select("event_id", "dt"))
+    touched = outdated.select("dt").union(incoming.select("dt")).distinct().collect()
+    marks = outdated.select("event_id", F.lit(True).alias("replaced")).distinct()
+    stored = events.read_days(row.dt for row in touched)
+    old = in_day_groups(stored, len(touched), lambda lines: lines.join(marks, "event_id", "left"))
+    loaded = cluster_for_write(incoming.distinct(), "dt").withColumn("loaded", F.lit(True))
+    return old.unionByName(loaded, allowMissingColumns=True).fillna(False)
 
 
 def _rewrite_days(warehouse: BatchWarehouse, staged: DataFrame) -> None:
@@ -100,14 +101,15 @@ def _rewrite_days(warehouse: BatchWarehouse, staged: DataFrame) -> None:
         return lambda: table.replace_partitions(rows).empty_days(emptied)
 
     events = staged.where(is_current)
-    detail = facts.order_detail(events, warehouse.skus.read())
+    detail = warehouse.detail_of(events, len(days))
     refunds = facts.refund_facts(events)
     daily_orders = summaries.user_orders_1d(events.withColumnRenamed("dt", "k1"))
+    daily_refunds = summaries.user_refunds_1d(refunds)
     run_together(
         warehouse.spark,
         rewrite(warehouse.events, events, without_lines),
         rewrite(warehouse.order_detail, detail, without_lines),
-        rewrite(warehouse.user_orders_1d, daily_orders, without_lines),
+        rewrite(warehouse.user_orders_1d, cluster_for_write(daily_orders, "k1"), without_lines),
         rewrite(warehouse.refund_facts, refunds, without_refunds),
-        rewrite(warehouse.user_refunds_1d, summaries.user_refunds_1d(refunds), without_refunds),
+        rewrite(warehouse.user_refunds_1d, cluster_for_write(daily_refunds, "k1"), without_refunds),
     )

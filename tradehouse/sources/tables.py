@@ -1,8 +1,10 @@
 """Tables that batch jobs replace, whole or day by day."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from tradehouse.operators.columns import conform, no_rows
 from tradehouse.sources import filesystem
 
+DAYS_PER_GROUP = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -30,6 +34,11 @@ class Table:
         """The rows of ``days``, without even listing the files of the rest of history."""
         return self._scan([f"{self.path}/{self._folder_name(day)}" for day in self._stored(days)])
 
+    def day_count(self) -> int:
+        """The number of stored days."""
+        names = filesystem.list_names(self.spark, self.path)
+        return sum(name.startswith(f"{self.partition_by[0]}=") for name in names)
+
     def replace(self, rows: DataFrame, clustered: bool = False) -> Self:
         """Make ``rows`` the whole contents. They must not be read from this table.
 
@@ -38,8 +47,11 @@ class Table:
         return self._overwrite(rows, "static", clustered)
 
     def replace_partitions(self, rows: DataFrame) -> Self:
-        """Replace the partitions that ``rows`` fall into, and leave the others untouched."""
-        return self._overwrite(rows, "dynamic")
+        """Replace the partitions that ``rows`` fall into, and leave the others untouched.
+
+        A task writes a file for each day that it holds; ``cluster_for_write`` keeps those few.
+        """
+        return self._overwrite(rows, "dynamic", clustered=True)
 
     def replace_day(self, day: date, rows: DataFrame) -> Self:
         """Make ``rows`` the contents of one day. Unlike writing many days, it needs no shuffle."""
@@ -86,7 +98,7 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _overwrite(self, rows: DataFrame, mode: str, clustered: bool = False) -> Self:
+    def _overwrite(self, rows: DataFrame, mode: str, clustered: bool) -> Self:
         rows = conform(rows, self.schema)
         if self.partition_by and not clustered:
             rows = cluster_for_write(rows, self.partition_by[0])
@@ -100,6 +112,19 @@ def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def in_day_groups(
+    rows: DataFrame, day_count: int, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``step``, such as a join, to the rows of about ``DAYS_PER_GROUP`` days at a time.
+
+    A shuffle inside the step then mixes only those days, so that its result makes few files and
+    needs no second shuffle to be written. ``rows`` have ``day_count`` different values of ``dt``.
+    """
+    groups = max(1, math.ceil(day_count / DAYS_PER_GROUP))
+    group = F.pmod(F.hash("dt"), F.lit(groups))
+    return reduce(DataFrame.union, (step(rows.where(group == number)) for number in range(groups)))
+
+
 def write_bucketed(
     rows: DataFrame,
     folder: str,
