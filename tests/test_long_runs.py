@@ -174,3 +174,22 @@ def test_a_fallen_leader_is_passed_by_a_sku_that_the_batch_never_mentions(spark,
     best = aggregates.TopSkus(spark, str(tmp_path), PERIOD, frame(spark, [], SOURCE_SKU), top=1)
     best.drain(topic.stream(), f"{tmp_path}/progress")
     assert rows_of(best.read(), "sku_id") == [(2,)] * 3
+
+
+def test_a_large_micro_batch_is_written_by_a_few_tasks_per_core(spark, topic, tmp_path):
+    cores, written = spark.sparkContext.defaultParallelism, []
+    rows = 8 * cores * job.MIN_ROWS_PER_TASK
+
+    class Repeating(EventTables):
+        def plan(self, source):
+            numbers = F.explode(F.sequence(F.lit(1), F.col("record_offset") + rows))
+            return source.select(numbers.alias("number")).repartition(8 * cores, "number")
+
+        def write(self, batch, commit_no):
+            tasks = batch.groupBy(F.spark_partition_id()).count()
+            written.extend(size for _, size in tasks.collect())
+
+    deliver(topic, topic_records([line()]))
+    Repeating(spark, str(tmp_path)).drain(topic.stream(), f"{tmp_path}/checkpoint")
+    assert sum(written) == rows
+    assert cores <= len(written) <= 3 * cores

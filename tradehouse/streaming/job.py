@@ -24,6 +24,9 @@ COMMITS_PER_SNAPSHOT = 20
 AMENDMENTS = "amendments"
 # Keeps a quiet micro-batch from writing a tiny file for every partition.
 MIN_ROWS_PER_TASK = 20_000
+# A busy one gets more tasks than this per core only once each has the most rows.
+TASKS_PER_CORE = 3
+MAX_ROWS_PER_TASK = 1_000_000
 
 # Exact counts keep a state row per order and buyer, which outgrows the default store on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -206,11 +209,22 @@ class LiveJob(ABC):
                 # A stateful stream's session has adaptive execution switched off. The writes
                 # need it, and a union takes the session of its left side.
                 adaptive = no_rows(self.spark, batch.schema).union(batch)
-                self.write(adaptive.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), commit_no)
+                self.write(adaptive.coalesce(_write_tasks(self.spark, rows)), commit_no)
         for table in self.tables:
             table.fold_recent(COMMITS_PER_SNAPSHOT)
 
 
+def _write_tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to fill the cores and to bound a task's rows, but no more.
+
+    Every task that reads a stateful micro-batch, even from the cache, sends the driver a metric
+    for each partition of the state.
+    """
+    busy = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    needed = max(busy, math.ceil(rows / MAX_ROWS_PER_TASK))
+    return min(needed, math.ceil(rows / MIN_ROWS_PER_TASK))
+
+
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
     """A partition per core. A cluster may still grow, so it keeps at least Spark's default."""
     context = spark.sparkContext
