@@ -12,6 +12,7 @@ from tradehouse.plans.acceptance import (
     attempts_report,
     reconcile_until_converged,
 )
+from tradehouse.plans.batch_warehouse import BatchWarehouse
 from tradehouse.queries import reconciliation
 from tradehouse.sources.topic import FolderTopic
 
@@ -55,6 +56,20 @@ def test_every_attempt_is_made_if_the_paths_never_agree(spark, inputs):
     assert set(rows_of(attempts, "attempt_no", "converged")) == {(n, False) for n in range(1, 5)}
 
 
+def test_the_stream_runs_during_the_batch_build_and_stops_if_that_fails(spark, inputs, monkeypatch):
+    others, running = len(spark.streams.active), []
+
+    def fail(*_):
+        running.append(len(spark.streams.active) - others)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(BatchWarehouse, "rebuild", fail)
+    with pytest.raises(OSError, match="disk full"):
+        reconciliation.reconcile_until_converged(spark, inputs(**golden.TABLES).path)
+    assert running == [1]
+    assert len(spark.streams.active) == others
+
+
 def test_attempts_end_with_the_stream_only_on_request(warehouse, inputs, tmp_path):
     replayed = inputs(**golden.TABLES | {"trade_order_topic": topic_records(golden.EVENTS * 2)})
     warehouse.offline.rebuild(replayed, ANCHOR)

@@ -47,12 +47,13 @@ def reconcile_until_converged(
 ) -> DataFrame:
     """Reconcile against the running stream until all ranges pass, and return every attempt.
 
-    If the two paths never agree, this takes five minutes.
+    The stream catches up while the batch report is built. If the two paths never agree, the pauses
+    alone take five minutes.
     """
     inputs, warehouse = InputFolder(spark, data_dir), _new_warehouse(spark)
-    warehouse.offline.rebuild(inputs, PERIOD.anchor)
     stream = warehouse.realtime.start(inputs.topic().stream(), f"{warehouse.root}/checkpoint")
     try:
+        warehouse.offline.rebuild(inputs, PERIOD.anchor)
         verdicts = acceptance.reconcile_until_converged(
             warehouse.verdict, stream, attempts, pause_seconds
         )
